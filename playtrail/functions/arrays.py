@@ -7,27 +7,54 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHORTEST_BLOCK = 32
+_SHORTEST_BLOCK = 16
 
 
-def running_fold(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Every state that a fold over ``items`` passes through: ``start``, then one per item.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
-    States are integers. Appending to an array copies it, so a long input is folded in blocks of
-    about the square root of its length. ``items`` is read once per block and should be a column.
+
+def computed_once(*columns: Column) -> Column:
+    """Named columns for a ``select`` that later steps read instead of computing them again.
+
+    Spark copies a projection's expressions into the filters and projections that follow it, but it
+    does not look through a generator.
     """
-    nothing = F.array().cast("array<bigint>")
-    width = F.greatest(F.lit(_SHORTEST_BLOCK), F.sqrt(F.size(items)).cast("int"))
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def running_fold(
+    items: Column,
+    start: Column,
+    step: Callable[[Column, Column], Column],
+    stop_at: int | None = None,
+) -> Column:
+    """The integer states that a fold passes through: ``start``, then one per item.
+
+    The array ends early at the first state that reaches ``stop_at``. Appending to an array copies
+    it, so a long input is folded in blocks of about the square root of its length.
+    """
+
+    def unless_stopped(states: Column, longer: Column) -> Column:
+        if stop_at is None:
+            return longer
+        return F.when(F.element_at(states, -1) < stop_at, longer).otherwise(states)
+
+    def add_item(states: Column, item: Column) -> Column:
+        return unless_stopped(states, F.array_append(states, step(F.element_at(states, -1), item)))
+
+    def fold_blocks(array: Column) -> Column:
+        width = F.greatest(F.lit(_SHORTEST_BLOCK), F.sqrt(F.size(array)).cast("int"))
 
-    def add_block(earlier: Column, offset: Column) -> Column:
-        def add_item(states: Column, item: Column) -> Column:
-            return F.array_append(states, step(F.element_at(states, -1), item))
+        def add_block(states: Column, offset: Column) -> Column:
+            block = F.aggregate(F.slice(array, offset + 1, width), F.slice(states, -1, 1), add_item)
+            return unless_stopped(states, F.concat(states, F.slice(block, 2, width)))
 
-        block = F.aggregate(F.slice(items, offset + 1, width), F.slice(earlier, -1, 1), add_item)
-        return F.concat(earlier, F.slice(block, 2, width))
+        first = F.array(start).cast("array<bigint>")
+        return F.aggregate(F.sequence(F.lit(0), F.size(array), width), first, add_block)
 
-    offsets = F.sequence(F.lit(0), F.size(items), width)
-    return F.aggregate(offsets, F.array_append(nothing, start.cast("long")), add_block)
+    return let(items, fold_blocks)
 
 
 def render_vector(vector: Column) -> Column:

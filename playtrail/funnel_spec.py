@@ -12,9 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Cancel:
@@ -60,29 +57,27 @@ class FunnelSpec:
         steps = [(code, index, None) for index, codes in enumerate(self.steps) for code in codes]
         return steps + [(cancel.code, cancel.upto, cancel.to) for cancel in self.cancels]
 
-    def step_index(self, logtype: Column) -> Column:
-        """The ``step_index`` of a code's rule; null for a code outside the funnel."""
-        return _look_up({code: index for code, index, _ in self.rules}, logtype)
-
-    def cancel_to(self, logtype: Column) -> Column:
-        """The depth that a cancel code falls back to; null for any other code."""
-        return _look_up({cancel.code: cancel.to for cancel in self.cancels}, logtype)
+    def next_depth(self, depth: int, code: int) -> int:
+        """The depth after one event."""
+        if depth < self.n_steps and code in self.steps[depth]:
+            return depth + 1
+        return next((c.to for c in self.cancels if c.code == code and c.to < depth <= c.upto), depth)
 
     def without_cancels(self) -> FunnelSpec:
         """The same steps as a plain ordered funnel."""
         return FunnelSpec(self.steps)
 
+    def first_steps(self, n_steps: int) -> FunnelSpec:
+        """The funnel that is finished as soon as this one reaches depth ``n_steps``."""
+        clipped = (Cancel(c.code, c.to, min(c.upto, n_steps - 1)) for c in self.cancels)
+        return FunnelSpec(self.steps[:n_steps], tuple(c for c in clipped if c.to < c.upto))
+
     def preceded_by(self, codes: Iterable[int]) -> FunnelSpec:
         """The same funnel behind one more opening step, which no cancel undoes."""
         cancels = tuple(Cancel(c.code, c.to + 1, c.upto + 1) for c in self.cancels)
         return FunnelSpec((tuple(codes), *self.steps), cancels)
 
 
-def _look_up(table: dict[int, int], key: Column) -> Column:
-    entries = ", ".join(f"{code:d}, {value:d}" for code, value in table.items())
-    return F.try_element_at(F.expr(f"map({entries})").cast("map<bigint,int>"), key)
-
-
 # The event codes of one game, from entering the lobby to the result. Code 6 sends the player back
 # to the lobby unless the game is already over.
 MATCH_FLOW = FunnelSpec(

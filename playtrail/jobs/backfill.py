@@ -110,6 +110,7 @@ class ReportBackfill:
 def run_requested_reports_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Write the funnel report of every valid request, and return the reports' depths."""
     backfill = ReportBackfill(spark, output or new_folder(spark, "backfill"))
     backfill.run(read_table(spark, data_dir, "run_requests"), read_log(spark, data_dir))
     return backfill.read().select("request_id", "player_uid", "depth")

@@ -44,4 +44,5 @@ def compact_log(log: DataFrame, path: str) -> DataFrame:
 
 
 def run_log_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the log by day, without repeats."""
     return compact_log(read_log(spark, data_dir), output or new_folder(spark, "compacted"))

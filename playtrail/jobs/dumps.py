@@ -61,11 +61,13 @@ def _events(rows: DataFrame, first_by: str, origin: str) -> DataFrame:
 
 
 def run_log_dump_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the good dump lines and quarantine the others."""
     lines = read_table(spark, data_dir, "log_dump_lines")
     return load_dump(lines, output or new_folder(spark, "dump"))
 
 
 def run_log_dump_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the events that only the dump has to a stored copy of the log's events."""
     lines = read_table(spark, data_dir, "log_dump_lines")
     merged = merge_dump(read_log(spark, data_dir), lines, output or new_folder(spark, "merged"))
     return merged.drop("log_day")

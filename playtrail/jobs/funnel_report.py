@@ -69,18 +69,21 @@ def write_funnel_report(
     return export_csv(report, folder, name, overwrite=overwrite, header=not transposed)
 
 
-def run_funnel_report(spark: SparkSession, data_dir: str, window=STANDARD_WINDOW) -> DataFrame:
+def run_funnel_report(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+    """Each start-day player's funnel depth and step flags."""
     return funnel_report(read_log(spark, data_dir), window)
 
 
 def run_transposed_funnel_report(
-    spark: SparkSession, data_dir: str, window=STANDARD_WINDOW
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
 ) -> DataFrame:
+    """The start day's funnel report in pages with one column per player."""
     return transposed_funnel_report(read_log(spark, data_dir), window)
 
 
 def run_funnel_report_export(
-    spark: SparkSession, data_dir: str, window=STANDARD_WINDOW, output: str | None = None
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW, output: str | None = None
 ) -> DataFrame:
+    """Write the start day's funnel report as CSV and read it back."""
     path = write_funnel_report(read_log(spark, data_dir), window, output or new_folder(spark, "report"))
     return export_reader(spark, REPORT_SCHEMA).load(path)

@@ -75,6 +75,7 @@ class PlayerSummary:
 def run_player_summary_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Bring the stored player summary up to date, one daily load at a time."""
     summary = PlayerSummary(spark, output or new_folder(spark, "players"))
     summary.catch_up(read_log(spark, data_dir))
     return summary.read()

@@ -95,6 +95,7 @@ def _most_common(column: str) -> Column:
 def run_next_event_model(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY, output: str | None = None
 ) -> DataFrame:
+    """Predict the held-out days' events, and store them with a report on their accuracy."""
     folder = output or new_folder(spark, "next-event")
     log = read_log(spark, data_dir)
     model = NextEventModel.learn(log.where(is_before(first_day)))

@@ -106,6 +106,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 def run_next_day_return_model(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY, output: str | None = None
 ) -> DataFrame:
+    """Score the held-out player-days, and store the scores with a report on their quality."""
     folder = output or new_folder(spark, "returns")
     profiles = read_table(spark, data_dir, "player_profiles")
     scores = store(score_returns(read_log(spark, data_dir), profiles, first_day), folder, "scores")

@@ -55,6 +55,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def run_player_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put every player in one of five segments, and store a profile of each segment."""
     folder = output or new_folder(spark, "segments")
     mix = activity_mix(read_log(spark, data_dir), read_table(spark, data_dir, "log_types"))
     segmented = store(assign_segments(mix), folder, "players")

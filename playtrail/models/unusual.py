@@ -91,4 +91,5 @@ def _excess(value: Column, lower: float, median: float, upper: float) -> Column:
 
 
 def run_unusual_player_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every account by how scripted or shared it looks."""
     return unusual_player_scores(read_log(spark, data_dir))

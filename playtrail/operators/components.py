@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.joins import join_lookup
 from playtrail.workspace import scratch_table
 
+# A task works on this many Arrow batches at a time: about 2.5 million edges by default.
+BATCHES_PER_CHUNK = 256
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Label the ends ``a`` and ``b`` of undirected edges: ``node``, and one member as ``component``.
 
-    Each pass merges every node into the lowest of itself and its neighbours, in an order that is
-    shuffled anew (randomised contraction; Bögeholz, Brand and Todor, 2020). That shrinks the graph by
-    a constant factor whatever its shape, so even one long chain needs only a logarithmic number of
-    passes. A node whose only edge leads to itself is left out.
+    Each pass merges every node into the lowest node that it is known to be connected to, in an order
+    that is shuffled anew (randomised contraction; Bögeholz, Brand and Todor, 2020). That shrinks the
+    graph by a constant factor whatever its shape, so even one long chain needs only a logarithmic
+    number of passes. A node whose only edge leads to itself is left out.
     """
     merges = []
     edges = _simple_edges(edges)
     while not edges.isEmpty():
-        merged_into = scratch_table(_lowest_neighbours(edges, shuffle=len(merges)))
+        merged_into = scratch_table(_lowest_known(edges, len(merges), batches_per_chunk))
         merges.append(merged_into)
         edges = _simple_edges(_relabel(_relabel(edges, "a", merged_into), "b", merged_into))
     if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        return edges.toDF("node", "component")
 
     labels = merges.pop()
     while merges:
@@ -37,13 +45,29 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return scratch_table(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, shuffle: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(shuffle), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-    return offers.groupBy("node").agg(F.min_by("lowest.node", "lowest.rank").alias("component"))
+def _lowest_known(edges: DataFrame, shuffle: int, batches_per_chunk: int) -> DataFrame:
+    """For each ``node``, the lowest node that any one chunk of the edges connects it to."""
+
+    # Defined in here, it travels to the executors by value, so they need not have this package.
+    def connect_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, batches_per_chunk)):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+            ranks = np.append(rank_a, rank_b)[first]
+            by_rank = np.argsort(ranks, kind="stable")
+            nodes, ranks = nodes[by_rank], ranks[by_rank]
+            ends = np.argsort(by_rank)[ends].reshape(2, -1)
+
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "lowest": nodes[root], "rank": ranks[root]})
+
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(shuffle), end) for end in ("a", "b")])
+    offers = ranked.mapInArrow(connect_chunks, "node bigint, lowest bigint, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("lowest", "rank").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -2,24 +2,24 @@
 
 Whether a cancel applies depends on the depth at that moment, so the usual "first time of each step"
 shortcut gives wrong answers and the events have to be folded in order. The fold's state is one
-integer, the *progress*: the number of steps held over all games, where finishing the last step opens
-a new game. No cancel reaches into a finished game, so depths, game counts and flags all follow from
-the progress.
+integer, the *progress*: the number of steps held over all games, where finishing the last step
+opens a new game. No cancel reaches into a finished game, so depths, game counts and flags all
+follow from the progress.
 
-What a run of events adds to the progress depends only on the depth that it starts from. The segments
-of a long sequence are therefore folded independently, once from every depth, and then chained.
+What a run of events adds to the progress depends only on the depth that it starts from. The
+segments of a long sequence are therefore folded independently, once from every depth, and chained.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER
-from playtrail.functions.arrays import running_fold
+from playtrail.functions.arrays import computed_once, let, running_fold
 from playtrail.funnel_spec import FunnelSpec
 from playtrail.operators.sequences import SEGMENT, Sequences
 
@@ -28,102 +28,74 @@ SLOTS_PER_GAME = 10
 MAX_GAMES = 5
 
 
-@dataclass(frozen=True)
 class Walk:
-    """How the events of a sequence move its progress.
-
-    ``step_index`` and ``cancel_to`` give an event's rule, as :attr:`FunnelSpec.rules` describes it.
-    They see the event's order columns and the columns named in ``reads``.
-    """
-
-    n_steps: Column
-    step_index: Callable[[Column], Column]
-    cancel_to: Callable[[Column], Column]
-    reads: tuple[str, ...] = ()
-
-    @classmethod
-    def of(cls, spec: FunnelSpec, only: str | None = None) -> Walk:
-        """Follow ``spec``, using just the events whose column ``only`` is true if that is given."""
+    """A funnel as column expressions. With ``only``, just the events with that column true count."""
+
+    def __init__(self, spec: FunnelSpec, only: str | None = None) -> None:
+        self.spec = spec
+        self.only = only
+        depths = range(spec.n_steps)
+        gains = [
+            {"code": code, "gains": [spec.next_depth(depth, code) - depth for depth in depths]}
+            for code in spec.codes
+        ]
+        self._gains = F.map_from_entries(
+            F.from_json(F.lit(json.dumps(gains)), "array<struct<code:bigint,gains:array<bigint>>>")
+        )
 
-        def code(event: Column) -> Column:
-            return F.when(event[only], event["logtype"]) if only else event["logtype"]
+    def gains(self, events: Column) -> Column:
+        """For each event, what it adds to the progress at each depth; null if it has no rule."""
 
-        return cls(
-            F.lit(spec.n_steps),
-            step_index=lambda event: spec.step_index(code(event)),
-            cancel_to=lambda event: spec.cancel_to(code(event)),
-            reads=(only,) if only else (),
-        )
+        def gains_of(event: Column) -> Column:
+            gains = F.try_element_at(self._gains, event["logtype"])
+            return F.when(event[self.only], gains) if self.only else gains
 
-    @classmethod
-    def of_rule_columns(cls, n_steps: Column) -> Walk:
-        """Follow the ``step_index`` and ``cancel_to`` columns that the events carry themselves."""
-        return cls(
-            n_steps,
-            step_index=lambda event: event["step_index"],
-            cancel_to=lambda event: event["cancel_to"],
-            reads=("step_index", "cancel_to"),
-        )
+        return F.transform(events, gains_of)
 
-    def advance(self, progress: Column, event: Column) -> Column:
-        """The progress after one more event."""
-        depth = progress % self.n_steps
-        step_index, cancel_to = self.step_index(event), self.cancel_to(event)
-        return (
-            F.when((step_index == depth) & cancel_to.isNull(), progress + 1)
-            .when((cancel_to < depth) & (depth <= step_index), progress - depth + cancel_to)
-            .otherwise(progress)
-        )
+    def advance(self, progress: Column, gains: Column) -> Column:
+        """The progress after one more event or segment."""
+        gain = F.get(gains, (progress % self.spec.n_steps).cast("int"))
+        return F.coalesce(progress + gain, progress)
 
-    def fold(self, events: Column, start: Column) -> Column:
-        """The progress after an array of events."""
-        return F.aggregate(events, start.cast("long"), self.advance)
+    def fold(self, gains: Column, start: Column | int = 0) -> Column:
+        """The progress after an array of events or segments."""
+        return F.aggregate(gains, F.lit(start).cast("long"), self.advance)
 
-    def outcomes(self, events: Column) -> Column:
-        """A segment's final progress for each depth that it can be entered at."""
-        deepest_entry = F.when(F.col(SEGMENT) > 0, self.n_steps - 1).otherwise(0)
+    def segment_gains(self, events: Column) -> Column:
+        """What a whole segment adds at each depth, so that it can be folded like one event."""
+        deepest_entry = F.when(F.col(SEGMENT) > 0, self.spec.n_steps - 1).otherwise(0)
         entries = F.sequence(F.lit(0), deepest_entry)
-        return F.transform(entries, lambda depth: self.fold(events, depth))
 
-    def chain(self, progress: Column, outcomes: Column) -> Column:
-        """The progress after one more segment, given its :meth:`outcomes`."""
-        depth = progress % self.n_steps
-        return progress - depth + F.get(outcomes, depth.cast("int"))
+        def from_each_entry(gains: Column) -> Column:
+            return F.transform(entries, lambda depth: self.fold(gains, depth) - depth)
+
+        return let(self.gains(events), from_each_entry)
 
 
 def classify_events(rows: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Add each row's rule as ``step_index`` and ``cancel_to``; both are null outside the funnel."""
-    code = F.col("logtype")
-    return rows.withColumns({"step_index": spec.step_index(code), "cancel_to": spec.cancel_to(code)})
+    step_index = cancel_to = F.lit(None).cast("int")
+    for code, index, falls_to in spec.rules:
+        has_code = F.col("logtype") == code
+        step_index = F.when(has_code, index).otherwise(step_index)
+        if falls_to is not None:
+            cancel_to = F.when(has_code, falls_to).otherwise(cancel_to)
+    return rows.withColumns({"step_index": step_index, "cancel_to": cancel_to})
 
 
 def final_progress(sequences: Sequences, **walks: Walk) -> DataFrame:
-    """One row per sequence: its keys, and a column for each walk with its progress at the end."""
-    if sequences.is_split:
-        folded = _segment_outcomes(sequences, walks)
-        start = F.lit(0).cast("long")
-        ends = {n: F.aggregate(F.col("segments")[n], start, w.chain) for n, w in walks.items()}
-    else:
-        folded = _gather_moves(sequences, walks)
-        ends = {name: walk.fold(F.col("events"), F.lit(0)) for name, walk in walks.items()}
-    return folded.select(*sequences.keys, *[end.alias(name) for name, end in ends.items()])
-
+    """One row per sequence: its keys, and a column for each walk with its progress at the end.
 
-def running_progress(sequences: Sequences, payload: Sequence[str] = (), **walks: Walk) -> Sequences:
-    """Every row with each walk's progress after it and, as ``<name>_before``, before it."""
-    segments = sequences.gather([*_columns_read(walks), *payload])
-    entry = dict.fromkeys(walks, F.lit(0))
+    However many walks there are, the events are shuffled and sorted once.
+    """
     if sequences.is_split:
-        segments = sequences.attach(segments, _segment_entries(sequences.long_ones(), walks))
-        entry = {name: F.coalesce(name, F.lit(0)) for name in walks}
-    events = F.col("events")
-    traced = segments.withColumns(
-        {name: running_fold(events, entry[name], walk.advance) for name, walk in walks.items()}
-    )
-    before = [F.slice(name, 1, F.size(events)).alias(f"{name}_before") for name in walks]
-    after = [F.slice(name, 2, F.size(events)).alias(name) for name in walks]
-    rows = traced.select(*sequences.group, F.inline_outer(F.arrays_zip(events, *before, *after)))
-    return sequences.with_rows(rows.select("*", "events.*").drop("events"))
+        gathered = _segment_gains(sequences, walks)
+        gains = {name: F.col("segments")[name] for name in walks}
+    else:
+        gathered = _gather_moves(sequences, walks)
+        gains = {name: walk.gains(F.col("events")) for name, walk in walks.items()}
+    ends = [walk.fold(gains[name]).alias(name) for name, walk in walks.items()]
+    return gathered.select(*sequences.keys, computed_once(*ends))
 
 
 def funnel_progress(rows: DataFrame, keys: Sequence[str], spec: FunnelSpec) -> DataFrame:
@@ -132,7 +104,7 @@ def funnel_progress(rows: DataFrame, keys: Sequence[str], spec: FunnelSpec) -> D
     if spec.n_steps == 1:
         # Only here could the repeat of an event earn something: the first step of the next game.
         sequences = sequences.distinct()
-    return final_progress(sequences, progress=Walk.of(spec))
+    return final_progress(sequences, progress=Walk(spec))
 
 
 def funnel_depths(rows: DataFrame, keys: Sequence[str], spec: FunnelSpec) -> DataFrame:
@@ -142,23 +114,35 @@ def funnel_depths(rows: DataFrame, keys: Sequence[str], spec: FunnelSpec) -> Dat
 
 
 def running_depth(sequences: Sequences, spec: FunnelSpec, payload: Sequence[str] = ()) -> Sequences:
-    """Every row with the first game's ``depth_before`` it and its ``depth`` after it."""
-    traced = running_progress(sequences, payload, depth=Walk.of(spec))
-    depths = {name: game_depth(F.col(name), spec.n_steps) for name in ("depth_before", "depth")}
-    return traced.with_rows(traced.rows.withColumns(depths))
+    """The funnel's events with the ``depth_before`` and the ``depth`` after each.
+
+    A sequence ends with the event that finishes the funnel, since nothing can change after that.
+    """
+    walk, events = Walk(spec), F.col("events")
+    moves = sequences.where(F.col("logtype").isin(spec.codes))
+    segments, entry = moves.gather(payload), F.lit(0)
+    if moves.is_split:
+        segments = moves.attach(segments, _segment_entries(moves.long_ones(), walk))
+        entry = F.coalesce("entry", entry)
+    traced = segments.withColumn(
+        "depths", running_fold(walk.gains(events), entry, walk.advance, stop_at=spec.n_steps)
+    )
+    n_events = F.size("depths") - 1
+    steps = F.arrays_zip(
+        F.slice(events, 1, n_events).alias("event"),
+        F.slice("depths", 1, n_events).alias("depth_before"),
+        F.slice("depths", 2, n_events).alias("depth"),
+    )
+    rows = traced.select(*moves.group, F.inline(steps))
+    return moves.with_rows(rows.select(*moves.group, "event.*", "depth_before", "depth"))
 
 
-def game_depth(progress: Column, n_steps: int | Column, game: int | Column = 1) -> Column:
+def game_depth(progress: Column, n_steps: int, game: int | Column = 1) -> Column:
     """The depth held in a game, counted from 1; 0 for a game that has not begun."""
     held = F.greatest(progress - n_steps * (game - 1), F.lit(0))
     return F.least(held, F.lit(n_steps)).cast("long")
 
 
-def games_finished(progress: Column, n_steps: int | Column) -> Column:
-    """The number of games played to the last step."""
-    return F.call_function("div", progress, F.lit(n_steps))
-
-
 def flag_vector(progress: Column, n_steps: int, games: int = MAX_GAMES) -> Column:
     """Progress as 0/1 flags: ``SLOTS_PER_GAME`` slots per game, set for the steps held in it.
 
@@ -177,35 +161,29 @@ def flag_vector(progress: Column, n_steps: int, games: int = MAX_GAMES) -> Colum
     return F.concat(*parts, repeat(0, SLOTS_PER_GAME * (MAX_GAMES - games)))
 
 
-def _columns_read(walks: dict[str, Walk]) -> list[str]:
-    return sorted({name for walk in walks.values() for name in walk.reads})
-
-
 def _gather_moves(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
     """Every segment, with only the events that some walk has a rule for."""
-    payload = _columns_read(walks)
-    event = F.struct(*sequences.order, *payload)
-    has_rule = F.coalesce(*[walk.step_index(event) for walk in walks.values()]).isNotNull()
-    return sequences.gather(payload, where=has_rule)
+    codes = sorted({code for walk in walks.values() for code in walk.spec.codes})
+    payload = sorted({walk.only for walk in walks.values() if walk.only})
+    return sequences.gather(payload, where=F.col("logtype").isin(codes))
 
 
-def _segment_outcomes(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
-    """One row per sequence, with the outcomes of each walk for its ``segments`` in order."""
-    outcomes = [walk.outcomes(F.col("events")).alias(name) for name, walk in walks.items()]
+def _segment_gains(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
+    """One row per sequence, with its ``segments`` in order and their gains in each walk."""
+    gains = [walk.segment_gains(F.col("events")).alias(name) for name, walk in walks.items()]
     return (
         _gather_moves(sequences, walks)
-        .select(*sequences.keys, F.struct(SEGMENT, *outcomes).alias("summary"))
+        .select(*sequences.keys, F.struct(SEGMENT, *gains).alias("summary"))
         .groupBy(*sequences.keys)
         .agg(F.sort_array(F.collect_list("summary")).alias("segments"))
     )
 
 
-def _segment_entries(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
-    """One row per segment, with the progress at which each walk enters it."""
+def _segment_entries(sequences: Sequences, walk: Walk) -> DataFrame:
+    """One row per segment, with the progress at which the walk enters it as ``entry``."""
     segments = F.col("segments")
-    entries = []
-    for name, walk in walks.items():
-        states = running_fold(segments[name], F.lit(0), walk.chain)
-        entries.append(F.slice(states, 1, F.size(segments)).alias(name))
-    per_segment = F.arrays_zip(segments[SEGMENT].alias(SEGMENT), *entries)
-    return _segment_outcomes(sequences, walks).select(*sequences.keys, F.inline_outer(per_segment))
+    states = running_fold(segments["gains"], F.lit(0), walk.advance)
+    entries = F.arrays_zip(
+        segments[SEGMENT].alias(SEGMENT), F.slice(states, 1, F.size(segments)).alias("entry")
+    )
+    return _segment_gains(sequences, {"gains": walk}).select(*sequences.keys, F.inline(entries))

@@ -1,16 +1,28 @@
-"""Ordered patterns that many sequences contain, with any other items in between."""
+"""Ordered patterns that many sequences contain, with any other items in between.
+
+Each sequence is written as text, one letter per frequent item, so that matching is a string search.
+Patterns then grow by one letter per pass, and only where both the pattern without its last letter
+and the pattern without its first are frequent (Srikant and Agrawal, 1996). A pass scans the texts
+and shuffles nothing but counts. Spark's own PrefixSpan is not used because it finishes the work for
+a common prefix in a single task.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.arrays import computed_once
+from playtrail.operators.joins import join_lookup
 from playtrail.operators.sequences import SEGMENT, Sequences
 from playtrail.workspace import checkpoint
 
-# Shorter arrays have too little to lose for condensing to pay.
-_CONDENSE_ABOVE = 32
+_FIRST_LETTER = ord("!")
+
+# Shorter sequences have too little to lose for condensing to pay.
+_CONDENSE_ABOVE = 128
 
 
 def frequent_patterns(
@@ -18,58 +30,98 @@ def frequent_patterns(
 ) -> DataFrame:
     """Every ``pattern`` of the integer column ``item`` that ``min_share`` of the sequences contain.
 
-    ``support`` counts those sequences. The mining is Spark's PrefixSpan, which needs a sequence in
-    one row, so long sequences are first condensed to short ones that contain the same patterns.
+    A pattern has two to ``max_length`` items, and ``support`` counts the sequences that contain it.
     """
+    if max_length < 2:
+        raise ValueError("a pattern has at least two items")
     gathered = sequences.gather().select(*sequences.group, F.col("events")[item].alias("items"))
     segments = sequences.with_rows(checkpoint(gathered))
-    alphabet = F.lit(_frequent_items(segments, min_share)).cast("array<bigint>")
-    condensed = _condense(F.col("items"), alphabet, max_length).alias("items")
+    min_support = min_share * segments.rows.select(*segments.keys).distinct().count()
+    items = _frequent_items(segments, min_support)
+    alphabet = F.lit(items).cast("array<bigint>")
+    letters = F.lit([chr(_FIRST_LETTER + n) for n in range(len(items))]).cast("array<string>")
+
+    text = F.array_join(_translate(F.col("items"), alphabet, letters), "")
+    texts = checkpoint(_whole_sequences(segments, alphabet, max_length).select(text.alias("text")))
+    matches = texts.withColumns({"pattern": F.lit(""), "end": F.lit(0)})
+    for _ in range(2):
+        matches = _extend(matches.withColumn("letter", F.explode(letters)))
+
+    levels = [_frequent(matches, min_support)]
+    for _ in range(2, max_length):
+        matches = _extend(join_lookup(matches, _candidates(levels[-1]), ["pattern"], "inner"))
+        levels.append(_frequent(matches, min_support))
+    pattern = _translate(F.split("pattern", ""), letters, alphabet)
+    return functools.reduce(DataFrame.union, levels).select(pattern.alias("pattern"), "support")
+
+
+def _frequent_items(segments: Sequences, min_support: float) -> list[int]:
+    """The items that are frequent by themselves. No other item is in any frequent pattern."""
+    items = F.explode(F.array_distinct("items")).alias("item")
+    support = segments.rows.select(*segments.keys, items).distinct().groupBy("item").count()
+    return sorted(row.item for row in support.where(F.col("count") >= min_support).collect())
 
-    whole = segments.short_ones().rows.select(condensed)
-    if segments.is_split:
-        in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, condensed)))["items"]
-        rejoined = (
-            segments.long_ones().rows.groupBy(*segments.keys).agg(F.flatten(in_order).alias("items"))
-        )
-        whole = whole.union(rejoined.select(condensed))
 
-    itemsets = checkpoint(whole).select(F.transform("items", lambda x: F.array(x)).alias("sequence"))
-    miner = PrefixSpan(minSupport=min_share, maxPatternLength=max_length)
-    return miner.findFrequentSequentialPatterns(itemsets).select(
-        F.flatten("sequence").alias("pattern"), F.col("freq").alias("support")
+def _translate(array: Column, sources: Column, targets: Column) -> Column:
+    return F.transform(array, lambda x: F.try_element_at(F.map_from_arrays(sources, targets), x))
+
+
+def _extend(matches: DataFrame) -> DataFrame:
+    """Match one more ``letter``, at its first occurrence after the ``end`` of the match so far."""
+    end = F.position("letter", "text", F.col("end") + 1).alias("end")
+    longer = matches.select("text", "pattern", "letter", computed_once(end)).where(F.col("end") > 0)
+    return longer.select("text", F.concat("pattern", "letter").alias("pattern"), "end")
+
+
+def _frequent(matches: DataFrame, min_support: float) -> DataFrame:
+    counts = matches.groupBy("pattern").agg(F.count("*").alias("support"))
+    return checkpoint(counts.where(F.col("support") >= min_support))
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """Each frequent ``pattern`` with the ``letter`` values that are worth trying after it."""
+    pattern, overlap = F.col("pattern"), F.length("pattern") - 1
+    heads = frequent.select(pattern, F.right(pattern, overlap).alias("shared"))
+    tails = frequent.select(
+        F.left(pattern, overlap).alias("shared"), F.right(pattern, F.lit(1)).alias("letter")
     )
+    return heads.join(tails, "shared").drop("shared")
 
 
-def _frequent_items(segments: Sequences, min_share: float) -> list[int]:
-    """The frequent patterns of length one. Any other item is in no frequent pattern."""
-    n_sequences = segments.rows.select(*segments.keys).distinct().agg(F.count("*")).scalar()
-    present = segments.rows.select(*segments.keys, F.explode(F.array_distinct("items")).alias("item"))
-    support = present.distinct().groupBy("item").count()
-    return sorted(row.item for row in support.where(F.col("count") >= n_sequences * min_share).collect())
+def _whole_sequences(segments: Sequences, alphabet: Column, max_length: int) -> DataFrame:
+    """One row of ``items`` per sequence, of bounded length but with all its patterns."""
+    condensed = _condense(F.col("items"), alphabet, max_length).alias("items")
+    whole = segments.short_ones().rows.select(condensed)
+    if not segments.is_split:
+        return whole
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct(SEGMENT, condensed)))["items"])
+    rejoined = segments.long_ones().rows.groupBy(*segments.keys).agg(in_order.alias("items"))
+    return whole.union(rejoined.select(condensed))
 
 
 def _condense(items: Column, alphabet: Column, max_length: int) -> Column:
     """Keep only the items that complete a pattern, up to ``max_length``, that is not there yet.
 
-    ``needs`` holds, for each letter, the length of the shortest new pattern that appending it would
-    create (Fleischer and Kufleitner, "Testing Simon's congruence", 2018). The length of the result is
-    bounded by the alphabet and ``max_length``, whatever the length of the input.
+    ``needs`` holds, for each item of the alphabet, the length of the shortest new pattern that
+    appending it would create (Fleischer and Kufleitner, "Testing Simon's congruence", 2018).
     """
 
-    def append(state: Column, item: Column) -> Column:
-        letter = (F.array_position(alphabet, item) - 1).cast("int")
-        need = F.get(state["needs"], letter)
-        needs = F.transform(
-            state["needs"],
-            lambda other, index: F.when(index == letter, need + 1).otherwise(F.least(other, need + 1)),
+    def append(state: Column, place: Column) -> Column:
+        need = F.get(state["needs"], place)
+
+        def need_after(other: Column, index: Column) -> Column:
+            return F.when(index == place, need + 1).otherwise(F.least(other, need + 1))
+
+        longer = F.struct(
+            F.transform(state["needs"], need_after).alias("needs"),
+            F.array_append(state["kept"], F.get(alphabet, place)).alias("kept"),
         )
-        longer = F.struct(needs.alias("needs"), F.array_append(state["kept"], item).alias("kept"))
         return F.when(need <= max_length, longer).otherwise(state)
 
     start = F.struct(
         F.array_repeat(F.lit(1), F.size(alphabet)).cast("array<int>").alias("needs"),
         F.array().cast("array<bigint>").alias("kept"),
     )
-    condensed = F.aggregate(items, start, append, lambda state: state["kept"])
+    places = F.transform(items, lambda item: (F.array_position(alphabet, item) - 1).cast("int"))
+    condensed = F.aggregate(places, start, append, lambda state: state["kept"])
     return F.when(F.size(items) > _CONDENSE_ABOVE, condensed).otherwise(items)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playtrail.functions.arrays import computed_once
 from playtrail.operators.joins import join_null_safe
 from playtrail.workspace import checkpoint
 
@@ -223,14 +224,12 @@ def _draw_cuts(positions: DataFrame) -> _Cuts | None:
 
 
 def _with_segment(rows: DataFrame, owner: Column, position: Column, cuts: _Cuts) -> DataFrame:
-    """Number each row's segment: how many of its sequence's cuts lie at or before it."""
+    """Number each row's segment, by bisection: how many of its sequence's cuts it has reached."""
     search = rows.join(F.broadcast(cuts.table), owner == F.col("owner"), "left")
     search = search.withColumn("cuts_passed", F.lit(0))
     for power in reversed(range(cuts.most.bit_length())):
         further = F.col("cuts_passed") + 2**power
         passed = F.when(F.get("cuts", further - 1) <= position, further)
         search = search.withColumn("cuts_passed", passed.otherwise(F.col("cuts_passed")))
-    # Spark does not merge later filters and projections through a generator. That keeps it from
-    # inlining the bisection steps into each other, or copying the cuts into every row.
-    found = F.struct(F.col("cuts").isNotNull().alias(_IS_LONG), F.col("cuts_passed").alias(SEGMENT))
-    return search.select(*rows.columns, F.inline(F.array(found)))
+    is_long = F.col("cuts").isNotNull().alias(_IS_LONG)
+    return search.select(*rows.columns, computed_once(is_long, F.col("cuts_passed").alias(SEGMENT)))

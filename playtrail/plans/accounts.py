@@ -46,4 +46,5 @@ def linked_accounts(log: DataFrame) -> DataFrame:
 
 
 def run_linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of accounts that share devices."""
     return linked_accounts(read_log(spark, data_dir))

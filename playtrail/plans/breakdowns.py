@@ -19,7 +19,7 @@ _REGISTRATION = FunnelSpec(steps=((NEW_USER,),))
 def depths_with_newness(rows: DataFrame, keys: tuple[str, ...], spec: FunnelSpec) -> DataFrame:
     """``keys`` with their final ``depth``, and ``is_new`` if they have a new-user event."""
     sequences = Sequences.of(rows, keys, EVENT_ORDER)
-    walked = final_progress(sequences, progress=Walk.of(spec), registrations=Walk.of(_REGISTRATION))
+    walked = final_progress(sequences, progress=Walk(spec), registrations=Walk(_REGISTRATION))
     depth = game_depth(F.col("progress"), spec.n_steps)
     return walked.select(*keys, depth.alias("depth"), (F.col("registrations") > 0).alias("is_new"))
 
@@ -80,10 +80,12 @@ def funnel_experiment_lift(
 
 
 def run_funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step totals by channel, by platform, and for new or known players."""
     profiles = read_table(spark, data_dir, "player_profiles")
     return funnel_by_segment(read_log(spark, data_dir), profiles)
 
 
 def run_funnel_experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each test group finishes the funnel more often than the control group."""
     profiles = read_table(spark, data_dir, "player_profiles")
     return funnel_experiment_lift(read_log(spark, data_dir), profiles)

@@ -100,16 +100,20 @@ def rolling_active_players(log: DataFrame, spans: tuple[int, ...] = (3, 7)) -> D
 
 
 def run_new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention table of each day's new users."""
     return new_user_retention(read_log(spark, data_dir))
 
 
 def run_new_user_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the new-user event agrees with the players' history."""
     return new_user_history_audit(read_log(spark, data_dir))
 
 
 def run_player_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's change in active players comes from."""
     return player_lifecycle(read_log(spark, data_dir))
 
 
 def run_rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily, three-day and seven-day active players."""
     return rolling_active_players(read_log(spark, data_dir))

@@ -11,11 +11,11 @@ from playtrail.functions.times import DAY_MS, HOUR_MS, utc_day_start
 from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.operators.funnel import (
     Walk,
+    classify_events,
     final_progress,
     funnel_depths,
     game_depth,
     running_depth,
-    running_progress,
 )
 from playtrail.operators.joins import join_null_safe
 from playtrail.operators.ranking import exact_percentiles
@@ -26,20 +26,23 @@ from playtrail.workspace import checkpoint
 
 
 def cancel_impact(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
-    """Each day's players by final depth, deepest depth reached, and depth if nothing cancelled."""
-    sequences = Sequences.of(dated_rows(log), PLAYER_DAY, EVENT_ORDER)
-    traced = running_progress(sequences, held=Walk.of(spec), plain=Walk.of(spec.without_cancels()))
-    progress = {
-        "final_depth": F.sum(F.col("held") - F.col("held_before")),
-        "peak_depth": F.max("held"),
-        "plain_depth": F.max("plain"),
-    }
-    return (
-        traced.rows.groupBy(*PLAYER_DAY)
-        .agg(*[game_depth(value, spec.n_steps).alias(name) for name, value in progress.items()])
-        .groupBy("log_day", *progress)
-        .agg(F.count("*").alias("players"))
+    """Each day's players by final depth, deepest depth reached, and depth if nothing cancelled.
+
+    A depth was reached at some point exactly if the funnel cut off at that step was finished.
+    """
+    reached = {f"reached_{depth}": depth for depth in range(1, spec.n_steps)}
+    progress = final_progress(
+        Sequences.of(dated_rows(log), PLAYER_DAY, EVENT_ORDER),
+        final=Walk(spec),
+        plain=Walk(spec.without_cancels()),
+        **{name: Walk(spec.first_steps(depth)) for name, depth in reached.items()},
     )
+    final, plain = (game_depth(F.col(name), spec.n_steps) for name in ("final", "plain"))
+    peaks = [F.when(F.col(name) >= depth, depth) for name, depth in reached.items()]
+    peak = F.array_max(F.array(final, *peaks))
+    return progress.groupBy(
+        "log_day", final.alias("final_depth"), peak.alias("peak_depth"), plain.alias("plain_depth")
+    ).agg(F.count("*").alias("players"))
 
 
 def cancel_recovery(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
@@ -80,13 +83,9 @@ def step_duration_percentiles(
 def drop_off_next_event(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     """What players who stop partway log right after their last change of depth; null for nothing."""
     coded = dated_rows(log).where(F.col("logtype").isNotNull())
-    moves = (
-        Sequences.of(coded, PLAYER_DAY, EVENT_ORDER)
-        .distinct()
-        .annotate(next_logtype=following(F.col("logtype")))
-        .where(F.col("logtype").isin(spec.codes))
-    )
-    traced = running_depth(moves, spec, payload=["next_logtype"]).rows
+    events = Sequences.of(coded, PLAYER_DAY, EVENT_ORDER).distinct()
+    events = events.annotate(next_logtype=following(F.col("logtype")))
+    traced = running_depth(events, spec, payload=["next_logtype"]).rows
     last = F.max_by(F.struct("depth", "next_logtype"), F.struct(*EVENT_ORDER))
     return (
         traced.where(F.col("depth") != F.col("depth_before"))
@@ -102,10 +101,10 @@ def drop_off_next_event(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFr
 def premature_step_audit(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     """Step events that came while an earlier step was missing: a sign of lost or misordered rows."""
     traced = running_depth(_funnel_events(log, spec), spec, payload=["copies"]).rows
-    code = F.col("logtype")
-    too_early = spec.cancel_to(code).isNull() & (F.col("depth_before") < spec.step_index(code))
+    too_early = F.col("cancel_to").isNull() & (F.col("depth_before") < F.col("step_index"))
     return (
-        traced.where(too_early)
+        classify_events(traced, spec)
+        .where(too_early)
         .groupBy("log_day", "logtype", "depth_before")
         .agg(F.sum("copies").alias("n_rows"), count_players().alias("n_players"))
     )
@@ -122,8 +121,8 @@ def late_row_impact(
     rows = dated_rows(log).withColumn("on_time", F.col("stored_ms") < deadline)
     progress = final_progress(
         Sequences.of(rows, PLAYER_DAY, EVENT_ORDER, payload=["on_time"]),
-        final=Walk.of(spec),
-        early=Walk.of(spec, only="on_time"),
+        final=Walk(spec),
+        early=Walk(spec, only="on_time"),
     )
     finally_held, held_early = (F.col(name) >= F.col("step_no") for name in ("final", "early"))
     return (
@@ -178,28 +177,35 @@ def _depth_changes(log: DataFrame, spec: FunnelSpec) -> Sequences:
 
 
 def run_cancel_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cancels cost in depth, day by day."""
     return cancel_impact(read_log(spark, data_dir))
 
 
 def run_cancel_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast cancelled progress is won back."""
     return cancel_recovery(read_log(spark, data_dir))
 
 
 def run_step_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long players take from one step to the next."""
     return step_duration_percentiles(read_log(spark, data_dir))
 
 
 def run_drop_off_next_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What players do instead of the next step."""
     return drop_off_next_event(read_log(spark, data_dir))
 
 
 def run_premature_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step events that the funnel ignores because an earlier step is missing."""
     return premature_step_audit(read_log(spark, data_dir))
 
 
 def run_late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a report run an hour after midnight differs from the final figures."""
     return late_row_impact(read_log(spark, data_dir))
 
 
 def run_conversion_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other events go together with finishing the funnel."""
     return conversion_correlates(read_log(spark, data_dir))

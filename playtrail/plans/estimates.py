@@ -127,18 +127,22 @@ def _sketch_by(
 def run_approx_active_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Store daily player sketches, and estimate daily and three-day players from them."""
     stored = SnapshotTable(spark, output or new_folder(spark, "player-sketches"))
     stored.replace(daily_player_sketches(read_log(spark, data_dir)))
     return approx_active_players(stored.read())
 
 
 def run_approx_day_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated players that any two days have in common."""
     return approx_day_overlap(read_log(spark, data_dir))
 
 
 def run_approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of how late each day's rows arrive."""
     return approx_arrival_lag_quantiles(read_log(spark, data_dir))
 
 
 def run_approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts with half a percent of the log or more."""
     return approx_heavy_players(read_log(spark, data_dir))

@@ -96,20 +96,25 @@ def _chances(log: DataFrame, goal: int) -> DataFrame:
 
 
 def run_event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow from each event to the next."""
     return event_transitions(read_log(spark, data_dir))
 
 
 def run_completion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each event, the chance of reaching a game result."""
     return completion_probability(read_log(spark, data_dir))
 
 
 def run_event_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each event contributes to the chance of a game result."""
     return event_removal_effect(read_log(spark, data_dir))
 
 
 def run_top_new_user_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most common beginnings after registration."""
     return top_new_user_paths(read_log(spark, data_dir))
 
 
 def run_frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered event patterns that a quarter of all player-days follow."""
     return frequent_event_sequences(read_log(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_KEY, EVENT_ORDER, NEW_USER, PLAYER_DAY, dated_rows, player_rows
 from playtrail.functions.arrays import render_vector
+from playtrail.functions.times import floor_div
 from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.operators.funnel import (
     MAX_GAMES,
@@ -17,7 +18,6 @@ from playtrail.operators.funnel import (
     funnel_depths,
     funnel_progress,
     game_depth,
-    games_finished,
     running_depth,
 )
 from playtrail.operators.reshape import sum_slots
@@ -30,7 +30,7 @@ def with_each_step(rows: DataFrame, n_steps: int | Column) -> DataFrame:
     return rows.withColumn("step_no", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_steps))))
 
 
-def step_totals(depths: DataFrame, keys: Sequence[str], n_steps: int | Column) -> DataFrame:
+def step_totals(depths: DataFrame, keys: Sequence[str], n_steps: int) -> DataFrame:
     """Per key and step: the ``players`` who hold it, and their share of those who could have.
 
     ``step_rate`` is taken over the holders of the step before, or over everyone for the first step.
@@ -69,7 +69,7 @@ def funnel_games(
     The first game is always listed, and a later one once it has a step.
     """
     progress = F.col("progress")
-    begun = games_finished(progress + spec.n_steps - 1, spec.n_steps)
+    begun = floor_div(progress + spec.n_steps - 1, spec.n_steps)
     last_game = F.least(F.greatest(begun, F.lit(1)), F.lit(max_games))
     depth = game_depth(progress, spec.n_steps, F.col("game_no"))
     return (
@@ -88,7 +88,7 @@ def flag_vector_sums(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame
 
 def games_per_day_distribution(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     """How many of each day's players finish 0, 1, 2 and more games, without any upper limit."""
-    games = games_finished(F.col("progress"), spec.n_steps).alias("games")
+    games = floor_div(F.col("progress"), spec.n_steps).alias("games")
     progress = funnel_progress(dated_rows(log), PLAYER_DAY, spec)
     return progress.groupBy("log_day", games).agg(F.count("*").alias("players"))
 
@@ -119,36 +119,45 @@ def new_user_time_to_convert(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> D
 
 
 def run_classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row with the funnel step or cancel that its code stands for."""
     return classify_events(read_log(spark, data_dir).select(*EVENT_KEY), MATCH_FLOW)
 
 
 def run_funnel_with_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player-day's final depth."""
     return player_day_depths(read_log(spark, data_dir))
 
 
 def run_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player-day's depth if cancels are ignored."""
     return player_day_depths(read_log(spark, data_dir), MATCH_FLOW.without_cancels())
 
 
 def run_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player-day's step flags, as text."""
     return funnel_flags(read_log(spark, data_dir)).withColumn("flags", render_vector(F.col("flags")))
 
 
 def run_funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players who hold each step, day by day."""
     return funnel_totals(read_log(spark, data_dir))
 
 
 def run_funnel_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth of each of a player-day's first five games."""
     return funnel_games(read_log(spark, data_dir))
 
 
 def run_flag_vector_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals for every step of each of the first five games."""
     return flag_vector_sums(read_log(spark, data_dir))
 
 
 def run_games_per_day_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games players finish in a day."""
     return games_per_day_distribution(read_log(spark, data_dir))
 
 
 def run_new_user_time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each new user gets, and how long it takes them to finish."""
     return new_user_time_to_convert(read_log(spark, data_dir))

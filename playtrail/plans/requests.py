@@ -72,4 +72,5 @@ def _rows_per_window(windows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def run_start_date_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the report requests, and size the window of each valid one."""
     return start_date_windows(read_table(spark, data_dir, "run_requests"), read_log(spark, data_dir))

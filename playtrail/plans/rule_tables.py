@@ -6,27 +6,18 @@ from 0. A row with ``cancel_to`` is a cancel: it sets depths up to ``step_index`
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER, PLAYER_DAY, dated_rows
 from playtrail.funnel_spec import Cancel, FunnelSpec
 from playtrail.operators.funnel import Walk, final_progress
-from playtrail.operators.joins import join_lookup
 from playtrail.operators.sequences import Sequences
 from playtrail.plans.funnel import with_each_step
 from playtrail.sources.parquet import read_log, read_table
-from playtrail.workspace import checkpoint
-
-
-def load_spec(rules: DataFrame, funnel: str) -> FunnelSpec:
-    """One funnel of the table, for the analyses that take a spec. An invalid one is an error."""
-    rows = rules.where(F.col("funnel") == funnel).distinct().orderBy("logtype").collect()
-    earning = [row for row in rows if row.cancel_to is None]
-    n_steps = len({row.step_index for row in earning})
-    steps = [tuple(row.logtype for row in earning if row.step_index == i) for i in range(n_steps)]
-    cancels = [Cancel(r.logtype, r.cancel_to, r.step_index) for r in rows if r.cancel_to is not None]
-    return FunnelSpec(tuple(steps), tuple(cancels))
+from playtrail.sources.tables import empty
 
 
 def check_funnels(rules: DataFrame) -> DataFrame:
@@ -44,6 +35,23 @@ def check_funnels(rules: DataFrame) -> DataFrame:
     return rules.groupBy("funnel").agg(status.alias("status"), n_steps.alias("n_steps"))
 
 
+def load_specs(rules: DataFrame) -> dict[str, FunnelSpec]:
+    """The table's valid funnels by name. They are settings, and become part of the query plans."""
+    valid = check_funnels(rules).where(F.col("status") == "ok")
+    rule = F.struct("logtype", "step_index", "cancel_to")
+    definitions = rules.groupBy("funnel").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+    specs = {}
+    for funnel in definitions.join(valid, "funnel").collect():
+        steps, cancels = [[] for _ in range(funnel.n_steps)], []
+        for code, step_index, cancel_to in funnel.rules:
+            if cancel_to is None:
+                steps[step_index].append(code)
+            else:
+                cancels.append(Cancel(code, to=cancel_to, upto=step_index))
+        specs[funnel.funnel] = FunnelSpec(tuple(map(tuple, steps)), tuple(cancels))
+    return specs
+
+
 def funnel_rule_audit(rules: DataFrame, log: DataFrame) -> DataFrame:
     """Check each funnel's definition, and its codes against what the log really holds."""
     logged = log.groupBy("logtype").agg(F.count("*").alias("n_rows"))
@@ -60,31 +68,34 @@ def funnel_rule_audit(rules: DataFrame, log: DataFrame) -> DataFrame:
     return check_funnels(rules).join(usage, "funnel")
 
 
-def configured_funnel_totals(rules: DataFrame, log: DataFrame) -> DataFrame:
-    """The player-days that hold each step of every valid funnel, all funnels in one pass."""
-    valid = check_funnels(rules).where(F.col("status") == "ok").select("funnel", "n_steps")
-    valid_rules = checkpoint(rules.distinct().join(valid, "funnel"))
-    rows = dated_rows(log).select(*PLAYER_DAY, *EVENT_ORDER)
-    sequences = Sequences.of(
-        join_lookup(rows, valid_rules, ["logtype"], "inner"),
-        keys=["funnel", "n_steps", *PLAYER_DAY],
-        order=EVENT_ORDER,
-        payload=["step_index", "cancel_to"],
-    )
-    progress = final_progress(sequences, progress=Walk.of_rule_columns(F.col("n_steps")))
-    # A row without progress counts nobody, but lists a funnel whose codes never occur.
-    listed = progress.unionByName(valid_rules.select("funnel", "n_steps"), allowMissingColumns=True)
+def configured_funnel_totals(specs: Mapping[str, FunnelSpec], log: DataFrame) -> DataFrame:
+    """How many of each day's players hold each step of every funnel, from one shuffle of the log."""
+    if not specs:
+        return empty(log.sparkSession, "funnel string, log_day date, step_no bigint, players bigint")
+    walks, outcomes = {}, []
+    for number, (name, spec) in enumerate(specs.items()):
+        walks[f"walk_{number}"] = Walk(spec)
+        outcomes.append(
+            F.struct(
+                F.lit(name).alias("funnel"),
+                F.lit(spec.n_steps).alias("n_steps"),
+                F.col(f"walk_{number}").alias("progress"),
+            )
+        )
+    walked = final_progress(Sequences.of(dated_rows(log), PLAYER_DAY, EVENT_ORDER), **walks)
     return (
-        with_each_step(listed, F.col("n_steps"))
-        .groupBy("funnel", "step_no")
-        .agg(F.count_if(F.col("progress") >= F.col("step_no")).alias("player_days"))
+        with_each_step(walked.select("log_day", F.inline(F.array(*outcomes))), F.col("n_steps"))
+        .groupBy("funnel", "log_day", "step_no")
+        .agg(F.count_if(F.col("progress") >= F.col("step_no")).alias("players"))
     )
 
 
 def run_funnel_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which funnels of the rule table are valid, and whether their codes are logged."""
     return funnel_rule_audit(read_table(spark, data_dir, "funnel_rules"), read_log(spark, data_dir))
 
 
 def run_configured_funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = read_table(spark, data_dir, "funnel_rules")
-    return configured_funnel_totals(rules, read_log(spark, data_dir))
+    """Daily step totals for every valid funnel of the rule table."""
+    specs = load_specs(read_table(spark, data_dir, "funnel_rules"))
+    return configured_funnel_totals(specs, read_log(spark, data_dir))

@@ -32,7 +32,7 @@ GROUP BY 1, 2, 3
 CONFIGURED_FUNNEL_TOTALS = f"""
 WITH {CHECKED_CTE}, {DATED_CTE},
 depths AS (
-    SELECT funnel, list_reduce(
+    SELECT funnel, log_day, list_reduce(
         list([step_index, cancel_to] ORDER BY {EVENT_ORDER}),
         lambda state, code: CASE WHEN code[2] IS NULL AND code[1] = state[1] THEN [state[1] + 1]
             WHEN code[2] < state[1] AND state[1] <= code[1] THEN [code[2]] ELSE state END,
@@ -40,8 +40,11 @@ depths AS (
     )[1] AS depth
     FROM dated JOIN funnel_rules USING (logtype) GROUP BY funnel, player_uid, log_day
 )
-SELECT funnel, step_no, count(*) FILTER (depth >= step_no) AS player_days
-FROM (SELECT funnel, unnest(range(1, n_steps + 1)) AS step_no FROM checked WHERE status = 'ok')
-LEFT JOIN depths USING (funnel)
-GROUP BY 1, 2
+SELECT funnel, log_day, step_no, count(*) FILTER (depth >= step_no) AS players
+FROM (
+    SELECT funnel, log_day, unnest(range(1, n_steps + 1)) AS step_no
+    FROM checked, (SELECT DISTINCT log_day FROM dated) WHERE status = 'ok'
+)
+LEFT JOIN depths USING (funnel, log_day)
+GROUP BY 1, 2, 3
 """

@@ -51,8 +51,10 @@ def sort_users_by_sequence(log: DataFrame) -> DataFrame:
 
 
 def run_player_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player-day's rows, numbered in time order."""
     return player_event_sequences(read_log(spark, data_dir))
 
 
 def run_sort_users_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-days sorted by their whole timelines."""
     return sort_users_by_sequence(read_log(spark, data_dir))

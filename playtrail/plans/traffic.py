@@ -102,14 +102,17 @@ def log_quality_profile(
 
 
 def run_event_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and players by day, category and code, with subtotals."""
     return event_volume_rollup(read_log(spark, data_dir), read_table(spark, data_dir, "log_types"))
 
 
 def run_peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's peak of players online."""
     return peak_concurrent_players(read_log(spark, data_dir))
 
 
 def run_log_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each day's load."""
     return log_quality_profile(
         read_log(spark, data_dir),
         read_table(spark, data_dir, "log_types"),

@@ -57,5 +57,6 @@ def sql_over_views(
     return result
 
 
-def run_sql_over_views(spark: SparkSession, data_dir: str, window=STANDARD_WINDOW) -> DataFrame:
+def run_sql_over_views(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+    """How many of the start day's new users are active on each day, by SQL over the views."""
     return sql_over_views(read_log(spark, data_dir), NEW_USER_ACTIVITY, window)

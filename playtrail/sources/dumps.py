@@ -8,6 +8,7 @@ import operator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.functions.arrays import computed_once
 from playtrail.operators.sequences import Sequences, total_before
 from playtrail.workspace import checkpoint
 
@@ -51,13 +52,11 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     if_ok = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in DUMP_FIELDS]
-    # Splitting inside a generator stops Spark from repeating the split in every later filter.
-    split_once = F.explode(F.array(F.split("raw_line", "\t")))
     return (
-        lines.withColumn("fields", split_once)
+        lines.withColumn("fields", F.split("raw_line", "\t"))
         .withColumns({**texts, **numbers})
         .withColumn("status", status)
-        .select(*lines.columns, "status", *if_ok)
+        .select(*lines.columns, computed_once(F.col("status"), *if_ok))
     )
 
 

@@ -26,6 +26,15 @@ def list_names(spark: SparkSession, folder: str, include_hidden: bool = False) -
     return sorted(name for name in names if include_hidden or not name.startswith(("_", ".")))
 
 
+def create_session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder that lasts only as long as the application."""
+    path = join_path(parent, f"playtrail-scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

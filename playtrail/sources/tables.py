@@ -34,6 +34,10 @@ class _CommittedTable:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return any(self._history())
+
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied, if any."""
         return next((commit.batch for commit in self._history()), None)

@@ -57,6 +57,9 @@ class NewUserActivation(LiveTable):
         results = self.results.read().where(days.are_near(time, time, DAY_MS))
         self.activations.upsert(_match(registrations, results), batch_id, instead_of=stored)
 
+    def batch_tables(self) -> list[AppendTable | UpsertTable]:
+        return [self.results, self.activations]
+
     def read(self) -> DataFrame:
         return self.activations.read()
 
@@ -78,4 +81,5 @@ def _match(registrations: DataFrame, results: DataFrame) -> DataFrame:
 def run_stream_new_user_activation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Replay the log into the live table of new users' first results."""
     return NewUserActivation.from_history(spark, data_dir, output)

@@ -10,6 +10,7 @@ from playtrail.functions.times import HOUR_MS, floor_to
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import UpsertTable
 from playtrail.streaming.live_table import LiveTable
+from playtrail.workspace import checkpoint
 
 _SCHEMA = "hour_ms bigint, n_rows bigint, n_players bigint, new_users bigint"
 
@@ -51,7 +52,11 @@ class HourlyActivity(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch.hint("rebalance"), batch_id)
+        # Spark's state only advances if the batch is computed, even one that the table already has.
+        self.hours.upsert(checkpoint(batch.hint("rebalance")), batch_id)
+
+    def batch_tables(self) -> list[UpsertTable]:
+        return [self.hours]
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -60,4 +65,5 @@ class HourlyActivity(LiveTable):
 def run_stream_hourly_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Replay the log into the live hourly counts."""
     return HourlyActivity.from_history(spark, data_dir, output)

@@ -34,9 +34,13 @@ class LogIngest(LiveTable):
         events = first_deliveries(batch.where(has_time)).drop("copies")
         insert_missing(events, self.events_path, EVENT_KEY)
 
+    def batch_tables(self) -> list[AppendTable]:
+        return [self.quarantine]
+
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.events_path, f"{LOG_SCHEMA}, log_day date")
 
 
 def run_stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the log into a table by day that holds each event once."""
     return LogIngest.from_history(spark, data_dir, output).select(*EVENT_KEY, "log_day")

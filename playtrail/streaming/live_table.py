@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtrail.events import LOG_SCHEMA
-from playtrail.sources.files import join_path, list_names
+from playtrail.sources.files import join_path
 from playtrail.sources.parquet import LOG_TABLE, table_path
-from playtrail.workspace import checkpoint, new_folder
+from playtrail.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from playtrail.workspace import new_folder
 
 REPLAY_BATCHES = 3
+COMPACT_EVERY = 100
 
 
 def read_event_stream(
@@ -27,23 +28,22 @@ def read_event_stream(
     return reader.parquet(folder)
 
 
-def replay_log(spark: SparkSession, path: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_log(
+    spark: SparkSession, path: str, copy_path: str, n_batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored log as a stream of about ``n_batches``, for building a live table from history.
 
-    The files are streamed where they lie. Only a log of fewer files than batches is first copied out,
-    unchanged, in slices by time of arrival.
+    The files are streamed where they lie. Only a log of fewer files than batches is first divided
+    by time of arrival into a copy at ``copy_path``, which a resumed replay finds and reuses.
     """
     log = spark.read.parquet(path)
-    n_files = len(log.inputFiles())
-    if n_files < n_batches:
-        path = new_folder(spark, "replay")
-        stored = F.col("stored_ms")
-        cuts = log.approxQuantile("stored_ms", [n / n_batches for n in range(1, n_batches)], 0.01)
-        is_past = [F.lit(True), *[stored > int(cut) for cut in cuts], F.lit(False)]
-        for past_start, past_end in itertools.pairwise(is_past):
-            log.where(past_start & ~past_end).write.mode("append").parquet(path)
-        n_files = len(list_names(spark, path))
-    return read_event_stream(spark, path, files_per_batch=-(-n_files // n_batches))
+    if len(log.inputFiles()) < n_batches:
+        copy = SnapshotTable(spark, copy_path)
+        if not copy.exists():
+            n_files = n_batches * spark.sparkContext.defaultParallelism
+            copy.replace(log.repartitionByRange(n_files, "stored_ms", "event_id"))
+        log, path = copy.read(), copy.location()
+    return read_event_stream(spark, path, math.ceil(len(log.inputFiles()) / n_batches))
 
 
 class LiveTable(ABC):
@@ -71,13 +71,26 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job. ``trigger`` takes Spark's options, such as ``processingTime="5 minutes"``."""
+    @abstractmethod
+    def batch_tables(self) -> list[AppendTable | UpsertTable]:
+        """The tables that gain a folder with every batch."""
+
+    def start(
+        self, stream: DataFrame, compact_every: int = COMPACT_EVERY, **trigger
+    ) -> StreamingQuery:
+        """Start the job. ``trigger`` takes Spark's options, such as ``processingTime="1 hour"``."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                for table in self.batch_tables():
+                    table.compact()
+
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join_path(self.folder, "progress"))
-            .foreachBatch(lambda batch, batch_id: self.apply(checkpoint(batch), batch_id))
+            .foreachBatch(process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -90,4 +103,5 @@ class LiveTable(ABC):
     def from_history(cls, spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
         """Build the table by replaying the log of a data folder."""
         job = cls(spark, folder or new_folder(spark, "live"))
-        return job.catch_up(replay_log(spark, table_path(data_dir, LOG_TABLE)))
+        copy_path = join_path(job.folder, "replay")
+        return job.catch_up(replay_log(spark, table_path(data_dir, LOG_TABLE), copy_path))

@@ -37,6 +37,9 @@ class PlayerSessions(LiveTable):
         merged = merge_spans(stored.unionByName(activity_spans(batch)), self.gap_ms)
         self.sessions.upsert(merged, batch_id, instead_of=stored)
 
+    def batch_tables(self) -> list[UpsertTable]:
+        return [self.sessions]
+
     def read(self) -> DataFrame:
         return self.sessions.read()
 
@@ -44,4 +47,5 @@ class PlayerSessions(LiveTable):
 def run_stream_player_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Replay the log into the live session table."""
     return PlayerSessions.from_history(spark, data_dir, output)

@@ -64,6 +64,9 @@ class StalledSteps(LiveTable):
         alerts = unanswered(waiting, answers, self.timeout_ms)
         self.alerts.upsert(alerts, batch_id, instead_of=stored)
 
+    def batch_tables(self) -> list[AppendTable | UpsertTable]:
+        return [self.answers, self.alerts]
+
     def read(self) -> DataFrame:
         return self.alerts.read()
 
@@ -94,4 +97,5 @@ def unanswered(waiting: DataFrame, answers: DataFrame, timeout_ms: int) -> DataF
 def run_stream_stalled_steps(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
+    """Replay the log into the live table of unanswered queue events."""
     return StalledSteps.from_history(spark, data_dir, output)

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.sources.files import join_path
+from playtrail.sources.files import create_session_folder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +46,6 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
+    path = join_path(create_session_folder(spark, shared_folder(spark)), "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
