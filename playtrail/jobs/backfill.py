@@ -70,10 +70,11 @@ class ReportBackfill:
         passes = self.finished.read().select("pass_name").distinct().collect()
         paths = [join_path(self.reports_folder, row.pass_name) for row in passes]
         schema = f"request_id bigint, {REPORT_SCHEMA}"
+        nothing = empty(self.spark, schema)
         if not paths:
-            return empty(self.spark, schema)
+            return nothing
         reader = export_reader(self.spark, f"pass string, {schema}")
-        return reader.option("basePath", self.reports_folder).load(paths).drop("pass")
+        return reader.option("basePath", self.reports_folder).load(paths).select(*nothing.columns)
 
     def _run_pass(self, batch: pa.Table, log: DataFrame) -> None:
         requests = self.spark.createDataFrame(batch)

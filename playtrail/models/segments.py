@@ -40,7 +40,9 @@ def assign_segments(mix: DataFrame, n_segments: int = 5, n_starts: int = 4) -> D
         return mix.withColumn("segment", F.lit(0).cast("long"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        return k_means.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(n_starts) as pool:
         models = list(pool.map(inheritable_thread_target(mix.sparkSession)(fit), range(n_starts)))
