@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import jobs, models, plans, streaming
 from playtrail.events import NEW_USER, project_events
+from playtrail.functions.times import DAY_MS
 from playtrail.funnel_spec import MATCH_FLOW
 from playtrail.jobs.dumps import load_dump
 from playtrail.jobs.extract import extract_log
@@ -27,6 +28,7 @@ from playtrail.sources.dumps import read_dump_files
 from playtrail.sources.files import join_path
 from playtrail.sources.parquet import LOG_TABLE, map_folder, read_table
 from playtrail.streaming.activation import NewUserActivation
+from playtrail.streaming.funnel import FunnelDepths
 from playtrail.streaming.hourly import HourlyActivity
 from playtrail.streaming.ingest import LogIngest
 from playtrail.streaming.live_table import read_event_stream
@@ -37,6 +39,7 @@ from playtrail.workspace import checkpoint
 
 LIVE_TABLES = {
     "ingest": LogIngest,
+    "funnel": FunnelDepths,
     "hourly": HourlyActivity,
     "activation": NewUserActivation,
     "sessions": PlayerSessions,
@@ -68,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playtrail").setLevel(logging.INFO)
     try:
         args.command(args)
-    except UsageError as error:
+    except (UsageError, FileExistsError) as error:
         parser.error(str(error))
 
 
@@ -80,16 +83,19 @@ def _report(args: argparse.Namespace) -> None:
         spec = load_specs(_table(spark, args, "funnel_rules")).get(args.funnel)
         if spec is None:
             raise UsageError(f"funnel_rules has no valid funnel {args.funnel!r}")
-    log = project_events(
-        _table(spark, args, args.table),
-        player=args.player_column,
-        time=args.time_column,
-        code=args.code_column,
-        tie_break=args.order_column,
-    )
-    if args.jdbc_url:
+    columns = {
+        "player": args.player_column,
+        "time": args.time_column,
+        "code": args.code_column,
+        "tie_break": args.order_column,
+    }
+    if args.data:
+        log = project_events(read_table(spark, args.data, args.table), **columns)
+    else:
         # The report makes several passes over the day, and the database should serve only one.
-        log = checkpoint(window.day_rows(log).drop("dayid"))
+        day = (window.start_ms, window.start_ms + DAY_MS - 1)
+        rows = _database(args).read(spark, args.table, split_by=args.time_column, between=day)
+        log = checkpoint(project_events(rows, **columns))
     options = {"spec": spec, "transposed": args.transposed, "overwrite": args.overwrite}
     print(write_funnel_report(log, window, args.output, args.name, **options))
 

@@ -15,6 +15,7 @@ LOG_SCHEMA = (
     "time_ms bigint, player_uid bigint, extra string, logtype bigint, "
     "event_id bigint, device_id string, stored_ms bigint"
 )
+EVENT_SCHEMA = "player_uid bigint, time_ms bigint, event_id bigint, logtype bigint"
 
 EVENT_ORDER = ("time_ms", "event_id", "logtype")
 EVENT_KEY = ("player_uid", *EVENT_ORDER)

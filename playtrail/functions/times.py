@@ -31,8 +31,8 @@ def floor_div(value: Column, width: int) -> Column:
 
 
 def utc_day(time_ms: Column) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(floor_div(time_ms, DAY_MS).cast("int"))
+    """The UTC date of an instant; null if it is millions of years away, beyond any date."""
+    return F.date_from_unix_date(floor_div(time_ms, DAY_MS).try_cast("int"))
 
 
 def utc_day_start(day: Column) -> Column:

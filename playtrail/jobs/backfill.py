@@ -21,7 +21,7 @@ from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.jobs.funnel_report import REPORT_SCHEMA, flags_text
 from playtrail.operators.funnel import funnel_depths
 from playtrail.plans.requests import request_windows
-from playtrail.sources.csv_files import export_csv, export_header, export_reader
+from playtrail.sources.csv_files import export_header, export_reader, write_csv
 from playtrail.sources.files import join_path, list_names
 from playtrail.sources.parquet import read_log, read_table
 from playtrail.sources.tables import AppendTable, SnapshotTable, empty
@@ -48,8 +48,8 @@ class ReportBackfill:
     ) -> None:
         """Write the report of every valid request that is not finished yet.
 
-        One pass over the log serves ``requests_per_pass`` requests with neighbouring dates. They are
-        recorded when all their reports are complete, so a stop costs at most the current pass.
+        One pass over the log serves ``requests_per_pass`` requests with neighbouring dates. They
+        are recorded when all their reports are complete, so a stop costs at most the current pass.
         """
         windows = request_windows(requests)
         is_valid = F.col("status") == "ok"
@@ -85,7 +85,8 @@ class ReportBackfill:
             .hint("rebalance", "request_id")
         )
         pass_name = f"pass={uuid.uuid4().hex}"
-        path = export_csv(reports, self.reports_folder, pass_name, partition_by=["request_id"])
+        path = join_path(self.reports_folder, pass_name)
+        write_csv(reports, path, partition_by=["request_id"])
 
         expected = {f"request_id={request_id}" for request_id in batch["request_id"].to_pylist()}
         for empty_day in sorted(expected - set(list_names(self.spark, path))):

@@ -64,7 +64,9 @@ def export_dropout_audience(
     return audience
 
 
-def run_named_log_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_named_log_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the log with player and event names, and read it back."""
     return export_named_log(
         read_log(spark, data_dir),

@@ -27,7 +27,9 @@ def flags_text(spec: FunnelSpec) -> Column:
     return render_vector(flag_vector(F.col("depth"), spec.n_steps, games=1))
 
 
-def funnel_report(log: DataFrame, window: AnalysisWindow, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
+def funnel_report(
+    log: DataFrame, window: AnalysisWindow, spec: FunnelSpec = MATCH_FLOW
+) -> DataFrame:
     """One row for each player with any event on the start day: the final depth, and it as flags."""
     depths = funnel_depths(window.day_rows(log), ["player_uid"], spec)
     return depths.withColumn("flags", flags_text(spec))
@@ -69,7 +71,9 @@ def write_funnel_report(
     return export_csv(report, folder, name, overwrite=overwrite, header=not transposed)
 
 
-def run_funnel_report(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_funnel_report(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """Each start-day player's funnel depth and step flags."""
     return funnel_report(read_log(spark, data_dir), window)
 

@@ -27,7 +27,8 @@ class PlayerSummary:
     def apply_load(self, load: DataFrame, load_no: int) -> None:
         """Insert the load's new players and update the known ones.
 
-        A load that has been applied changes nothing; an unseen one that is out of order is an error.
+        A load that has been applied changes nothing; an unseen one that is out of order is an
+        error.
         """
         time = F.col("time_ms")
         arrived = (

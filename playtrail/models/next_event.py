@@ -25,9 +25,10 @@ _MIN_LEAD = 1.5
 class NextEventModel:
     """A back-off model over event counts.
 
-    ``usual`` holds each event's most common follower. ``exceptions`` holds the pairs of events after
-    which another follower is clearly more common, by a sign test, so sparse pairs cannot make the model
-    worse. An event never seen with a follower gets ``default``, the most common event of all.
+    ``usual`` holds each event's most common follower. ``exceptions`` holds the pairs of events
+    after which another follower is clearly more common, by a sign test, so sparse pairs cannot make
+    the model worse. An event never seen with a follower gets ``default``, the most common event of
+    all.
     """
 
     usual: DataFrame

@@ -66,8 +66,8 @@ def score_returns(
 ) -> DataFrame:
     """Learn from the days before ``first_day``, and score the player-days of ``n_days`` from it on.
 
-    The model is a logistic regression on the day's activity, earlier attendance and the profile. With
-    nothing to learn from, every score is 0.5.
+    The model is a logistic regression on the day's activity, earlier attendance and the profile.
+    With nothing to learn from, every score is 0.5.
     """
     end = first_day + timedelta(days=n_days)
     known = log.where(is_before(end + timedelta(days=1)))

@@ -32,7 +32,8 @@ def activity_mix(log: DataFrame, log_types: DataFrame) -> DataFrame:
 def assign_segments(mix: DataFrame, n_segments: int = 5, n_starts: int = 4) -> DataFrame:
     """Add each player's ``segment``, by k-means on the shares.
 
-    K-means can settle in a poor optimum, so it is started several times and the tightest result kept.
+    K-means can settle in a poor optimum, so it is started several times and the tightest result
+    kept.
     """
     assembler = VectorAssembler(inputCols=CATEGORIES, outputCol="features")
     points = checkpoint(assembler.transform(mix))

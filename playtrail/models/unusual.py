@@ -34,8 +34,8 @@ _SIGNALS = {"volume": "events_per_day", "hours": "hours_per_day", "rhythm": "reg
 def behaviour_signals(log: DataFrame) -> DataFrame:
     """Each known player's volume, waking hours and ``regularity``, over all their distinct events.
 
-    Regularity is the chance that two of the player's pauses within a session are equally long. It is
-    about 0.01 for a person and nears 1 for a timer.
+    Regularity is the chance that two of the player's pauses within a session are equally long. It
+    is about 0.01 for a person and nears 1 for a timer.
     """
     sequences = Sequences.of(player_rows(log), PLAYER_DAY, EVENT_ORDER).distinct()
     events = sequences.annotate(last_ms=previous(F.col("time_ms"))).rows
@@ -60,8 +60,8 @@ def behaviour_signals(log: DataFrame) -> DataFrame:
 def unusual_player_scores(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """The signals with a ``score``, the ``main_signal`` behind it and whether it ``is_unusual``.
 
-    Each signal is measured in robust standard deviations above the median player, on a log scale, so
-    the unusual accounts do not shift the yardstick. The score is the length of that vector.
+    Each signal is measured in robust standard deviations above the median player, on a log scale,
+    so the unusual accounts do not shift the yardstick. The score is the length of that vector.
     """
     signals = checkpoint(behaviour_signals(log))
     quartiles = signals.approxQuantile(list(_SIGNALS.values()), [0.25, 0.5, 0.75], 1e-4)

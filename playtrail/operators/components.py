@@ -20,10 +20,10 @@ BATCHES_PER_CHUNK = 256
 def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Label the ends ``a`` and ``b`` of undirected edges: ``node``, and one member as ``component``.
 
-    Each pass merges every node into the lowest node that it is known to be connected to, in an order
-    that is shuffled anew (randomised contraction; Bögeholz, Brand and Todor, 2020). That shrinks the
-    graph by a constant factor whatever its shape, so even one long chain needs only a logarithmic
-    number of passes. A node whose only edge leads to itself is left out.
+    Each pass merges every node into the lowest node that it is known to be connected to, in an
+    order that is shuffled anew (randomised contraction; Bögeholz, Brand and Todor, 2020). That
+    shrinks the graph by a constant factor whatever its shape, so even one long chain needs only a
+    logarithmic number of passes. A node whose only edge leads to itself is left out.
     """
     merges = []
     edges = _simple_edges(edges)

@@ -1,26 +1,31 @@
-"""The chance that a random walk over observed transitions reaches a target state.
+"""The chance that a random walk over observed transitions reaches a goal state.
 
-The input is the aggregated flow: ``source``, ``target`` and ``transitions``, where a null target ends
-the walk. Its size depends on the number of states, not on the size of the log. With Q the transition
-shares among the states other than the goal, everything follows from the expected visits
+The input is the aggregated flow: ``source``, ``target`` and ``transitions``, where a null target
+ends the walk. Its size depends on the number of states, not on the size of the log. With Q the
+shares of the transitions that do not leave the goal, everything follows from the expected visits
 N = I + Q + Q^2 + ..., which exist because every observed walk ends.
+
+Sparse matrices are tables of ``source``, ``target`` and ``value``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.counts import sum_if
 from playtrail.workspace import checkpoint, scratch_table
 
-# Up to this many states, N is one small matrix inversion (8 MB). Beyond it, N is summed up by joins.
-MAX_DENSE_STATES = 1_000
+# The most states that are put in one dense matrix (2 MB). Rarer states are handled by joins.
+MAX_DENSE_STATES = 500
 _TOLERANCE = 1e-13
 
 
-def reach_chances(flow: DataFrame, goal: int, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def reach_chances(
+    flow: DataFrame, goal: int, max_dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """For each ``state``, with the ``n_events`` that leave it:
 
     * ``chance``: that a walk from the state reaches ``goal``;
@@ -32,11 +37,13 @@ def reach_chances(flow: DataFrame, goal: int, max_dense_states: int = MAX_DENSE_
     shares = (
         flow.where(F.col("target").isNotNull() & (F.col("source") != goal))
         .join(states.withColumnRenamed("state", "source"), "source")
-        .select("source", "target", (F.col("transitions") / F.col("n_events")).alias("share"))
+        .select("source", "target", (F.col("transitions") / F.col("n_events")).alias("value"))
     )
     n_states, n_walks = states.agg(F.count("*"), F.sum("n_starts")).first()
-    solve = _solve_by_inversion if n_states <= max_dense_states else _solve_by_joins
-    solved = solve(states, shares, goal)
+    if n_states <= max_dense_states:
+        solved = _solve_dense(states, shares, goal)
+    else:
+        solved = _solve_through_hubs(states, shares, goal, max_dense_states)
 
     base = solved.agg(F.sum(F.col("n_starts") * F.col("chance"))).scalar() / F.lit(n_walks)
     passes_through = F.col("visits") / F.lit(n_walks) / F.col("own_visits")
@@ -62,57 +69,89 @@ def _states(flow: DataFrame) -> DataFrame:
     )
 
 
-def _solve_by_inversion(states: DataFrame, shares: DataFrame, goal: int) -> DataFrame:
-    table, edges = states.toArrow().sort_by("state"), shares.toArrow()
+def _solve_dense(states: DataFrame, shares: DataFrame, goal: int) -> DataFrame:
+    """Add each state's ``chance``, the ``visits`` of all walks, and those of a walk from itself."""
+    table = states.toArrow().sort_by("state")
     codes = table["state"].to_numpy()
-    step = np.zeros((len(codes), len(codes)))
-    source, target = (np.searchsorted(codes, edges[end].to_numpy()) for end in ("source", "target"))
-    step[source, target] = edges["share"].to_numpy()
-
-    # Masking by reachability makes an impossible visit exactly zero.
-    reachable = np.eye(len(codes)) + step
-    for _ in range(len(codes).bit_length()):
-        reachable = np.sign(reachable @ reachable)
-    visits = np.linalg.inv(np.eye(len(codes)) - step).clip(min=0) * reachable
+    visits = _dense_visits(codes, shares)
     solution = {
         "chance": (visits @ (codes == goal)).clip(max=1),
         "visits": table["n_starts"].to_numpy() @ visits,
         "own_visits": visits.diagonal(),
     }
-    return states.sparkSession.createDataFrame(
-        pa.table({**dict(zip(table.column_names, table.columns)), **solution})
+    for name, values in solution.items():
+        table = table.append_column(name, pa.array(values))
+    return states.sparkSession.createDataFrame(table)
+
+
+def _dense_visits(codes: np.ndarray, shares: DataFrame) -> np.ndarray:
+    """N as a matrix over the sorted ``codes``, which are all the states in ``shares``."""
+    source, target, value = (column.to_numpy() for column in shares.toArrow())
+    step, identity = np.zeros((len(codes), len(codes))), np.eye(len(codes))
+    step[np.searchsorted(codes, source), np.searchsorted(codes, target)] = value
+    # Masking by reachability makes an impossible visit exactly zero.
+    reachable = identity + step
+    for _ in range(len(codes).bit_length()):
+        reachable = np.sign(reachable @ reachable)
+    return np.linalg.inv(identity - step).clip(min=0) * reachable
+
+
+def _solve_through_hubs(states: DataFrame, shares: DataFrame, goal: int, n_hubs: int) -> DataFrame:
+    """The same for any number of states, with a dense matrix over only the busiest: the hubs.
+
+    A walk either stays among the rare states, or meets a first hub, moves from hub to hub and
+    leaves a last one. So N = rare + to_hub * between * from_hub, and only ``between`` is dense.
+    """
+    spark = states.sparkSession
+    busiest = states.orderBy(F.desc("n_events"), "state").take(n_hubs - 1)
+    hubs = np.unique([goal, *(row.state for row in busiest)])
+    source, target = F.col("source"), F.col("target")
+    leaves_hub, enters_hub = (end.isin(hubs.tolist()) for end in (source, target))
+    identity = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "value")
+
+    rare = _sum_powers(identity.where(~leaves_hub), shares.where(~leaves_hub & ~enters_hub))
+    at_hub = identity.where(leaves_hub)
+    to_hub = scratch_table(at_hub.union(_product(rare, shares.where(enters_hub))))
+    from_hub = scratch_table(at_hub.union(_product(shares.where(leaves_hub), rare)))
+    dense = _dense_visits(hubs, _product(shares.where(leaves_hub), to_hub))
+    rows, columns = dense.nonzero()
+    entries = {"source": hubs[rows], "target": hubs[columns], "value": dense[rows, columns]}
+    between = scratch_table(spark.createDataFrame(pa.table(entries)))
+
+    starts = states.select(F.lit(0), "state", "n_starts").toDF("source", "target", "value")
+    via_hubs = _product(_product(_product(starts, to_hub), between), from_hub)
+    returns = (
+        to_hub.toDF("state", "source", "away")
+        .join(from_hub.toDF("target", "state", "back"), "state")
+        .join(between, ["source", "target"])
+        .withColumn("value", F.col("away") * F.col("value") * F.col("back"))
     )
 
+    def terms(matrix: DataFrame, state: Column, part: str) -> DataFrame:
+        return matrix.select(state.alias("state"), F.lit(part).alias("part"), "value")
 
-def _solve_by_joins(states: DataFrame, shares: DataFrame, goal: int) -> DataFrame:
-    """Sum the powers of Q by repeated squaring, until what longer walks would add is negligible."""
-    visits = states.select(
-        F.col("state").alias("source"), F.col("state").alias("target"), F.lit(1.0).alias("share")
+    parts = ("chance", "visits", "own_visits")
+    sums = (
+        terms(_product(to_hub, between.where(target == goal)), source, "chance")
+        .union(terms(_product(starts, rare).union(via_hubs), target, "visits"))
+        .union(terms(rare.where(source == target), source, "own_visits"))
+        .union(terms(returns, F.col("state"), "own_visits"))
+        .groupBy("state")
+        .agg(*[sum_if(F.col("part") == part, "value").alias(part) for part in parts])
     )
-    power = scratch_table(shares)
-    while (power.agg(F.sum("share")).first()[0] or 0) > _TOLERANCE:
-        visits = scratch_table(_add_up(visits.union(_paths(visits, power))))
-        power = scratch_table(_add_up(_paths(power, power)))
-
-    source, target, share = F.col("source"), F.col("target"), F.col("share")
-    starts = states.select(F.col("state").alias("source"), "n_starts")
-    parts = [
-        visits.where(target == goal).select(source.alias("state"), share.alias("chance")),
-        visits.where(target == source).select(source.alias("state"), share.alias("own_visits")),
-        visits.join(starts, "source")
-        .groupBy(target.alias("state"))
-        .agg(F.sum(share * F.col("n_starts")).alias("visits")),
-    ]
-    solved = states
-    for part in parts:
-        solved = solved.join(part, "state", "left")
-    return solved.withColumn("chance", F.least(F.coalesce("chance", F.lit(0.0)), F.lit(1.0)))
-
-
-def _paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    legs = first.toDF("source", "via", "first").join(second.toDF("via", "target", "second"), "via")
-    return legs.select("source", "target", (F.col("first") * F.col("second")).alias("share"))
-
-
-def _add_up(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.sum("share").alias("share"))
+    return checkpoint(states.join(sums, "state").withColumn("chance", F.least("chance", F.lit(1))))
+
+
+def _sum_powers(identity: DataFrame, step: DataFrame) -> DataFrame:
+    """I + Q + Q^2 + ... by repeated squaring, until what longer walks would add is negligible."""
+    total, power = identity, scratch_table(step)
+    while (power.agg(F.sum("value")).first()[0] or 0) > _TOLERANCE:
+        total = scratch_table(_product(total, identity.union(power)))
+        power = scratch_table(_product(power, power))
+    return total
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    paths = left.toDF("source", "via", "left").join(right.toDF("via", "target", "right"), "via")
+    value = F.sum(F.col("left") * F.col("right"))
+    return paths.groupBy("source", "target").agg(value.alias("value"))

@@ -73,11 +73,13 @@ def exact_percentiles(
 def sort_by_sequence(items: DataFrame, keys: Sequence[str], block_size: int = 16_384) -> DataFrame:
     """Order keys by their whole sequences, as words are ordered in a dictionary.
 
-    ``items`` holds ``keys``, a gapless ``item_no`` from 0 and the ``item``. The result holds ``keys``,
-    their number of items as ``n_items`` and their ``position``; equal sequences are ordered by key.
+    ``items`` holds ``keys``, a gapless ``item_no`` from 0 and the ``item``. The result holds
+    ``keys``, their number of items as ``n_items`` and their ``position``; equal sequences are
+    ordered by key.
 
     No sequence is built in one piece. It is cut into blocks, and each block is replaced by its rank
-    among all blocks. That gives a far shorter sequence with the same order, until one block is left.
+    among all blocks. That gives a far shorter sequence with the same order, until one block is
+    left.
     """
     items = items.withColumn("n_items", F.lit(1))
     while True:

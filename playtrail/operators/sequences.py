@@ -205,22 +205,18 @@ def _draw_cuts(positions: DataFrame) -> _Cuts | None:
     setting = positions.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS))
     # The sample is written down because every branch of a plan, and every retry, must cut alike.
     draws = checkpoint(positions.sample(1 / int(setting), seed=0))
-    places = draws.groupBy("owner", "position").count()
-    long_ones = (
-        places.groupBy("owner")
-        .agg(F.sum("count").alias("draws"), F.max("count").alias("same_place"))
-        .where(F.col("draws") >= _MIN_DRAWS)
-    )
-    n_draws, most, same_place = long_ones.agg(
-        F.sum("draws"), F.max("draws"), F.max("same_place")
-    ).first()
-    if not n_draws:
+    long_ones = draws.groupBy("owner").count().where(F.col("count") >= _MIN_DRAWS)
+    if long_ones.isEmpty():
         return None
-    cuts = places.join(long_ones, "owner", "left_semi")
-    if n_draws > MAX_CUTS:
-        cuts = cuts.sample(MAX_CUTS / n_draws, seed=0)
-    table = cuts.groupBy("owner").agg(F.sort_array(F.collect_list("position")).alias("cuts"))
-    return _Cuts(checkpoint(table), most, saw_many_copies=same_place >= _MIN_DRAWS)
+
+    places = draws.groupBy("owner", "position").count().join(long_ones, "owner", "left_semi")
+    n_places, same_place = places.agg(F.count("*"), F.max("count")).first()
+    if n_places > MAX_CUTS:
+        places = places.sample(MAX_CUTS / n_places, seed=0)
+    in_order = F.sort_array(F.collect_list("position"))
+    table = checkpoint(places.groupBy("owner").agg(in_order.alias("cuts")))
+    most = table.agg(F.max(F.size("cuts"))).first()[0]
+    return _Cuts(table, most, saw_many_copies=same_place >= _MIN_DRAWS)
 
 
 def _with_segment(rows: DataFrame, owner: Column, position: Column, cuts: _Cuts) -> DataFrame:

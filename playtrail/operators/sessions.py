@@ -27,8 +27,8 @@ def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Merge each player's spans that lie at most ``gap_ms`` apart. Sessions are spans themselves.
 
     Spans that start in the same ``gap_ms``-wide slot of the clock always belong together, and are
-    combined before the shuffle. The window over a player then sees at most one row per slot, however
-    busy the player is.
+    combined before the shuffle. The window over a player then sees at most one row per slot,
+    however busy the player is.
     """
     extent = [
         F.min("start_ms").alias("start_ms"),

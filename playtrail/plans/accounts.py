@@ -14,8 +14,8 @@ from playtrail.workspace import checkpoint
 def linked_accounts(log: DataFrame) -> DataFrame:
     """Group accounts that are chained by shared devices, to tell re-registrations from newcomers.
 
-    ``group_uid`` is a group's least account. The accounts of a device are each linked to the least of
-    them, not to each other, so a public device adds one link per account.
+    ``group_uid`` is a group's least account. The accounts of a device are each linked to the least
+    of them, not to each other, so a public device adds one link per account.
     """
     device = F.nullif(F.col("device_id"), F.lit("")).alias("device_id")
     seen = checkpoint(log.where(F.col("player_uid").isNotNull()).select("player_uid", device).distinct())

@@ -13,6 +13,8 @@ from playtrail.plans.funnel import step_totals
 from playtrail.sources.parquet import read_log, read_table
 from playtrail.workspace import checkpoint
 
+PING_BANDS_MS = [0, 50, 100, 200]
+
 _REGISTRATION = FunnelSpec(steps=((NEW_USER,),))
 
 
@@ -24,10 +26,13 @@ def depths_with_newness(rows: DataFrame, keys: tuple[str, ...], spec: FunnelSpec
     return walked.select(*keys, depth.alias("depth"), (F.col("registrations") > 0).alias("is_new"))
 
 
-def funnel_by_segment(log: DataFrame, profiles: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
+def funnel_by_segment(
+    log: DataFrame, profiles: DataFrame, spec: FunnelSpec = MATCH_FLOW
+) -> DataFrame:
     """Step totals of player-days by acquisition channel, by platform, and for new or known players.
 
-    Channels are compared without case and outer spaces. A missing or empty value is the null segment.
+    Channels are compared without case and outer spaces. A missing or empty value is the null
+    segment.
     """
     depths = depths_with_newness(player_rows(log), PLAYER_DAY, spec)
     segments = F.create_map(
@@ -45,13 +50,36 @@ def funnel_by_segment(log: DataFrame, profiles: DataFrame, spec: FunnelSpec = MA
     return totals.withColumnRenamed("players", "player_days")
 
 
+def funnel_by_entry(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
+    """Step totals of player-days by the map and the network delay that they entered the funnel with.
+
+    Both come from the JSON payload of the day's first entry event; ``ping_from`` is the lower end
+    of the delay's band. Either is null where the payload is missing, cut off or lacks that member.
+    """
+    rows = player_rows(log)
+    first = F.min(F.struct(*EVENT_ORDER, "stored_ms", "extra"))
+    payload = F.col("payload")
+    ping = F.try_variant_get(payload, "$.ping", "double")
+    bands = F.filter(F.lit(PING_BANDS_MS), lambda lower_end: lower_end <= ping)
+    entries = (
+        rows.where(F.col("logtype").isin(list(spec.steps[0])))
+        .groupBy(*PLAYER_DAY)
+        .agg(F.try_parse_json(first["extra"]).alias("payload"))
+        .withColumn("map", F.try_variant_get(payload, "$.map", "string"))
+        .select(*PLAYER_DAY, "map", F.array_max(bands).cast("long").alias("ping_from"))
+    )
+    depths = funnel_depths(rows, PLAYER_DAY, spec).join(entries, list(PLAYER_DAY))
+    totals = step_totals(depths, ["map", "ping_from"], spec.n_steps)
+    return totals.withColumnRenamed("players", "player_days")
+
+
 def funnel_experiment_lift(
     log: DataFrame, profiles: DataFrame, spec: FunnelSpec = MATCH_FLOW, control: str = "control"
 ) -> DataFrame:
     """Each test group's completion rate against the control group's, with a Welch z-score.
 
-    Players are assigned to groups and their days are not independent, so the unit is the player: the
-    share of their days in the funnel on which they finished it.
+    Players are assigned to groups and their days are not independent, so the unit is the player:
+    the share of their days in the funnel on which they finished it.
     """
     entered = funnel_depths(player_rows(log), PLAYER_DAY, spec).where(F.col("depth") > 0)
     finished = (F.col("depth") == spec.n_steps).cast("double")
@@ -85,6 +113,11 @@ def run_funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_by_segment(read_log(spark, data_dir), profiles)
 
 
+def run_funnel_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step totals by the map and the network delay at entry."""
+    return funnel_by_entry(read_log(spark, data_dir))
+
+
 def run_funnel_experiment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each test group finishes the funnel more often than the control group."""
     profiles = read_table(spark, data_dir, "player_profiles")

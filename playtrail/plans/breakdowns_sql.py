@@ -21,6 +21,25 @@ SELECT * RENAME (players AS player_days) FROM (
 )
 """
 
+FUNNEL_BY_ENTRY = f"""
+WITH {DEPTHS_CTE},
+entries AS (
+    SELECT player_uid, log_day, if(json_valid(extra), extra, NULL) AS payload,
+        try_cast(payload ->> 'ping' AS DOUBLE) AS ping
+    FROM dated WHERE logtype = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY player_uid, log_day ORDER BY time_ms, event_id, stored_ms, extra NULLS FIRST
+    ) = 1
+)
+SELECT * RENAME (players AS player_days) FROM (
+    SELECT payload ->> 'map' AS map,
+        CASE WHEN ping >= 200 THEN 200 WHEN ping >= 100 THEN 100 WHEN ping >= 50 THEN 50
+            WHEN ping >= 0 THEN 0 END::BIGINT AS ping_from,
+        {STEP_TOTALS_COLUMNS}
+    FROM entries JOIN depths USING (player_uid, log_day), range(1, 6) s(step_no) GROUP BY 1, 2, 3
+)
+"""
+
 FUNNEL_EXPERIMENT_LIFT = f"""
 WITH {DEPTHS_CTE},
 shares AS (SELECT player_uid, avg((depth = 5)::DOUBLE) AS share FROM depths WHERE depth > 0 GROUP BY 1),

@@ -69,7 +69,9 @@ def approx_day_overlap(log: DataFrame) -> DataFrame:
     return pairs.select("day_a", "day_b", shared.alias("shared_players"))
 
 
-def approx_arrival_lag_quantiles(log: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def approx_arrival_lag_quantiles(
+    log: DataFrame, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """How late each day's rows arrive, which says how long the daily report should wait."""
     sketches = _sketch_by(
         dated_rows(log),

@@ -22,8 +22,8 @@ _QUARTER_HOUR_MS = 900_000
 def request_windows(requests: DataFrame) -> DataFrame:
     """Add each request's ``status``, and for an ``ok`` one the bounds of its window.
 
-    ``t0``, ``t1`` and ``t3`` are the first local instants of the start date and of the dates one and
-    three days later. The other statuses are ``bad_date`` and ``bad_zone``.
+    ``t0``, ``t1`` and ``t3`` are the first local instants of the start date and of the dates one
+    and three days later. The other statuses are ``bad_date`` and ``bad_zone``.
     """
     parsed = requests.withColumns(
         {"day": parse_start_date(F.col("start_date")), "zone": parse_zone(F.col("time_zone"))}

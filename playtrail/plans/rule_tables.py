@@ -1,7 +1,8 @@
 """Funnels that are defined in a table, so that adding one takes no change of code.
 
-The table has one row per ``funnel`` and ``logtype``. ``step_index`` is the step that the code earns,
-from 0. A row with ``cancel_to`` is a cancel: it sets depths up to ``step_index`` back to that value.
+The table has one row per ``funnel`` and ``logtype``. ``step_index`` is the step that the code
+earns, from 0. A row with ``cancel_to`` is a cancel: it sets depths up to ``step_index`` back to
+that value.
 """
 
 from __future__ import annotations

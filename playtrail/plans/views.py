@@ -43,9 +43,9 @@ def sql_over_views(
 ) -> DataFrame:
     """Run SQL statements in order over the window's views, and return the last result.
 
-    Each result becomes a view under its key in ``statements``, replacing any earlier one. A statement
-    can use ``:start_ms``, ``:end_ms``, ``:new_user_code`` and the names in ``parameters``. Values are
-    bound, never pasted into the text.
+    Each result becomes a view under its key in ``statements``, replacing any earlier one. A
+    statement can use ``:start_ms``, ``:end_ms``, ``:new_user_code`` and the names in
+    ``parameters``. Values are bound, never pasted into the text.
     """
     if not statements:
         raise ValueError("there is no statement to run")
@@ -57,6 +57,8 @@ def sql_over_views(
     return result
 
 
-def run_sql_over_views(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_sql_over_views(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """How many of the start day's new users are active on each day, by SQL over the views."""
     return sql_over_views(read_log(spark, data_dir), NEW_USER_ACTIVITY, window)

@@ -90,27 +90,37 @@ def transposed_window_summary(log: DataFrame, window: AnalysisWindow) -> DataFra
     return page.drop("page_no", "field_no")
 
 
-def run_windowed_log(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_windowed_log(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """The window's rows with their day number and their rank in time."""
     return windowed_log(read_log(spark, data_dir), window)
 
 
-def run_day_slice(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_day_slice(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """The start day's rows, as the funnel reads them."""
     return day_slice(read_log(spark, data_dir), window)
 
 
-def run_new_users(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_new_users(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """The start day's new users."""
     return new_users(read_log(spark, data_dir), window)
 
 
-def run_active_players(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_active_players(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """The players active at any time in the window."""
     return active_players(read_log(spark, data_dir), window)
 
 
-def run_window_counts(spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW) -> DataFrame:
+def run_window_counts(
+    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW
+) -> DataFrame:
     """Rows and distinct players per window day and in all."""
     return window_counts(read_log(spark, data_dir), window)
 

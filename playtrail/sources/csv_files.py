@@ -1,12 +1,13 @@
 """CSV exports for spreadsheets, in GB2312 unless another encoding is asked for.
 
-An export is a folder of part files that are written in parallel, each starting with the field names.
-A character that the encoding lacks becomes ``?`` and empty text reads back as null. Everything else
-survives, including quotes, line breaks and outer spaces.
+An export is a folder of part files that are written in parallel, each starting with the field
+names. A character that the encoding lacks becomes ``?`` and empty text reads back as null.
+Everything else survives, including quotes, line breaks and outer spaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -30,34 +31,49 @@ _DIALECT = {
 
 
 def export_csv(
+    table: DataFrame, folder: str, name: str, *, overwrite: bool = False, **options
+) -> str:
+    """Export ``table`` under ``folder``/``name``, and return the folder of its files.
+
+    That folder is ``version=1``. An existing export is an error unless ``overwrite`` is set; the
+    next version then takes its place once it is complete. Earlier versions are not deleted, so
+    neither a failed run nor a mistyped name can cost data. ``options`` are those of
+    :func:`write_csv`.
+    """
+    spark = table.sparkSession
+    if not overwrite and (existing := current_export(spark, folder, name)):
+        raise FileExistsError(f"there is already an export at {existing}")
+    version = max(_versions(spark, folder, name), default=0) + 1
+    path = join_path(folder, name, f"version={version}")
+    write_csv(table, path, **options)
+    return path
+
+
+def current_export(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The folder of the newest complete export of that name, if there is one."""
+    for version in sorted(_versions(spark, folder, name), reverse=True):
+        path = join_path(folder, name, f"version={version}")
+        if "_SUCCESS" in list_names(spark, path, include_hidden=True):
+            return path
+    return None
+
+
+def write_csv(
     table: DataFrame,
-    folder: str,
-    name: str,
+    path: str,
     *,
-    overwrite: bool = False,
     partition_by: Sequence[str] = (),
     header: bool = True,
     encoding: str = ENCODING,
-) -> str:
-    """Write ``table`` under ``folder``/``name`` and return that path.
-
-    An existing output is an error unless ``overwrite`` is set. Even then only an earlier export is
-    replaced, so a mistyped name cannot cost other data.
-    """
-    if name in ("", ".", "..") or "/" in name:
-        raise ValueError(f"{name!r} is not a plain name")
-    spark = table.sparkSession
-    path = join_path(folder, name)
-    if overwrite and not _holds_only_an_export(spark, path):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    _allow_any_encoding(spark)
+) -> None:
+    """Write ``table`` as part files in the new folder ``path``."""
+    _allow_any_encoding(table.sparkSession)
     (
-        table.write.mode("overwrite" if overwrite else "errorifexists")
-        .partitionBy(*partition_by)
+        table.write.partitionBy(*partition_by)
         .options(header=header, encoding=encoding, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .csv(path)
     )
-    return path
 
 
 def export_header(spark: SparkSession, path: str, fields: Sequence[str]) -> None:
@@ -75,9 +91,9 @@ def export_reader(
     return spark.read.format("csv").schema(schema).options(**options, **_DIALECT)
 
 
-def _holds_only_an_export(spark: SparkSession, path: str) -> bool:
-    names = list_names(spark, path, include_hidden=True)
-    return all(n == "_SUCCESS" or (n.startswith("part-") and n.endswith(".csv")) for n in names)
+def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    entries = list_names(spark, join_path(folder, name))
+    return [int(found[1]) for entry in entries if (found := re.fullmatch(r"version=(\d+)", entry))]
 
 
 def _allow_any_encoding(spark: SparkSession) -> None:

@@ -20,7 +20,8 @@ _NULL_MARK = "\\N"
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name`` and ``raw_line``.
 
-    ``line_id`` is the line's number in its file, so it stays the same however Spark splits the files.
+    ``line_id`` is the line's number in its file, so it stays the same however Spark splits the
+    files.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -36,8 +37,8 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, if that is ``ok``, its typed fields.
 
-    The first fault found gives the status: ``field_count``, ``bad_number`` or ``no_event_id``. A number
-    is an optional minus and ASCII digits within 64 bits; nothing is trimmed.
+    The first fault found gives the status: ``field_count``, ``bad_number`` or ``no_event_id``. A
+    number is an optional minus and ASCII digits within 64 bits; nothing is trimmed.
     """
     fields = F.col("fields")
     texts = {

@@ -1,9 +1,9 @@
 """Parquet tables whose updates take effect whole and exactly once.
 
 Every write goes to a fresh folder under ``data/`` and counts only once a numbered file under
-``commits/`` names it. A job that stops midway leaves a folder that nobody reads, and the old contents
-stay valid until the new ones are complete. Nothing is ever deleted: ``unused_folders`` lists what a
-retention job may clear. A table has one writer at a time.
+``commits/`` names it. A job that stops midway leaves a folder that nobody reads, and the old
+contents stay valid until the new ones are complete. Nothing is ever deleted: ``unused_folders``
+lists what a retention job may clear. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -160,8 +160,8 @@ class AppendTable(_CommittedTable):
 class UpsertTable(_CommittedTable):
     """A table with one row per key. A batch writes only what it changes, and the last change holds.
 
-    Files are sorted by ``keys`` and a filter on them reaches the scan. With a time as the first key,
-    looking up a few days of a long table reads little else.
+    Files are sorted by ``keys`` and a filter on them reaches the scan. With a time as the first
+    key, looking up a few days of a long table reads little else.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:

@@ -18,9 +18,9 @@ _SCHEMA = "hour_ms bigint, n_rows bigint, n_players bigint, new_users bigint"
 class HourlyActivity(LiveTable):
     """Exact counts per UTC hour. Each batch writes only the hours that it changes.
 
-    Spark's state holds one small entry per player and hour. By default no row is too late and entries
-    are kept for good. With ``lateness``, such as ``"7 days"``, an hour is closed that long after its
-    end: its entries are dropped, and so are any rows that still come for it.
+    Spark's state holds one small entry per player and hour. By default no row is too late and
+    entries are kept for good. With ``lateness``, such as ``"7 days"``, an hour is closed that long
+    after its end: its entries are dropped, and so are any rows that still come for it.
     """
 
     output_mode = "update"

@@ -17,7 +17,8 @@ class LogIngest(LiveTable):
     """New events go to ``events``, in one folder per day; rows without a time go to ``quarantine``.
 
     A repeat can come any time later, so no watermark could forget an event safely. The table itself
-    is the memory instead: a repeat has the same time as its original, so it is in the same day's folder.
+    is the memory instead: a repeat has the same time as its original, so it is in the same day's
+    folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,6 +42,8 @@ class LogIngest(LiveTable):
         return read_or_empty(self.spark, self.events_path, f"{LOG_SCHEMA}, log_day date")
 
 
-def run_stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_log_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the log into a table by day that holds each event once."""
     return LogIngest.from_history(spark, data_dir, output).select(*EVENT_KEY, "log_day")

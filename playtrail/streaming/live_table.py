@@ -100,7 +100,9 @@ class LiveTable(ABC):
         return self.read()
 
     @classmethod
-    def from_history(cls, spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    def from_history(
+        cls, spark: SparkSession, data_dir: str, folder: str | None = None
+    ) -> DataFrame:
         """Build the table by replaying the log of a data folder."""
         job = cls(spark, folder or new_folder(spark, "live"))
         copy_path = join_path(job.folder, "replay")

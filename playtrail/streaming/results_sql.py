@@ -1,12 +1,14 @@
 """The tables that the streaming jobs end with, as DuckDB SQL over the whole log."""
 
-from playtrail.plans.common_sql import COUNT_PLAYERS, DATED_CTE, SESSIONS_CTE, utc_hour
+from playtrail.plans.common_sql import COUNT_PLAYERS, DATED_CTE, DEPTHS_CTE, SESSIONS_CTE, utc_hour
 
 INGESTED_EVENTS = f"""
 WITH {DATED_CTE}
 SELECT DISTINCT player_uid, time_ms, event_id, logtype, log_day FROM dated
 """
 
+FUNNEL_DEPTHS = f"WITH {DEPTHS_CTE} SELECT * FROM depths"
+
 HOURLY_ACTIVITY = f"""
 SELECT {utc_hour("time_ms")} AS hour_ms, count(*) AS n_rows, {COUNT_PLAYERS} AS n_players,
     {COUNT_PLAYERS} FILTER (logtype = 2010) AS new_users

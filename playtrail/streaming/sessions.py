@@ -16,8 +16,8 @@ from playtrail.streaming.live_table import LiveTable
 class PlayerSessions(LiveTable):
     """One row per session, open ones included.
 
-    A late row can extend any stored session or join two, so none is ever final. Each batch merges its
-    rows with its players' stored sessions around the same days, and replaces those.
+    A late row can extend any stored session or join two, so none is ever final. Each batch merges
+    its rows with its players' stored sessions around the same days, and replaces those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> None:

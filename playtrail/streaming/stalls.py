@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.events import EVENT_KEY, EVENT_ORDER, player_rows
+from playtrail.events import EVENT_KEY, EVENT_ORDER, EVENT_SCHEMA, player_rows
 from playtrail.functions.times import MINUTE_MS, floor_to
 from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.operators.joins import join_lookup
@@ -15,14 +15,13 @@ from playtrail.sources.tables import AppendTable, UpsertTable
 from playtrail.streaming.live_table import LiveTable
 from playtrail.workspace import checkpoint
 
-_SCHEMA = "player_uid bigint, time_ms bigint, event_id bigint, logtype bigint"
-
 
 class StalledSteps(LiveTable):
     """The events of step ``step_no`` that no next step or cancel answers within ``timeout_ms``.
 
-    An event is listed as soon as it is seen unanswered, and withdrawn when its answer arrives, however
-    late. Answers are stored too, because the event that they answer may be the one that is late.
+    An event is listed as soon as it is seen unanswered, and withdrawn when its answer arrives,
+    however late. Answers are stored too, because the event that they answer may be the one that is
+    late.
     """
 
     def __init__(
@@ -39,9 +38,9 @@ class StalledSteps(LiveTable):
         self.waiting_codes = list(spec.steps[step_no - 1])
         self.answer_codes = [*spec.steps[step_no], *(cancel.code for cancel in spec.cancels)]
         self.timeout_ms = timeout_ms
-        self.answers = AppendTable(spark, join_path(folder, "answers"), _SCHEMA, ["time_ms"])
+        self.answers = AppendTable(spark, join_path(folder, "answers"), EVENT_SCHEMA, ["time_ms"])
         self.alerts = UpsertTable(
-            spark, join_path(folder, "alerts"), _SCHEMA, keys=[*EVENT_ORDER, "player_uid"]
+            spark, join_path(folder, "alerts"), EVENT_SCHEMA, keys=[*EVENT_ORDER, "player_uid"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,11 +51,12 @@ class StalledSteps(LiveTable):
         is_answer = F.col("logtype").isin(self.answer_codes)
         self.answers.append(batch.where(is_answer).select(*EVENT_KEY), batch_id)
 
-        days, players = TouchedDays.of(batch), batch.select("player_uid").distinct()
+        days = TouchedDays.of(batch)
+        players = checkpoint(batch.select("player_uid").distinct())
 
         def around_batch(table: DataFrame, margin_ms: int) -> DataFrame:
             is_near = days.are_near(F.col("time_ms"), F.col("time_ms"), margin_ms)
-            return table.where(is_near).join(players, "player_uid", "left_semi")
+            return join_lookup(table.where(is_near), players, ["player_uid"], "inner")
 
         stored = around_batch(self.alerts.read(), self.timeout_ms)
         waiting = stored.unionByName(batch.where(~is_answer).select(*EVENT_KEY))
@@ -74,9 +74,9 @@ class StalledSteps(LiveTable):
 def unanswered(waiting: DataFrame, answers: DataFrame, timeout_ms: int) -> DataFrame:
     """The distinct ``waiting`` events with no later answer by their player within ``timeout_ms``.
 
-    The clock is cut into slots of one timeout. An event is answered if the last answer of its own slot
-    comes after it, or the first of the next slot comes soon enough. So each event meets one summary
-    row, not every answer near it.
+    The clock is cut into slots of one timeout. An event is answered if the last answer of its own
+    slot comes after it, or the first of the next slot comes soon enough. So each event meets one
+    summary row, not every answer near it.
     """
     time, position = F.col("time_ms"), F.struct(*EVENT_ORDER)
     slot = floor_to(time, timeout_ms)

@@ -9,7 +9,8 @@ from tests.support import DAY, HOUR, LOG_FIELDS, MINUTE, T0, row
 
 BUSY_PLAYER = 7
 PLAYERS = [None, -4, 0, 2**62, *range(1, 25)]
-TEXTS = [None, "", " pad ", 'a,"b"\\', "two\r\nlines\t", "玩家", "ß😀", '{"map":"雾岛","ping":52}']
+TEXTS = [None, "", " pad ", 'a,"b"\\', "two\r\nlines\t", "玩家", "ß😀"]
+TEXTS += ['{"map":"雾岛","ping":50}', '{"ping": 7, "map": "\\u96fe\\u5c9b"}', '{"map":"雾岛","pi', "[1]"]
 
 _INT, _LONG, _TEXT = pa.int32(), pa.int64(), pa.string()
 SCHEMAS = {

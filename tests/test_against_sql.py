@@ -31,6 +31,7 @@ from playtrail.plans import (
     windows_sql,
 )
 from playtrail.streaming import activation, hourly, ingest, sessions, stalls
+from playtrail.streaming import funnel as live_funnel
 from playtrail.streaming import results_sql as streaming_sql
 from tests.support import assert_matches_sql
 
@@ -60,6 +61,7 @@ STATEMENTS = {
     rule_tables.run_funnel_rule_audit: rule_tables_sql.FUNNEL_RULE_AUDIT,
     rule_tables.run_configured_funnel_totals: rule_tables_sql.CONFIGURED_FUNNEL_TOTALS,
     breakdowns.run_funnel_by_segment: breakdowns_sql.FUNNEL_BY_SEGMENT,
+    breakdowns.run_funnel_by_entry: breakdowns_sql.FUNNEL_BY_ENTRY,
     breakdowns.run_funnel_experiment_lift: breakdowns_sql.FUNNEL_EXPERIMENT_LIFT,
     diagnostics.run_cancel_impact: diagnostics_sql.CANCEL_IMPACT,
     diagnostics.run_cancel_recovery: diagnostics_sql.CANCEL_RECOVERY,
@@ -85,6 +87,7 @@ STATEMENTS = {
     player_summary.run_player_summary_upsert: jobs_sql.PLAYER_SUMMARY,
     exports.run_dropout_audience_export: jobs_sql.DROPOUT_AUDIENCE,
     ingest.run_stream_log_ingest: streaming_sql.INGESTED_EVENTS,
+    live_funnel.run_stream_funnel_depths: streaming_sql.FUNNEL_DEPTHS,
     hourly.run_stream_hourly_activity: streaming_sql.HOURLY_ACTIVITY,
     activation.run_stream_new_user_activation: streaming_sql.NEW_USER_ACTIVATION,
     sessions.run_stream_player_sessions: streaming_sql.PLAYER_SESSIONS,

@@ -18,12 +18,12 @@ def run(command):
 
 
 def read_report(spark, path):
-    return export_reader(spark, REPORT_SCHEMA).load(str(path))
+    return export_reader(spark, REPORT_SCHEMA).load(f"{path}/version=1")
 
 
 def test_report_from_parquet(spark, awkward_dir, tmp_path, capsys):
     run(f"report --data {awkward_dir} --start 20171118 --output {tmp_path} --name r.csv")
-    assert capsys.readouterr().out.strip() == f"{tmp_path}/r.csv"
+    assert capsys.readouterr().out.strip() == f"{tmp_path}/r.csv/version=1"
     assert_matches_sql(read_report(spark, tmp_path / "r.csv"), results_sql.FUNNEL_REPORT, awkward_dir)
 
 
@@ -55,7 +55,8 @@ def test_sql_files_see_tables_views_and_each_other(spark, awkward_dir, tmp_path)
     (tmp_path / "top.sql").write_text("SELECT max(player_uid) AS player_uid FROM known")
     files = f"{tmp_path}/known.sql {tmp_path}/top.sql"
     run(f"sql {files} --data {awkward_dir} --start 20171118 --output {tmp_path} --csv")
-    assert rows_of(export_reader(spark, "player_uid bigint").load(f"{tmp_path}/top.csv")) == [(32,)]
+    top = export_reader(spark, "player_uid bigint").load(f"{tmp_path}/top.csv/version=1")
+    assert rows_of(top) == [(32,)]
 
 
 def test_dump_files_are_loaded(spark, tmp_path):

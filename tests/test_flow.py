@@ -53,7 +53,8 @@ def test_an_impossible_walk_has_a_chance_of_exactly_zero(spark):
     assert rows_of(flow.event_removal_effect(log.where("logtype = 1"))) == [(1, 0, 0)]
 
 
-def test_joins_solve_the_walk_as_the_inversion_does(spark):
+@pytest.mark.parametrize("goal, n_dense", [(9, 1), (9, 8), (99, 8)])
+def test_rare_states_handled_by_joins_give_the_same_chances(spark, goal, n_dense):
     rng = random.Random(4)
     pairs = Counter()
     for _ in range(60):
@@ -61,8 +62,8 @@ def test_joins_solve_the_walk_as_the_inversion_does(spark):
     pairs.update([(50, 50), (50, None)])
     edges = [(*pair, count) for pair, count in pairs.items()]
     table = make_table(spark, "source bigint, target bigint, transitions bigint", edges)
-    by_joins = rows_of(reach_chances(table, 9, max_dense_states=0))
-    assert by_joins == [pytest.approx(state, abs=1e-10) for state in rows_of(reach_chances(table, 9))]
+    expected = [pytest.approx(state, abs=1e-10) for state in rows_of(reach_chances(table, goal))]
+    assert rows_of(reach_chances(table, goal, max_dense_states=n_dense)) == expected
 
 
 def patterns_by_search(sequences, min_share):

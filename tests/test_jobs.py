@@ -44,7 +44,7 @@ def flags(depth):
 def test_the_report_has_a_line_per_player_of_the_start_day(spark, tmp_path):
     log = make_log(spark, play(1, [1, 2, 4]) + play(None, [7]) + play(3, [1], start=T0 + DAY))
     path = write_funnel_report(log, STANDARD_WINDOW, f"{tmp_path}/")
-    assert re.fullmatch(rf"{tmp_path}/\d{{8}}_\d{{6}}_job_result_from_{T0}\.csv", path)
+    assert re.fullmatch(rf"{tmp_path}/\d{{8}}_\d{{6}}_job_result_from_{T0}\.csv/version=1", path)
     ((header, *lines),) = csv_lines(path)
     assert header == ["player_uid", "depth", "flags"]
     assert sorted(lines) == [["", "0", flags(0)], ["1", "3", flags(3)]]
@@ -74,7 +74,7 @@ def test_the_named_log_reads_back_as_gb2312_can_hold_it(spark, awkward_dir, eith
 
 def test_the_dropout_list_is_written_with_field_names(spark, sample_dir, tmp_path):
     audience = exports.run_dropout_audience_export(spark, sample_dir, output=str(tmp_path))
-    parts = csv_lines(tmp_path / "dropouts_20171118.csv")
+    parts = csv_lines(tmp_path / "dropouts_20171118.csv" / "version=1")
     assert all(part[0] == ["player_uid", "depth", "is_new", "channel"] for part in parts)
     written = [(int(line[0]), line[3]) for part in parts for line in part[1:]]
     assert sorted(written) == rows_of(audience.fillna(""), "player_uid", "channel")

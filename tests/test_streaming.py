@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from playtrail.streaming import results_sql
 from playtrail.streaming.activation import NewUserActivation
+from playtrail.streaming.funnel import FunnelDepths
 from playtrail.streaming.hourly import HourlyActivity
 from playtrail.streaming.ingest import LogIngest
 from playtrail.streaming.live_table import read_event_stream
@@ -15,6 +16,7 @@ from tests.support import DAY, HOUR, MINUTE, T0, assert_matches_sql, row, rows_o
 
 FINAL_TABLES = {
     LogIngest: results_sql.INGESTED_EVENTS,
+    FunnelDepths: results_sql.FUNNEL_DEPTHS,
     HourlyActivity: results_sql.HOURLY_ACTIVITY,
     NewUserActivation: results_sql.NEW_USER_ACTIVATION,
     PlayerSessions: results_sql.PLAYER_SESSIONS,
