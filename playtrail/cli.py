@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--player-column", default="player_uid")
     report.add_argument("--time-column", default="time_ms", help="holds epoch milliseconds")
     report.add_argument("--code-column", default="logtype")
-    report.add_argument("--order-column", default="event_id", help="breaks ties; '' if there is none")
+    report.add_argument("--order-column", default="event_id", help="breaks ties; '' for none")
 
     add("list", _list)
 
@@ -233,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_database_settings(extract)
     extract.add_argument("--output", required=True, help="folder of the copy")
     extract.add_argument("--time-column", default="time_ms", help="holds epoch milliseconds")
-    extract.add_argument("--split-by", default="event_id", help="integer column to divide the read by")
+    extract.add_argument("--split-by", default="event_id", help="column to divide the read by")
 
     dump = add("load-dump", _load_dump)
     dump.add_argument("files", help="file, folder or pattern of tab-separated dumps")
@@ -243,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=LIVE_TABLES)
     stream.add_argument("--source", required=True, help="folder in which log files arrive")
     stream.add_argument("--output", required=True, help="folder of the table and the progress")
-    stream.add_argument("--every", help="keep running, such as '1 hour'; by default catch up and stop")
+    stream.add_argument("--every", help="such as '1 hour'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
     return parser
 

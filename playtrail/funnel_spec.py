@@ -61,7 +61,10 @@ class FunnelSpec:
         """The depth after one event."""
         if depth < self.n_steps and code in self.steps[depth]:
             return depth + 1
-        return next((c.to for c in self.cancels if c.code == code and c.to < depth <= c.upto), depth)
+        for cancel in self.cancels:
+            if cancel.code == code and cancel.to < depth <= cancel.upto:
+                return cancel.to
+        return depth
 
     def without_cancels(self) -> FunnelSpec:
         """The same steps as a plain ordered funnel."""

@@ -29,6 +29,7 @@ from playtrail.window import rows_between
 from playtrail.workspace import new_folder
 
 REQUESTS_PER_PASS = 64
+_FINISHED_SCHEMA = "request_id bigint, pass_name string"
 
 
 class ReportBackfill:
@@ -40,7 +41,7 @@ class ReportBackfill:
         self.reports_folder = join_path(folder, "reports")
         self.rejected = SnapshotTable(spark, join_path(folder, "rejected"))
         self.finished = AppendTable(
-            spark, join_path(folder, "finished"), "request_id bigint, pass_name string", ["request_id"]
+            spark, join_path(folder, "finished"), _FINISHED_SCHEMA, order=["request_id"]
         )
 
     def run(

@@ -1,4 +1,4 @@
-"""Rewriting the arrival-ordered log without repeats, laid out by the day on which events happened."""
+"""Rewriting the arrival-ordered log without repeats, laid out by the day of each event."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ def first_deliveries(log: DataFrame) -> DataFrame:
     """One row per event, with the payload that arrived first and the number of ``copies``."""
     first = F.min(F.struct("stored_ms", "extra", "device_id"))
     events = log.groupBy(*EVENT_KEY).agg(first.alias("first"), F.count("*").alias("copies"))
-    return events.select(*EVENT_KEY, utc_day(F.col("time_ms")).alias("log_day"), "first.*", "copies")
+    log_day = utc_day(F.col("time_ms")).alias("log_day")
+    return events.select(*EVENT_KEY, log_day, "first.*", "copies")
 
 
 def compact_log(log: DataFrame, path: str) -> DataFrame:

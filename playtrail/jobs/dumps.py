@@ -17,7 +17,7 @@ _LINE_KEY = ("line_id", "file_name")
 
 
 def load_dump(lines: DataFrame, folder: str) -> DataFrame:
-    """Add good lines to the typed table ``events`` and the others to ``quarantine``, each line once.
+    """Add good lines to the typed table ``events`` and the others to ``quarantine``, each once.
 
     The result lists every line that the two tables hold, with its status and its values.
     """

@@ -77,7 +77,10 @@ def run_named_log_export(
 
 
 def run_dropout_audience_export(
-    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: AnalysisWindow = STANDARD_WINDOW,
+    output: str | None = None,
 ) -> DataFrame:
     """Export the players who dropped out on the start day and stayed away."""
     profiles = read_table(spark, data_dir, "player_profiles")

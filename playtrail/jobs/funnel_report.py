@@ -61,7 +61,7 @@ def write_funnel_report(
     transposed: bool = False,
     overwrite: bool = False,
 ) -> str:
-    """Write the report and return its path. The default name holds the clock and the start instant."""
+    """Write the report and return its path. The default name holds the clock and the start."""
     name = name or f"{datetime.now():%Y%m%d_%H%M%S}_job_result_from_{window.start_ms}.csv"
     if transposed:
         pages = transposed_funnel_report(log, window, spec)
@@ -86,8 +86,12 @@ def run_transposed_funnel_report(
 
 
 def run_funnel_report_export(
-    spark: SparkSession, data_dir: str, window: AnalysisWindow = STANDARD_WINDOW, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: AnalysisWindow = STANDARD_WINDOW,
+    output: str | None = None,
 ) -> DataFrame:
     """Write the start day's funnel report as CSV and read it back."""
-    path = write_funnel_report(read_log(spark, data_dir), window, output or new_folder(spark, "report"))
+    folder = output or new_folder(spark, "report")
+    path = write_funnel_report(read_log(spark, data_dir), window, folder)
     return export_reader(spark, REPORT_SCHEMA).load(path)

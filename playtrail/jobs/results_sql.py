@@ -58,12 +58,15 @@ SELECT player_uid, time_ms, event_id, logtype, {utc_day("time_ms")} AS log_day,
     device_id, count(*) OVER same_event AS copies
 FROM common_log
 WINDOW same_event AS (PARTITION BY player_uid, time_ms, event_id, logtype)
-QUALIFY row_number() OVER (same_event ORDER BY stored_ms, extra NULLS FIRST, device_id NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    same_event ORDER BY stored_ms, extra NULLS FIRST, device_id NULLS FIRST
+) = 1
 """
 
 PARSED_DUMP_LINES = r"""
 WITH split AS (
-    SELECT *, [nullif(f, '\N') FOR f IN string_split(raw_line, chr(9))] AS fields FROM log_dump_lines
+    SELECT *, [nullif(f, '\N') FOR f IN string_split(raw_line, chr(9))] AS fields
+    FROM log_dump_lines
 ),
 judged AS (
     SELECT line_id, file_name,

@@ -43,21 +43,22 @@ class NextEventModel:
 
         followed = counts.where(F.col("next_logtype").isNotNull())
         pairs = followed.groupBy("logtype", "next_logtype").agg(F.sum("count").alias("count"))
-        usual = checkpoint(pairs.groupBy("logtype").agg(_most_common("next_logtype").alias("usual")))
+        follower = _most_common("next_logtype")
+        usual = checkpoint(pairs.groupBy("logtype").agg(follower.alias("usual")))
 
         best, rival = F.max("count"), sum_if(F.col("next_logtype") == F.col("usual"), "count")
         lead = (best - rival) / F.sqrt(best + rival)
         exceptions = (
             followed.join(usual, "logtype")
             .groupBy("last_logtype", "logtype")
-            .agg(_most_common("next_logtype").alias("exception"), lead.alias("lead"))
+            .agg(follower.alias("exception"), lead.alias("lead"))
             .where(F.col("lead") > _MIN_LEAD)
             .drop("lead")
         )
         return cls(usual, checkpoint(exceptions), default)
 
     def predict(self, log: DataFrame) -> DataFrame:
-        """Every event that has a successor on its day, with the true and the predicted next code."""
+        """Every event that is not the last of its day, with the true and predicted next code."""
         steps = _steps(log).where(F.col("next_logtype").isNotNull())
         steps = join_lookup(steps, self.usual, ["logtype"])
         steps = join_lookup(steps, self.exceptions, ["last_logtype", "logtype"])
@@ -83,7 +84,9 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 def _steps(log: DataFrame) -> DataFrame:
     code = F.col("logtype")
     steps = event_sequences(log).annotate(
-        last_logtype=previous(code), next_logtype=following(code), events_before=total_before(F.lit(1))
+        last_logtype=previous(code),
+        next_logtype=following(code),
+        events_before=total_before(F.lit(1)),
     )
     return steps.rows.withColumn("seq_no", F.col("events_before") + 1)
 
@@ -94,7 +97,10 @@ def _most_common(column: str) -> Column:
 
 
 def run_next_event_model(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_HELD_OUT_DAY,
+    output: str | None = None,
 ) -> DataFrame:
     """Predict the held-out days' events, and store them with a report on their accuracy."""
     folder = output or new_folder(spark, "next-event")

@@ -36,7 +36,7 @@ _ACTIVITY = [
 
 
 def return_examples(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per player-day: whether the player ``returned``, and what was known when the day ended."""
+    """Each player-day with what was known at its end, and whether the player ``returned``."""
     code = F.col("logtype")
     hour = floor_div(F.pmod("time_ms", F.lit(DAY_MS)), HOUR_MS).cast("int")
     days = player_rows(log).groupBy(*PLAYER_DAY).agg(
@@ -87,7 +87,7 @@ def score_returns(
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
-    """The number of scored rows, their return rate, the Brier score and the exact area under the ROC."""
+    """The number of scored rows, their return rate, the Brier score and the exact ROC AUC."""
     returned = F.col("returned")
     levels = scores.groupBy("score").agg(
         F.count_if(returned).alias("came"), F.count_if(~returned).alias("stayed_away")
@@ -104,7 +104,10 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 
 def run_next_day_return_model(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_HELD_OUT_DAY,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the held-out player-days, and store the scores with a report on their quality."""
     folder = output or new_folder(spark, "returns")

@@ -21,7 +21,8 @@ CATEGORIES = ["match", "combat", "account", "shop", "social", "reward"]
 def activity_mix(log: DataFrame, log_types: DataFrame) -> DataFrame:
     """Each known player's ``n_rows``, and the share of them in each event category."""
     rows = log.where(F.col("player_uid").isNotNull()).select("player_uid", "logtype")
-    shares = [(F.count_if(F.col("category") == name) / F.count("*")).alias(name) for name in CATEGORIES]
+    category = F.col("category")
+    shares = [(F.count_if(category == name) / F.count("*")).alias(name) for name in CATEGORIES]
     return (
         join_lookup(rows, log_types.select("logtype", "category"), ["logtype"])
         .groupBy("player_uid")

@@ -19,7 +19,7 @@ from playtrail.workspace import checkpoint
 UNUSUAL_SCORE = 5.0
 
 # Two pauses are alike if they fall in the same bin, and bins are 5% wide. Every account starts with
-# some made-up pairs that are alike at a human rate, so that a handful of events proves nothing.
+# some prior pairs that are alike at a human rate, so that a handful of events proves nothing.
 _BIN_WIDTH = math.log(1.05)
 _PRIOR_PAIRS = 200
 _HUMAN_ALIKE_RATE = 0.012
@@ -40,15 +40,17 @@ def behaviour_signals(log: DataFrame) -> DataFrame:
     sequences = Sequences.of(player_rows(log), PLAYER_DAY, EVENT_ORDER).distinct()
     events = sequences.annotate(last_ms=previous(F.col("time_ms"))).rows
     time, last = F.col("time_ms"), F.col("last_ms")
-    pause_bin = F.when((time - last).between(1, SESSION_GAP_MS), F.floor(F.log(time - last) / _BIN_WIDTH))
+    pause = time - last
+    pause_bin = F.when(pause.between(1, SESSION_GAP_MS), F.floor(F.log(pause) / _BIN_WIDTH))
     bins = events.groupBy("player_uid", pause_bin.alias("pause_bin")).agg(
         F.count("*").alias("events"),
         F.count_if(last.isNull()).alias("days"),
         F.count_if(last.isNull() | (last < floor_to(time, HOUR_MS))).alias("hours"),
     )
     is_pause, count = F.col("pause_bin").isNotNull(), F.col("events").cast("double")
-    pauses, alike_pairs = sum_if(is_pause, count), sum_if(is_pause, count * (count - 1))
-    regularity = (alike_pairs + _PRIOR_PAIRS * _HUMAN_ALIKE_RATE) / (pauses * (pauses - 1) + _PRIOR_PAIRS)
+    pauses = sum_if(is_pause, count)
+    alike_pairs = sum_if(is_pause, count * (count - 1)) + _PRIOR_PAIRS * _HUMAN_ALIKE_RATE
+    regularity = alike_pairs / (pauses * (pauses - 1) + _PRIOR_PAIRS)
     return bins.groupBy("player_uid").agg(
         F.sum("events").alias("n_events"),
         (F.sum("events") / F.sum("days")).alias("events_per_day"),
@@ -70,7 +72,7 @@ def unusual_player_scores(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
         for (name, column), found in zip(_SIGNALS.items(), quartiles)
     }
     score = F.sqrt(sum(value**2 for value in excess.values()))
-    ranked = [F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()]
+    ranked = [F.struct(z.alias("excess"), F.lit(name).alias("name")) for name, z in excess.items()]
     return signals.withColumn("score", score).withColumns(
         {
             "main_signal": F.when(F.col("score") > 0, F.greatest(*ranked)["name"]),
@@ -82,7 +84,8 @@ def unusual_player_scores(log: DataFrame, threshold: float = UNUSUAL_SCORE) -> D
 def without_unusual_players(log: DataFrame, scores: DataFrame) -> DataFrame:
     """The log without the rows of flagged accounts, ready for any of the funnel analyses."""
     flagged = scores.where("is_unusual").select("player_uid", "is_unusual")
-    return join_lookup(log, flagged, ["player_uid"]).where(F.isnull("is_unusual")).drop("is_unusual")
+    marked = join_lookup(log, flagged, ["player_uid"])
+    return marked.where(F.isnull("is_unusual")).drop("is_unusual")
 
 
 def _excess(value: Column, lower: float, median: float, upper: float) -> Column:

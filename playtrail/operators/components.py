@@ -18,7 +18,7 @@ BATCHES_PER_CHUNK = 256
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
-    """Label the ends ``a`` and ``b`` of undirected edges: ``node``, and one member as ``component``.
+    """For edges between ``a`` and ``b``: every ``node``, with one member as its ``component``.
 
     Each pass merges every node into the lowest node that it is known to be connected to, in an
     order that is shuffled anew (randomised contraction; Bögeholz, Brand and Todor, 2020). That

@@ -29,7 +29,7 @@ MAX_GAMES = 5
 
 
 class Walk:
-    """A funnel as column expressions. With ``only``, just the events with that column true count."""
+    """A funnel as column expressions. ``only`` names a column that says which events count."""
 
     def __init__(self, spec: FunnelSpec, only: str | None = None) -> None:
         self.spec = spec

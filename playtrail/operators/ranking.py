@@ -35,7 +35,7 @@ def with_position(rows: DataFrame, order: Sequence[str], keep: Sequence[str]) ->
 
 
 def with_total_before(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
-    """Add ``total_before``: the sum of the integer ``weight`` over all rows earlier in ``order``."""
+    """Add ``total_before``: the sum of the integer ``weight`` over the rows earlier in order."""
     ranges = rows.repartitionByRange(*order)
     ranged = checkpoint(ranges.withColumn("range_no", F.spark_partition_id()))
     earlier = (

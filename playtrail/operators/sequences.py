@@ -26,9 +26,8 @@ DEFAULT_SEGMENT_ROWS = 16_384
 # Cuts and segment summaries are broadcast. Past this many, segments grow longer instead.
 MAX_CUTS = 1_000_000
 
-# A short sequence, or a few copies of a row, may be drawn by chance, but practically never this often.
+# A short sequence, or a row with few copies, is practically never drawn this often by chance.
 _MIN_DRAWS = 3
-_IS_LONG = "is_long"
 
 
 @dataclass(frozen=True)
@@ -77,13 +76,12 @@ def total(value: Column) -> Measure:
 
 
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> Measure:
-    # The struct tells a neighbour whose value is null from no neighbour at all.
-    return Measure(
-        F.struct(value.alias("value")),
-        over=lambda v, rows: shift(v).over(rows),
-        summarise=edge,
-        combine=lambda near, far: F.coalesce(near, far)["value"],
-    )
+    def over(column: Column, rows: WindowSpec) -> Column:
+        # The struct tells a neighbour whose value is null from no neighbour at all.
+        exists = shift(F.lit(True)).over(rows)
+        return F.when(exists, F.struct(shift(column).over(rows).alias("value")))
+
+    return Measure(value, over, edge, combine=lambda near, far: F.coalesce(near, far)["value"])
 
 
 @dataclass(frozen=True)
@@ -123,8 +121,8 @@ class Sequences:
 
     @property
     def group(self) -> tuple[str, ...]:
-        """The columns that identify a segment."""
-        return (*self.keys, _IS_LONG, SEGMENT) if self.is_split else self.keys
+        """The columns that identify a segment. Its number is null in a sequence left whole."""
+        return (*self.keys, SEGMENT) if self.is_split else self.keys
 
     def with_rows(self, rows: DataFrame) -> Sequences:
         """The same sequences with other rows, which still have the group and order columns."""
@@ -140,11 +138,11 @@ class Sequences:
 
     def long_ones(self) -> Sequences:
         """Only the sequences that were cut."""
-        return self.where(F.col(_IS_LONG))
+        return self.where(F.col(SEGMENT).isNotNull())
 
     def short_ones(self) -> Sequences:
         """Only the sequences that were left whole."""
-        return self.where(~F.col(_IS_LONG)) if self.is_split else self
+        return self.where(F.col(SEGMENT).isNull()) if self.is_split else self
 
     def gather(self, payload: Sequence[str] = (), where: Column | None = None) -> DataFrame:
         """One row per segment, with its rows in order as the array ``events``.
@@ -157,8 +155,10 @@ class Sequences:
 
     def distinct(self) -> Sequences:
         """One row per position. A following :meth:`annotate` shares its shuffle and its sort."""
-        position = F.struct(*self.order)
-        is_repeat = F.lag(position).over(self._segment_window()).eqNullSafe(position)
+        segment = self._segment_window()
+        is_repeat = F.lag(F.lit(True), default=False).over(segment)
+        for name in self.order:
+            is_repeat &= F.lag(name).over(segment).eqNullSafe(F.col(name))
         marked = self.rows.withColumn("is_repeat", is_repeat)
         return self.with_rows(marked.where(~F.col("is_repeat")).drop("is_repeat", "copies"))
 
@@ -227,5 +227,5 @@ def _with_segment(rows: DataFrame, owner: Column, position: Column, cuts: _Cuts)
         further = F.col("cuts_passed") + 2**power
         passed = F.when(F.get("cuts", further - 1) <= position, further)
         search = search.withColumn("cuts_passed", passed.otherwise(F.col("cuts_passed")))
-    is_long = F.col("cuts").isNotNull().alias(_IS_LONG)
-    return search.select(*rows.columns, computed_once(is_long, F.col("cuts_passed").alias(SEGMENT)))
+    segment = F.when(F.col("cuts").isNotNull(), F.col("cuts_passed"))
+    return search.select(*rows.columns, computed_once(segment.alias(SEGMENT)))

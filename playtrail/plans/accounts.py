@@ -18,7 +18,8 @@ def linked_accounts(log: DataFrame) -> DataFrame:
     of them, not to each other, so a public device adds one link per account.
     """
     device = F.nullif(F.col("device_id"), F.lit("")).alias("device_id")
-    seen = checkpoint(log.where(F.col("player_uid").isNotNull()).select("player_uid", device).distinct())
+    named = log.where(F.col("player_uid").isNotNull())
+    seen = checkpoint(named.select("player_uid", device).distinct())
     logins = seen.where(F.col("device_id").isNotNull())
     shared_devices = checkpoint(
         logins.groupBy("device_id")
@@ -26,9 +27,10 @@ def linked_accounts(log: DataFrame) -> DataFrame:
         .where(F.col("accounts") > 1)
         .drop("accounts")
     )
-    links = join_lookup(logins, shared_devices, ["device_id"], "inner").select("player_uid", "anchor")
+    links = join_lookup(logins, shared_devices, ["device_id"], "inner")
+    edges = links.select("player_uid", "anchor").toDF("a", "b")
 
-    members = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "player_uid")
+    members = connected_components(edges).withColumnRenamed("node", "player_uid")
     groups = members.groupBy("component").agg(
         F.min("player_uid").alias("group_uid"), F.count("*").alias("group_size")
     )

@@ -6,7 +6,8 @@ WITH RECURSIVE logins AS (
     WHERE player_uid IS NOT NULL AND device_id <> ''
 ),
 links AS (
-    SELECT DISTINCT a.player_uid AS a, b.player_uid AS b FROM logins a JOIN logins b USING (device_id)
+    SELECT DISTINCT a.player_uid AS a, b.player_uid AS b
+    FROM logins a JOIN logins b USING (device_id)
 ),
 reach AS (
     SELECT player_uid, player_uid AS other FROM common_log WHERE player_uid IS NOT NULL

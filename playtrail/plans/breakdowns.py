@@ -51,7 +51,7 @@ def funnel_by_segment(
 
 
 def funnel_by_entry(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
-    """Step totals of player-days by the map and the network delay that they entered the funnel with.
+    """Step totals of player-days by the map and the network delay that they entered with.
 
     Both come from the JSON payload of the day's first entry event; ``ping_from`` is the lower end
     of the delay's band. Either is null where the payload is missing, cut off or lacks that member.

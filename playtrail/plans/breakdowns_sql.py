@@ -11,8 +11,9 @@ depths AS (
 ),
 labelled AS (
     SELECT depth, unnest(['channel', 'platform', 'tenure']) AS dimension,
-        unnest([nullif(lower(trim(channel, ' ')), ''), nullif(platform, ''), if(is_new, 'new', 'known')])
-            AS segment
+        unnest([
+            nullif(lower(trim(channel, ' ')), ''), nullif(platform, ''), if(is_new, 'new', 'known')
+        ]) AS segment
     FROM depths LEFT JOIN player_profiles USING (player_uid)
 )
 SELECT * RENAME (players AS player_days) FROM (
@@ -42,7 +43,9 @@ SELECT * RENAME (players AS player_days) FROM (
 
 FUNNEL_EXPERIMENT_LIFT = f"""
 WITH {DEPTHS_CTE},
-shares AS (SELECT player_uid, avg((depth = 5)::DOUBLE) AS share FROM depths WHERE depth > 0 GROUP BY 1),
+shares AS (
+    SELECT player_uid, avg((depth = 5)::DOUBLE) AS share FROM depths WHERE depth > 0 GROUP BY 1
+),
 test_groups AS (
     SELECT test_group, count(*) AS players, avg(share) AS rate, var_samp(share) AS variance
     FROM shares JOIN player_profiles USING (player_uid) WHERE test_group IS NOT NULL GROUP BY 1

@@ -26,7 +26,8 @@ def player_history() -> WindowSpec:
 
 def new_user_retention(log: DataFrame) -> DataFrame:
     """The retention table: how many of each day's new users are active that many days later."""
-    cohorts_so_far = F.collect_list(F.when(F.col("is_new"), F.col("log_day"))).over(player_history())
+    cohort_day = F.when(F.col("is_new"), F.col("log_day"))
+    cohorts_so_far = F.collect_list(cohort_day).over(player_history())
     returns = (
         player_days(log)
         .withColumn("cohorts", cohorts_so_far)
@@ -42,7 +43,7 @@ def new_user_retention(log: DataFrame) -> DataFrame:
 
 
 def new_user_history_audit(log: DataFrame) -> DataFrame:
-    """Each day's new-user events against history: false newcomers, and newcomers without the event."""
+    """Each day's new-user events against history: false newcomers, and unflagged real ones."""
     flagged, first_seen = F.col("is_new"), F.col("day_no") == 1
     history = player_days(log).withColumns(
         {
@@ -64,7 +65,9 @@ def player_lifecycle(log: DataFrame) -> DataFrame:
     days_since = F.datediff("log_day", F.lag("log_day").over(player_history()))
     days_until = F.datediff(F.lead("log_day").over(player_history()), "log_day")
     arrival = (
-        F.when(days_since.isNull(), "first_seen").when(days_since == 1, "retained").otherwise("returned")
+        F.when(days_since.isNull(), "first_seen")
+        .when(days_since == 1, "retained")
+        .otherwise("returned")
     )
     departure = F.when(~days_until.eqNullSafe(1), "lapsed")
     stages = ["first_seen", "retained", "returned", "lapsed"]

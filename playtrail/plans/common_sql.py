@@ -33,11 +33,12 @@ def utc_hour(column: str) -> str:
 
 def folded(rule: str, code: str = "logtype") -> str:
     """An aggregate that applies ``rule`` to the codes of a group, in event order."""
-    return f"list_reduce(list({code} ORDER BY {EVENT_ORDER}), lambda state, code: {rule}, 0::BIGINT)"
+    codes = f"list({code} ORDER BY {EVENT_ORDER})"
+    return f"list_reduce({codes}, lambda state, code: {rule}, 0::BIGINT)"
 
 
 def traced_cte(source: str, keys: str) -> str:
-    """``traced``: the rows of ``source`` with ``depth_before`` and ``depth``, one funnel per key."""
+    """``traced``: the funnel rows of ``source`` with ``depth_before`` and ``depth`` per key."""
     return f"""
 numbered AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY {keys}) AS sequence_id,
@@ -53,7 +54,8 @@ walk AS (
         ON n.sequence_id = w.sequence_id AND n.seq_no = w.seq_no + 1
 ),
 traced AS (
-    SELECT numbered.*, depth_before, state AS depth FROM numbered JOIN walk USING (sequence_id, seq_no)
+    SELECT numbered.*, depth_before, state AS depth
+    FROM numbered JOIN walk USING (sequence_id, seq_no)
 )"""
 
 
@@ -69,7 +71,9 @@ DEPTHS_CTE = f"""{DATED_CTE},
 depths AS (SELECT player_uid, log_day, {folded(NEXT_DEPTH)} AS depth FROM dated GROUP BY 1, 2)"""
 
 PROGRESS_CTE = f"""{DATED_CTE},
-progress AS (SELECT player_uid, log_day, {folded(NEXT_PROGRESS)} AS held FROM dated GROUP BY 1, 2)"""
+progress AS (
+    SELECT player_uid, log_day, {folded(NEXT_PROGRESS)} AS held FROM dated GROUP BY 1, 2
+)"""
 
 TRACED_CTE = f"""{DATED_CTE}, {traced_cte("dated", "player_uid, log_day")}"""
 
@@ -97,9 +101,10 @@ instants AS (
     FROM common_log WHERE player_uid IS NOT NULL AND time_ms IS NOT NULL GROUP BY 1, 2
 ),
 sessions AS (
-    SELECT player_uid, min(time_ms) AS start_ms, max(time_ms) AS end_ms, sum(n_rows)::BIGINT AS n_rows
+    SELECT player_uid, min(time_ms) AS start_ms, max(time_ms) AS end_ms,
+        sum(n_rows)::BIGINT AS n_rows
     FROM (
-        SELECT *, count(*) FILTER (pause_ms > 1800000)
+        SELECT *, sum(if(pause_ms > 1800000, 1, 0))
             OVER (PARTITION BY player_uid ORDER BY time_ms) AS session_no
         FROM instants
     )

@@ -51,7 +51,8 @@ def cancel_recovery(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     A depth has to be regained before it can be lost again. Among the changes to or from one depth,
     the one after a rollback is therefore the recovery.
     """
-    by_depth = _depth_changes(log, spec).divided_by("from_depth", F.greatest("depth", "depth_before"))
+    higher_depth = F.greatest("depth", "depth_before")
+    by_depth = _depth_changes(log, spec).divided_by("from_depth", higher_depth)
     changes = by_depth.annotate(regained_ms=following(F.col("time_ms"))).rows
     return (
         changes.where(F.col("depth") < F.col("depth_before"))
@@ -81,7 +82,7 @@ def step_duration_percentiles(
 
 
 def drop_off_next_event(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
-    """What players who stop partway log right after their last change of depth; null for nothing."""
+    """What players who stop partway log right after their last change of depth, if anything."""
     coded = dated_rows(log).where(F.col("logtype").isNotNull())
     events = Sequences.of(coded, PLAYER_DAY, EVENT_ORDER).distinct()
     events = events.annotate(next_logtype=following(F.col("logtype")))
@@ -99,7 +100,7 @@ def drop_off_next_event(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFr
 
 
 def premature_step_audit(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
-    """Step events that came while an earlier step was missing: a sign of lost or misordered rows."""
+    """Step events ignored for lack of an earlier step: a sign of lost or misordered rows."""
     traced = running_depth(_funnel_events(log, spec), spec, payload=["copies"]).rows
     too_early = F.col("cancel_to").isNull() & (F.col("depth_before") < F.col("step_index"))
     return (
@@ -144,9 +145,9 @@ def conversion_correlates(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> Data
     entrants = depths.where(F.col("depth") > 0)
     done = F.col("depth") == spec.n_steps
 
-    others = rows.where(~F.col("logtype").isin(spec.codes)).select(*PLAYER_DAY, "logtype").distinct()
+    others = rows.where(~F.col("logtype").isin(spec.codes)).select(*PLAYER_DAY, "logtype")
     table = (
-        join_null_safe(others, entrants, PLAYER_DAY, "inner")
+        join_null_safe(others.distinct(), entrants, PLAYER_DAY, "inner")
         .groupBy("logtype")
         .agg(F.count_if(done).alias("done_with"), F.count_if(~done).alias("dropped_with"))
     )

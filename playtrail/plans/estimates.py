@@ -40,7 +40,7 @@ def estimate_players(sketches: DataFrame, first_day: date, last_day: date) -> Da
 
 
 def approx_active_players(sketches: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """The distinct players of each day, and of the ``days`` that start with it, from daily sketches."""
+    """From daily sketches, the players of each day and of the ``days`` that start with it."""
     own_day = F.when(F.col("days_in") == 0, F.hll_sketch_estimate("sketch"))
     return (
         sketches.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -63,8 +63,9 @@ def approx_day_overlap(log: DataFrame) -> DataFrame:
     )
     days = with_position(sketches, ["log_day"], keep=["log_day", "sketch"])
     earlier_positions = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
-    later = days.where(F.col("position") > 1).withColumn("position", earlier_positions)
-    pairs = days.toDF("day_a", "a", "position").join(later.toDF("day_b", "b", "position"), "position")
+    earlier = days.toDF("day_a", "a", "position")
+    later = days.toDF("day_b", "b", "position").where(F.col("position") > 1)
+    pairs = later.withColumn("position", earlier_positions).join(earlier, "position")
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select("day_a", "day_b", shared.alias("shared_players"))
 
@@ -83,7 +84,8 @@ def approx_arrival_lag_quantiles(
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_ms")
         for percent in percents
     ]
-    return sketches.select("log_day", F.kll_sketch_get_n_bigint("sketch").alias("n_rows"), *quantiles)
+    n_rows = F.kll_sketch_get_n_bigint("sketch").alias("n_rows")
+    return sketches.select("log_day", n_rows, *quantiles)
 
 
 def approx_heavy_players(log: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -93,14 +95,12 @@ def approx_heavy_players(log: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     cut_share = 0.9 * min_share
     tracked = F.lit(max(_TRACKED_PLAYERS, int(50 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("player_uid"), tracked)
     lanes = (
         log.where(F.col("player_uid").isNotNull())
         .withColumn("lane", _lane())
         .groupBy("lane")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("player_uid"), tracked).alias("sketch"),
-            F.count("*").alias("n_rows"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
     )
     # Grouping by a constant gives no row for an empty log, where there is no sketch to read.
     merged = lanes.groupBy(F.lit(True)).agg(

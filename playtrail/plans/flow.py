@@ -53,7 +53,7 @@ def event_removal_effect(log: DataFrame, goal: int = GAME_RESULT) -> DataFrame:
 
 
 def top_new_user_paths(log: DataFrame, length: int = 6, top: int = 100) -> DataFrame:
-    """The ``top`` most common runs of up to ``length`` events right after a day's first registration."""
+    """The most common runs of up to ``length`` events after a day's first registration."""
     registered = F.col("logtype") == NEW_USER
     since_registration = (
         event_sequences(log)
@@ -74,7 +74,9 @@ def top_new_user_paths(log: DataFrame, length: int = 6, top: int = 100) -> DataF
     entry = F.struct((-F.col("player_days")).alias("rarity"), "event_path", "player_days")
     ranked = best.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
     return ranked.select(F.posexplode("ranking").alias("index", "entry")).select(
-        (F.col("index") + 1).cast("long").alias("path_rank"), "entry.event_path", "entry.player_days"
+        (F.col("index") + 1).cast("long").alias("path_rank"),
+        "entry.event_path",
+        "entry.player_days",
     )
 
 

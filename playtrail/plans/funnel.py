@@ -81,7 +81,8 @@ def funnel_games(
 
 def flag_vector_sums(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     """The sum of each day's flag vectors: how many players hold every step of every game."""
-    alike = funnel_progress(dated_rows(log), PLAYER_DAY, spec).groupBy("log_day", "progress").count()
+    progress = funnel_progress(dated_rows(log), PLAYER_DAY, spec)
+    alike = progress.groupBy("log_day", "progress").count()
     vectors = alike.withColumn("flags", flag_vector(F.col("progress"), spec.n_steps))
     return sum_slots(vectors, ["log_day"], "flags", weight="count")
 
@@ -135,7 +136,8 @@ def run_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-day's step flags, as text."""
-    return funnel_flags(read_log(spark, data_dir)).withColumn("flags", render_vector(F.col("flags")))
+    flags = funnel_flags(read_log(spark, data_dir))
+    return flags.withColumn("flags", render_vector(F.col("flags")))
 
 
 def run_funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:

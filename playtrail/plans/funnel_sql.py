@@ -30,7 +30,10 @@ WITH {DATED_CTE}
 SELECT player_uid, log_day, {folded(NEXT_PLAIN_DEPTH)} AS depth FROM dated GROUP BY 1, 2
 """
 
-FUNNEL_FLAGS = f"WITH {DEPTHS_CTE} SELECT player_uid, log_day, {FLAGS_OF_DEPTH} AS flags FROM depths"
+FUNNEL_FLAGS = f"""
+WITH {DEPTHS_CTE}
+SELECT player_uid, log_day, {FLAGS_OF_DEPTH} AS flags FROM depths
+"""
 
 FUNNEL_TOTALS = f"""
 WITH {DEPTHS_CTE}

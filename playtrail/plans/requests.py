@@ -48,7 +48,8 @@ def _rows_per_window(windows: DataFrame, log: DataFrame) -> DataFrame:
     first reduced to two counts per such tick: the rows exactly on it, and the rows after it.
     """
     off_grid = (F.col("t0") % _QUARTER_HOUR_MS != 0) | (F.col("t3") % _QUARTER_HOUR_MS != 0)
-    first_ms, last_ms, needs_seconds = windows.agg(F.min("t0"), F.max("t3"), F.max(off_grid)).first()
+    extent = windows.agg(F.min("t0"), F.max("t3"), F.bool_or(off_grid))
+    first_ms, last_ms, needs_seconds = extent.first()
     if first_ms is None:
         return windows.select("request_id", F.lit(0).cast("long").alias("window_rows"))
 
@@ -61,8 +62,8 @@ def _rows_per_window(windows: DataFrame, log: DataFrame) -> DataFrame:
     )
     opening = F.struct(F.col("t0").alias("instant"), F.lit(-1).alias("side"))
     closing = F.struct(F.col("t3").alias("instant"), F.lit(1).alias("side"))
-    edges = windows.select("request_id", F.lit(0).alias("n_rows"), F.inline(F.array(opening, closing)))
-    timeline = counts.unionByName(edges, allowMissingColumns=True)
+    edges = windows.select("request_id", F.inline(F.array(opening, closing)))
+    timeline = counts.unionByName(edges.withColumn("n_rows", F.lit(0)), allowMissingColumns=True)
     return (
         with_total_before(timeline, ["instant", "side", "request_id"], "n_rows")
         .where(F.col("side") != 0)
@@ -73,4 +74,5 @@ def _rows_per_window(windows: DataFrame, log: DataFrame) -> DataFrame:
 
 def run_start_date_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the report requests, and size the window of each valid one."""
-    return start_date_windows(read_table(spark, data_dir, "run_requests"), read_log(spark, data_dir))
+    requests = read_table(spark, data_dir, "run_requests")
+    return start_date_windows(requests, read_log(spark, data_dir))

@@ -70,9 +70,10 @@ def funnel_rule_audit(rules: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def configured_funnel_totals(specs: Mapping[str, FunnelSpec], log: DataFrame) -> DataFrame:
-    """How many of each day's players hold each step of every funnel, from one shuffle of the log."""
+    """How many of each day's players hold each step of every funnel, from one shuffle."""
     if not specs:
-        return empty(log.sparkSession, "funnel string, log_day date, step_no bigint, players bigint")
+        schema = "funnel string, log_day date, step_no bigint, players bigint"
+        return empty(log.sparkSession, schema)
     walks, outcomes = {}, []
     for number, (name, spec) in enumerate(specs.items()):
         walks[f"walk_{number}"] = Walk(spec)

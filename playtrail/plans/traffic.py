@@ -66,7 +66,8 @@ def log_quality_profile(
 ) -> DataFrame:
     """What is wrong with each day's load: missing fields, unknown ids, bad clocks and repeats."""
     lag = F.col("stored_ms") - F.col("time_ms")
-    tallies = log.groupBy(utc_day(F.col("stored_ms")).alias("load_day"), "player_uid", "logtype").agg(
+    load_day = utc_day(F.col("stored_ms")).alias("load_day")
+    tallies = log.groupBy(load_day, "player_uid", "logtype").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("time_ms").isNull()).alias("null_time"),
         F.count_if(lag > late_after_ms).alias("late_rows"),
@@ -97,8 +98,8 @@ def log_quality_profile(
         .groupBy("load_day")
         .agg(F.count("*").alias("originals"))
     )
-    repeats = F.col("n_rows") - F.coalesce("originals", F.lit(0))
-    return loads.join(originals, "load_day", "left").withColumn("repeat_rows", repeats).drop("originals")
+    repeats = (F.col("n_rows") - F.coalesce("originals", F.lit(0))).alias("repeat_rows")
+    return loads.join(originals, "load_day", "left").select(*loads.columns, repeats)
 
 
 def run_event_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ SELECT {utc_day("stored_ms")} AS load_day, count(*) AS n_rows,
     count(*) FILTER (time_ms > stored_ms) AS future_rows,
     count(*) FILTER (delivery_no > 1) AS repeat_rows
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY player_uid, time_ms, event_id, logtype ORDER BY stored_ms)
-        AS delivery_no
+    SELECT *, row_number() OVER (
+        PARTITION BY player_uid, time_ms, event_id, logtype ORDER BY stored_ms
+    ) AS delivery_no
     FROM common_log
 )
 GROUP BY 1

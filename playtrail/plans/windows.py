@@ -44,9 +44,8 @@ def active_players(log: DataFrame, window: AnalysisWindow) -> DataFrame:
 def window_counts(log: DataFrame, window: AnalysisWindow) -> DataFrame:
     """Rows and distinct players for every day of the window, and for all of it as ``dayid`` 0."""
     rows_by_day = [F.count_if(F.col("dayid") == dayid) for dayid in window.day_ids]
-    per_player = (
-        window.rows(log).groupBy("player_uid").agg(F.array(F.count("*"), *rows_by_day).alias("rows"))
-    )
+    counts = F.array(F.count("*"), *rows_by_day)
+    per_player = window.rows(log).groupBy("player_uid").agg(counts.alias("rows"))
 
     def figures(dayid: int) -> Column:
         n_rows = F.col("rows")[dayid]

@@ -97,5 +97,5 @@ def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 
 def _allow_any_encoding(spark: SparkSession) -> None:
-    # Spark 4 accepts only a few encodings by default. Reads are lazy, so the setting has to stay on.
+    # Spark 4 accepts only a few encodings by default. Reads are lazy, so this has to stay on.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")

@@ -29,7 +29,8 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("raw_line"),
     )
-    files = Sequences.of(checkpoint(lines), ["file_name"], ["split_start", "read_order"], ["raw_line"])
+    order = ["split_start", "read_order"]
+    files = Sequences.of(checkpoint(lines), ["file_name"], order, payload=["raw_line"])
     numbered = files.annotate(lines_before=total_before(F.lit(1))).rows
     return numbered.select((F.col("lines_before") + 1).alias("line_id"), "file_name", "raw_line")
 
@@ -42,7 +43,8 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     texts = {
-        name: F.nullif(F.get(fields, index), F.lit(_NULL_MARK)) for index, name in enumerate(DUMP_FIELDS)
+        name: F.nullif(F.get(fields, index), F.lit(_NULL_MARK))
+        for index, name in enumerate(DUMP_FIELDS)
     }
     numbers = {name: _integer(text) for name, text in texts.items() if name != _TEXT_FIELD}
     unreadable = [texts[name].isNotNull() & F.col(name).isNull() for name in numbers]

@@ -50,7 +50,7 @@ class _CommittedTable:
         return False
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no reader needs: superseded or unfinished. Ask while no job writes."""
+        """The superseded and unfinished data folders. Ask only while no job is writing."""
         live = {commit.folder for commit in self._live_commits()}
         names = list_names(self.spark, join_path(self.path, "data"))
         return [self._data_path(name) for name in names if name not in live]
@@ -73,8 +73,10 @@ class _CommittedTable:
         return join_path(self.path, "data", folder)
 
     def _scan(self, schema: StructType | str, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return empty(self.spark, schema)
         paths = [self._data_path(commit.folder) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _next_version(self) -> int:
         return next((commit.version for commit in self._history()), 0) + 1
@@ -96,13 +98,12 @@ class _CommittedTable:
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        commit = _Commit(
-            self._next_version(), uuid.uuid4().hex, rows.schema.jsonValue(), batch, supersedes_earlier
-        )
-        rows.write.partitionBy(*partition_by).parquet(self._data_path(commit.folder))
+        version, folder = self._next_version(), uuid.uuid4().hex
+        commit = _Commit(version, folder, rows.schema.jsonValue(), batch, supersedes_earlier)
+        rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
         if check:
             check(self._scan(rows.schema, [commit]))
-        marker = join_path(self.path, "commits", f"{commit.version:012d}.json")
+        marker = join_path(self.path, "commits", f"{version:012d}.json")
         create_file(self.spark, marker, json.dumps(asdict(commit)).encode())
 
 
@@ -135,7 +136,7 @@ class SnapshotTable(_CommittedTable):
 
 
 class AppendTable(_CommittedTable):
-    """A table that grows by batches of rows. Files are sorted by ``order``, to be skipped by range."""
+    """A table that grows by batches of rows. Files are sorted by ``order`` for range reads."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]) -> None:
         super().__init__(spark, path)

@@ -38,11 +38,10 @@ class HourlyActivity(LiveTable):
         if self.lateness:
             rows = rows.withWatermark("hour_end", self.lateness)
 
-        # Every row adds to n_rows. It adds to another figure only the first time that its player does.
-        figures = F.when(F.col("logtype") == NEW_USER, F.lit(["n_players", "new_users"]))
-        firsts = rows.select(
-            "hour_end", "player_uid", F.explode(figures.otherwise(F.lit(["n_players"]))).alias("figure")
-        ).dropDuplicates()
+        # Every row adds to n_rows, but to the other figures only once per player and hour.
+        is_new = F.col("logtype") == NEW_USER
+        figures = F.when(is_new, F.lit(["n_players", "new_users"])).otherwise(F.lit(["n_players"]))
+        firsts = rows.withColumn("figure", F.explode(figures)).drop("logtype").dropDuplicates()
         marks = firsts.drop("player_uid").union(rows.select("hour_end", F.lit("n_rows")))
         names = ["n_rows", "n_players", "new_users"]
         return (

@@ -24,7 +24,9 @@ class LogIngest(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events_path = join_path(folder, "events")
-        self.quarantine = AppendTable(spark, join_path(folder, "quarantine"), LOG_SCHEMA, ["stored_ms"])
+        self.quarantine = AppendTable(
+            spark, join_path(folder, "quarantine"), LOG_SCHEMA, order=["stored_ms"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream

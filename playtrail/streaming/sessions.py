@@ -23,9 +23,8 @@ class PlayerSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> None:
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
-        self.sessions = UpsertTable(
-            spark, join_path(folder, "sessions"), SPAN_SCHEMA, keys=["start_ms", "end_ms", "player_uid"]
-        )
+        keys = ["start_ms", "end_ms", "player_uid"]
+        self.sessions = UpsertTable(spark, join_path(folder, "sessions"), SPAN_SCHEMA, keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return player_rows(stream).select("player_uid", "time_ms", "log_day")

@@ -81,7 +81,7 @@ def unanswered(waiting: DataFrame, answers: DataFrame, timeout_ms: int) -> DataF
     time, position = F.col("time_ms"), F.struct(*EVENT_ORDER)
     slot = floor_to(time, timeout_ms)
     is_own_slot = F.col("slot") == slot
-    summaries = (
+    summaries = checkpoint(
         answers.withColumn("slot", F.explode(F.array(slot, slot - timeout_ms)))
         .groupBy("player_uid", "slot")
         .agg(
@@ -89,7 +89,7 @@ def unanswered(waiting: DataFrame, answers: DataFrame, timeout_ms: int) -> DataF
             F.min(F.when(~is_own_slot, time)).alias("next_answer_ms"),
         )
     )
-    met = join_lookup(waiting.withColumn("slot", slot), checkpoint(summaries), ["player_uid", "slot"])
+    met = join_lookup(waiting.withColumn("slot", slot), summaries, ["player_uid", "slot"])
     answered = (F.col("last_answer") > position) | (F.col("next_answer_ms") - time <= timeout_ms)
     return met.where(~F.coalesce(answered, F.lit(False))).select(*EVENT_KEY).distinct()
 

@@ -17,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared working folder. Only a local session may fall back on a temporary one."""
+    """The shared working folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:

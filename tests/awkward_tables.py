@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. Every value, the corrupted lines too, is made up for the tests."""
+"""Small tables full of edge cases. All values, corrupted ones too, are made up for the tests."""
 
 import random
 
@@ -9,8 +9,8 @@ from tests.support import DAY, HOUR, LOG_FIELDS, MINUTE, T0, row
 
 BUSY_PLAYER = 7
 PLAYERS = [None, -4, 0, 2**62, *range(1, 25)]
-TEXTS = [None, "", " pad ", 'a,"b"\\', "two\r\nlines\t", "玩家", "ß😀"]
-TEXTS += ['{"map":"雾岛","ping":50}', '{"ping": 7, "map": "\\u96fe\\u5c9b"}', '{"map":"雾岛","pi', "[1]"]
+TEXTS = [None, "", " pad ", 'a,"b"\\', "two\r\nlines\t", "玩家", "ß😀", "[1]"]
+TEXTS += ['{"map":"雾岛","ping":50}', '{"ping": 7, "map": "\\u96fe\\u5c9b"}', '{"map":"雾岛","pi']
 
 _INT, _LONG, _TEXT = pa.int32(), pa.int64(), pa.string()
 SCHEMAS = {
@@ -82,7 +82,8 @@ def _dump_lines(log):
     numbers += [str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "0" * 30 + "1"]
     lines = [line(r) for r in log[:80]] + [line({**r, "event_id": -9}) for r in log[:40]] * 2
     lines += [f"{T0}\t{number}\tx\t1\t{n}" for n, number in enumerate(numbers)]
-    lines += [None, "", "\t\t\t\t", "1\t2\t3\t4", "1\t2\t3\t4\t5\t", "1\t2\t\t4\t5", "1\t2\tb\t4\t5"]
+    lines += [None, "", "\t\t\t\t", "1\t2\t3\t4", "1\t2\t3\t4\t5\t"]
+    lines += ["1\t2\t\t4\t5", "1\t2\tb\t4\t5"]
     lines += ["1\t2\t3\t4\t\\N", "x\t2\t3\t4\t\\N", '\\N\t\\N\t "q\\ \t\\N\t6', "1\t2\t\\N\t4\t7"]
     return [(n, f"gate{n % 3}.tsv", text) for n, text in enumerate(lines)]
 

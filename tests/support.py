@@ -89,6 +89,11 @@ def day_sequences(rows):
     return {key: [code for _, _, code in sorted(found)] for key, found in events.items()}
 
 
+def as_exported(text):
+    """What is left of a text after a GB2312 export."""
+    return (text or "").encode("gb2312", "replace").decode("gb2312") or None
+
+
 def in_order(tuples):
     """Sorted with nulls first, so that two results can be compared row by row."""
 

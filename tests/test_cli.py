@@ -1,7 +1,6 @@
 """The command line, from arguments to files."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtrail.cli import main
 from playtrail.jobs import results_sql
@@ -24,18 +23,20 @@ def read_report(spark, path):
 def test_report_from_parquet(spark, awkward_dir, tmp_path, capsys):
     run(f"report --data {awkward_dir} --start 20171118 --output {tmp_path} --name r.csv")
     assert capsys.readouterr().out.strip() == f"{tmp_path}/r.csv/version=1"
-    assert_matches_sql(read_report(spark, tmp_path / "r.csv"), results_sql.FUNNEL_REPORT, awkward_dir)
+    report = read_report(spark, tmp_path / "r.csv")
+    assert_matches_sql(report, results_sql.FUNNEL_REPORT, awkward_dir)
 
 
 def test_report_and_extract_from_a_database_with_its_own_column_names(spark, tmp_path):
     log = make_log(spark, play(1, [1, 2, 4], start=T0 - HOUR) + play(2, [1], start=T0 + 17 * HOUR))
     url = f"jdbc:derby:{tmp_path}/game"
-    renamed = log.select(F.col("time_ms").alias("time"), F.col("player_uid").alias("uid"), "logtype")
+    renamed = log.select("time_ms", "player_uid", "logtype").toDF("time", "uid", "logtype")
     renamed.write.jdbc(f"{url};create=true", "GameLog")
     source = f"--jdbc-url {url} --table GameLog --time-column time"
 
     columns = "--player-column uid --order-column="
-    run(f"report {source} {columns} --start 20171118 --zone Asia/Shanghai --output {tmp_path} --name r")
+    start = "--start 20171118 --zone Asia/Shanghai"
+    run(f"report {source} {columns} {start} --output {tmp_path} --name r")
     assert rows_of(read_report(spark, tmp_path / "r"), "player_uid", "depth") == [(1, 3)]
 
     run(f"extract {source} --split-by time --output {tmp_path}/copy")
@@ -51,7 +52,8 @@ def test_a_named_query_is_listed_and_runs(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_sql_files_see_tables_views_and_each_other(spark, awkward_dir, tmp_path):
-    (tmp_path / "known.sql").write_text("SELECT * FROM players JOIN player_profiles USING (player_uid)")
+    known = "SELECT * FROM players JOIN player_profiles USING (player_uid)"
+    (tmp_path / "known.sql").write_text(known)
     (tmp_path / "top.sql").write_text("SELECT max(player_uid) AS player_uid FROM known")
     files = f"{tmp_path}/known.sql {tmp_path}/top.sql"
     run(f"sql {files} --data {awkward_dir} --start 20171118 --output {tmp_path} --csv")

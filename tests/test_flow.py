@@ -38,7 +38,8 @@ def test_event_removal_effect(spark, awkward_dir):
 
     def from_the_start(dead_end):
         chance = chances_by_iteration(sequences, dead_end)
-        return pytest.approx(sum(chance[codes[0]] for codes in sequences) / len(sequences), abs=1e-12)
+        mean = sum(chance[codes[0]] for codes in sequences) / len(sequences)
+        return pytest.approx(mean, abs=1e-12)
 
     codes = sorted(set(itertools.chain(*sequences)) - {9})
     expected = [(code, from_the_start(None), from_the_start(code)) for code in codes]
@@ -94,13 +95,17 @@ def test_long_sequences_keep_the_patterns_that_only_their_end_completes(spark, e
         rng.choices([1, -2, 2**40, 100 + n], [200, 2, 1, 5], k=400) + rng.choices([-2, 2**40], k=2)
         for n in range(8)
     ]
-    log = make_log(spark, [r for player, codes in enumerate(sequences) for r in play(player, codes)])
+    log = make_log(spark, [r for n, codes in enumerate(sequences) for r in play(n, codes)])
     assert rows_of(flow.frequent_event_sequences(log)) == patterns_by_search(sequences, 0.25)
 
 
 @pytest.mark.parametrize(
     "query",
-    [flow.run_completion_probability, flow.run_event_removal_effect, flow.run_frequent_event_sequences],
+    [
+        flow.run_completion_probability,
+        flow.run_event_removal_effect,
+        flow.run_frequent_event_sequences,
+    ],
 )
 def test_an_empty_log_has_no_flow(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

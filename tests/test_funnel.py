@@ -82,7 +82,7 @@ def test_games(cases, either_way):
 
 def test_flags_are_the_depth_in_ones_and_add_up_to_the_totals(cases):
     flags = funnel.funnel_flags(cases)
-    expected = {name: [1] * games[0] + [0] * (50 - games[0]) for name, (_, games, _) in CASES.items()}
+    expected = {name: ([1] * games[0] + [0] * 50)[:50] for name, (_, games, _) in CASES.items()}
     assert by_case(flags, "flags") == expected
 
     totals = [18, 13, 10, 8, 7]
@@ -162,7 +162,8 @@ def test_random_funnels_match_the_plain_walk(spark, either_way):
 def test_a_shortened_funnel_is_finished_exactly_if_that_depth_was_reached(rng, codes):
     spec = random_spec(rng)
     for depth in range(1, spec.n_steps + 1):
-        assert (walk(spec.first_steps(depth), codes)[-1] >= depth) == (max(walk(spec, codes)) >= depth)
+        is_finished = walk(spec.first_steps(depth), codes)[-1] >= depth
+        assert is_finished == (max(walk(spec, codes)) >= depth)
 
 
 @given(st.randoms(), st.lists(st.integers(0, 7)), st.lists(st.integers(0, 7), min_size=1))
@@ -198,6 +199,6 @@ def test_the_rule_table_yields_the_standard_funnel_and_drops_the_drafts(spark, s
     rules = read_table(spark, sample_dir, "funnel_rules")
     specs = load_specs(rules)
     assert specs["match_flow"] == MATCH_FLOW
-    invalid = rows_of(check_funnels(rules).where("status != 'ok'"), "funnel", "status")
-    assert invalid == [("draft_a", "missing_step"), ("draft_b", "bad_cancel"), ("draft_c", "bad_cancel")]
-    assert not specs.keys() & dict(invalid).keys()
+    invalid = dict(rows_of(check_funnels(rules).where("status != 'ok'"), "funnel", "status"))
+    assert invalid == {"draft_a": "missing_step", "draft_b": "bad_cancel", "draft_c": "bad_cancel"}
+    assert not specs.keys() & invalid.keys()

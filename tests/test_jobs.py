@@ -20,6 +20,7 @@ from playtrail.window import STANDARD_WINDOW
 from tests.support import (
     DAY,
     T0,
+    as_exported,
     assert_matches_sql,
     in_order,
     make_log,
@@ -60,13 +61,13 @@ def test_the_transposed_report_orders_players_by_their_timelines(spark, tmp_path
 
 
 def test_the_named_log_reads_back_as_gb2312_can_hold_it(spark, awkward_dir, either_way):
-    nicknames = {r["player_uid"]: r["nickname"] for r in read_records(awkward_dir, "player_profiles")}
+    profiles = read_records(awkward_dir, "player_profiles")
+    nicknames = {r["player_uid"]: r["nickname"] for r in profiles}
     names = {r["logtype"]: r["type_name"] for r in read_records(awkward_dir, "log_types")}
 
     def exported(r):
         texts = nicknames.get(r["player_uid"]), names.get(r["logtype"]), r["extra"]
-        encoded = [(text or "").encode("gb2312", "replace").decode("gb2312") or None for text in texts]
-        return r["time_ms"], r["player_uid"], r["event_id"], *encoded
+        return r["time_ms"], r["player_uid"], r["event_id"], *map(as_exported, texts)
 
     expected = in_order(map(exported, read_records(awkward_dir)))
     assert rows_of(exports.run_named_log_export(spark, awkward_dir)) == expected

@@ -37,7 +37,8 @@ def test_returning_players_outscore_the_others(spark, sample_dir, tmp_path):
     )
     table = scores.toPandas()
     assert table.score.between(0, 1).all()
-    margins = np.subtract.outer(table.score[table.returned].values, table.score[~table.returned].values)
+    score, returned = table.score.to_numpy(), table.returned.to_numpy()
+    margins = np.subtract.outer(score[returned], score[~returned])
     auc = (np.sign(margins).mean() + 1) / 2
     assert auc >= 0.62
     assert stored(spark, tmp_path / "quality").first().auc == pytest.approx(auc)
@@ -48,7 +49,8 @@ def test_a_return_score_does_not_depend_on_later_rows(spark, awkward_dir):
 
     def first_day_scores(rows):
         scores = returns.score_returns(rows, profiles, FIRST_HELD_OUT_DAY)
-        return dict(rows_of(scores.where(F.col("log_day") == FIRST_HELD_OUT_DAY), "player_uid", "score"))
+        first_day = scores.where(F.col("log_day") == FIRST_HELD_OUT_DAY)
+        return dict(rows_of(first_day, "player_uid", "score"))
 
     so_far = first_day_scores(log.where(is_before(FIRST_HELD_OUT_DAY + timedelta(1))))
     assert so_far
@@ -79,8 +81,8 @@ def test_next_events_are_predicted_no_worse_than_by_the_usual_follower(spark, sa
     assert hits >= baseline_hits
 
     quality = stored(spark, tmp_path / "quality").collect()
-    assert sum(day.accuracy * day.n_rows for day in quality) == pytest.approx(hits)
-    assert sum(day.baseline_accuracy * day.n_rows for day in quality) == pytest.approx(baseline_hits)
+    assert sum(q.accuracy * q.n_rows for q in quality) == pytest.approx(hits)
+    assert sum(q.baseline_accuracy * q.n_rows for q in quality) == pytest.approx(baseline_hits)
 
 
 def test_a_prediction_uses_the_event_before_and_backs_off_for_unseen_ones(spark, either_way):
@@ -141,7 +143,8 @@ def test_a_timer_and_a_tireless_account_stand_out_from_people(spark, either_way)
         return [rng.lognormvariate(10, 1.3) for _ in range(count)]
 
     rows = [r for player in range(100) for r in account(player, human_pauses(rng.randrange(40)))]
-    rows += account(200, [rng.gauss(5000, 20) for _ in range(40)]) + account(201, human_pauses(1500))
+    rows += account(200, [rng.gauss(5000, 20) for _ in range(40)])
+    rows += account(201, human_pauses(1500))
     rows += [row(202, T0, 1)] * 500 + [row(None, T0, 1), row(1, None, 1)]
     log = make_log(spark, rows)
     scores = unusual.unusual_player_scores(log)

@@ -38,14 +38,18 @@ def test_measures_reach_across_segments(spark, either_way):
     table = make_table(spark, "key bigint, at bigint, value bigint", rng.sample(rows, len(rows)))
     value = F.col("value")
     measured = Sequences.of(table, ["key"], ["at"], ["value"]).annotate(
-        before=previous(value), after=following(value), so_far=total_before(value), n=total(F.lit(1))
+        before=previous(value),
+        after=following(value),
+        so_far=total_before(value),
+        n=total(F.lit(1)),
     )
     expected = [
-        (key, at, [None, *found][at], [*found, None][at + 1], sum(filter(None, found[:at])), len(found))
+        (key, at, before, after, sum(filter(None, found[:at])), len(found))
         for key, found in values.items()
-        for at in range(len(found))
+        for at, (before, after) in enumerate(zip([None, *found], [*found[1:], None]))
     ]
-    assert rows_of(measured.rows, "key", "at", "before", "after", "so_far", "n") == in_order(expected)
+    columns = ["key", "at", "before", "after", "so_far", "n"]
+    assert rows_of(measured.rows, *columns) == in_order(expected)
 
 
 def segment_sizes(spark, hot_time, hot_number):
@@ -95,7 +99,8 @@ def test_running_fold_at_every_length(spark, stop_at):
 def test_a_lookup_spreads_a_dominant_key_over_the_partitions(spark, strained):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000)
     rows = spark.range(120_000).withColumn("key", key)
-    lookup = make_table(spark, "key bigint, value bigint", [(None, -1), *[(n, n) for n in range(500)]])
+    entries = [(None, -1), *[(n, n) for n in range(500)]]
+    lookup = make_table(spark, "key bigint, value bigint", entries)
     with settings(spark, MANY_PARTITIONS):
         joined = join_lookup(rows, lookup, ["key"])
         sizes = [part["count"] for part in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -122,7 +127,8 @@ def test_positions_and_totals_continue_across_ranges(spark):
 
 def test_percentiles_are_the_least_value_with_that_share(spark, either_way):
     rows = [("hundred", n) for n in range(1, 101)] + [("ties", n) for n in (5, 5, 9, 9)]
-    found = exact_percentiles(make_table(spark, "k string, v bigint", rows), ["k"], "v", [7, 50, 99])
+    table = make_table(spark, "k string, v bigint", rows)
+    found = exact_percentiles(table, ["k"], "v", [7, 50, 99])
     assert rows_of(found) == [("hundred", 100, 50.5, 7, 50, 99), ("ties", 4, 7.0, 5, 5, 9)]
 
 
@@ -134,7 +140,8 @@ def test_keys_are_sorted_by_their_whole_sequences(spark, block_size):
     table = make_table(spark, "key bigint, item_no bigint, item bigint", items)
     ranked = sorted(words, key=lambda key: (words[key], key))
     expected = [(position, key, len(words[key])) for position, key in enumerate(ranked, 1)]
-    assert rows_of(sort_by_sequence(table, ["key"], block_size), "position", "key", "n_items") == expected
+    positions = sort_by_sequence(table, ["key"], block_size)
+    assert rows_of(positions, "position", "key", "n_items") == expected
 
 
 def test_spans_merge_up_to_and_including_the_gap(spark):
@@ -150,7 +157,8 @@ def test_vectors_are_added_per_key(spark):
 
 
 def test_a_table_is_turned_on_its_side_page_by_page(spark):
-    table = make_table(spark, "at int, name string, n int", [(3, "c", 30), (1, "a", None), (2, "b", 20)])
+    rows = [(3, "c", 30), (1, "a", None), (2, "b", 20)]
+    table = make_table(spark, "at int, name string, n int", rows)
     assert rows_of(transpose_pages(table, "at", 2, "row")) == [
         (1, 1, "name", "a", "b"),
         (1, 2, "n", None, "20"),

@@ -79,7 +79,8 @@ def test_a_late_answer_withdraws_an_alert_and_an_early_one_prevents_it(spark, tm
     queued = T0 - 2 * MINUTE
     assert rows_of(deliver(job, row(1, queued, 2), row(2, T0, 6))) == [(1, queued, 0, 2)]
     assert deliver(job, row(1, T0, 4)).isEmpty()
-    assert rows_of(deliver(job, row(2, queued, 3), row(2, queued - 1, 3))) == [(2, queued - 1, 0, 3)]
+    alerts = deliver(job, row(2, queued, 3), row(2, queued - 1, 3))
+    assert rows_of(alerts) == [(2, queued - 1, 0, 3)]
 
 
 def test_a_late_registration_moves_the_activation_window(spark, tmp_path, deliver):

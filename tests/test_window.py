@@ -92,7 +92,7 @@ def test_new_and_active_players(spark):
 def test_statements_see_parameters_and_earlier_results_and_can_be_rerun(spark):
     log = make_log(spark, [row(1, T0 + 5, 2010), row(2, T0 + DAY + 7, 77)])
     statements = {
-        "firsts": "SELECT * FROM log3 JOIN new_user USING (player_uid) WHERE logtype = :new_user_code",
+        "firsts": "SELECT * FROM log3 NATURAL JOIN new_user WHERE logtype = :new_user_code",
         "delays": "SELECT player_uid, time_ms - :start_ms, :note FROM firsts",
     }
     note = {"note": "it's bound"}
