@@ -46,6 +46,8 @@ LIVE_TABLES = {
     "stalls": StalledSteps,
 }
 _ROWS_SHOWN = 50
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class UsageError(Exception):
@@ -152,6 +154,8 @@ def _load_dump(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Keep a live table up to date from a folder in which Parquet files arrive."""
     spark = _session()
+    # Unless told otherwise, keep streaming state on the executors' disks rather than their heaps.
+    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKS_DB)
     stream = read_event_stream(spark, args.source, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     LIVE_TABLES[args.name](spark, args.output).start(stream, **trigger).awaitTermination()

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER, PLAYER_DAY, player_rows
-from playtrail.functions.counts import sum_if
 from playtrail.functions.times import HOUR_MS, floor_to
 from playtrail.operators.joins import join_lookup
 from playtrail.operators.sequences import Sequences, previous
@@ -18,11 +17,11 @@ from playtrail.workspace import checkpoint
 
 UNUSUAL_SCORE = 5.0
 
-# Two pauses are alike if they fall in the same bin, and bins are 5% wide. Every account starts with
-# some prior pairs that are alike at a human rate, so that a handful of events proves nothing.
-_BIN_WIDTH = math.log(1.05)
+# Two pauses are alike if they fall in the same bin, and bins are 10% wide. Every account starts
+# with some prior pairs that are alike at a human rate, so that a handful of events proves nothing.
+_BIN_WIDTH = math.log(1.1)
 _PRIOR_PAIRS = 200
-_HUMAN_ALIKE_RATE = 0.012
+_HUMAN_ALIKE_RATE = 0.03
 
 # The spread of a normal distribution between its quartiles, and the least spread that is assumed.
 _QUARTILE_SPAN = 1.349
@@ -34,28 +33,33 @@ _SIGNALS = {"volume": "events_per_day", "hours": "hours_per_day", "rhythm": "reg
 def behaviour_signals(log: DataFrame) -> DataFrame:
     """Each known player's volume, waking hours and ``regularity``, over all their distinct events.
 
-    Regularity is the chance that two of the player's pauses within a session are equally long. It
-    is about 0.01 for a person and nears 1 for a timer.
+    Regularity is the chance that two of the player's pauses before the same kind of event are
+    equally long. It is about 0.03 for a person, and far higher for a script that waits a set time
+    before each action.
     """
     sequences = Sequences.of(player_rows(log), PLAYER_DAY, EVENT_ORDER).distinct()
     events = sequences.annotate(last_ms=previous(F.col("time_ms"))).rows
     time, last = F.col("time_ms"), F.col("last_ms")
     pause = time - last
     pause_bin = F.when(pause.between(1, SESSION_GAP_MS), F.floor(F.log(pause) / _BIN_WIDTH))
-    bins = events.groupBy("player_uid", pause_bin.alias("pause_bin")).agg(
+    bins = events.groupBy("player_uid", "logtype", pause_bin.alias("pause_bin")).agg(
         F.count("*").alias("events"),
         F.count_if(last.isNull()).alias("days"),
         F.count_if(last.isNull() | (last < floor_to(time, HOUR_MS))).alias("hours"),
     )
-    is_pause, count = F.col("pause_bin").isNotNull(), F.col("events").cast("double")
-    pauses = sum_if(is_pause, count)
-    alike_pairs = sum_if(is_pause, count * (count - 1)) + _PRIOR_PAIRS * _HUMAN_ALIKE_RATE
-    regularity = alike_pairs / (pauses * (pauses - 1) + _PRIOR_PAIRS)
-    return bins.groupBy("player_uid").agg(
-        F.sum("events").alias("n_events"),
-        (F.sum("events") / F.sum("days")).alias("events_per_day"),
-        (F.sum("hours") / F.sum("days")).alias("hours_per_day"),
-        regularity.alias("regularity"),
+    in_bin = F.when(F.col("pause_bin").isNotNull(), F.col("events").cast("double")).otherwise(0)
+    same_kind = F.sum(in_bin).over(Window.partitionBy("player_uid", "logtype"))
+    alike_pairs = F.sum(in_bin * (in_bin - 1)) + _PRIOR_PAIRS * _HUMAN_ALIKE_RATE
+    all_pairs = F.sum(in_bin * (F.col("same_kind") - 1)) + _PRIOR_PAIRS
+    return (
+        bins.withColumn("same_kind", same_kind)
+        .groupBy("player_uid")
+        .agg(
+            F.sum("events").alias("n_events"),
+            (F.sum("events") / F.sum("days")).alias("events_per_day"),
+            (F.sum("hours") / F.sum("days")).alias("hours_per_day"),
+            (alike_pairs / all_pairs).alias("regularity"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ lists what a retention job may clear. A table has one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,14 +20,19 @@ from pyspark.sql.types import StructType
 
 from playtrail.sources.files import create_file, join_path, list_names, read_bytes
 
+# Every so many batches are merged into one sorted folder, so that readers open fewer files.
+BATCHES_PER_MERGE = 24
+
 
 @dataclass(frozen=True)
 class _Commit:
+    """A data folder that stands for all versions from ``first_version`` to ``version``."""
+
     version: int
+    first_version: int
     folder: str
     schema: dict
     batch: int | None
-    supersedes_earlier: bool
 
 
 class _CommittedTable:
@@ -38,37 +44,34 @@ class _CommittedTable:
         """Whether anything has been committed."""
         return any(self._history())
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was applied, if any."""
-        return next((commit.batch for commit in self._history()), None)
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch has been applied. Batches are applied in ascending order."""
-        for commit in self._history():
-            if commit.batch is not None and commit.batch <= batch:
-                return commit.batch == batch
-        return False
-
     def unused_folders(self) -> list[str]:
         """The superseded and unfinished data folders. Ask only while no job is writing."""
         live = {commit.folder for commit in self._live_commits()}
         names = list_names(self.spark, join_path(self.path, "data"))
         return [self._data_path(name) for name in names if name not in live]
 
+    def _last_version(self) -> int:
+        names = list_names(self.spark, join_path(self.path, "commits"))
+        return int(names[-1].removesuffix(".json")) if names else 0
+
     def _history(self) -> Iterator[_Commit]:
-        """The commits from the newest to the oldest."""
-        folder = join_path(self.path, "commits")
-        for name in reversed(list_names(self.spark, folder)):
-            yield _Commit(**json.loads(read_bytes(self.spark, join_path(folder, name))))
+        """All commits, from the newest to the oldest."""
+        return map(self._read_commit, range(self._last_version(), 0, -1))
 
     def _live_commits(self) -> list[_Commit]:
-        live = []
-        for commit in self._history():
-            live.append(commit)
-            if commit.supersedes_earlier:
-                break
+        """The commits that make up the table now, from the newest to the oldest."""
+        live, version = [], self._last_version()
+        while version:
+            live.append(self._read_commit(version))
+            version = live[-1].first_version - 1
         return live
 
+    def _read_commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(read_bytes(self.spark, self._commit_path(version))))
+
+    def _commit_path(self, version: int) -> str:
+        return join_path(self.path, "commits", f"{version:012d}.json")
+
     def _data_path(self, folder: str) -> str:
         return join_path(self.path, "data", folder)
 
@@ -78,33 +81,21 @@ class _CommittedTable:
         paths = [self._data_path(commit.folder) for commit in commits]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _next_version(self) -> int:
-        return next((commit.version for commit in self._history()), 0) + 1
-
-    def _is_due(self, batch: int | None) -> bool:
-        last = self.last_batch()
-        if batch is None or last is None or batch > last:
-            return True
-        if self.has_batch(batch):
-            return False
-        raise ValueError(f"batch {batch} comes too late: {self.path} is already at batch {last}")
-
     def _commit(
         self,
         rows: DataFrame,
         *,
         batch: int | None = None,
-        supersedes_earlier: bool = False,
+        first_version: int | None = None,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        version, folder = self._next_version(), uuid.uuid4().hex
-        commit = _Commit(version, folder, rows.schema.jsonValue(), batch, supersedes_earlier)
+        version, folder = self._last_version() + 1, uuid.uuid4().hex
+        commit = _Commit(version, first_version or version, folder, rows.schema.jsonValue(), batch)
         rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
         if check:
             check(self._scan(rows.schema, [commit]))
-        marker = join_path(self.path, "commits", f"{version:012d}.json")
-        create_file(self.spark, marker, json.dumps(asdict(commit)).encode())
+        create_file(self.spark, self._commit_path(version), json.dumps(asdict(commit)).encode())
 
 
 class SnapshotTable(_CommittedTable):
@@ -117,7 +108,7 @@ class SnapshotTable(_CommittedTable):
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Make ``rows`` the contents, unless ``check`` raises on the rows as written."""
-        self._commit(rows, supersedes_earlier=True, partition_by=partition_by, check=check)
+        self._commit(rows, first_version=1, partition_by=partition_by, check=check)
 
     def location(self) -> str:
         """The folder of the current contents, which any Parquet reader can open."""
@@ -130,35 +121,62 @@ class SnapshotTable(_CommittedTable):
         return self._scan(schema, [current]).select(*schema.names)
 
     def _current(self) -> _Commit:
-        for commit in self._history():
-            return commit
+        if current := next(self._history(), None):
+            return current
         raise FileNotFoundError(f"nothing has been written to {self.path}")
 
 
-class AppendTable(_CommittedTable):
-    """A table that grows by batches of rows. Files are sorted by ``order`` for range reads."""
+class _BatchTable(_CommittedTable):
+    """A table that is written in batches with ascending numbers, each sorted by ``order``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.order = list(order)
 
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was applied, if any."""
+        return next((commit.batch for commit in self._history()), None)
+
+    def compact(self) -> None:
+        """Rewrite the whole table as one sorted folder."""
+        if commits := self._live_commits():
+            self._merge(commits)
+
+    def _add_batch(self, rows: DataFrame, batch: int | None) -> None:
+        last = self.last_batch()
+        if batch is not None and last is not None and batch <= last:
+            if any(commit.batch == batch for commit in self._history()):
+                return
+            raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
+        self._commit(rows.sortWithinPartitions(*self.order), batch=batch)
+        if self._last_version() >= BATCHES_PER_MERGE:
+            recent = list(itertools.takewhile(_is_single_batch, self._history()))
+            if len(recent) >= BATCHES_PER_MERGE:
+                self._merge(recent)
+
+    def _merge(self, commits: Sequence[_Commit]) -> None:
+        rows = self._combine(commits).orderBy(*self.order)
+        self._commit(rows, batch=commits[0].batch, first_version=commits[-1].first_version)
+
+    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The stored rows that have the same effect as these commits."""
+        return self._scan(self.schema, commits)
+
+
+class AppendTable(_BatchTable):
+    """A table that only gains rows. A filter on the first ``order`` column skips most files."""
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. A numbered batch that is already there is not added again."""
-        if self._is_due(batch):
-            self._commit(rows.sortWithinPartitions(*self.order), batch=batch)
+        self._add_batch(rows, batch)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        return self._scan(self.schema, self._live_commits())
-
-    def compact(self) -> None:
-        """Rewrite the batches as one sorted folder, so that readers open fewer files."""
-        rows = self.read().orderBy(*self.order)
-        self._commit(rows, batch=self.last_batch(), supersedes_earlier=True)
+        return self._combine(self._live_commits())
 
 
-class UpsertTable(_CommittedTable):
+class UpsertTable(_BatchTable):
     """A table with one row per key. A batch writes only what it changes, and the last change holds.
 
     Files are sorted by ``keys`` and a filter on them reaches the scan. With a time as the first
@@ -166,8 +184,7 @@ class UpsertTable(_CommittedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
+        super().__init__(spark, path, f"{schema}, version bigint, sign bigint", order=keys)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch: int, instead_of: DataFrame | None = None) -> None:
@@ -176,37 +193,34 @@ class UpsertTable(_CommittedTable):
         ``instead_of`` are stored rows that ``rows`` take the place of: those whose key does not
         recur are removed, and those that recur unchanged are not written again.
         """
-        if not self._is_due(batch):
-            return
-        changes = self._as_changes(rows, sign=1)
+        changes = rows.withColumn("sign", F.lit(1).cast("long"))
         if instead_of is not None:
             changes = (
-                changes.unionByName(self._as_changes(instead_of, sign=-1))
-                .groupBy(*rows.columns, "version")
+                changes.unionByName(instead_of.withColumn("sign", F.lit(-1)))
+                .groupBy(*rows.columns)
                 .agg(F.sum("sign").alias("sign"))
                 .where(F.col("sign") != 0)
             )
-        self._commit(changes.sortWithinPartitions(*self.keys), batch=batch)
+        version = F.lit(self._last_version() + 1).cast("long")
+        self._add_batch(changes.withColumn("version", version), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = self._scan(f"{self.schema}, version bigint, sign bigint", self._live_commits())
-        columns = changes.drop("version", "sign").columns
-        values = [name for name in columns if name not in self.keys]
-        latest = F.max(F.struct("version", "sign", *values)).alias("latest")
-        current = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return current.where(F.col("sign") > 0).select(*columns)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one sorted folder, so that readers skip the old changes."""
-        rows = self._as_changes(self.read(), sign=1).orderBy(*self.keys)
-        self._commit(rows, batch=self.last_batch(), supersedes_earlier=True)
+        latest = self._combine(self._live_commits())
+        return latest.where(F.col("sign") > 0).drop("version", "sign")
 
-    def _as_changes(self, rows: DataFrame, sign: int) -> DataFrame:
-        marks = {"version": self._next_version(), "sign": sign}
-        return rows.withColumns({name: F.lit(value).cast("long") for name, value in marks.items()})
+    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
+        changes = self._scan(self.schema, commits)
+        values = changes.drop(*self.keys, "version", "sign").columns
+        latest = F.max(F.struct("version", "sign", *values)).alias("latest")
+        per_key = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return per_key.select(*changes.columns)
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which Spark can plan away."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _is_single_batch(commit: _Commit) -> bool:
+    return commit.first_version == commit.version

@@ -57,9 +57,6 @@ class NewUserActivation(LiveTable):
         results = self.results.read().where(days.are_near(time, time, DAY_MS))
         self.activations.upsert(_match(registrations, results), batch_id, instead_of=stored)
 
-    def batch_tables(self) -> list[AppendTable | UpsertTable]:
-        return [self.results, self.activations]
-
     def read(self) -> DataFrame:
         return self.activations.read()
 

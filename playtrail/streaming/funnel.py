@@ -49,9 +49,6 @@ class FunnelDepths(LiveTable):
         rows = moves.unionByName(touched, allowMissingColumns=True)
         self.depths.upsert(funnel_depths(rows, PLAYER_DAY, self.spec), batch_id)
 
-    def batch_tables(self) -> list[AppendTable | UpsertTable]:
-        return [self.moves, self.depths]
-
     def read(self) -> DataFrame:
         return self.depths.read()
 

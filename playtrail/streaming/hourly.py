@@ -54,9 +54,6 @@ class HourlyActivity(LiveTable):
         # Spark's state only advances if the batch is computed, even one that the table already has.
         self.hours.upsert(checkpoint(batch.hint("rebalance")), batch_id)
 
-    def batch_tables(self) -> list[UpsertTable]:
-        return [self.hours]
-
     def read(self) -> DataFrame:
         return self.hours.read()
 

@@ -37,9 +37,6 @@ class LogIngest(LiveTable):
         events = first_deliveries(batch.where(has_time)).drop("copies")
         insert_missing(events, self.events_path, EVENT_KEY)
 
-    def batch_tables(self) -> list[AppendTable]:
-        return [self.quarantine]
-
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.events_path, f"{LOG_SCHEMA}, log_day date")
 

@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from playtrail.events import LOG_SCHEMA
 from playtrail.sources.files import join_path
 from playtrail.sources.parquet import LOG_TABLE, table_path
-from playtrail.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from playtrail.sources.tables import SnapshotTable
 from playtrail.workspace import new_folder
 
 REPLAY_BATCHES = 3
-COMPACT_EVERY = 100
 
 
 def read_event_stream(
@@ -71,26 +70,13 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    @abstractmethod
-    def batch_tables(self) -> list[AppendTable | UpsertTable]:
-        """The tables that gain a folder with every batch."""
-
-    def start(
-        self, stream: DataFrame, compact_every: int = COMPACT_EVERY, **trigger
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` takes Spark's options, such as ``processingTime="1 hour"``."""
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                for table in self.batch_tables():
-                    table.compact()
-
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join_path(self.folder, "progress"))
-            .foreachBatch(process)
+            .foreachBatch(self.apply)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

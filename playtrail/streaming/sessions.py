@@ -36,9 +36,6 @@ class PlayerSessions(LiveTable):
         merged = merge_spans(stored.unionByName(activity_spans(batch)), self.gap_ms)
         self.sessions.upsert(merged, batch_id, instead_of=stored)
 
-    def batch_tables(self) -> list[UpsertTable]:
-        return [self.sessions]
-
     def read(self) -> DataFrame:
         return self.sessions.read()
 

@@ -64,9 +64,6 @@ class StalledSteps(LiveTable):
         alerts = unanswered(waiting, answers, self.timeout_ms)
         self.alerts.upsert(alerts, batch_id, instead_of=stored)
 
-    def batch_tables(self) -> list[AppendTable | UpsertTable]:
-        return [self.answers, self.alerts]
-
     def read(self) -> DataFrame:
         return self.alerts.read()
 

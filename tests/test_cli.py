@@ -8,7 +8,7 @@ from playtrail.jobs.funnel_report import REPORT_SCHEMA
 from playtrail.plans import windows_sql
 from playtrail.sources.csv_files import export_reader
 from playtrail.sources.tables import SnapshotTable
-from playtrail.streaming.sessions import PlayerSessions
+from playtrail.streaming.hourly import HourlyActivity
 from tests.support import HOUR, T0, assert_matches_sql, make_log, play, rows_of, write_log
 
 
@@ -69,10 +69,12 @@ def test_dump_files_are_loaded(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "status") == [("field_count",)]
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path):
-    write_log(tmp_path / "source" / "0.parquet", play(1, [1, 2]))
-    run(f"stream sessions --source {tmp_path}/source --output {tmp_path}/live")
-    assert rows_of(PlayerSessions(spark, f"{tmp_path}/live").read()) == [(1, T0, T0 + 1000, 2)]
+def test_a_stream_catches_up_stops_and_resumes(spark, tmp_path):
+    for player in (1, 2):
+        write_log(tmp_path / "source" / f"{player}.parquet", play(1, [1]) + play(player, [2010]))
+        run(f"stream hourly --source {tmp_path}/source --output {tmp_path}/live")
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert rows_of(HourlyActivity(spark, f"{tmp_path}/live").read()) == [(T0, 4, 2, 2)]
 
 
 @pytest.mark.parametrize(

@@ -132,18 +132,18 @@ def test_fewer_distinct_players_than_segments(spark, awkward_dir):
     assert found[1] == found[2] != found[3]
 
 
-def test_a_timer_and_a_tireless_account_stand_out_from_people(spark, either_way):
+def test_a_script_and_a_tireless_account_stand_out_from_people(spark, either_way):
     rng = random.Random(6)
 
     def account(player, pauses):
         times = itertools.accumulate(pauses, initial=T0)
-        return [row(player, int(time), 1, n) for n, time in enumerate(times)]
+        return [row(player, int(time), n % 8, n) for n, time in enumerate(times)]
 
     def human_pauses(count):
         return [rng.lognormvariate(10, 1.3) for _ in range(count)]
 
     rows = [r for player in range(100) for r in account(player, human_pauses(rng.randrange(40)))]
-    rows += account(200, [rng.gauss(5000, 20) for _ in range(40)])
+    rows += account(200, [rng.gauss(4000 * 1.5 ** (n % 8), 20) for n in range(40)])
     rows += account(201, human_pauses(1500))
     rows += [row(202, T0, 1)] * 500 + [row(None, T0, 1), row(1, None, 1)]
     log = make_log(spark, rows)

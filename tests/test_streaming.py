@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtrail.sources import tables
 from playtrail.streaming import results_sql
 from playtrail.streaming.activation import NewUserActivation
 from playtrail.streaming.funnel import FunnelDepths
@@ -37,7 +38,8 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", FINAL_TABLES)
-def test_shuffled_batches_and_a_crash_after_writing_change_nothing(spark, tmp_path, kind):
+def test_shuffled_batches_a_merge_and_a_crash_change_nothing(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(tables, "BATCHES_PER_MERGE", 2)
     rows, source = awkward_log(seed=2), tmp_path / "common_log.parquet"
     for number in range(3):
         write_log(source / f"{number}.parquet", rows[number::3])
@@ -52,9 +54,7 @@ def test_shuffled_batches_and_a_crash_after_writing_change_nothing(spark, tmp_pa
     with pytest.raises(StreamingQueryException, match="stopped before"):
         Crashing(spark, str(tmp_path / "live")).catch_up(stream)
     resumed = kind(spark, str(tmp_path / "live"))
-    resumed.start(stream, compact_every=2, availableNow=True).awaitTermination()
-
-    table = resumed.read()
+    table = resumed.catch_up(stream)
     if kind is LogIngest:
         table = table.select("player_uid", "time_ms", "event_id", "logtype", "log_day")
         assert resumed.quarantine.read().count() == sum(r["time_ms"] is None for r in rows) > 0
