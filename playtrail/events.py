@@ -6,7 +6,7 @@ A row of the log is one *delivery* of an event. Deliveries that agree in ``EVENT
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playtrail.functions.times import utc_day
@@ -33,7 +33,8 @@ def project_events(
     """Narrow a table with other column names to the four columns that identify an event.
 
     ``time`` holds epoch milliseconds. Without a ``tie_break`` column, the events of one
-    millisecond are ordered by their code.
+    millisecond are ordered by their code. A ``log_day`` column is kept, because a table that is
+    laid out by it can skip whole days.
     """
     sequence_number = F.col(tie_break) if tie_break else F.lit(0)
     return table.select(
@@ -41,9 +42,18 @@ def project_events(
         F.col(time).cast("long").alias("time_ms"),
         sequence_number.cast("long").alias("event_id"),
         F.col(code).cast("long").alias("logtype"),
+        *[name for name in table.columns if name == "log_day"],
     )
 
 
+def group_by_event(rows: DataFrame) -> GroupedData:
+    """Group the deliveries of each event.
+
+    Time comes first in the key: the log is nearly in that order already, so Spark's sort is cheap.
+    """
+    return rows.groupBy(*EVENT_ORDER, "player_uid")
+
+
 def dated_rows(log: DataFrame) -> DataFrame:
     """The rows that have a time, with its UTC date as ``log_day``."""
     return log.where(F.col("time_ms").isNotNull()).withColumn("log_day", utc_day(F.col("time_ms")))

@@ -15,9 +15,14 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
-# Entries of the zone database that name no zone, and the one IANA name that Java knows by another.
+# Entries of the zone database that name no zone, and IANA names that Java knows only by another.
 _PLACEHOLDER_ZONES = {"Factory", "localtime", "posixrules"}
-_OLD_ZONE_NAME, _CURRENT_ZONE_NAME = "ROC", "Asia/Taipei"
+_ZONE_LINKS = {
+    "EST": "America/Panama",
+    "HST": "Pacific/Honolulu",
+    "MST": "America/Phoenix",
+    "ROC": "Asia/Taipei",
+}
 
 
 def floor_to(value: Column, width: int) -> Column:
@@ -27,7 +32,7 @@ def floor_to(value: Column, width: int) -> Column:
 
 def floor_div(value: Column, width: int) -> Column:
     """Exact integer division towards minus infinity."""
-    return F.call_function("div", floor_to(value, width), F.lit(width))
+    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("long")
 
 
 def utc_day(time_ms: Column) -> Column:
@@ -69,14 +74,14 @@ def zone_names() -> frozenset[str]:
 def parse_zone(name: Column) -> Column:
     """The zone for an exact IANA name, UTC for null, and null for anything else.
 
-    Spark by itself would accept offsets and abbreviations, and fail on an unknown name.
+    Spark by itself would accept offsets and abbreviations, and fail the job on an unknown name. So
+    it would on a zone that is newer than the Java runtime, which therefore counts as unknown too.
     """
-    known = F.split(F.lit(" ".join(sorted(zone_names()))), " ")
-    return (
-        F.when(name.isNull(), "UTC")
-        .when(name == _OLD_ZONE_NAME, _CURRENT_ZONE_NAME)
-        .when(F.array_contains(known, name), name)
-    )
+    iana_names = F.split(F.lit(" ".join(sorted(zone_names()))), " ")
+    links = F.map_from_arrays(F.lit(list(_ZONE_LINKS)), F.lit(list(_ZONE_LINKS.values())))
+    java_name = F.coalesce(F.try_element_at(links, name), name)
+    if_java_knows_it = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), java_name)
+    return F.when(name.isNull(), "UTC").when(F.array_contains(iana_names, name), if_java_knows_it)
 
 
 def local_day_start(day: Column, zone: Column, days_later: int = 0) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.events import EVENT_KEY
+from playtrail.events import EVENT_KEY, group_by_event
 from playtrail.functions.times import utc_day
 from playtrail.sources.daily import by_day
 from playtrail.sources.parquet import read_log
@@ -20,7 +20,7 @@ class RowCountMismatch(RuntimeError):
 def first_deliveries(log: DataFrame) -> DataFrame:
     """One row per event, with the payload that arrived first and the number of ``copies``."""
     first = F.min(F.struct("stored_ms", "extra", "device_id"))
-    events = log.groupBy(*EVENT_KEY).agg(first.alias("first"), F.count("*").alias("copies"))
+    events = group_by_event(log).agg(first.alias("first"), F.count("*").alias("copies"))
     log_day = utc_day(F.col("time_ms")).alias("log_day")
     return events.select(*EVENT_KEY, log_day, "first.*", "copies")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.events import EVENT_KEY
+from playtrail.events import EVENT_KEY, group_by_event
 from playtrail.functions.times import utc_day
 from playtrail.sources.daily import insert_missing, read_or_empty
 from playtrail.sources.dumps import DUMP_FIELDS, parse_dump_lines
@@ -56,7 +56,7 @@ def merge_dump(log: DataFrame, lines: DataFrame, path: str) -> DataFrame:
 
 def _events(rows: DataFrame, first_by: str, origin: str) -> DataFrame:
     extra = F.min(F.struct(first_by, "extra"))["extra"]
-    events = rows.groupBy(*EVENT_KEY).agg(extra.alias("extra"))
+    events = group_by_event(rows).agg(extra.alias("extra")).select(*EVENT_KEY, "extra")
     return events.withColumns({"origin": F.lit(origin), "log_day": utc_day(F.col("time_ms"))})
 
 

@@ -51,7 +51,7 @@ def reach_chances(
     return solved.withColumn("base_chance", base).select(
         "state",
         "n_events",
-        "chance",
+        F.when(F.col("state") == goal, 1.0).otherwise(F.col("chance")).alias("chance"),
         "base_chance",
         F.when(without > _TOLERANCE, without).otherwise(0.0).alias("chance_without"),
     )

@@ -65,13 +65,13 @@ def log_quality_profile(
     log: DataFrame, log_types: DataFrame, profiles: DataFrame, late_after_ms: int = HOUR_MS
 ) -> DataFrame:
     """What is wrong with each day's load: missing fields, unknown ids, bad clocks and repeats."""
-    lag = F.col("stored_ms") - F.col("time_ms")
-    load_day = utc_day(F.col("stored_ms")).alias("load_day")
+    time, stored = F.col("time_ms"), F.col("stored_ms")
+    load_day = utc_day(stored).alias("load_day")
     tallies = log.groupBy(load_day, "player_uid", "logtype").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("time_ms").isNull()).alias("null_time"),
-        F.count_if(lag > late_after_ms).alias("late_rows"),
-        F.count_if(lag < 0).alias("future_rows"),
+        F.count_if(time < stored - late_after_ms).alias("late_rows"),
+        F.count_if(time > stored).alias("future_rows"),
     )
     known_types = log_types.select("logtype", F.lit(True).alias("has_type"))
     known_players = profiles.select("player_uid", F.lit(True).alias("has_profile"))

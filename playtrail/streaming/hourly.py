@@ -52,7 +52,7 @@ class HourlyActivity(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark's state only advances if the batch is computed, even one that the table already has.
-        self.hours.upsert(checkpoint(batch.hint("rebalance")), batch_id)
+        self.hours.upsert(checkpoint(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -82,6 +82,8 @@ def _dump_lines(log):
     numbers += [str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "0" * 30 + "1"]
     lines = [line(r) for r in log[:80]] + [line({**r, "event_id": -9}) for r in log[:40]] * 2
     lines += [f"{T0}\t{number}\tx\t1\t{n}" for n, number in enumerate(numbers)]
+    wild_times = [2**63 - 1, -(2**63), T0 * 1000, T0 * 100_000, -T0 * 100, -T0 * 100_000]
+    lines += [f"{time}\t1\tx\t1\t1" for time in wild_times]
     lines += [None, "", "\t\t\t\t", "1\t2\t3\t4", "1\t2\t3\t4\t5\t"]
     lines += ["1\t2\t\t4\t5", "1\t2\tb\t4\t5"]
     lines += ["1\t2\t3\t4\t\\N", "x\t2\t3\t4\t\\N", '\\N\t\\N\t "q\\ \t\\N\t6', "1\t2\t\\N\t4\t7"]

@@ -74,6 +74,12 @@ def test_requests_and_parameters_agree_where_midnight_is_skipped_or_repeated(spa
     assert rows_of(request_windows(requests), "request_id", "t0", "t1", "t3") == expected
 
 
+def test_a_zone_too_new_for_java_is_set_aside(spark, monkeypatch):
+    monkeypatch.setattr("playtrail.functions.times.zone_names", lambda: {"Asia/Next_Year"})
+    requests = make_table(spark, REQUEST_SCHEMA, [(0, "20171118", "Asia/Next_Year")])
+    assert rows_of(request_windows(requests), "status", "t0") == [("bad_zone", None)]
+
+
 def test_no_zone_name_makes_the_job_fail(spark):
     requests = make_table(spark, REQUEST_SCHEMA, [(0, "20171118", zone) for zone in zone_names()])
     for window in request_windows(requests).collect():
