@@ -78,6 +78,7 @@ class ReportBackfill:
         return reader.option("basePath", self.reports_folder).load(paths).select(*nothing.columns)
 
     def _run_pass(self, batch: pa.Table, log: DataFrame) -> None:
+        """Serve one batch of requests. Its size bounds everything that is broadcast here."""
         requests = self.spark.createDataFrame(batch)
         reports = (
             self._depths_by_start(log, sorted(set(batch["t0"].to_pylist())))

@@ -21,6 +21,9 @@ from playtrail.workspace import new_folder
 REPORT_SCHEMA = "player_uid bigint, depth bigint, flags string"
 PLAYERS_PER_PAGE = 50
 
+# A report's default name: the clock when it is written, and the first instant of its window.
+DEFAULT_NAME = "{now:%Y%m%d_%H%M%S}_job_result_from_{start_ms}.csv"
+
 
 def flags_text(spec: FunnelSpec) -> Column:
     """The ``depth`` column as a flag vector in text form."""
@@ -61,8 +64,8 @@ def write_funnel_report(
     transposed: bool = False,
     overwrite: bool = False,
 ) -> str:
-    """Write the report and return its path. The default name holds the clock and the start."""
-    name = name or f"{datetime.now():%Y%m%d_%H%M%S}_job_result_from_{window.start_ms}.csv"
+    """Write the report as GB2312 CSV, and return the folder of its files."""
+    name = name or DEFAULT_NAME.format(now=datetime.now(), start_ms=window.start_ms)
     if transposed:
         pages = transposed_funnel_report(log, window, spec)
         report = pages.orderBy("page_no", "field_no").drop("page_no", "field_no")

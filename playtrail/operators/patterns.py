@@ -43,14 +43,14 @@ def frequent_patterns(
 
     text = F.array_join(_translate(F.col("items"), alphabet, letters), "")
     texts = checkpoint(_whole_sequences(segments, alphabet, max_length).select(text.alias("text")))
-    matches = texts.withColumns({"pattern": F.lit(""), "end": F.lit(0)})
-    for _ in range(2):
-        matches = _extend(matches.withColumn("letter", F.explode(letters)))
+    unmatched = texts.withColumns({"pattern": F.lit(""), "end": F.lit(0)})
+    matches = _extend(unmatched.withColumn("letter", F.explode(letters)))
 
-    levels = [_frequent(matches, min_support)]
+    levels = [_frequent(_extend(matches.withColumn("letter", F.explode(letters))), min_support)]
     for _ in range(2, max_length):
-        matches = _extend(join_lookup(matches, _candidates(levels[-1]), ["pattern"], "inner"))
-        levels.append(_frequent(matches, min_support))
+        # Matches are found again in every pass, not stored, so only frequent ones are followed.
+        matches = _extend_by(matches, _last_steps(levels[-1]))
+        levels.append(_frequent(_extend_by(matches, _candidates(levels[-1])), min_support))
     pattern = _translate(F.split("pattern", ""), letters, alphabet)
     return functools.reduce(DataFrame.union, levels).select(pattern.alias("pattern"), "support")
 
@@ -73,19 +73,26 @@ def _extend(matches: DataFrame) -> DataFrame:
     return longer.select("text", F.concat("pattern", "letter").alias("pattern"), "end")
 
 
+def _extend_by(matches: DataFrame, steps: DataFrame) -> DataFrame:
+    return _extend(join_lookup(matches, steps, ["pattern"], "inner"))
+
+
 def _frequent(matches: DataFrame, min_support: float) -> DataFrame:
     counts = matches.groupBy("pattern").agg(F.count("*").alias("support"))
     return checkpoint(counts.where(F.col("support") >= min_support))
 
 
+def _last_steps(frequent: DataFrame) -> DataFrame:
+    """Each frequent pattern as a shorter ``pattern`` and the ``letter`` that follows it."""
+    shorter = F.left("pattern", F.length("pattern") - 1)
+    return frequent.select(shorter.alias("pattern"), F.right("pattern", F.lit(1)).alias("letter"))
+
+
 def _candidates(frequent: DataFrame) -> DataFrame:
     """Each frequent ``pattern`` with the ``letter`` values that are worth trying after it."""
-    pattern, overlap = F.col("pattern"), F.length("pattern") - 1
-    heads = frequent.select(pattern, F.right(pattern, overlap).alias("shared"))
-    tails = frequent.select(
-        F.left(pattern, overlap).alias("shared"), F.right(pattern, F.lit(1)).alias("letter")
-    )
-    return heads.join(tails, "shared").drop("shared")
+    tails = frequent.withColumn("tail", F.right("pattern", F.length("pattern") - 1))
+    steps = _last_steps(frequent).withColumnRenamed("pattern", "tail")
+    return tails.join(steps, "tail").select("pattern", "letter")
 
 
 def _whole_sequences(segments: Sequences, alphabet: Column, max_length: int) -> DataFrame:

@@ -25,7 +25,11 @@ def player_history() -> WindowSpec:
 
 
 def new_user_retention(log: DataFrame) -> DataFrame:
-    """The retention table: how many of each day's new users are active that many days later."""
+    """The retention table: how many of each day's new users are active that many days later.
+
+    An active date counts once for each cohort that its player has joined by then, which is one for
+    nearly everybody.
+    """
     cohort_day = F.when(F.col("is_new"), F.col("log_day"))
     cohorts_so_far = F.collect_list(cohort_day).over(player_history())
     returns = (
