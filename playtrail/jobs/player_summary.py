@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import NEW_USER, player_rows
-from playtrail.functions.times import DAY_MS, floor_div
+from playtrail.functions.times import DAY_MS, floor_to
 from playtrail.sources.parquet import read_log
 from playtrail.sources.tables import UpsertTable
 from playtrail.workspace import new_folder
@@ -24,15 +24,16 @@ class PlayerSummary:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = UpsertTable(spark, path, _SCHEMA, keys=["player_uid"])
 
-    def apply_load(self, load: DataFrame, load_no: int) -> None:
+    def apply_load(self, load: DataFrame, last_stored_ms: int) -> None:
         """Insert the load's new players and update the known ones.
 
-        A load that has been applied changes nothing; an unseen one that is out of order is an
-        error.
+        The load's greatest ``stored_ms`` is committed with it and marks how far the table has got.
+        So a repeated load changes nothing, and a day that was applied while it was still filling
+        adds only its newer rows. An unseen load from before the mark is an error.
         """
         time = F.col("time_ms")
         arrived = (
-            player_rows(load)
+            player_rows(self._not_yet_applied(load))
             .groupBy("player_uid")
             .agg(
                 F.min(time).alias("first_ms"),
@@ -51,19 +52,14 @@ class PlayerSummary:
             F.coalesce(F.array_union("old.days", "new.days"), "new.days").alias("days"),
             (F.col("new.n_rows") + F.coalesce("old.n_rows", F.lit(0))).alias("n_rows"),
         )
-        self.table.upsert(updated, load_no)
+        self.table.upsert(updated, batch=last_stored_ms)
 
     def catch_up(self, log: DataFrame) -> None:
-        """Apply, in date order, every load of the log after the last one applied.
-
-        Each load is applied once, so the log must hold only loads that are complete.
-        """
+        """Apply, load by load, everything that the log has gained since the last run."""
         stored = F.col("stored_ms")
-        last_load = self.table.last_batch()
-        pending = log if last_load is None else log.where(stored >= (last_load + 1) * DAY_MS)
-        loads = pending.select(floor_div(stored, DAY_MS)).distinct().collect()
-        for (day,) in sorted(loads):
-            self.apply_load(log.where(stored.between(day * DAY_MS, (day + 1) * DAY_MS - 1)), day)
+        loads = self._not_yet_applied(log).groupBy(floor_to(stored, DAY_MS)).agg(F.max(stored))
+        for midnight_ms, last_stored_ms in sorted(loads.collect()):
+            self.apply_load(log.where(stored.between(midnight_ms, last_stored_ms)), last_stored_ms)
 
     def read(self) -> DataFrame:
         """One row per player."""
@@ -72,6 +68,10 @@ class PlayerSummary:
             "player_uid", "first_ms", "last_ms", "new_user_ms", active_days, "n_rows"
         )
 
+    def _not_yet_applied(self, rows: DataFrame) -> DataFrame:
+        mark = self.table.last_batch()
+        return rows if mark is None else rows.where(F.col("stored_ms") > mark)
+
 
 def run_player_summary_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -33,6 +33,20 @@ def daily_player_sketches(log: DataFrame) -> DataFrame:
     )
 
 
+def store_player_sketches(log: DataFrame, path: str) -> DataFrame:
+    """Merge the log's daily sketches into the table at ``path``, and return the table.
+
+    A sketch ignores players that it already has. So ``log`` may be just the newest load, with late
+    rows for earlier days, or something that was merged before.
+    """
+    table, sketches = SnapshotTable(log.sparkSession, path), daily_player_sketches(log)
+    if table.exists():
+        both = sketches.unionByName(table.read())
+        sketches = both.groupBy("log_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    table.replace(sketches)
+    return table.read()
+
+
 def estimate_players(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The distinct ``players`` of any range of days, from the daily sketches alone."""
     in_range = sketches.where(F.col("log_day").between(first_day, last_day))
@@ -130,9 +144,8 @@ def run_approx_active_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store daily player sketches, and estimate daily and three-day players from them."""
-    stored = SnapshotTable(spark, output or new_folder(spark, "player-sketches"))
-    stored.replace(daily_player_sketches(read_log(spark, data_dir)))
-    return approx_active_players(stored.read())
+    path = output or new_folder(spark, "player-sketches")
+    return approx_active_players(store_player_sketches(read_log(spark, data_dir), path))
 
 
 def run_approx_day_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

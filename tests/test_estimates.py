@@ -9,7 +9,7 @@ import pytest
 
 from playtrail.plans import estimates
 from playtrail.sources.tables import SnapshotTable
-from tests.support import DAY, T0, read_records, rows_of
+from tests.support import DAY, T0, make_log, read_records, row, rows_of
 
 N_ROWS = 800_000
 DAYS = {offset: date(2017, 11, 18 + offset) for offset in (0, 1, 2, 5)}
@@ -46,6 +46,13 @@ def test_active_players_of_any_range_come_from_the_stored_sketches(spark, large,
     assert estimates.estimate_players(sketches, DAYS[1], DAYS[5]).first().players == exact(1, 5)
 
 
+def test_stored_sketches_take_in_later_and_repeated_loads(spark, tmp_path):
+    first, second = [row(1, T0, 1)], [row(2, T0, 1), row(1, T0 + DAY, 1)]
+    for load in (first, second, second):
+        sketches = estimates.store_player_sketches(make_log(spark, load), str(tmp_path))
+    assert rows_of(estimates.approx_active_players(sketches)) == [(DAYS[0], 2, 2), (DAYS[1], 1, 1)]
+
+
 def test_day_overlap(spark, large):
     folder, player, offset, _ = large
     players = {day: set(player[offset == n]) for n, day in DAYS.items()}

@@ -168,7 +168,17 @@ def test_the_player_summary_takes_each_load_once(spark, tmp_path):
     restarted = PlayerSummary(spark, str(tmp_path))
     assert rows_of(restarted.read()) == [(1, T0 + 5, T0 + 5, None, 1, 2)]
     restarted.catch_up(make_log(spark, first + second))
-    restarted.apply_load(make_log(spark, first), T0 // DAY)
+    restarted.apply_load(make_log(spark, first), last_stored_ms=T0 + 5)
     restarted.catch_up(make_log(spark, first + second))
     expected = [(1, T0 + 2, T0 + 5, T0 + 2, 1, 3), (2, T0 + DAY, T0 + DAY, None, 1, 1)]
     assert rows_of(restarted.read()) == expected
+
+
+def test_a_day_that_was_still_filling_is_completed_by_the_next_run(spark, tmp_path):
+    rows = play(1, [1, 2, 4])
+    summary = PlayerSummary(spark, str(tmp_path))
+    summary.catch_up(make_log(spark, rows[:2]))
+    summary.catch_up(make_log(spark, rows))
+    assert rows_of(summary.read()) == [(1, T0, T0 + 2000, None, 1, 3)]
+    with pytest.raises(ValueError, match="too late"):
+        summary.apply_load(make_log(spark, [row(2, T0 - DAY, 1)]), last_stored_ms=T0 - DAY)
