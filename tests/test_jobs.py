@@ -29,6 +29,7 @@ from tests.support import (
     read_records,
     row,
     rows_of,
+    settings,
 )
 
 
@@ -122,6 +123,23 @@ def test_compaction_lays_out_days_that_a_window_can_skip(spark, tmp_path):
     assert re.search(r"PartitionFilters: .*<= 2017-11-21", plan_of(STANDARD_WINDOW.rows(compacted)))
 
 
+def test_one_big_day_is_written_by_several_tasks(spark, tmp_path):
+    payload = F.sha2(F.col("id").cast("string"), 256)
+    log = spark.range(20_000).withColumns(
+        {
+            **dict.fromkeys(["time_ms", "stored_ms", "player_uid", "logtype"], F.lit(T0)),
+            **dict.fromkeys(["extra", "device_id"], payload),
+            "event_id": F.col("id"),
+        }
+    )
+    task_size = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    }
+    with settings(spark, task_size):
+        assert len(compaction.compact_log(log, str(tmp_path)).inputFiles()) >= 4
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
     log = make_log(spark, play(1, [1, 2, 4]))
     compaction.compact_log(log, str(tmp_path))
