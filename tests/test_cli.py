@@ -61,6 +61,18 @@ def test_sql_files_see_tables_views_and_each_other(spark, awkward_dir, tmp_path)
     assert rows_of(top) == [(32,)]
 
 
+def test_sql_files_see_every_table_of_a_database(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/game"
+    log = make_log(spark, play(1, [2010]) + play(2, [2010]))
+    log.write.jdbc(f"{url};create=true", "common_log")
+    log.where("player_uid = 2").select("player_uid").write.jdbc(url, "testers")
+    (tmp_path / "real.sql").write_text("SELECT * FROM new_user EXCEPT SELECT * FROM testers")
+    (tmp_path / "options.json").write_text('{"fetchsize": "50"}')
+    source = f"--jdbc-url {url} --jdbc-options {tmp_path}/options.json --schema APP"
+    run(f"sql {tmp_path}/real.sql {source} --start 20171118 --output {tmp_path}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/real.parquet")) == [(1,)]
+
+
 def test_dump_files_are_loaded(spark, tmp_path):
     # The second line is cut off on purpose.
     (tmp_path / "gate.tsv").write_text(f"{T0}\t1\t\\N\t2\t3\n{T0}\t1\n")
