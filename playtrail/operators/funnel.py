@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER
 from playtrail.functions.arrays import computed_once, let, running_fold
+from playtrail.functions.times import floor_div
 from playtrail.funnel_spec import FunnelSpec
+from playtrail.operators.joins import join_null_safe
 from playtrail.operators.sequences import SEGMENT, Sequences
+from playtrail.workspace import scratch_table
 
 # The layout of a flag vector: ten slots for each of five games.
 SLOTS_PER_GAME = 10
@@ -61,15 +64,15 @@ class Walk:
         """The progress after an array of events or segments."""
         return F.aggregate(gains, F.lit(start).cast("long"), self.advance)
 
-    def segment_gains(self, events: Column) -> Column:
-        """What a whole segment adds at each depth, so that it can be folded like one event."""
+    def joint_gains(self, gains: Column) -> Column:
+        """What a run of events or segments adds at each depth, so that it folds like one event."""
         deepest_entry = F.when(F.col(SEGMENT) > 0, self.spec.n_steps - 1).otherwise(0)
         entries = F.sequence(F.lit(0), deepest_entry)
 
-        def from_each_entry(gains: Column) -> Column:
-            return F.transform(entries, lambda depth: self.fold(gains, depth) - depth)
+        def from_each_entry(run: Column) -> Column:
+            return F.transform(entries, lambda depth: self.fold(run, depth) - depth)
 
-        return let(self.gains(events), from_each_entry)
+        return let(gains, from_each_entry)
 
 
 def classify_events(rows: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -88,14 +91,17 @@ def final_progress(sequences: Sequences, **walks: Walk) -> DataFrame:
 
     However many walks there are, the events are shuffled and sorted once.
     """
-    if sequences.is_split:
-        gathered = _segment_gains(sequences, walks)
-        gains = {name: F.col("segments")[name] for name in walks}
-    else:
-        gathered = _gather_moves(sequences, walks)
-        gains = {name: walk.gains(F.col("events")) for name, walk in walks.items()}
-    ends = [walk.fold(gains[name]).alias(name) for name, walk in walks.items()]
-    return gathered.select(*sequences.keys, computed_once(*ends))
+    codes = sorted({code for walk in walks.values() for code in walk.spec.codes})
+    payload = sorted({walk.only for walk in walks.values() if walk.only})
+    segments = sequences.gather(payload, where=F.col("logtype").isin(codes))
+    ends = [walk.fold(walk.gains(F.col("events"))).alias(name) for name, walk in walks.items()]
+    of_short = segments.short.select(*segments.keys, computed_once(*ends))
+    if not segments.is_split:
+        return of_short
+    summaries = _segment_gains(segments, walks)
+    for radix in segments.radixes:
+        summaries = _run_gains(_runs(summaries, segments.keys, radix), walks)
+    return of_short.union(summaries.select(*segments.keys, *[F.col(name)[0] for name in walks]))
 
 
 def funnel_progress(rows: DataFrame, keys: Sequence[str], spec: FunnelSpec) -> DataFrame:
@@ -119,22 +125,25 @@ def running_depth(sequences: Sequences, spec: FunnelSpec, payload: Sequence[str]
     A sequence ends with the event that finishes the funnel, since nothing can change after that.
     """
     walk, events = Walk(spec), F.col("events")
-    moves = sequences.where(F.col("logtype").isin(spec.codes))
-    segments, entry = moves.gather(payload), F.lit(0)
-    if moves.is_split:
-        segments = moves.attach(segments, _segment_entries(moves.long_ones(), walk))
-        entry = F.coalesce("entry", entry)
-    traced = segments.withColumn(
-        "depths", running_fold(walk.gains(events), entry, walk.advance, stop_at=spec.n_steps)
-    )
+    segments = sequences.where(F.col("logtype").isin(spec.codes)).gather(payload)
     n_events = F.size("depths") - 1
     steps = F.arrays_zip(
         F.slice(events, 1, n_events).alias("event"),
         F.slice("depths", 1, n_events).alias("depth_before"),
         F.slice("depths", 2, n_events).alias("depth"),
     )
-    rows = traced.select(*moves.group, F.inline(steps))
-    return moves.with_rows(rows.select(*moves.group, "event.*", "depth_before", "depth"))
+
+    def traced(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
+        entry = F.lit(0)
+        if SEGMENT in group:
+            summaries = _segment_gains(segments, {"gains": walk})
+            entries = _entries(summaries, segments.keys, segments.radixes, walk)
+            rows, entry = segments.attach(rows, entries), F.col("entry")
+        depths = running_fold(walk.gains(events), entry, walk.advance, stop_at=spec.n_steps)
+        rows = rows.withColumn("depths", depths).select(*group, F.inline(steps))
+        return rows.select(*group, "event.*", "depth_before", "depth")
+
+    return segments.transform(traced)
 
 
 def game_depth(progress: Column, n_steps: int, game: int | Column = 1) -> Column:
@@ -161,29 +170,40 @@ def flag_vector(progress: Column, n_steps: int, games: int = MAX_GAMES) -> Colum
     return F.concat(*parts, repeat(0, SLOTS_PER_GAME * (MAX_GAMES - games)))
 
 
-def _gather_moves(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
-    """Every segment, with only the events that some walk has a rule for."""
-    codes = sorted({code for walk in walks.values() for code in walk.spec.codes})
-    payload = sorted({walk.only for walk in walks.values() if walk.only})
-    return sequences.gather(payload, where=F.col("logtype").isin(codes))
+def _segment_gains(segments: Sequences, walks: dict[str, Walk]) -> DataFrame:
+    """Each gathered segment of the long sequences, with its gains in each walk."""
+    events = F.col("events")
+    gains = [walk.joint_gains(walk.gains(events)).alias(name) for name, walk in walks.items()]
+    return segments.long.select(*segments.group, *gains)
 
 
-def _segment_gains(sequences: Sequences, walks: dict[str, Walk]) -> DataFrame:
-    """One row per sequence, with its ``segments`` in order and their gains in each walk."""
-    gains = [walk.segment_gains(F.col("events")).alias(name) for name, walk in walks.items()]
+def _runs(summaries: DataFrame, keys: Sequence[str], radix: int) -> DataFrame:
+    """Up to ``radix`` neighbouring summaries as one longer segment, with them as ``segments``."""
+    summary = F.struct(*summaries.drop(*keys).columns).alias("summary")
     return (
-        _gather_moves(sequences, walks)
-        .select(*sequences.keys, F.struct(SEGMENT, *gains).alias("summary"))
-        .groupBy(*sequences.keys)
+        summaries.select(*keys, floor_div(F.col(SEGMENT), radix).alias(SEGMENT), summary)
+        .groupBy(*keys, SEGMENT)
         .agg(F.sort_array(F.collect_list("summary")).alias("segments"))
     )
 
 
-def _segment_entries(sequences: Sequences, walk: Walk) -> DataFrame:
-    """One row per segment, with the progress at which the walk enters it as ``entry``."""
+def _run_gains(runs: DataFrame, walks: dict[str, Walk]) -> DataFrame:
+    gains = [walk.joint_gains(F.col("segments")[name]).alias(name) for name, walk in walks.items()]
+    return runs.select(*runs.drop("segments").columns, computed_once(*gains))
+
+
+def _entries(
+    summaries: DataFrame, keys: Sequence[str], radixes: Sequence[int], walk: Walk
+) -> DataFrame:
+    """One row per summarised segment, with the progress at which it is entered as ``entry``."""
+    runs, entry = _runs(summaries, keys, radixes[0]), F.lit(0)
+    if radixes[1:]:
+        runs = scratch_table(runs)
+        of_runs = _entries(_run_gains(runs, {"gains": walk}), keys, radixes[1:], walk)
+        runs, entry = join_null_safe(runs, of_runs, [*keys, SEGMENT], "inner"), F.col("entry")
     segments = F.col("segments")
-    states = running_fold(segments["gains"], F.lit(0), walk.advance)
+    states = running_fold(segments["gains"], entry, walk.advance)
     entries = F.arrays_zip(
         segments[SEGMENT].alias(SEGMENT), F.slice(states, 1, F.size(segments)).alias("entry")
     )
-    return _segment_gains(sequences, {"gains": walk}).select(*sequences.keys, F.inline(entries))
+    return runs.select(*keys, F.inline(entries))

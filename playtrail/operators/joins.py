@@ -33,17 +33,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    even_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, however uneven the keys of ``rows``.
 
     A small lookup is broadcast. Otherwise the rows of each common key are salted over all
     partitions, and its lookup rows are repeated to meet them. Null matches null. Deciding reads the
-    inputs once more, so checkpoint one that is expensive to compute.
+    inputs once more, so checkpoint one that is expensive to compute. ``even_keys`` promises that no
+    key is common, which spares reading ``rows``.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    common = _common_key_hashes(rows, keys)
+    common = [] if even_keys else _common_key_hashes(rows, keys)
     if not common:
         return join_null_safe(rows, lookup, keys, how)
 
@@ -58,7 +63,7 @@ def join_lookup(
 
 
 def _common_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    probes = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    probes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=_PROBE_FRACTION, seed=0)
     counts = probes.groupBy("key").count()
     enough = counts.agg(F.greatest(F.sum("count") * _HOT_SHARE, F.lit(_MIN_PROBES))).scalar()
     return [row.key for row in counts.where(F.col("count") >= enough).collect()]

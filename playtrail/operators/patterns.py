@@ -34,8 +34,9 @@ def frequent_patterns(
     """
     if max_length < 2:
         raise ValueError("a pattern has at least two items")
-    gathered = sequences.gather().select(*sequences.group, F.col("events")[item].alias("items"))
-    segments = sequences.with_rows(checkpoint(gathered))
+    segments = sequences.gather().transform(
+        lambda rows, group: checkpoint(rows.select(*group, F.col("events")[item].alias("items")))
+    )
     min_support = min_share * segments.rows.select(*segments.keys).distinct().count()
     items = _frequent_items(segments, min_support)
     alphabet = F.lit(items).cast("array<bigint>")
@@ -98,11 +99,11 @@ def _candidates(frequent: DataFrame) -> DataFrame:
 def _whole_sequences(segments: Sequences, alphabet: Column, max_length: int) -> DataFrame:
     """One row of ``items`` per sequence, of bounded length but with all its patterns."""
     condensed = _condense(F.col("items"), alphabet, max_length).alias("items")
-    whole = segments.short_ones().rows.select(condensed)
+    whole = segments.short.select(condensed)
     if not segments.is_split:
         return whole
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct(SEGMENT, condensed)))["items"])
-    rejoined = segments.long_ones().rows.groupBy(*segments.keys).agg(in_order.alias("items"))
+    rejoined = segments.long.groupBy(*segments.keys).agg(in_order.alias("items"))
     return whole.union(rejoined.select(condensed))
 
 

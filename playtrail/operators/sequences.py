@@ -5,6 +5,9 @@ their order. So a long sequence is cut into *segments*: runs of consecutive rows
 ``spark.playtrail.segmentRows`` each. Segments are processed side by side, and only one summary per
 segment is ever brought together. The cuts are drawn from the rows themselves, so they also divide a
 burst within one millisecond. Where they fall changes the cost of a query, never its result.
+
+The rows of the long sequences are written to the shared folder once, and all summaries are taken
+from there. The short sequences keep a plan of one scan and one shuffle, whatever is stacked on it.
 """
 
 from __future__ import annotations
@@ -16,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrail.functions.arrays import computed_once
-from playtrail.operators.joins import join_null_safe
-from playtrail.workspace import checkpoint
+from playtrail.operators.joins import join_lookup
+from playtrail.workspace import checkpoint, scratch_table
 
 SEGMENT = "segment"
 SEGMENT_ROWS_SETTING = "spark.playtrail.segmentRows"
 DEFAULT_SEGMENT_ROWS = 16_384
 
-# Cuts and segment summaries are broadcast. Past this many, segments grow longer instead.
-MAX_CUTS = 1_000_000
+# A sequence's cuts form a tree with about this many in a node, so that no list of cuts or of
+# segment summaries grows with the data.
+CUTS_PER_NODE = 1024
 
 # A short sequence, or a row with few copies, is practically never drawn this often by chance.
 _MIN_DRAWS = 3
@@ -54,6 +58,17 @@ def following(value: Column) -> Measure:
     return _neighbour(value, F.lead, F.min_by)
 
 
+def last_known(value: Column) -> Measure:
+    """The last ``value`` that is not null in any earlier row; null if there is none."""
+    earlier = (Window.unboundedPreceding, -1)
+    return Measure(
+        value,
+        over=lambda v, rows: F.last(v, ignorenulls=True).over(rows.rowsBetween(*earlier)),
+        summarise=lambda v, position: F.max_by(v, F.when(v.isNotNull(), position)),
+        combine=F.coalesce,
+    )
+
+
 def total_before(value: Column) -> Measure:
     """The sum of ``value`` over all earlier rows; 0 in the first row."""
     return Measure(
@@ -88,14 +103,19 @@ def _neighbour(value: Column, shift: Callable, edge: Callable) -> Measure:
 class Sequences:
     """Rows that form one sequence per value of ``keys``, ascending in ``order`` with nulls first.
 
+    ``short`` holds the sequences that were left whole. ``long`` holds the others, if there are any,
+    with a ``segment`` number that rises along each. Dividing that number by each of the ``radixes``
+    in turn gives the numbers of ever longer runs of segments, and finally 0.
+
     No cut can divide the copies of one row. If there are very many of them, ``is_collapsed`` is set
     and equal rows are merged. The column ``copies`` always tells how many rows a row stands for.
     """
 
-    rows: DataFrame
+    short: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool = False
+    long: DataFrame | None = None
+    radixes: tuple[int, ...] = ()
     is_collapsed: bool = False
 
     @classmethod
@@ -104,88 +124,100 @@ class Sequences:
     ) -> Sequences:
         """Cut the long sequences of ``rows``, at the cost of one sampling pass.
 
-        Only the named columns are kept. If no sequence is long, the operators that follow are plain
-        one-shuffle plans.
+        Only the named columns are kept. If there are long sequences, one more pass stores them.
         """
-        rows = rows.select(*keys, *order, *payload)
-        owner, position = F.xxhash64(*keys), F.struct(*order)
-        cuts = _draw_cuts(rows.select(owner.alias("owner"), position.alias("position")))
-        is_collapsed = bool(cuts and cuts.saw_many_copies)
-        if is_collapsed:
-            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        rows, keys, order = rows.select(*keys, *order, *payload), tuple(keys), tuple(order)
+        placed = rows.withColumns({"owner": F.xxhash64(*keys), "position": F.struct(*order)})
+        one = F.lit(1).cast("long").alias("copies")
+        cuts = _draw_cuts(placed.select("owner", "position"))
+        if cuts is None:
+            return cls(rows.select("*", one), keys, order)
+
+        short, long, radixes = _divide(placed, cuts)
+        long = long.select(*rows.columns, SEGMENT)
+        if cuts.saw_many_copies:
+            long = long.groupBy(*long.columns).agg(F.count("*").alias("copies"))
         else:
-            rows = rows.withColumn("copies", F.lit(1).cast("long"))
-        if cuts:
-            rows = _with_segment(rows, owner, position, cuts)
-        return cls(rows, tuple(keys), tuple(order), bool(cuts), is_collapsed)
+            long = long.select("*", one)
+        short = short.select(*rows.columns, one)
+        return cls(short, keys, order, scratch_table(long), radixes, cuts.saw_many_copies)
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any sequence was cut."""
+        return self.long is not None
 
     @property
     def group(self) -> tuple[str, ...]:
-        """The columns that identify a segment. Its number is null in a sequence left whole."""
+        """The columns of :attr:`rows` that identify a segment."""
         return (*self.keys, SEGMENT) if self.is_split else self.keys
 
-    def with_rows(self, rows: DataFrame) -> Sequences:
-        """The same sequences with other rows, which still have the group and order columns."""
-        return replace(self, rows=rows)
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all sequences. The segment is null in a sequence that was left whole."""
+        if not self.is_split:
+            return self.short
+        return self.short.unionByName(self.long, allowMissingColumns=True)
+
+    def transform(self, function: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> Sequences:
+        """Apply ``function`` to the short and to the long rows, each with its group columns."""
+        long = function(self.long, self.group) if self.is_split else None
+        return replace(self, short=function(self.short, self.keys), long=long)
 
     def where(self, condition: Column) -> Sequences:
         """The same sequences with only the rows that meet ``condition``."""
-        return self.with_rows(self.rows.where(condition))
+        return self.transform(lambda rows, _: rows.where(condition))
 
     def divided_by(self, name: str, value: Column) -> Sequences:
         """One sequence for each of the few values of ``value`` within each present sequence."""
-        return replace(self, rows=self.rows.withColumn(name, value), keys=(*self.keys, name))
-
-    def long_ones(self) -> Sequences:
-        """Only the sequences that were cut."""
-        return self.where(F.col(SEGMENT).isNotNull())
+        marked = self.transform(lambda rows, _: rows.withColumn(name, value))
+        return replace(marked, keys=(*self.keys, name))
 
-    def short_ones(self) -> Sequences:
-        """Only the sequences that were left whole."""
-        return self.where(F.col(SEGMENT).isNull()) if self.is_split else self
-
-    def gather(self, payload: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+    def gather(self, payload: Sequence[str] = (), where: Column | None = None) -> Sequences:
         """One row per segment, with its rows in order as the array ``events``.
 
         Rows that fail ``where`` are left out before the shuffle, but their segment still appears.
         """
         event = F.struct(*self.order, *payload)
-        events = F.collect_list(event if where is None else F.when(where, event))
-        return self.rows.groupBy(*self.group).agg(F.sort_array(events).alias("events"))
+        events = F.sort_array(F.collect_list(event if where is None else F.when(where, event)))
+        return self.transform(lambda rows, group: rows.groupBy(*group).agg(events.alias("events")))
 
     def distinct(self) -> Sequences:
         """One row per position. A following :meth:`annotate` shares its shuffle and its sort."""
-        segment = self._segment_window()
-        is_repeat = F.lag(F.lit(True), default=False).over(segment)
-        for name in self.order:
-            is_repeat &= F.lag(name).over(segment).eqNullSafe(F.col(name))
-        marked = self.rows.withColumn("is_repeat", is_repeat)
-        return self.with_rows(marked.where(~F.col("is_repeat")).drop("is_repeat", "copies"))
+
+        def without_repeats(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
+            segment = Window.partitionBy(*group).orderBy(*self.order)
+            is_repeat = F.lag(F.lit(True), default=False).over(segment)
+            for name in self.order:
+                is_repeat &= F.lag(name).over(segment).eqNullSafe(F.col(name))
+            marked = rows.withColumn("is_repeat", is_repeat)
+            return marked.where(~F.col("is_repeat")).drop("is_repeat", "copies")
+
+        return self.transform(without_repeats)
 
     def annotate(self, **measures: Measure) -> Sequences:
         """Add one column per measure."""
-        segment = self._segment_window()
-        rows = self.rows.withColumns({n: m.over(m.value, segment) for n, m in measures.items()})
-        far = dict.fromkeys(measures, F.lit(None))
-        if self.is_split:
-            rows = self.attach(rows, self._from_other_segments(measures))
-            far = {name: F.col("other_segments")[name] for name in measures}
-        rows = rows.withColumns({n: m.combine(F.col(n), far[n]) for n, m in measures.items()})
-        return self.with_rows(rows.drop("other_segments"))
 
-    def attach(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
-        """Join a table of one row per segment of the long sequences, which ``MAX_CUTS`` bounds."""
-        return join_null_safe(rows, F.broadcast(per_segment), [*self.keys, SEGMENT], "left")
+        def measured(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
+            segment = Window.partitionBy(*group).orderBy(*self.order)
+            rows = rows.withColumns({n: m.over(m.value, segment) for n, m in measures.items()})
+            far = dict.fromkeys(measures, F.lit(None))
+            if SEGMENT in group:
+                rows = self.attach(rows, self._from_other_segments(measures))
+                far = {name: F.col("other_segments")[name] for name in measures}
+            rows = rows.withColumns({n: m.combine(F.col(n), far[n]) for n, m in measures.items()})
+            return rows.drop("other_segments")
+
+        return self.transform(measured)
 
-    def _segment_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(*self.order)
+    def attach(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
+        """Join a table of one row per segment. It is broadcast only if it measures small."""
+        return join_lookup(rows, scratch_table(per_segment), self.group, even_keys=True)
 
     def _from_other_segments(self, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = (
-            self.long_ones()
-            .rows.groupBy(*self.group)
-            .agg(*[m.summarise(m.value, position).alias(n) for n, m in measures.items()])
+        summaries = self.long.groupBy(*self.group).agg(
+            *[m.summarise(m.value, position).alias(n) for n, m in measures.items()]
         )
         sequence = Window.partitionBy(*self.keys).orderBy(SEGMENT)
         far = F.struct(*[m.over(F.col(n), sequence).alias(n) for n, m in measures.items()])
@@ -194,7 +226,7 @@ class Sequences:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted ``cuts`` of each long sequence's ``owner``, and the most that one of them has."""
+    """Each ``position`` at which a long sequence's ``owner`` is cut, and the most that one has."""
 
     table: DataFrame
     most: int
@@ -204,28 +236,47 @@ class _Cuts:
 def _draw_cuts(positions: DataFrame) -> _Cuts | None:
     setting = positions.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS))
     # The sample is written down because every branch of a plan, and every retry, must cut alike.
-    draws = checkpoint(positions.sample(1 / int(setting), seed=0))
+    draws = checkpoint(positions.sample(fraction=1 / int(setting), seed=0))
     long_ones = draws.groupBy("owner").count().where(F.col("count") >= _MIN_DRAWS)
-    if long_ones.isEmpty():
+    longest = long_ones.orderBy(F.desc("count")).first()
+    if longest is None:
         return None
-
     places = draws.groupBy("owner", "position").count().join(long_ones, "owner", "left_semi")
-    n_places, same_place = places.agg(F.count("*"), F.max("count")).first()
-    if n_places > MAX_CUTS:
-        places = places.sample(MAX_CUTS / n_places, seed=0)
-    in_order = F.sort_array(F.collect_list("position"))
-    table = checkpoint(places.groupBy("owner").agg(in_order.alias("cuts")))
-    most = table.agg(F.max(F.size("cuts"))).first()[0]
-    return _Cuts(table, most, saw_many_copies=same_place >= _MIN_DRAWS)
-
-
-def _with_segment(rows: DataFrame, owner: Column, position: Column, cuts: _Cuts) -> DataFrame:
-    """Number each row's segment, by bisection: how many of its sequence's cuts it has reached."""
-    search = rows.join(F.broadcast(cuts.table), owner == F.col("owner"), "left")
-    search = search.withColumn("cuts_passed", F.lit(0))
-    for power in reversed(range(cuts.most.bit_length())):
+    places = checkpoint(places)
+    saw_many_copies = not places.where(F.col("count") >= _MIN_DRAWS).isEmpty()
+    return _Cuts(places.drop("count"), longest["count"], saw_many_copies)
+
+
+def _divide(rows: DataFrame, cuts: _Cuts) -> tuple[DataFrame, DataFrame, tuple[int, ...]]:
+    """The rows without cuts, the others with their segments, and the radixes of those numbers.
+
+    The rows descend the tree of cuts. Each level has one in ``CUTS_PER_NODE`` of the next one's.
+    """
+    strides = [1]
+    while strides[0] * CUTS_PER_NODE < cuts.most:
+        strides.insert(0, strides[0] * CUTS_PER_NODE)
+    long, places = (side.withColumn(SEGMENT, F.lit(0).cast("long")) for side in (rows, cuts.table))
+    radixes: tuple[int, ...] = ()
+    for stride in strides:
+        on_level = F.when(F.xxhash64("position") % stride == 0, F.col("position"))
+        in_order = F.sort_array(F.collect_list(on_level)).alias("cuts")
+        nodes = checkpoint(places.groupBy("owner", SEGMENT).agg(in_order))
+        radix = nodes.agg(F.max(F.size("cuts"))).first()[0] + 1
+        long = join_lookup(long, nodes, ["owner", SEGMENT])
+        if not radixes:
+            short, long = long.where(F.isnull("cuts")), long.where(F.isnotnull("cuts"))
+        long, radixes = _descend(long, radix), (radix, *radixes)
+        if stride > 1:
+            places = checkpoint(_descend(join_lookup(places, nodes, ["owner", SEGMENT]), radix))
+    return short, long, radixes
+
+
+def _descend(rows: DataFrame, radix: int) -> DataFrame:
+    """Add a digit to each row's segment, by bisection: how many of its ``cuts`` it has reached."""
+    search = rows.withColumn("cuts_passed", F.lit(0))
+    for power in reversed(range((radix - 1).bit_length())):
         further = F.col("cuts_passed") + 2**power
-        passed = F.when(F.get("cuts", further - 1) <= position, further)
+        passed = F.when(F.get("cuts", further - 1) <= F.col("position"), further)
         search = search.withColumn("cuts_passed", passed.otherwise(F.col("cuts_passed")))
-    segment = F.when(F.col("cuts").isNotNull(), F.col("cuts_passed"))
-    return search.select(*rows.columns, computed_once(segment.alias(SEGMENT)))
+    segment = F.col(SEGMENT) * radix + F.col("cuts_passed")
+    return search.select(*rows.drop("cuts", SEGMENT).columns, computed_once(segment.alias(SEGMENT)))

@@ -1,7 +1,10 @@
 """Helpers for building small logs and comparing results."""
 
 import contextlib
+import json
+import tempfile
 from collections import defaultdict
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -133,3 +136,36 @@ def plan_of(frame):
     """The physical plan as text, with nothing abbreviated."""
     utils = frame.sparkSession._jvm.PythonSQLUtils
     return utils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@dataclass
+class Work:
+    """What Spark did: the plans that it ran, and the rows that its tasks shuffled."""
+
+    plans: list = field(default_factory=list)
+    rows_shuffled: int = 0
+
+
+@contextlib.contextmanager
+def recorded_work(spark):
+    """Yields a :class:`Work` that is filled in afterwards, from an event log of the block."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp())
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield (work := Work())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    for event in map(json.loads, (folder / "work").read_bytes().splitlines()):
+        if event["Event"].endswith("SQLExecutionStart"):
+            work.plans.append(event["physicalPlanDescription"])
+        elif metrics := event.get("Task Metrics"):
+            work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -21,6 +21,7 @@ from playtrail.operators.sequences import (
     SEGMENT_ROWS_SETTING,
     Sequences,
     following,
+    last_known,
     previous,
     total,
     total_before,
@@ -42,6 +43,7 @@ def test_measures_reach_across_segments(spark, either_way):
         after=following(value),
         so_far=total_before(value),
         n=total(F.lit(1)),
+        known=last_known(value),
     )
     expected = [
         (key, at, before, after, sum(filter(None, found[:at])), len(found))
@@ -50,6 +52,8 @@ def test_measures_reach_across_segments(spark, either_way):
     ]
     columns = ["key", "at", "before", "after", "so_far", "n"]
     assert rows_of(measured.rows, *columns) == in_order(expected)
+    known = [(key, at, [None, *filter(None, values[key][:at])][-1]) for key, at, _ in rows]
+    assert rows_of(measured.rows, "key", "at", "known") == in_order(known)
 
 
 def segment_sizes(spark, hot_time, hot_number):
@@ -79,9 +83,11 @@ def test_a_flood_of_copies_is_collapsed(spark):
     assert segment_sizes(spark, F.lit(0), F.lit(0)) == [1]
 
 
-def test_past_the_limit_on_cuts_segments_grow_instead(spark, monkeypatch):
-    monkeypatch.setattr(sequences_module, "MAX_CUTS", 10)
-    assert 3 < len(segment_sizes(spark, F.col("id"), F.col("id"))) < 25
+def test_segments_keep_their_size_however_many_cuts_there_are(spark, monkeypatch):
+    in_one_node = segment_sizes(spark, F.col("id"), F.col("id"))
+    monkeypatch.setattr(sequences_module, "CUTS_PER_NODE", 6)
+    assert len(in_one_node) > 6**2
+    assert sorted(segment_sizes(spark, F.col("id"), F.col("id"))) == sorted(in_one_node)
 
 
 @pytest.mark.parametrize("stop_at", [None, 0, 300])

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from playtrail.jobs import funnel_report
+from playtrail.operators.sequences import SEGMENT_ROWS_SETTING
 from playtrail.plans import diagnostics, flow, funnel, timelines, windows
-from tests.support import DAY, T0, plan_of
+from playtrail.sources.parquet import read_log
+from tests.support import DAY, T0, plan_of, recorded_work, rows_of, settings
 
 
 def count(plan, operator):
@@ -24,7 +26,7 @@ def test_the_new_user_code_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(logtype,2010)" in plan_of(windows.run_new_users(spark, sample_dir))
 
 
-@pytest.mark.parametrize(
+ordered_work = pytest.mark.parametrize(
     "query",
     [
         funnel.run_funnel_totals,
@@ -36,6 +38,9 @@ def test_the_new_user_code_reaches_the_scan(spark, sample_dir):
         timelines.run_player_event_sequences,
     ],
 )
+
+
+@ordered_work
 def test_ordered_work_moves_the_events_once_and_stays_in_the_jvm(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     assert count(plan, "Scan") == 1
@@ -43,7 +48,30 @@ def test_ordered_work_moves_the_events_once_and_stays_in_the_jvm(spark, sample_d
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@ordered_work
+def test_cutting_reads_the_log_twice_after_sampling_it(spark, sample_dir, query):
+    with settings(spark, {SEGMENT_ROWS_SETTING: "50"}), recorded_work(spark) as work:
+        last = plan_of(query(spark, sample_dir))
+    assert "segment#" in last
+    scans = [plan.count("common_log.parquet") for plan in [*work.plans, last]]
+    assert list(filter(None, scans)) == [1, 1, 1]
+
+
+def test_repeated_calls_cut_alike(spark, sample_dir):
+    log = read_log(spark, sample_dir)
+    with settings(spark, {SEGMENT_ROWS_SETTING: "50"}):
+        first, second = (rows_of(flow.event_sequences(log).long) for _ in range(2))
+    assert first == second
+
+
+def test_nothing_is_broadcast_where_nothing_counts_as_small(spark, awkward_dir, strained):
+    with recorded_work(spark) as work:
+        diagnostics.run_cancel_recovery(spark, awkward_dir).collect()
+    assert work.plans and not any("Broadcast" in plan for plan in work.plans)
+
+
 def test_the_cuts_of_a_long_sequence_are_not_carried_into_the_shuffle(spark, sample_dir, strained):
     plan = plan_of(funnel.run_funnel_with_cancel(spark, sample_dir))
     gathers = [node for node in plan.split("\n\n") if "partial_collect_list(CASE" in node]
-    assert gathers and all("segment#" in node and "cuts#" not in node for node in gathers)
+    assert any("segment#" in node for node in gathers)
+    assert not any("cuts#" in node for node in gathers)
