@@ -5,153 +5,144 @@ ends the walk. Its size depends on the number of states, not on the size of the
 shares of the transitions that do not leave the goal, everything follows from the expected visits
 N = I + Q + Q^2 + ..., which exist because every observed walk ends.
 
-Sparse matrices are tables of ``source``, ``target`` and ``value``.
+N has an entry for every pair of linked states, so it is never built. Only its products with single
+vectors are needed, and those come from iterating with the sparse Q.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.functions.counts import sum_if
-from playtrail.workspace import checkpoint, scratch_table
+from playtrail.workspace import checkpoint, ship_package
 
-# The most states that are put in one dense matrix (2 MB). Rarer states are handled by joins.
-MAX_DENSE_STATES = 500
+# A task works out the return visits of this many states.
+STATES_PER_TASK = 256
+_VALUES_PER_SOLVE = 2**18
+_DIRECTIONS_KEPT = 30
+_RESIDUAL = 1e-16
 _TOLERANCE = 1e-13
 
 
-def reach_chances(
-    flow: DataFrame, goal: int, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
-    """For each ``state``, with the ``n_events`` that leave it:
+def reach_chances(flow: DataFrame, goal: int) -> DataFrame:
+    """Each ``state``, the ``n_events`` that leave it, and its ``chance`` of reaching ``goal``."""
+    ship_package(flow.sparkSession)
+    schema = "state bigint, n_events bigint, chance double"
+    return flow.groupBy(F.lit(True)).applyInArrow(lambda edges: _chances(edges, goal), schema)
+
+
+def removal_effects(flow: DataFrame, goal: int) -> DataFrame:
+    """For each ``state``, the chance that a walk from the observed starts reaches ``goal``:
 
-    * ``chance``: that a walk from the state reaches ``goal``;
-    * ``base_chance``: that a walk from the observed starts does;
-    * ``chance_without``: that such a walk does so without passing through the state first.
+    * ``base_chance``: by any way;
+    * ``chance_without``: without passing through the state first.
     """
+    ship_package(flow.sparkSession)
     flow = checkpoint(flow)
-    states = checkpoint(_states(flow))
-    shares = (
-        flow.where(F.col("target").isNotNull() & (F.col("source") != goal))
-        .join(states.withColumnRenamed("state", "source"), "source")
-        .select("source", "target", (F.col("transitions") / F.col("n_events")).alias("value"))
-    )
-    n_states, n_walks = states.agg(F.count("*"), F.sum("n_starts")).first()
-    if n_states <= max_dense_states:
-        solved = _solve_dense(states, shares, goal)
-    else:
-        solved = _solve_through_hubs(states, shares, goal, max_dense_states)
-
-    base = solved.agg(F.sum(F.col("n_starts") * F.col("chance"))).scalar() / F.lit(n_walks)
-    passes_through = F.col("visits") / F.lit(n_walks) / F.col("own_visits")
-    without = F.col("base_chance") - passes_through * F.col("chance")
-    return solved.withColumn("base_chance", base).select(
-        "state",
-        "n_events",
-        F.when(F.col("state") == goal, 1.0).otherwise(F.col("chance")).alias("chance"),
-        "base_chance",
-        F.when(without > _TOLERANCE, without).otherwise(0.0).alias("chance_without"),
-    )
+    n_tasks = flow.select("source").distinct().count() // STATES_PER_TASK + 1
 
+    def solve(key: tuple, edges: pa.Table) -> pa.Table:
+        return _removal_effects(edges, goal, slice(key[0].as_py(), None, n_tasks))
 
-def _states(flow: DataFrame) -> DataFrame:
-    """Each state's events, and the walks that start there: what flows out less what flows in."""
-    amount = F.col("transitions")
-    leaving = flow.select(F.col("source").alias("state"), amount.alias("out"), amount.alias("net"))
-    entering = flow.where(F.col("target").isNotNull()).select("target", F.lit(0), -amount)
-    return (
-        leaving.union(entering)
-        .groupBy("state")
-        .agg(F.sum("out").alias("n_events"), F.sum("net").alias("n_starts"))
-    )
+    copies = flow.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    schema = "state bigint, base_chance double, chance_without double"
+    return copies.repartition(n_tasks, "task").groupBy("task").applyInArrow(solve, schema)
 
 
-def _solve_dense(states: DataFrame, shares: DataFrame, goal: int) -> DataFrame:
-    """Add each state's ``chance``, the ``visits`` of all walks, and those of a walk from itself."""
-    table = states.toArrow().sort_by("state")
-    codes = table["state"].to_numpy()
-    visits = _dense_visits(codes, shares)
-    solution = {
-        "chance": (visits @ (codes == goal)).clip(max=1),
-        "visits": table["n_starts"].to_numpy() @ visits,
-        "own_visits": visits.diagonal(),
-    }
-    for name, values in solution.items():
-        table = table.append_column(name, pa.array(values))
-    return states.sparkSession.createDataFrame(table)
-
-
-def _dense_visits(codes: np.ndarray, shares: DataFrame) -> np.ndarray:
-    """N as a matrix over the sorted ``codes``, which are all the states in ``shares``."""
-    source, target, value = (column.to_numpy() for column in shares.toArrow())
-    step, identity = np.zeros((len(codes), len(codes))), np.eye(len(codes))
-    step[np.searchsorted(codes, source), np.searchsorted(codes, target)] = value
-    # Masking by reachability makes an impossible visit exactly zero.
-    reachable = identity + step
-    for _ in range(len(codes).bit_length()):
-        reachable = np.sign(reachable @ reachable)
-    return np.linalg.inv(identity - step).clip(min=0) * reachable
-
-
-def _solve_through_hubs(states: DataFrame, shares: DataFrame, goal: int, n_hubs: int) -> DataFrame:
-    """The same for any number of states, with a dense matrix over only the busiest: the hubs.
-
-    A walk either stays among the rare states, or meets a first hub, moves from hub to hub and
-    leaves a last one. So N = rare + to_hub * between * from_hub, and only ``between`` is dense.
-    """
-    spark = states.sparkSession
-    busiest = states.orderBy(F.desc("n_events"), "state").take(n_hubs - 1)
-    hubs = np.unique([goal, *(row.state for row in busiest)])
-    source, target = F.col("source"), F.col("target")
-    leaves_hub, enters_hub = (end.isin(hubs.tolist()) for end in (source, target))
-    identity = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "value")
-
-    rare = _sum_powers(identity.where(~leaves_hub), shares.where(~leaves_hub & ~enters_hub))
-    at_hub = identity.where(leaves_hub)
-    to_hub = scratch_table(at_hub.union(_product(rare, shares.where(enters_hub))))
-    from_hub = scratch_table(at_hub.union(_product(shares.where(leaves_hub), rare)))
-    dense = _dense_visits(hubs, _product(shares.where(leaves_hub), to_hub))
-    rows, columns = dense.nonzero()
-    entries = {"source": hubs[rows], "target": hubs[columns], "value": dense[rows, columns]}
-    between = scratch_table(spark.createDataFrame(pa.table(entries)))
-
-    starts = states.select(F.lit(0), "state", "n_starts").toDF("source", "target", "value")
-    via_hubs = _product(_product(_product(starts, to_hub), between), from_hub)
-    returns = (
-        to_hub.toDF("state", "source", "away")
-        .join(from_hub.toDF("target", "state", "back"), "state")
-        .join(between, ["source", "target"])
-        .withColumn("value", F.col("away") * F.col("value") * F.col("back"))
-    )
+def _chances(edges: pa.Table, goal: int) -> pa.Table:
+    chain = _Chain(edges, goal)
+    return pa.table({"state": chain.states, "n_events": chain.n_events, "chance": chain.chances})
+
 
-    def terms(matrix: DataFrame, state: Column, part: str) -> DataFrame:
-        return matrix.select(state.alias("state"), F.lit(part).alias("part"), "value")
-
-    parts = ("chance", "visits", "own_visits")
-    sums = (
-        terms(_product(to_hub, between.where(target == goal)), source, "chance")
-        .union(terms(_product(starts, rare).union(via_hubs), target, "visits"))
-        .union(terms(rare.where(source == target), source, "own_visits"))
-        .union(terms(returns, F.col("state"), "own_visits"))
-        .groupBy("state")
-        .agg(*[sum_if(F.col("part") == part, "value").alias(part) for part in parts])
+def _removal_effects(edges: pa.Table, goal: int, wanted: slice) -> pa.Table:
+    chain = _Chain(edges, goal)
+    base = chain.start_shares @ chain.chances
+    passes_through = chain.visits()[wanted] / chain.return_visits(wanted)
+    without = base - passes_through * chain.chances[wanted]
+    return pa.table(
+        {
+            "state": chain.states[wanted],
+            "base_chance": np.full(len(without), base),
+            "chance_without": np.where(without > _TOLERANCE, without, 0.0),
+        }
     )
-    return checkpoint(states.join(sums, "state").withColumn("chance", F.least("chance", F.lit(1))))
 
 
-def _sum_powers(identity: DataFrame, step: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ... by repeated squaring, until what longer walks would add is negligible."""
-    total, power = identity, scratch_table(step)
-    while (power.agg(F.sum("value")).first()[0] or 0) > _TOLERANCE:
-        total = scratch_table(_product(total, identity.union(power)))
-        power = scratch_table(_product(power, power))
-    return total
+class _Chain:
+    """The flow as a sparse matrix.
 
+    Q is held scaled by the square roots of the states' events. No more flows into a state than out
+    of it, so the scaled matrix shortens every vector, and that makes the iteration converge.
+    """
 
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = left.toDF("source", "via", "left").join(right.toDF("via", "target", "right"), "via")
-    value = F.sum(F.col("left") * F.col("right"))
-    return paths.groupBy("source", "target").agg(value.alias("value"))
+    def __init__(self, edges: pa.Table, goal: int) -> None:
+        edges = edges.sort_by([("source", "ascending"), ("target", "ascending")])
+        counts, goes_on = edges["transitions"].to_numpy(), edges["target"].is_valid().to_numpy()
+        self.states, firsts, sources = np.unique(
+            edges["source"].to_numpy(), return_index=True, return_inverse=True
+        )
+        self.n_events = np.add.reduceat(counts, firsts)
+        self.scale, self.is_goal = np.sqrt(self.n_events), self.states == goal
+
+        targets = np.searchsorted(self.states, edges["target"].drop_null().to_numpy())
+        sources, counts = sources[goes_on], counts[goes_on]
+        n_starts = self.n_events - np.bincount(targets, counts, len(self.states))
+        self.start_shares = n_starts / n_starts.sum()
+        values = counts / self.scale[sources] / self.scale[targets] * ~self.is_goal[sources]
+        self.forwards, self.backwards = (sources, targets, values), (targets, sources, values)
+
+    @functools.cached_property
+    def chances(self) -> np.ndarray:
+        """From each state, the chance of reaching the goal."""
+        (solution,) = _solve(self.forwards, (self.is_goal * self.scale)[None])
+        return np.where(self.is_goal, 1.0, (solution / self.scale).clip(0, 1))
+
+    def visits(self) -> np.ndarray:
+        """How often a walk from the observed starts is at each state."""
+        (solution,) = _solve(self.backwards, (self.start_shares / self.scale)[None])
+        return (solution * self.scale).clip(min=0)
+
+    def return_visits(self, wanted: slice) -> np.ndarray:
+        """How often a walk from a state is at that state: part of the diagonal of N."""
+        numbers = np.arange(len(self.states))
+        at_once = max(_VALUES_PER_SOLVE // (len(numbers) + len(self.forwards[0])), 1)
+        diagonal = []
+        for block in np.split(numbers[wanted], range(at_once, len(numbers[wanted]), at_once)):
+            is_own = block[:, None] == numbers
+            diagonal.append(_solve(self.forwards, is_own.astype(float))[is_own])
+        return np.concatenate(diagonal)
+
+
+def _solve(matrix: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """For each row b of ``wanted``, the x with x - Mx = b, by generalised conjugate residuals.
+
+    Plain iteration would take as many steps as the longest walks have events. An entry that no walk
+    leads to is never touched, so it is exactly 0.
+    """
+    rows, columns, values = matrix
+    cells = (np.arange(len(wanted))[:, None] * wanted.shape[1] + rows).ravel()
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", a, b)[:, None]
+
+    solution, residual, directions = np.zeros_like(wanted), wanted.copy(), []
+    while (unsolved := dot(residual, residual) > _RESIDUAL**2 * dot(wanted, wanted)).any():
+        step = residual * unsolved
+        moved = np.bincount(cells, (step[:, columns] * values).ravel(), step.size)
+        effect = step - moved.reshape(step.shape)
+        for earlier_step, earlier_effect in directions:
+            overlap = dot(effect, earlier_effect)
+            step -= overlap * earlier_step
+            effect -= overlap * earlier_effect
+        length = np.sqrt(dot(effect, effect))
+        step, effect = (side / np.where(length > 0, length, np.inf) for side in (step, effect))
+        gain = dot(residual, effect)
+        solution += gain * step
+        residual -= gain * effect
+        is_full = len(directions) + 1 >= min(_DIRECTIONS_KEPT, wanted.shape[1])
+        directions = [] if is_full else [*directions, (step, effect)]
+    return solution

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER, GAME_RESULT, NEW_USER, PLAYER_DAY, complete_rows
 from playtrail.functions.arrays import render_path
-from playtrail.operators.markov import reach_chances
+from playtrail.operators.markov import reach_chances, removal_effects
 from playtrail.operators.patterns import frequent_patterns
 from playtrail.operators.sequences import Sequences, following, total_before
 from playtrail.sources.parquet import read_log
@@ -34,7 +34,7 @@ def event_transitions(log: DataFrame) -> DataFrame:
 
 def completion_probability(log: DataFrame, goal: int = GAME_RESULT) -> DataFrame:
     """From each event, the chance of going on to ``goal`` before leaving, by the observed flow."""
-    return _chances(log, goal).select(
+    return reach_chances(_flow(log), goal).select(
         F.col("state").alias("logtype"), "n_events", F.col("chance").alias("probability")
     )
 
@@ -42,7 +42,7 @@ def completion_probability(log: DataFrame, goal: int = GAME_RESULT) -> DataFrame
 def event_removal_effect(log: DataFrame, goal: int = GAME_RESULT) -> DataFrame:
     """The chance that a player-day reaches ``goal``, and what is left if an event is a dead end."""
     return (
-        _chances(log, goal)
+        removal_effects(_flow(log), goal)
         .where(F.col("state") != goal)
         .select(
             F.col("state").alias("logtype"),
@@ -92,9 +92,9 @@ def frequent_event_sequences(
     )
 
 
-def _chances(log: DataFrame, goal: int) -> DataFrame:
+def _flow(log: DataFrame) -> DataFrame:
     flow = event_transitions(log).select("from_logtype", "to_logtype", "transitions")
-    return reach_chances(flow.toDF("source", "target", "transitions"), goal)
+    return flow.toDF("source", "target", "transitions")
 
 
 def run_event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

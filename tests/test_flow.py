@@ -4,9 +4,10 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from playtrail.operators.markov import reach_chances
+from playtrail.operators.markov import reach_chances, removal_effects
 from playtrail.plans import flow
 from tests.support import day_sequences, make_log, make_table, play, read_records, rows_of
 
@@ -54,17 +55,40 @@ def test_an_impossible_walk_has_a_chance_of_exactly_zero(spark):
     assert rows_of(flow.event_removal_effect(log.where("logtype = 1"))) == [(1, 0, 0)]
 
 
-@pytest.mark.parametrize("goal, n_dense", [(9, 1), (9, 8), (99, 8)])
-def test_rare_states_handled_by_joins_give_the_same_chances(spark, goal, n_dense):
-    rng = random.Random(4)
-    pairs = Counter()
-    for _ in range(60):
-        pairs.update(itertools.pairwise([*rng.choices(range(12), k=rng.randint(1, 6)), None]))
-    pairs.update([(50, 50), (50, None)])
+def flow_table(spark, pairs):
     edges = [(*pair, count) for pair, count in pairs.items()]
-    table = make_table(spark, "source bigint, target bigint, transitions bigint", edges)
-    expected = [pytest.approx(state, abs=1e-10) for state in rows_of(reach_chances(table, goal))]
-    assert rows_of(reach_chances(table, goal, max_dense_states=n_dense)) == expected
+    return make_table(spark, "source bigint, target bigint, transitions bigint", edges)
+
+
+def chances_by_elimination(pairs, n_states, goal, dead_end=None):
+    shares = np.zeros((n_states, n_states + 1))
+    for (source, target), count in pairs.items():
+        shares[source, -1 if target is None or source in (goal, dead_end) else target] += count
+    steps = (shares / shares.sum(axis=1, keepdims=True))[:, :-1]
+    return np.linalg.solve(np.eye(n_states) - steps, np.arange(n_states) == goal)
+
+
+@pytest.mark.parametrize("n_states, goal", [(29, 9), (29, 99), (2000, 9)])
+def test_one_method_solves_few_and_many_linked_states(spark, n_states, goal):
+    rng = random.Random(4)
+    walks = [[start, *rng.choices(range(n_states), k=4), None] for start in range(n_states)]
+    pairs = Counter(pair for walk in walks for pair in itertools.pairwise(walk))
+    table = flow_table(spark, pairs)
+    chances = chances_by_elimination(pairs, n_states, goal)
+    found = [chance for _, _, chance in rows_of(reach_chances(table, goal))]
+    assert found == pytest.approx(chances, abs=1e-12)
+    effects = rows_of(removal_effects(table, goal))
+    assert len(effects) == n_states
+    for state in (0, 17, n_states - 1, next(a for a, b in pairs if b == 9 != a)):
+        without = chances_by_elimination(pairs, n_states, goal, state).mean()
+        assert effects[state] == pytest.approx((state, chances.mean(), without), abs=1e-12)
+
+
+def test_a_loop_of_a_billion_events_is_solved_at_once(spark):
+    pairs = {(1, 2): 10**9, (2, 1): 10**9 - 4, (2, 9): 1, (2, None): 3, (9, None): 1}
+    pairs |= {(code, None): 1 for code in range(10, 50)}
+    chances = dict(rows_of(reach_chances(flow_table(spark, pairs), 9), "state", "chance"))
+    assert (chances[1], chances[2], chances[10]) == (pytest.approx(0.25), pytest.approx(0.25), 0)
 
 
 def patterns_by_search(sequences, min_share):
