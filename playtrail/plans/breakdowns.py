@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_ORDER, NEW_USER, PLAYER_DAY, player_rows
@@ -37,7 +37,7 @@ def funnel_by_segment(
     depths = depths_with_newness(player_rows(log), PLAYER_DAY, spec)
     segments = F.create_map(
         F.lit("channel"),
-        F.nullif(F.lower(F.trim("channel")), F.lit("")),
+        _clean_name(F.col("channel")),
         F.lit("platform"),
         F.nullif(F.col("platform"), F.lit("")),
         F.lit("tenure"),
@@ -55,6 +55,7 @@ def funnel_by_entry(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
 
     Both come from the JSON payload of the day's first entry event; ``ping_from`` is the lower end
     of the delay's band. Either is null where the payload is missing, cut off or lacks that member.
+    Maps are compared without case and outer spaces, and an empty name is null too.
     """
     rows = player_rows(log)
     first = F.min(F.struct(*EVENT_ORDER, "stored_ms", "extra"))
@@ -65,7 +66,7 @@ def funnel_by_entry(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
         rows.where(F.col("logtype").isin(list(spec.steps[0])))
         .groupBy(*PLAYER_DAY)
         .agg(F.try_parse_json(first["extra"]).alias("payload"))
-        .withColumn("map", F.try_variant_get(payload, "$.map", "string"))
+        .withColumn("map", _clean_name(F.try_variant_get(payload, "$.map", "string")))
         .select(*PLAYER_DAY, "map", F.array_max(bands).cast("long").alias("ping_from"))
     )
     depths = funnel_depths(rows, PLAYER_DAY, spec).join(entries, list(PLAYER_DAY))
@@ -107,6 +108,10 @@ def funnel_experiment_lift(
     )
 
 
+def _clean_name(name: Column) -> Column:
+    return F.nullif(F.lower(F.trim(name)), F.lit(""))
+
+
 def run_funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step totals by channel, by platform, and for new or known players."""
     profiles = read_table(spark, data_dir, "player_profiles")

@@ -33,7 +33,7 @@ entries AS (
     ) = 1
 )
 SELECT * RENAME (players AS player_days) FROM (
-    SELECT payload ->> 'map' AS map,
+    SELECT nullif(lower(trim(payload ->> 'map', ' ')), '') AS map,
         CASE WHEN ping >= 200 THEN 200 WHEN ping >= 100 THEN 100 WHEN ping >= 50 THEN 50
             WHEN ping >= 0 THEN 0 END::BIGINT AS ping_from,
         {STEP_TOTALS_COLUMNS}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import dated_rows, player_rows
+from playtrail.functions.times import floor_div
 from playtrail.operators.ranking import with_position
 from playtrail.sources.parquet import read_log
 from playtrail.sources.tables import SnapshotTable
@@ -67,8 +68,11 @@ def approx_active_players(sketches: DataFrame, days: int = WINDOW_DAYS) -> DataF
     )
 
 
-def approx_day_overlap(log: DataFrame) -> DataFrame:
-    """For every two days, the players active on both: the intersection of the days' sketches."""
+def approx_day_overlap(log: DataFrame, days_per_block: int = 32) -> DataFrame:
+    """For every two days, the players active on both: the intersection of the days' sketches.
+
+    Sketches travel in blocks of days, once per pair of blocks, and are intersected where they meet.
+    """
     sketches = _sketch_by(
         player_rows(log),
         ["log_day"],
@@ -76,12 +80,21 @@ def approx_day_overlap(log: DataFrame) -> DataFrame:
         lambda sketch: F.theta_union_agg(sketch, _THETA_LOG2_ENTRIES),
     )
     days = with_position(sketches, ["log_day"], keep=["log_day", "sketch"])
-    earlier_positions = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
-    earlier = days.toDF("day_a", "a", "position")
-    later = days.toDF("day_b", "b", "position").where(F.col("position") > 1)
-    pairs = later.withColumn("position", earlier_positions).join(earlier, "position")
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return pairs.select("day_a", "day_b", shared.alias("shared_players"))
+    block = floor_div(F.col("position") - 1, days_per_block).alias("block")
+    blocks = days.groupBy(block).agg(F.collect_list(F.struct("log_day", "sketch")))
+    up_to_own = F.explode(F.sequence(F.lit(0), F.col("block")))
+    later = blocks.toDF("block", "later").withColumn("block", up_to_own)
+
+    def overlaps(a: Column) -> Column:
+        def with_day(b: Column) -> Column:
+            shared = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
+            return F.struct(a["log_day"].alias("a"), b["log_day"].alias("b"), shared.alias("n"))
+
+        return F.transform(F.filter("later", lambda b: b["log_day"] > a["log_day"]), with_day)
+
+    pairs = F.inline(F.flatten(F.transform("earlier", overlaps)))
+    met = later.join(blocks.toDF("block", "earlier"), "block")
+    return met.select(pairs.alias("day_a", "day_b", "shared_players"))
 
 
 def approx_arrival_lag_quantiles(

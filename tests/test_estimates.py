@@ -63,6 +63,8 @@ def test_day_overlap(spark, large):
         if a < b
     ]
     assert rows_of(estimates.run_approx_day_overlap(spark, folder)) == expected
+    log = spark.read.parquet(f"{folder}/common_log.parquet")
+    assert rows_of(estimates.approx_day_overlap(log, days_per_block=2)) == expected
 
 
 def test_lag_quantiles_are_real_lags_near_their_rank(spark, large):
