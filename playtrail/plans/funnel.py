@@ -61,7 +61,7 @@ def funnel_totals(log: DataFrame, spec: FunnelSpec = MATCH_FLOW) -> DataFrame:
     return step_totals(player_day_depths(log, spec), ["log_day"], spec.n_steps)
 
 
-def funnel_games(
+def funnel_rounds(
     log: DataFrame, spec: FunnelSpec = MATCH_FLOW, max_games: int = MAX_GAMES
 ) -> DataFrame:
     """The depth of each game of a player-day, up to ``max_games``.
@@ -145,9 +145,9 @@ def run_funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_totals(read_log(spark, data_dir))
 
 
-def run_funnel_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_funnel_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth of each of a player-day's first five games."""
-    return funnel_games(read_log(spark, data_dir))
+    return funnel_rounds(read_log(spark, data_dir))
 
 
 def run_flag_vector_sums(spark: SparkSession, data_dir: str) -> DataFrame:

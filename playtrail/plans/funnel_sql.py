@@ -40,7 +40,7 @@ WITH {DEPTHS_CTE}
 SELECT log_day, {STEP_TOTALS_COLUMNS} FROM depths, range(1, 6) s(step_no) GROUP BY 1, 2
 """
 
-FUNNEL_GAMES = f"""
+FUNNEL_ROUNDS = f"""
 WITH {PROGRESS_CTE}
 SELECT player_uid, log_day, game_no, least(5, held - 5 * (game_no - 1)) AS depth
 FROM progress, range(1, 6) g(game_no)

@@ -77,7 +77,7 @@ def test_games(cases, either_way):
         for player, (_, games, _) in enumerate(CASES.values())
         for game_no, depth in enumerate(games, 1)
     ]
-    assert rows_of(funnel.funnel_games(cases), "player_uid", "game_no", "depth") == expected
+    assert rows_of(funnel.funnel_rounds(cases), "player_uid", "game_no", "depth") == expected
 
 
 def test_flags_are_the_depth_in_ones_and_add_up_to_the_totals(cases):
@@ -158,6 +158,17 @@ def test_random_funnels_match_the_plain_walk(spark, either_way):
     assert rows_of(traced, "player_uid", "event_id", "depth_before", "depth") == expected
 
 
+def test_segments_are_chained_through_a_tree_of_several_levels(spark, strained, monkeypatch):
+    monkeypatch.setattr("playtrail.operators.sequences.CUTS_PER_NODE", 6)
+    codes = random.Random(1).choices([1, 2, 4, 6, 8], k=400) + [1, 2, 4, 8, 9] * 9 + [1]
+    sequences = Sequences.of(make_log(spark, play(None, codes)), ["player_uid"], EVENT_ORDER)
+    assert len(sequences.radixes) == 3
+    states = walk(MATCH_FLOW, codes)
+    assert rows_of(final_progress(sequences, progress=Walk(MATCH_FLOW))) == [(None, states[-1])]
+    traced = running_depth(sequences, MATCH_FLOW).rows
+    assert rows_of(traced, "event_id", "depth") == list(enumerate(states[1 : states.index(5) + 1]))
+
+
 @given(st.randoms(), st.lists(st.integers(0, 7), min_size=1, max_size=60))
 def test_a_shortened_funnel_is_finished_exactly_if_that_depth_was_reached(rng, codes):
     spec = random_spec(rng)
