@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import jobs, models, plans, streaming
-from playtrail.events import NEW_USER, project_events
+from playtrail.events import NEW_USER, EventColumns, project_events
 from playtrail.functions.times import DAY_MS
 from playtrail.funnel_spec import MATCH_FLOW
 from playtrail.jobs.dumps import load_dump
@@ -34,7 +34,7 @@ from playtrail.streaming.ingest import LogIngest
 from playtrail.streaming.live_table import read_event_stream
 from playtrail.streaming.sessions import PlayerSessions
 from playtrail.streaming.stalls import StalledSteps
-from playtrail.window import WINDOW_DAYS, AnalysisWindow
+from playtrail.window import WINDOW_DAYS, AnalysisWindow, rows_between
 from playtrail.workspace import checkpoint
 
 LIVE_TABLES = {
@@ -46,8 +46,6 @@ LIVE_TABLES = {
     "stalls": StalledSteps,
 }
 _ROWS_SHOWN = 50
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class UsageError(Exception):
@@ -91,13 +89,11 @@ def _report(args: argparse.Namespace) -> None:
         "code": args.code_column,
         "tie_break": args.order_column,
     }
-    if args.data:
-        log = project_events(read_table(spark, args.data, args.table), **columns)
-    else:
+    day = _period(spark, args, window.start_ms, window.start_ms + DAY_MS - 1)
+    log = project_events(day, **columns)
+    if args.jdbc_url:
         # The report makes several passes over the day, and the database should serve only one.
-        day = (window.start_ms, window.start_ms + DAY_MS - 1)
-        rows = _database(args).read(spark, args.table, split_by=args.time_column, between=day)
-        log = checkpoint(project_events(rows, **columns))
+        log = checkpoint(log)
     options = {"spec": spec, "transposed": args.transposed, "overwrite": args.overwrite}
     print(write_funnel_report(log, window, args.output, args.name, **options))
 
@@ -114,13 +110,14 @@ def _run(args: argparse.Namespace) -> None:
     if query is None:
         raise UsageError(f"there is no query {args.name!r}; see the list command")
     accepts = inspect.signature(query).parameters
-    options = {"output": args.output} if "output" in accepts else {}
+    given = {"output": args.output, "overwrite": args.overwrite, "name": args.export_name}
+    options = {option: value for option, value in given.items() if option in accepts}
     if "window" in accepts:
         options["window"] = _window(args)
     if "first_day" in accepts:
         options["first_day"] = _window(args).start
     result = query(_session(), args.data, **options)
-    _deliver(result, None if "output" in accepts else args.output, args.name, args.csv)
+    _deliver(result, None if "output" in accepts else args.output, args.name, args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -133,8 +130,10 @@ def _sql(args: argparse.Namespace) -> None:
         tables = database.table_names(spark, args.schema)
         database.map_tables(spark, [f"{args.schema}.{table}" for table in tables])
     statements = {file.stem: file.read_text(encoding="utf-8") for file in args.files}
-    result = sql_over_views(_table(spark, args, args.table), statements, window, args.new_user_code)
-    _deliver(result, args.output, args.files[-1].stem, args.csv)
+    log = _period(spark, args, window.start_ms, window.end_ms)
+    columns = EventColumns(args.time_column, args.player_column, args.code_column)
+    result = sql_over_views(log, statements, window, args.new_user_code, columns=columns)
+    _deliver(result, args.output, args.files[-1].stem, args)
 
 
 def _extract(args: argparse.Namespace) -> None:
@@ -154,8 +153,6 @@ def _load_dump(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Keep a live table up to date from a folder in which Parquet files arrive."""
     spark = _session()
-    # Unless told otherwise, keep streaming state on the executors' disks rather than their heaps.
-    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKS_DB)
     stream = read_event_stream(spark, args.source, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     LIVE_TABLES[args.name](spark, args.output).start(stream, **trigger).awaitTermination()
@@ -183,11 +180,21 @@ def _table(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFram
     return read_table(spark, args.data, name) if args.data else _database(args).read(spark, name)
 
 
-def _deliver(result: DataFrame, folder: str | None, name: str, as_csv: bool) -> None:
+def _period(
+    spark: SparkSession, args: argparse.Namespace, first_ms: int, last_ms: int
+) -> DataFrame:
+    if args.jdbc_url:
+        return _database(args).read_period(spark, args.table, args.time_column, first_ms, last_ms)
+    return rows_between(_table(spark, args, args.table), first_ms, last_ms, args.time_column)
+
+
+def _deliver(result: DataFrame, folder: str | None, name: str, args: argparse.Namespace) -> None:
     if not folder:
         result.show(_ROWS_SHOWN)
-    elif as_csv:
-        print(export_csv(result, folder, f"{name}.csv"))
+    elif args.csv:
+        print(export_csv(result, folder, f"{name}.csv", overwrite=args.overwrite))
+    elif args.overwrite:
+        raise UsageError("only CSV exports can be overwritten")
     else:
         path = join_path(folder, f"{name}.parquet")
         result.write.parquet(path)
@@ -211,15 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--overwrite", action="store_true", help="replace a report of that name")
     report.add_argument("--transposed", action="store_true", help="one column per player")
     report.add_argument("--funnel", help="a funnel of the table funnel_rules")
-    report.add_argument("--player-column", default="player_uid")
-    report.add_argument("--time-column", default="time_ms", help="holds epoch milliseconds")
-    report.add_argument("--code-column", default="logtype")
     report.add_argument("--order-column", default="event_id", help="breaks ties; '' for none")
 
     add("list", _list)
 
     run = add("run", _run)
     run.add_argument("name")
+    run.add_argument("--name", dest="export_name", help="name of the funnel report's export")
     run.add_argument("--data", required=True, help="folder of <table>.parquet")
     _add_window(run)
     _add_result(run)
@@ -230,13 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_window(sql)
     _add_result(sql)
     sql.add_argument("--schema", help="database schema whose tables become queryable by name")
-    sql.add_argument("--new-user-code", type=int, default=NEW_USER)
+    sql.add_argument("--new-user-code", default=NEW_USER, help="a number or a text")
 
     extract = add("extract", _extract)
     extract.add_argument("--jdbc-url", required=True)
     _add_database_settings(extract)
     extract.add_argument("--output", required=True, help="folder of the copy")
-    extract.add_argument("--time-column", default="time_ms", help="holds epoch milliseconds")
     extract.add_argument("--split-by", default="event_id", help="column to divide the read by")
 
     dump = add("load-dump", _load_dump)
@@ -257,10 +261,13 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--data", help="folder of <table>.parquet")
     source.add_argument("--jdbc-url", help="address of a SQL database")
     _add_database_settings(parser)
+    parser.add_argument("--player-column", default=EventColumns.player)
+    parser.add_argument("--code-column", default=EventColumns.code)
 
 
 def _add_database_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", default=LOG_TABLE, help="name of the event log")
+    parser.add_argument("--time-column", default=EventColumns.time, help="epoch ms or timestamps")
     parser.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     parser.add_argument("--connections", type=int, default=Database.connections)
 
@@ -274,3 +281,4 @@ def _add_window(parser: argparse.ArgumentParser) -> None:
 def _add_result(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="folder to write in; without it, the first rows are shown")
     parser.add_argument("--csv", action="store_true", help="write GB2312 CSV instead of Parquet")
+    parser.add_argument("--overwrite", action="store_true", help="replace an export of that name")

@@ -6,10 +6,12 @@ A row of the log is one *delivery* of an event. Deliveries that agree in ``EVENT
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from playtrail.functions.times import utc_day
+from playtrail.functions.times import SECOND_MS, utc_day
 
 LOG_SCHEMA = (
     "time_ms bigint, player_uid bigint, extra string, logtype bigint, "
@@ -24,7 +26,33 @@ PLAYER_DAY = ("player_uid", "log_day")
 # Event codes that analyses refer to by meaning.
 CANCEL = 6
 GAME_RESULT = 9
+LOGIN = 2001
 NEW_USER = 2010
+PAYMENT = 3003
+CRASH = 9001
+
+
+@dataclass(frozen=True)
+class EventColumns:
+    """What a table calls an event's time, its player and its code."""
+
+    time: str = "time_ms"
+    player: str = "player_uid"
+    code: str = "logtype"
+
+
+def column_type(table: DataFrame, name: str) -> str:
+    """The SQL type of a column, found as Spark would find it."""
+    return dict(table.dtypes).get(name) or table.select(name).dtypes[0][1]
+
+
+def event_time(table: DataFrame, name: str) -> Column:
+    """A column of timestamps or numbers as epoch milliseconds. Without a zone, a time is UTC."""
+    kind, time = column_type(table, name), F.col(name)
+    if kind == "timestamp_ntz":
+        since_epoch = time - F.lit("1970-01-01").cast(kind)
+        return F.floor(since_epoch.cast("decimal(19, 6)") * SECOND_MS).cast("long")
+    return F.unix_millis(time) if kind == "timestamp" else time.cast("long")
 
 
 def project_events(
@@ -32,14 +60,14 @@ def project_events(
 ) -> DataFrame:
     """Narrow a table with other column names to the four columns that identify an event.
 
-    ``time`` holds epoch milliseconds. Without a ``tie_break`` column, the events of one
-    millisecond are ordered by their code. A ``log_day`` column is kept, because a table that is
+    ``time`` holds epoch milliseconds or timestamps. Without a ``tie_break`` column, the events of
+    one millisecond are ordered by their code. A ``log_day`` column is kept, because a table that is
     laid out by it can skip whole days.
     """
     sequence_number = F.col(tie_break) if tie_break else F.lit(0)
     return table.select(
         F.col(player).cast("long").alias("player_uid"),
-        F.col(time).cast("long").alias("time_ms"),
+        event_time(table, time).alias("time_ms"),
         sequence_number.cast("long").alias("event_id"),
         F.col(code).cast("long").alias("logtype"),
         *[name for name in table.columns if name == "log_day"],

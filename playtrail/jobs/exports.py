@@ -65,7 +65,7 @@ def export_dropout_audience(
 
 
 def run_named_log_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Export the log with player and event names, and read it back."""
     return export_named_log(
@@ -73,6 +73,7 @@ def run_named_log_export(
         read_table(spark, data_dir, "player_profiles"),
         read_table(spark, data_dir, "log_types"),
         output or new_folder(spark, "export"),
+        overwrite=overwrite,
     )
 
 
@@ -81,8 +82,9 @@ def run_dropout_audience_export(
     data_dir: str,
     window: AnalysisWindow = STANDARD_WINDOW,
     output: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Export the players who dropped out on the start day and stayed away."""
     profiles = read_table(spark, data_dir, "player_profiles")
     folder = output or new_folder(spark, "export")
-    return export_dropout_audience(read_log(spark, data_dir), profiles, window, folder)
+    return export_dropout_audience(read_log(spark, data_dir), profiles, window, folder, overwrite)

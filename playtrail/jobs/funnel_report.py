@@ -93,8 +93,10 @@ def run_funnel_report_export(
     data_dir: str,
     window: AnalysisWindow = STANDARD_WINDOW,
     output: str | None = None,
+    name: str | None = None,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write the start day's funnel report as CSV and read it back."""
     folder = output or new_folder(spark, "report")
-    path = write_funnel_report(read_log(spark, data_dir), window, folder)
+    path = write_funnel_report(read_log(spark, data_dir), window, folder, name, overwrite=overwrite)
     return export_reader(spark, REPORT_SCHEMA).load(path)

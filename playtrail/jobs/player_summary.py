@@ -6,60 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import NEW_USER, player_rows
-from playtrail.functions.times import DAY_MS, floor_to
+from playtrail.functions.times import DAY_MS, floor_div
 from playtrail.sources.parquet import read_log
 from playtrail.sources.tables import UpsertTable
-from playtrail.workspace import new_folder
+from playtrail.workspace import new_folder, scratch_table
 
 # The active dates themselves are stored, because late rows bring the same date in several loads.
+# ``load_rows`` is what the player's latest load, that of ``load_day``, has added to ``n_rows``.
 _SCHEMA = (
     "player_uid bigint, first_ms bigint, last_ms bigint, new_user_ms bigint, "
-    "days array<date>, n_rows bigint"
+    "days array<date>, n_rows bigint, load_day bigint, load_rows bigint"
 )
 
 
 class PlayerSummary:
-    """The summary table at ``path``. A load is the rows that were stored on one UTC date."""
+    """The summary table at ``path``. A load is the rows that were stored on one UTC date.
+
+    Loads are applied in date order. The latest one may still be filling, so it can be applied
+    again, whole, and then takes the place of what it gave before. An earlier one is final: applying
+    it again changes nothing, and one that was skipped is an error.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = UpsertTable(spark, path, _SCHEMA, keys=["player_uid"])
 
-    def apply_load(self, load: DataFrame, last_stored_ms: int) -> None:
-        """Insert the load's new players and update the known ones.
+    def catch_up(self, log: DataFrame) -> None:
+        """Apply the latest load again, and all that the log has gained after it."""
+        if (open_day := self.table.last_batch()) is not None:
+            log = log.where(F.col("stored_ms") >= open_day * DAY_MS)
+        self.apply_loads(log)
 
-        The load's greatest ``stored_ms`` is committed with it and marks how far the table has got.
-        So a repeated load changes nothing, and a day that was applied while it was still filling
-        adds only its newer rows. An unseen load from before the mark is an error.
-        """
+    def apply_loads(self, rows: DataFrame) -> None:
+        """Apply the whole loads in ``rows``, which are read once, with one commit for each."""
         time = F.col("time_ms")
-        arrived = (
-            player_rows(self._not_yet_applied(load))
-            .groupBy("player_uid")
+        loads = scratch_table(
+            player_rows(rows)
+            .groupBy(floor_div(F.col("stored_ms"), DAY_MS).alias("load_day"), "player_uid")
             .agg(
                 F.min(time).alias("first_ms"),
                 F.max(time).alias("last_ms"),
                 F.min(F.when(F.col("logtype") == NEW_USER, time)).alias("new_user_ms"),
                 F.collect_set("log_day").alias("days"),
-                F.count("*").alias("n_rows"),
+                F.count("*").alias("load_rows"),
             )
+            .sortWithinPartitions("load_day")
         )
-        both = arrived.alias("new").join(self.table.read().alias("old"), "player_uid", "left")
-        updated = both.select(
+        for (day,) in sorted(loads.select("load_day").distinct().collect()):
+            self._upsert(loads.where(F.col("load_day") == day), day)
+
+    def _upsert(self, load: DataFrame, day: int) -> None:
+        """Insert the load's new players and update the known ones that it changes."""
+        known = self.table.read(matching=load.select("player_uid"))
+        both = load.alias("new").join(known.alias("old"), "player_uid", "left")
+        counted = F.when(F.col("old.load_day") == day, F.col("old.load_rows")).otherwise(0)
+        gained = F.col("new.load_rows") - counted
+        updated = both.where(gained > 0).select(
             "player_uid",
             F.least("new.first_ms", "old.first_ms").alias("first_ms"),
             F.greatest("new.last_ms", "old.last_ms").alias("last_ms"),
             F.least("new.new_user_ms", "old.new_user_ms").alias("new_user_ms"),
             F.coalesce(F.array_union("old.days", "new.days"), "new.days").alias("days"),
-            (F.col("new.n_rows") + F.coalesce("old.n_rows", F.lit(0))).alias("n_rows"),
+            (F.coalesce("old.n_rows", F.lit(0)) + gained).alias("n_rows"),
+            "new.load_day",
+            "new.load_rows",
         )
-        self.table.upsert(updated, batch=last_stored_ms)
-
-    def catch_up(self, log: DataFrame) -> None:
-        """Apply, load by load, everything that the log has gained since the last run."""
-        stored = F.col("stored_ms")
-        loads = self._not_yet_applied(log).groupBy(floor_to(stored, DAY_MS)).agg(F.max(stored))
-        for midnight_ms, last_stored_ms in sorted(loads.collect()):
-            self.apply_load(log.where(stored.between(midnight_ms, last_stored_ms)), last_stored_ms)
+        self.table.upsert(updated, batch=day, amend=True)
 
     def read(self) -> DataFrame:
         """One row per player."""
@@ -68,10 +79,6 @@ class PlayerSummary:
             "player_uid", "first_ms", "last_ms", "new_user_ms", active_days, "n_rows"
         )
 
-    def _not_yet_applied(self, rows: DataFrame) -> DataFrame:
-        mark = self.table.last_batch()
-        return rows if mark is None else rows.where(F.col("stored_ms") > mark)
-
 
 def run_player_summary_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playtrail.events import NEW_USER
-from playtrail.plans.windows import active_players, new_users
-from playtrail.sources.parquet import read_log
+from playtrail.events import NEW_USER, EventColumns, column_type
+from playtrail.sources.parquet import read_log, read_table
 from playtrail.window import STANDARD_WINDOW, AnalysisWindow
 
 # For each day: the active players, the start day's new users among them, and the players absent.
@@ -26,20 +27,53 @@ NEW_USER_ACTIVITY = {
     """,
 }
 
+# The table ``events`` of web activity has its own column names, timestamps and text codes.
+WEB_EVENTS = EventColumns(time="ts", player="user_id", code="event_type")
+WEB_WINDOW = AnalysisWindow(date(2024, 1, 1))
 
-def register_views(log: DataFrame, window: AnalysisWindow, new_user_code: int = NEW_USER) -> None:
-    """Name the window's rows ``log3``, its players ``players`` and its new users ``new_user``."""
-    window.rows(log).createOrReplaceTempView("log3")
-    active_players(log, window).createOrReplaceTempView("players")
-    new_users(log, window, new_user_code).createOrReplaceTempView("new_user")
+# For each day and kind of web event: its rows, its players, and their share of all players.
+EVENT_REACH = {
+    "event_reach": """
+        SELECT *, n_players / (SELECT count(*) FROM players) AS reach
+        FROM (
+            SELECT dayid, event_type, sum(n_rows) AS n_rows, sum(n_props) AS n_props,
+                count(*) AS n_players, count(n.is_new) AS n_new
+            FROM (
+                SELECT dayid, event_type, user_id, count(*) AS n_rows, count(props) AS n_props
+                FROM log3 GROUP BY dayid, event_type, user_id
+            ) p
+            LEFT JOIN (SELECT user_id, true AS is_new FROM new_user) n ON p.user_id <=> n.user_id
+            GROUP BY dayid, event_type
+        )
+    """,
+}
+
+
+def register_views(
+    log: DataFrame,
+    window: AnalysisWindow,
+    new_user_code: int | str = NEW_USER,
+    columns: EventColumns = EventColumns(),
+) -> None:
+    """Name the window's rows ``log3``, its players ``players`` and its new users ``new_user``.
+
+    The views keep the table's own column names and types.
+    """
+    rows = window.rows(log, columns.time)
+    is_new = F.col(columns.code) == F.lit(new_user_code).cast(column_type(log, columns.code))
+    registrations = window.day_rows(log, clock=columns.time).where(is_new)
+    rows.createOrReplaceTempView("log3")
+    rows.select(columns.player).distinct().createOrReplaceTempView("players")
+    registrations.select(columns.player).distinct().createOrReplaceTempView("new_user")
 
 
 def sql_over_views(
     log: DataFrame,
     statements: Mapping[str, str],
     window: AnalysisWindow,
-    new_user_code: int = NEW_USER,
+    new_user_code: int | str = NEW_USER,
     parameters: Mapping[str, object] | None = None,
+    columns: EventColumns = EventColumns(),
 ) -> DataFrame:
     """Run SQL statements in order over the window's views, and return the last result.
 
@@ -49,7 +83,7 @@ def sql_over_views(
     """
     if not statements:
         raise ValueError("there is no statement to run")
-    register_views(log, window, new_user_code)
+    register_views(log, window, new_user_code, columns)
     values = {"start_ms": window.start_ms, "end_ms": window.end_ms, "new_user_code": new_user_code}
     for name, text in statements.items():
         result = log.sparkSession.sql(text, args={**values, **(parameters or {})})
@@ -62,3 +96,17 @@ def run_sql_over_views(
 ) -> DataFrame:
     """How many of the start day's new users are active on each day, by SQL over the views."""
     return sql_over_views(read_log(spark, data_dir), NEW_USER_ACTIVITY, window)
+
+
+def run_mapped_table_views(
+    spark: SparkSession,
+    data_dir: str,
+    window: AnalysisWindow = WEB_WINDOW,
+    table: str = "events",
+    columns: EventColumns = WEB_EVENTS,
+    new_user_code: int | str = "signup",
+    statements: Mapping[str, str] = EVENT_REACH,
+) -> DataFrame:
+    """The daily reach of each kind of web event, by SQL over views of a table with other names."""
+    source = read_table(spark, data_dir, table)
+    return sql_over_views(source, statements, window, new_user_code, columns=columns)

@@ -8,15 +8,27 @@ Everything else survives, including quotes, line breaks and outer spaces.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from playtrail.sources.files import create_file, join_path, list_names
+from playtrail.sources.files import (
+    create_file,
+    exists,
+    is_folder,
+    join_path,
+    list_names,
+    move_files,
+)
 
 ENCODING = "GB2312"
 
+# The encodings that Spark 4 accepts without a change of its settings.
+_SPARK_ENCODINGS = {"ISO-8859-1", "US-ASCII", "UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
+_EXPORT_FILE = re.compile(r"_SUCCESS|part-\d+[\w-]*\.csv")
+
 # A file with quoted line breaks has to be read by one task, so files are kept moderate in size.
 _ROWS_PER_FILE = 1_000_000
 
@@ -31,33 +43,37 @@ _DIALECT = {
 
 
 def export_csv(
-    table: DataFrame, folder: str, name: str, *, overwrite: bool = False, **options
+    table: DataFrame,
+    folder: str,
+    name: str,
+    *,
+    overwrite: bool = False,
+    header: bool = True,
+    encoding: str = ENCODING,
 ) -> str:
-    """Export ``table`` under ``folder``/``name``, and return the folder of its files.
+    """Export ``table`` as the folder ``folder``/``name``, and return its path.
 
-    That folder is ``version=1``. An existing export is an error unless ``overwrite`` is set; the
-    next version then takes its place once it is complete. Earlier versions are not deleted, so
-    neither a failed run nor a mistyped name can cost data. ``options`` are those of
-    :func:`write_csv`.
+    A name in use is an error unless ``overwrite`` is set. The new export is then written in full
+    before it takes the place of the old one, so a plain read gives only the new rows. The old part
+    files are kept in a subfolder ``_replaced-<id>``, which readers skip, so neither a failed run
+    nor a mistyped name can cost data. Other files in the folder are left where they are. Only a
+    complete export has a ``_SUCCESS`` file.
     """
-    spark = table.sparkSession
-    if not overwrite and (existing := current_export(spark, folder, name)):
-        raise FileExistsError(f"there is already an export at {existing}")
-    version = max(_versions(spark, folder, name), default=0) + 1
-    path = join_path(folder, name, f"version={version}")
-    write_csv(table, path, **options)
+    spark, path = table.sparkSession, join_path(folder, name)
+    if not exists(spark, path):
+        write_csv(table, path, header=header, encoding=encoding)
+        return path
+    if not is_folder(spark, path) or (list_names(spark, path) and not overwrite):
+        raise FileExistsError(f"{path} is already in use")
+
+    run = uuid.uuid4().hex
+    draft = join_path(path, f"_draft-{run}")
+    write_csv(table, draft, header=header, encoding=encoding)
+    move_files(spark, _export_files(spark, path), path, join_path(path, f"_replaced-{run}"))
+    move_files(spark, reversed(_export_files(spark, draft)), draft, path)
     return path
 
 
-def current_export(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The folder of the newest complete export of that name, if there is one."""
-    for version in sorted(_versions(spark, folder, name), reverse=True):
-        path = join_path(folder, name, f"version={version}")
-        if "_SUCCESS" in list_names(spark, path, include_hidden=True):
-            return path
-    return None
-
-
 def write_csv(
     table: DataFrame,
     path: str,
@@ -67,7 +83,7 @@ def write_csv(
     encoding: str = ENCODING,
 ) -> None:
     """Write ``table`` as part files in the new folder ``path``."""
-    _allow_any_encoding(table.sparkSession)
+    _allow_encoding(table.sparkSession, encoding)
     (
         table.write.partitionBy(*partition_by)
         .options(header=header, encoding=encoding, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
@@ -86,16 +102,17 @@ def export_reader(
     spark: SparkSession, schema: StructType | str, encoding: str = ENCODING
 ) -> DataFrameReader:
     """A reader for exports. It fails on a line that does not fit ``schema`` instead of guessing."""
-    _allow_any_encoding(spark)
+    _allow_encoding(spark, encoding)
     options = {"header": True, "encoding": encoding, "multiLine": True, "mode": "FAILFAST"}
     return spark.read.format("csv").schema(schema).options(**options, **_DIALECT)
 
 
-def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
-    entries = list_names(spark, join_path(folder, name))
-    return [int(found[1]) for entry in entries if (found := re.fullmatch(r"version=(\d+)", entry))]
+def _export_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that an export has put in a folder, its ``_SUCCESS`` first."""
+    return list(filter(_EXPORT_FILE.fullmatch, list_names(spark, path, include_hidden=True)))
 
 
-def _allow_any_encoding(spark: SparkSession) -> None:
-    # Spark 4 accepts only a few encodings by default. Reads are lazy, so this has to stay on.
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+def _allow_encoding(spark: SparkSession, encoding: str) -> None:
+    if encoding.upper() not in _SPARK_ENCODINGS:
+        # Reads are lazy, so this has to stay on.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")

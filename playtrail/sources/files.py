@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,29 @@ def list_names(spark: SparkSession, folder: str, include_hidden: bool = False) -
     return sorted(name for name in names if include_hidden or not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def move_files(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move files from one folder to another, in the order given. None is ever replaced."""
+    file_system, target_folder = _locate(spark, target)
+    file_system.mkdirs(target_folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        old, new = path(source, name), path(target, name)
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that lasts only as long as the application."""
     path = join_path(parent, f"playtrail-scratch-{uuid.uuid4().hex}")

@@ -1,23 +1,34 @@
-"""A folder of Parquet tables, each named ``<table>.parquet``."""
+"""A folder of Parquet tables, each named ``<table>.parquet`` or just ``<table>``.
+
+A table is one file, a folder of files, or the output of the extract or compaction job.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrail.sources.files import join_path, list_names
+from playtrail.sources.files import exists, join_path, list_names
+from playtrail.sources.tables import SnapshotTable
 
 LOG_TABLE = "common_log"
 _SUFFIX = ".parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table of the folder lies: one Parquet file, or a folder of them."""
+    """The usual place of a table in the folder."""
     return join_path(data_dir, name + _SUFFIX)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where any Parquet reader finds the current rows of a table."""
+    table = _find(spark, data_dir, name)
+    return table.location() if table.exists() else table.path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder, with the schema found in its files."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of the folder, with the schema that it was written with."""
+    table = _find(spark, data_dir, name)
+    return table.read() if table.exists() else spark.read.parquet(table.path)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +38,16 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_folder(spark: SparkSession, data_dir: str) -> list[str]:
     """Make every table of the folder queryable by its name, and return the names."""
-    entries = list_names(spark, data_dir)
-    names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+    names = [
+        entry.removesuffix(_SUFFIX)
+        for entry in list_names(spark, data_dir)
+        if entry.endswith(_SUFFIX) or SnapshotTable(spark, join_path(data_dir, entry)).exists()
+    ]
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
     return names
+
+
+def _find(spark: SparkSession, data_dir: str, name: str) -> SnapshotTable:
+    usual, bare = table_path(data_dir, name), join_path(data_dir, name)
+    return SnapshotTable(spark, usual if exists(spark, usual) or not exists(spark, bare) else bare)

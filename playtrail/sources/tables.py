@@ -8,20 +8,23 @@ lists what a retention job may clear. A table has one writer at a time.
 
 from __future__ import annotations
 
-import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.sources.files import create_file, join_path, list_names, read_bytes
+from playtrail.functions.times import DAY_MS, floor_div
+from playtrail.operators.joins import join_lookup
+from playtrail.sources.files import create_file, is_folder, join_path, list_names, read_bytes
 
-# Every so many batches are merged into one sorted folder, so that readers open fewer files.
+# Every so many batches are merged into one sorted folder, and every so many of those again. So the
+# folders that a reader opens, and the times that a row is rewritten, grow only logarithmically.
 BATCHES_PER_MERGE = 24
+_DAY_NO = "day_no"
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class _Commit:
     folder: str
     schema: dict
     batch: int | None
+    tier: int = 0
 
 
 class _CommittedTable:
@@ -42,7 +46,7 @@ class _CommittedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return any(self._history())
+        return is_folder(self.spark, self.path) and any(self._history())
 
     def unused_folders(self) -> list[str]:
         """The superseded and unfinished data folders. Ask only while no job is writing."""
@@ -75,11 +79,10 @@ class _CommittedTable:
     def _data_path(self, folder: str) -> str:
         return join_path(self.path, "data", folder)
 
-    def _scan(self, schema: StructType | str, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return empty(self.spark, schema)
-        paths = [self._data_path(commit.folder) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _contents(self, commit: _Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        rows = self.spark.read.schema(schema).parquet(self._data_path(commit.folder))
+        return rows.select(*schema.names)
 
     def _commit(
         self,
@@ -87,14 +90,16 @@ class _CommittedTable:
         *,
         batch: int | None = None,
         first_version: int | None = None,
+        tier: int = 0,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         version, folder = self._last_version() + 1, uuid.uuid4().hex
-        commit = _Commit(version, first_version or version, folder, rows.schema.jsonValue(), batch)
+        schema = rows.schema.jsonValue()
+        commit = _Commit(version, first_version or version, folder, schema, batch, tier)
         rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
         if check:
-            check(self._scan(rows.schema, [commit]))
+            check(self._contents(commit))
         create_file(self.spark, self._commit_path(version), json.dumps(asdict(commit)).encode())
 
 
@@ -116,9 +121,7 @@ class SnapshotTable(_CommittedTable):
 
     def read(self) -> DataFrame:
         """The current contents."""
-        current = self._current()
-        schema = StructType.fromJson(current.schema)
-        return self._scan(schema, [current]).select(*schema.names)
+        return self._contents(self._current())
 
     def _current(self) -> _Commit:
         if current := next(self._history(), None):
@@ -127,12 +130,24 @@ class SnapshotTable(_CommittedTable):
 
 
 class _BatchTable(_CommittedTable):
-    """A table that is written in batches with ascending numbers, each sorted by ``order``."""
+    """A table that is written in batches with ascending numbers, each sorted by ``order``.
+
+    With a ``time``, in epoch milliseconds, each batch has one folder per UTC day. A read can then
+    name any number of ``days``, counted from 1970, and no other folder is opened.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: Sequence[str],
+        time: Column | None = None,
+    ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.order = list(order)
+        self._layout = {} if time is None else {_DAY_NO: floor_div(time, DAY_MS)}
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied, if any."""
@@ -143,52 +158,104 @@ class _BatchTable(_CommittedTable):
         if commits := self._live_commits():
             self._merge(commits)
 
-    def _add_batch(self, rows: DataFrame, batch: int | None) -> None:
+    def _add_batch(self, rows: DataFrame, batch: int | None, amend: bool = False) -> None:
         last = self.last_batch()
-        if batch is not None and last is not None and batch <= last:
+        if batch is not None and last is not None and (batch < last or batch == last and not amend):
             if any(commit.batch == batch for commit in self._history()):
                 return
             raise ValueError(f"batch {batch} comes too late: {self.path} is at batch {last}")
-        self._commit(rows.sortWithinPartitions(*self.order), batch=batch)
-        if self._last_version() >= BATCHES_PER_MERGE:
-            recent = list(itertools.takewhile(_is_single_batch, self._history()))
-            if len(recent) >= BATCHES_PER_MERGE:
-                self._merge(recent)
+        if self._layout:
+            rows = rows.withColumns(self._layout).hint("rebalance", _DAY_NO)
+        rows = rows.sortWithinPartitions(*self._layout, *self.order)
+        self._commit(rows, batch=batch, partition_by=list(self._layout))
+        while self._last_version() >= BATCHES_PER_MERGE:
+            recent = self._live_commits()[:BATCHES_PER_MERGE]
+            if len(recent) < BATCHES_PER_MERGE or recent[0].tier < recent[-1].tier:
+                return
+            self._merge(recent)
 
     def _merge(self, commits: Sequence[_Commit]) -> None:
-        rows = self._combine(commits).orderBy(*self.order)
-        self._commit(rows, batch=commits[0].batch, first_version=commits[-1].first_version)
-
-    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The stored rows that have the same effect as these commits."""
-        return self._scan(self.schema, commits)
+        self._commit(
+            self._combine(self._scan(commits))
+            .withColumns(self._layout)
+            .orderBy(*self._layout, *self.order),
+            batch=commits[0].batch,
+            first_version=commits[-1].first_version,
+            tier=commits[-1].tier + 1,
+            partition_by=list(self._layout),
+        )
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """The fewest stored rows that have the same effect as these."""
+        return rows
+
+    def _scan(self, commits: Sequence[_Commit], days: Set[int] | None = None) -> DataFrame:
+        paths = [self._data_path(commit.folder) for commit in commits]
+        if days is not None:
+            wanted = {f"{_DAY_NO}={day}" for day in days}
+            paths = [
+                join_path(path, name)
+                for path in paths
+                for name in list_names(self.spark, path)
+                if name in wanted or not name.startswith(_DAY_NO)
+            ]
+        if not paths:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _select(
+        self, days: Set[int] | None, where: Column | None, matching: DataFrame | None
+    ) -> DataFrame:
+        rows = self._scan(self._live_commits(), days)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None and self.exists():
+            rows = join_lookup(rows, matching, matching.columns, "left_semi")
+        return self._combine(rows)
 
 
 class AppendTable(_BatchTable):
-    """A table that only gains rows. A filter on the first ``order`` column skips most files."""
+    """A table that only gains rows."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. A numbered batch that is already there is not added again."""
         self._add_batch(rows, batch)
 
-    def read(self) -> DataFrame:
-        """All rows added so far."""
-        return self._combine(self._live_commits())
+    def read(
+        self,
+        days: Set[int] | None = None,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """All rows, or those of some ``days`` that meet ``where`` and agree with ``matching``."""
+        return self._select(days, where, matching)
 
 
 class UpsertTable(_BatchTable):
     """A table with one row per key. A batch writes only what it changes, and the last change holds.
 
-    Files are sorted by ``keys`` and a filter on them reaches the scan. With a time as the first
-    key, looking up a few days of a long table reads little else.
+    Files are sorted by ``keys``, and the ``time`` must follow from them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, version bigint, sign bigint", order=keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        time: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, version bigint, sign bigint", keys, time)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, batch: int, instead_of: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, once per batch number.
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: int,
+        instead_of: DataFrame | None = None,
+        amend: bool = False,
+    ) -> None:
+        """Insert or update ``rows``, once per batch number; ``amend`` reopens the last batch.
 
         ``instead_of`` are stored rows that ``rows`` take the place of: those whose key does not
         recur are removed, and those that recur unchanged are not written again.
@@ -202,25 +269,29 @@ class UpsertTable(_BatchTable):
                 .where(F.col("sign") != 0)
             )
         version = F.lit(self._last_version() + 1).cast("long")
-        self._add_batch(changes.withColumn("version", version), batch)
+        self._add_batch(changes.withColumn("version", version), batch, amend)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        latest = self._combine(self._live_commits())
+    def read(
+        self,
+        days: Set[int] | None = None,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current row of every key, or of the keys that the three arguments select.
+
+        ``where`` is a condition on the keys, and ``matching`` a table of some of the key columns.
+        They apply before versions are compared, so the rest of the table is not shuffled for that.
+        """
+        latest = self._select(days, where, matching)
         return latest.where(F.col("sign") > 0).drop("version", "sign")
 
-    def _combine(self, commits: Sequence[_Commit]) -> DataFrame:
-        changes = self._scan(self.schema, commits)
-        values = changes.drop(*self.keys, "version", "sign").columns
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        values = rows.drop(*self.keys, "version", "sign").columns
         latest = F.max(F.struct("version", "sign", *values)).alias("latest")
-        per_key = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return per_key.select(*changes.columns)
+        per_key = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return per_key.select(*rows.columns)
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which Spark can plan away."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _is_single_batch(commit: _Commit) -> bool:
-    return commit.first_version == commit.version

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import GAME_RESULT, NEW_USER, player_rows
-from playtrail.functions.times import DAY_MS, utc_day
+from playtrail.functions.times import DAY_MS, utc_day, utc_day_start
 from playtrail.operators.joins import join_lookup
-from playtrail.sources.daily import TouchedDays
+from playtrail.sources.daily import TouchedTimes
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import AppendTable, UpsertTable
 from playtrail.streaming.live_table import LiveTable
 from playtrail.workspace import checkpoint
 
 _SCHEMA = "player_uid bigint, cohort_day date, new_user_ms bigint, activated_ms bigint"
+_RESULT_SCHEMA = "player_uid bigint, time_ms bigint"
 _KEY = ["cohort_day", "player_uid"]
 
 
@@ -27,9 +28,12 @@ class NewUserActivation(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.activations = UpsertTable(spark, join_path(folder, "activations"), _SCHEMA, _KEY)
+        midnight = utc_day_start(F.col("cohort_day"))
+        self.activations = UpsertTable(
+            spark, join_path(folder, "activations"), _SCHEMA, _KEY, midnight
+        )
         self.results = AppendTable(
-            spark, join_path(folder, "results"), "player_uid bigint, time_ms bigint", ["time_ms"]
+            spark, join_path(folder, "results"), _RESULT_SCHEMA, ["time_ms"], F.col("time_ms")
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,12 +44,9 @@ class NewUserActivation(LiveTable):
         is_result = F.col("logtype") == GAME_RESULT
         self.results.append(batch.where(is_result).select("player_uid", "time_ms"), batch_id)
 
-        days = TouchedDays.of(batch)
-        stored = (
-            self.activations.read()
-            .where(days.include(F.col("cohort_day"), days_before=1))
-            .join(batch.select("player_uid").distinct(), "player_uid", "left_semi")
-        )
+        touched = TouchedTimes.of(batch, F.col("time_ms"))
+        players = checkpoint(batch.select("player_uid").distinct())
+        stored = self.activations.read(touched.widened(DAY_MS, 0).days, matching=players)
         arrived = batch.where(~is_result).select("log_day", "player_uid", "time_ms")
         registrations = checkpoint(
             stored.select(*_KEY, "new_user_ms")
@@ -53,8 +54,7 @@ class NewUserActivation(LiveTable):
             .groupBy(*_KEY)
             .agg(F.min("new_user_ms").alias("new_user_ms"))
         )
-        time = F.col("time_ms")
-        results = self.results.read().where(days.are_near(time, time, DAY_MS))
+        results = self.results.read(touched.widened(DAY_MS, DAY_MS).days)
         self.activations.upsert(_match(registrations, results), batch_id, instead_of=stored)
 
     def read(self) -> DataFrame:

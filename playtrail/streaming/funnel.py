@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import EVENT_KEY, EVENT_SCHEMA, PLAYER_DAY, dated_rows
+from playtrail.functions.times import utc_day_start
 from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.operators.funnel import funnel_depths
 from playtrail.operators.joins import join_lookup
-from playtrail.sources.daily import TouchedDays
+from playtrail.sources.daily import TouchedTimes
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import AppendTable, UpsertTable
 from playtrail.streaming.live_table import LiveTable
@@ -29,7 +30,9 @@ class FunnelDepths(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, spec: FunnelSpec = MATCH_FLOW) -> None:
         super().__init__(spark, folder)
         self.spec = spec
-        self.moves = AppendTable(spark, join_path(folder, "moves"), EVENT_SCHEMA, ["time_ms"])
+        self.moves = AppendTable(
+            spark, join_path(folder, "moves"), EVENT_SCHEMA, ["time_ms"], F.col("time_ms")
+        )
         self.depths = UpsertTable(
             spark, join_path(folder, "depths"), _SCHEMA, keys=["log_day", "player_uid"]
         )
@@ -42,8 +45,7 @@ class FunnelDepths(LiveTable):
         self.moves.append(batch.where(is_move).select(*EVENT_KEY), batch_id)
 
         touched = checkpoint(batch.select(*PLAYER_DAY).distinct())
-        time = F.col("time_ms")
-        same_days = self.moves.read().where(TouchedDays.of(touched).are_near(time, time, 0))
+        same_days = self.moves.read(TouchedTimes.of(touched, utc_day_start(F.col("log_day"))).days)
         moves = join_lookup(dated_rows(same_days), touched, PLAYER_DAY, "inner")
         # A row without a code gives a depth of 0 to a player-day that has no move.
         rows = moves.unionByName(touched, allowMissingColumns=True)

@@ -6,53 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import NEW_USER
-from playtrail.functions.times import HOUR_MS, floor_to
+from playtrail.functions.times import HOUR_MS
+from playtrail.operators.joins import join_null_safe
+from playtrail.sources.daily import TouchedTimes
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import UpsertTable
 from playtrail.streaming.live_table import LiveTable
 from playtrail.workspace import checkpoint
 
 _SCHEMA = "hour_ms bigint, n_rows bigint, n_players bigint, new_users bigint"
+_VISIT_SCHEMA = "hour_ms bigint, player_uid bigint, is_new boolean"
+_VISIT = ["hour_ms", "player_uid"]
 
 
 class HourlyActivity(LiveTable):
     """Exact counts per UTC hour. Each batch writes only the hours that it changes.
 
-    Spark's state holds one small entry per player and hour. By default no row is too late and
-    entries are kept for good. With ``lateness``, such as ``"7 days"``, an hour is closed that long
-    after its end: its entries are dropped, and so are any rows that still come for it.
+    No row is too late, so nothing can be forgotten. Who was seen in which hour is therefore kept in
+    a stored table, not in Spark's state. A batch is reduced to one row per player and hour before
+    any shuffle, and only those rows are looked up.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lateness = lateness
-        self.hours = UpsertTable(spark, join_path(folder, "hours"), _SCHEMA, keys=["hour_ms"])
+        self.hours = UpsertTable(spark, join_path(folder, "hours"), _SCHEMA, ["hour_ms"])
+        self.visits = UpsertTable(
+            spark, join_path(folder, "visits"), _VISIT_SCHEMA, _VISIT, F.col("hour_ms")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour_end = F.timestamp_millis(floor_to(F.col("time_ms"), HOUR_MS) + HOUR_MS)
-        rows = stream.where(F.col("time_ms").isNotNull()).select(
-            hour_end.alias("hour_end"), "player_uid", "logtype"
-        )
-        if self.lateness:
-            rows = rows.withWatermark("hour_end", self.lateness)
+        time = F.col("time_ms")
+        # The very first hour of the 64-bit range would start just before it.
+        hour = F.coalesce(F.try_subtract(time, F.pmod(time, F.lit(HOUR_MS))), F.lit(-(2**63)))
+        is_new = F.col("logtype").eqNullSafe(NEW_USER).alias("is_new")
+        return stream.where(time.isNotNull()).select(hour.alias("hour_ms"), "player_uid", is_new)
 
-        # Every row adds to n_rows, but to the other figures only once per player and hour.
-        is_new = F.col("logtype") == NEW_USER
-        figures = F.when(is_new, F.lit(["n_players", "new_users"])).otherwise(F.lit(["n_players"]))
-        firsts = rows.withColumn("figure", F.explode(figures)).drop("logtype").dropDuplicates()
-        marks = firsts.drop("player_uid").union(rows.select("hour_end", F.lit("n_rows")))
-        names = ["n_rows", "n_players", "new_users"]
-        return (
-            marks.groupBy("hour_end")
-            .agg(*[F.count_if(F.col("figure") == name).alias(name) for name in names])
-            .select((F.unix_millis("hour_end") - HOUR_MS).alias("hour_ms"), *names)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        hour, figures = F.col("hour_ms"), ["n_rows", "n_players", "new_users"]
+        arrived = checkpoint(
+            batch.groupBy(_VISIT).agg(F.count("*").alias("n_rows"), F.max("is_new").alias("is_new"))
         )
+        touched = TouchedTimes.of(arrived, hour)
+        is_touched = touched.may_include(hour, hour)
+        known = self.visits.read(touched.days, is_touched, arrived.select(_VISIT))
+        first_seen = F.col("was_new").isNull()
+        newly_new = F.col("is_new") & ~F.col("was_new").eqNullSafe(True)
+        met = checkpoint(join_null_safe(arrived, known.toDF(*_VISIT, "was_new"), _VISIT, "left"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark's state only advances if the batch is computed, even one that the table already has.
-        self.hours.upsert(checkpoint(batch), batch_id)
+        stored = self.hours.read(where=is_touched)
+        gains = met.select(hour, "n_rows", first_seen.cast("long"), newly_new.cast("long"))
+        totals = stored.union(gains).groupBy(hour).agg(*[F.sum(n).alias(n) for n in figures])
+        # The counts go first. Were the visits stored before a stop, the rerun would count nobody.
+        self.hours.upsert(totals, batch_id, instead_of=stored)
+        self.visits.upsert(met.where(first_seen | newly_new).select(*_VISIT, "is_new"), batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -7,12 +7,13 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playtrail.events import LOG_SCHEMA
 from playtrail.sources.files import join_path
-from playtrail.sources.parquet import LOG_TABLE, table_path
+from playtrail.sources.parquet import LOG_TABLE, table_files
 from playtrail.sources.tables import SnapshotTable
-from playtrail.workspace import new_folder
+from playtrail.workspace import checkpoint, new_folder
 
 REPLAY_BATCHES = 3
 
@@ -24,7 +25,7 @@ def read_event_stream(
     reader = spark.readStream.schema(LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*StructType.fromDDL(LOG_SCHEMA).names)
 
 
 def replay_log(
@@ -52,15 +53,13 @@ class LiveTable(ABC):
     resumes where the last run stopped, and a batch that is delivered twice takes effect once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job; its output is handed to :meth:`apply` batch by batch."""
+        """Narrow the stream to what the job needs; :meth:`apply` gets that batch by batch."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,9 +73,9 @@ class LiveTable(ABC):
         """Start the job. ``trigger`` takes Spark's options, such as ``processingTime="1 hour"``."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", join_path(self.folder, "progress"))
-            .foreachBatch(self.apply)
+            .writeStream.option("checkpointLocation", join_path(self.folder, "progress"))
+            # A job uses its batch several times, and the source should be read only once.
+            .foreachBatch(lambda batch, batch_id: self.apply(checkpoint(batch), batch_id))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -92,4 +91,4 @@ class LiveTable(ABC):
         """Build the table by replaying the log of a data folder."""
         job = cls(spark, folder or new_folder(spark, "live"))
         copy_path = join_path(job.folder, "replay")
-        return job.catch_up(replay_log(spark, table_path(data_dir, LOG_TABLE), copy_path))
+        return job.catch_up(replay_log(spark, table_files(spark, data_dir, LOG_TABLE), copy_path))

@@ -6,38 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.events import player_rows
+from playtrail.functions.times import DAY_MS, floor_div
 from playtrail.operators.sessions import SESSION_GAP_MS, SPAN_SCHEMA, activity_spans, merge_spans
-from playtrail.sources.daily import TouchedDays
+from playtrail.sources.daily import TouchedTimes
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import UpsertTable
 from playtrail.streaming.live_table import LiveTable
+from playtrail.workspace import checkpoint
 
 
 class PlayerSessions(LiveTable):
     """One row per session, open ones included.
 
     A late row can extend any stored session or join two, so none is ever final. Each batch merges
-    its rows with its players' stored sessions around the same days, and replaces those.
+    its rows with its players' stored sessions around the same hours, and replaces those. A session
+    is filed under every day that it covers, so that it is found however long ago it began.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> None:
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
-        keys = ["start_ms", "end_ms", "player_uid"]
-        self.sessions = UpsertTable(spark, join_path(folder, "sessions"), SPAN_SCHEMA, keys)
+        self.sessions = UpsertTable(
+            spark,
+            join_path(folder, "sessions"),
+            f"{SPAN_SCHEMA}, later_day bigint",
+            keys=["start_ms", "end_ms", "player_uid", "later_day"],
+            time=F.coalesce(F.col("later_day") * DAY_MS, "start_ms"),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return player_rows(stream).select("player_uid", "time_ms", "log_day")
+        return player_rows(stream).select("player_uid", "time_ms")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_near = TouchedDays.of(batch).are_near(F.col("start_ms"), F.col("end_ms"), self.gap_ms)
-        players = batch.select("player_uid").distinct()
-        stored = self.sessions.read().where(is_near).join(players, "player_uid", "left_semi")
+        near = TouchedTimes.of(batch, F.col("time_ms")).widened(self.gap_ms, self.gap_ms)
+        is_near = near.may_include(F.col("start_ms"), F.col("end_ms"))
+        players = checkpoint(batch.select("player_uid").distinct())
+        filed = self.sessions.read(near.days, is_near, players)
+        stored = checkpoint(filed.drop("later_day").distinct())
         merged = merge_spans(stored.unionByName(activity_spans(batch)), self.gap_ms)
-        self.sessions.upsert(merged, batch_id, instead_of=stored)
+        self.sessions.upsert(_filed(merged), batch_id, instead_of=_filed(stored))
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read(where=F.col("later_day").isNull()).drop("later_day")
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    """Each session once for its first day, with a null ``later_day``, and once for each other."""
+    first, last = (floor_div(F.col(end), DAY_MS) for end in ("start_ms", "end_ms"))
+    each_day = sessions.withColumn("later_day", F.explode(F.sequence(first, last)))
+    return each_day.withColumn("later_day", F.nullif(F.col("later_day"), first))
 
 
 def run_stream_player_sessions(

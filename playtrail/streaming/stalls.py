@@ -9,7 +9,7 @@ from playtrail.events import EVENT_KEY, EVENT_ORDER, EVENT_SCHEMA, player_rows
 from playtrail.functions.times import MINUTE_MS, floor_to
 from playtrail.funnel_spec import MATCH_FLOW, FunnelSpec
 from playtrail.operators.joins import join_lookup
-from playtrail.sources.daily import TouchedDays
+from playtrail.sources.daily import TouchedTimes
 from playtrail.sources.files import join_path
 from playtrail.sources.tables import AppendTable, UpsertTable
 from playtrail.streaming.live_table import LiveTable
@@ -38,29 +38,26 @@ class StalledSteps(LiveTable):
         self.waiting_codes = list(spec.steps[step_no - 1])
         self.answer_codes = [*spec.steps[step_no], *(cancel.code for cancel in spec.cancels)]
         self.timeout_ms = timeout_ms
-        self.answers = AppendTable(spark, join_path(folder, "answers"), EVENT_SCHEMA, ["time_ms"])
-        self.alerts = UpsertTable(
-            spark, join_path(folder, "alerts"), EVENT_SCHEMA, keys=[*EVENT_ORDER, "player_uid"]
-        )
+        layout = (EVENT_SCHEMA, [*EVENT_ORDER, "player_uid"], F.col("time_ms"))
+        self.answers = AppendTable(spark, join_path(folder, "answers"), *layout)
+        self.alerts = UpsertTable(spark, join_path(folder, "alerts"), *layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         matters = F.col("logtype").isin(self.waiting_codes + self.answer_codes)
-        return player_rows(stream).where(matters).select(*EVENT_KEY, "log_day")
+        return player_rows(stream).where(matters).select(*EVENT_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_answer = F.col("logtype").isin(self.answer_codes)
-        self.answers.append(batch.where(is_answer).select(*EVENT_KEY), batch_id)
+        self.answers.append(batch.where(is_answer), batch_id)
 
-        days = TouchedDays.of(batch)
+        time = F.col("time_ms")
+        touched = TouchedTimes.of(batch, time)
+        before, after = touched.widened(self.timeout_ms, 0), touched.widened(0, self.timeout_ms)
         players = checkpoint(batch.select("player_uid").distinct())
-
-        def around_batch(table: DataFrame, margin_ms: int) -> DataFrame:
-            is_near = days.are_near(F.col("time_ms"), F.col("time_ms"), margin_ms)
-            return join_lookup(table.where(is_near), players, ["player_uid"], "inner")
-
-        stored = around_batch(self.alerts.read(), self.timeout_ms)
-        waiting = stored.unionByName(batch.where(~is_answer).select(*EVENT_KEY))
-        answers = around_batch(self.answers.read(), 2 * self.timeout_ms)
+        # New answers can end the alerts just before them, and new events meet answers just after.
+        stored = checkpoint(self.alerts.read(before.days, before.may_include(time, time), players))
+        answers = self.answers.read(after.days, after.may_include(time, time), players)
+        waiting = stored.unionByName(batch.where(~is_answer))
         alerts = unanswered(waiting, answers, self.timeout_ms)
         self.alerts.upsert(alerts, batch_id, instead_of=stored)
 

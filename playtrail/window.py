@@ -7,27 +7,40 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.events import column_type, event_time
 from playtrail.functions.times import DAY_MS, SECOND_MS, floor_div, utc_day, zone_names
 
 WINDOW_DAYS = 3
 
 
-def rows_between(log: DataFrame, first_ms: int, last_ms: int) -> DataFrame:
+def rows_between(log: DataFrame, first_ms: int, last_ms: int, clock: str = "time_ms") -> DataFrame:
     """The rows from ``first_ms`` to ``last_ms``, both included.
 
+    The column ``clock`` holds epoch milliseconds or timestamps; one without a zone is taken as UTC.
     The range is on the stored column, so it reaches the scan. If the log is laid out by
     ``log_day``, the folders of other days are not opened at all.
     """
-    rows = log.where(F.col("time_ms").between(first_ms, last_ms))
+    if column_type(log, clock).startswith("timestamp"):
+        first, after = (_timestamp(log, clock, ms) for ms in (first_ms, last_ms + 1))
+        rows = log.where((F.col(clock) >= first) & (F.col(clock) < after))
+    else:
+        rows = log.where(F.col(clock).between(first_ms, last_ms))
     if "log_day" in log.columns:
         first_day, last_day = (utc_day(F.lit(ms).cast("long")) for ms in (first_ms, last_ms))
         rows = rows.where(F.col("log_day").between(first_day, last_day))
     return rows
 
 
+def _timestamp(log: DataFrame, clock: str, time_ms: int) -> Column:
+    """An instant as a value of the same type as ``clock``."""
+    if column_type(log, clock) == "timestamp":
+        return F.timestamp_millis(F.lit(time_ms))
+    return F.lit(str(datetime(1970, 1, 1) + timedelta(milliseconds=time_ms))).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class AnalysisWindow:
     """From local midnight of ``start`` to local midnight ``days`` later, both ends included.
@@ -71,20 +84,20 @@ class AnalysisWindow:
         """Every day number that a row of the window can have."""
         return range(1, (self.end_ms - self.start_ms) // DAY_MS + 2)
 
-    def rows(self, log: DataFrame) -> DataFrame:
+    def rows(self, log: DataFrame, clock: str = "time_ms") -> DataFrame:
         """The window's rows: ``dayid``, counted from 1, and then every column of the log."""
-        return self._with_day_id(rows_between(log, self.start_ms, self.end_ms))
+        return self._with_day_id(rows_between(log, self.start_ms, self.end_ms, clock), clock)
 
-    def day_rows(self, log: DataFrame, dayid: int = 1) -> DataFrame:
+    def day_rows(self, log: DataFrame, dayid: int = 1, clock: str = "time_ms") -> DataFrame:
         """The rows of one numbered day. Only that day is read."""
         if dayid not in self.day_ids:
             raise ValueError(f"the window has no day {dayid}")
         first_ms = self.start_ms + (dayid - 1) * DAY_MS
         last_ms = min(first_ms + DAY_MS - 1, self.end_ms)
-        return self._with_day_id(rows_between(log, first_ms, last_ms))
+        return self._with_day_id(rows_between(log, first_ms, last_ms, clock), clock)
 
-    def _with_day_id(self, rows: DataFrame) -> DataFrame:
-        dayid = floor_div(F.col("time_ms") - self.start_ms, DAY_MS) + 1
+    def _with_day_id(self, rows: DataFrame, clock: str) -> DataFrame:
+        dayid = floor_div(event_time(rows, clock) - self.start_ms, DAY_MS) + 1
         return rows.select(dayid.alias("dayid"), "*")
 
 

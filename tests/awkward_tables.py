@@ -27,6 +27,9 @@ SCHEMAS = {
         {"funnel": _TEXT, "logtype": _LONG, "step_index": _INT, "cancel_to": _INT}
     ),
     "run_requests": pa.schema({"request_id": _LONG, "start_date": _TEXT, "time_zone": _TEXT}),
+    "events": pa.schema(
+        {"ts": pa.timestamp("us"), "user_id": _LONG, "event_type": _TEXT, "props": _TEXT}
+    ),
 }
 
 _GAME = [(1,), (2, 3), (4, 5), (8,), (9,)]
@@ -105,6 +108,16 @@ def _profiles():
     ]
 
 
+def _web_events():
+    """Events within a microsecond of the edges of the three days from 2024-01-01."""
+    rng = random.Random(3)
+    start, day = 1704067200 * 10**6, DAY * 1000
+    offsets = [-1, 0, day - 1, day, 2 * day, 3 * day, 3 * day + 999, 3 * day + 1000]
+    times = [None, *(start + offset for offset in offsets)]
+    choices = [times, PLAYERS, [None, "signup", "Signup", "click", ""], [None, "", "{}"]]
+    return [tuple(map(rng.choice, choices)) for _ in range(200)]
+
+
 _LOG_TYPES = [
     *[(code, f"对局{code}", "match") for code in (1, 2, 3, 4, 5, 6, 8, 9)],
     (7, None, None),
@@ -147,6 +160,7 @@ def write_awkward_tables(folder, seed=1):
         "log_types": _LOG_TYPES,
         "funnel_rules": [(name, *rule) for name, rules in _FUNNELS.items() for rule in rules],
         "run_requests": [(number, *request) for number, request in enumerate(_REQUESTS, -1)],
+        "events": _web_events(),
     }
     return _write(folder, tables)
 

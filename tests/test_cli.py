@@ -1,5 +1,7 @@
 """The command line, from arguments to files."""
 
+import re
+
 import pytest
 
 from playtrail.cli import main
@@ -8,8 +10,19 @@ from playtrail.jobs.funnel_report import REPORT_SCHEMA
 from playtrail.plans import windows_sql
 from playtrail.sources.csv_files import export_reader
 from playtrail.sources.tables import SnapshotTable
+from playtrail.streaming.funnel import FunnelDepths
 from playtrail.streaming.hourly import HourlyActivity
-from tests.support import HOUR, T0, assert_matches_sql, make_log, play, rows_of, write_log
+from playtrail.streaming.results_sql import FUNNEL_DEPTHS
+from tests.support import (
+    HOUR,
+    T0,
+    assert_matches_sql,
+    make_log,
+    play,
+    recorded_work,
+    rows_of,
+    write_log,
+)
 
 
 def run(command):
@@ -17,12 +30,12 @@ def run(command):
 
 
 def read_report(spark, path):
-    return export_reader(spark, REPORT_SCHEMA).load(f"{path}/version=1")
+    return export_reader(spark, REPORT_SCHEMA).load(str(path))
 
 
 def test_report_from_parquet(spark, awkward_dir, tmp_path, capsys):
     run(f"report --data {awkward_dir} --start 20171118 --output {tmp_path} --name r.csv")
-    assert capsys.readouterr().out.strip() == f"{tmp_path}/r.csv/version=1"
+    assert capsys.readouterr().out.strip() == f"{tmp_path}/r.csv"
     report = read_report(spark, tmp_path / "r.csv")
     assert_matches_sql(report, results_sql.FUNNEL_REPORT, awkward_dir)
 
@@ -42,6 +55,49 @@ def test_report_and_extract_from_a_database_with_its_own_column_names(spark, tmp
     run(f"extract {source} --split-by time --output {tmp_path}/copy")
     assert SnapshotTable(spark, f"{tmp_path}/copy").read().count() == 4
 
+    copy = f"--data {tmp_path} --table copy --time-column time"
+    with recorded_work(spark) as work:
+        run(f"report {copy} {columns} --start 20171118 --output {tmp_path} --name r --overwrite")
+    assert rows_of(read_report(spark, tmp_path / "r"), "player_uid", "depth") == [(2, 1)]
+    assert re.search(r"PartitionFilters: .*>= 2017-11-18.*<= 2017-11-18", work.plans[-1])
+
+
+@pytest.mark.parametrize("clock", ["millis", "stamp"])
+def test_sql_on_a_database_table_with_its_own_names_and_types(spark, tmp_path, clock):
+    url = f"jdbc:derby:{tmp_path}/game"
+    spark.range(-500, 500).selectExpr(
+        "id AS uid",
+        f"{T0} + id * {HOUR} AS millis",
+        "TIMESTAMP_NTZ '2017-11-18' + id * INTERVAL 1 HOUR AS stamp",
+        "if(id % 12 = 0, 'join', 'play') AS kind",
+    ).write.option("createTableColumnTypes", "kind VARCHAR(9)").jdbc(f"{url};create=true", "log")
+    counts = "count(kind), max(dayid), (SELECT sum(uid) FROM new_user)"
+    counts += ", (SELECT min(uid) FROM players)"
+    (tmp_path / "q.sql").write_text(f"SELECT * FROM (SELECT {counts} FROM log3) AS t(a, b, c, d)")
+    source = f"--jdbc-url {url} --table log --connections 4 --new-user-code join"
+    columns = f"--time-column {clock} --player-column uid --code-column kind"
+    run(f"sql {tmp_path}/q.sql {source} {columns} --start 20171118 --output {tmp_path}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/q.parquet")) == [(73, 4, 12, 0)]
+    if clock == "millis":
+        tasks = spark.table("log3").selectExpr("spark_partition_id() AS task")
+        assert max(rows_of(tasks.groupBy("task").count(), "count")) < (25,)
+
+
+def test_a_named_export_is_replaced_only_on_request(spark, awkward_dir, tmp_path):
+    command = f"run funnel_report_export --data {awkward_dir} --output {tmp_path} --name r"
+    run(f"{command} --start 20171119")
+    with pytest.raises(SystemExit):
+        run(f"{command} --start 20171118")
+    run(f"{command} --start 20171118 --overwrite")
+    assert_matches_sql(read_report(spark, tmp_path / "r"), results_sql.FUNNEL_REPORT, awkward_dir)
+
+
+def test_a_compacted_log_feeds_reports_and_streams(spark, awkward_dir, tmp_path):
+    run(f"run log_compaction --data {awkward_dir} --output {tmp_path}/common_log")
+    run(f"report --data {tmp_path} --start 20171118 --output {tmp_path} --name r")
+    assert_matches_sql(read_report(spark, tmp_path / "r"), results_sql.FUNNEL_REPORT, awkward_dir)
+    assert_matches_sql(FunnelDepths.from_history(spark, str(tmp_path)), FUNNEL_DEPTHS, awkward_dir)
+
 
 def test_a_named_query_is_listed_and_runs(spark, awkward_dir, tmp_path, capsys):
     run("list")
@@ -57,7 +113,7 @@ def test_sql_files_see_tables_views_and_each_other(spark, awkward_dir, tmp_path)
     (tmp_path / "top.sql").write_text("SELECT max(player_uid) AS player_uid FROM known")
     files = f"{tmp_path}/known.sql {tmp_path}/top.sql"
     run(f"sql {files} --data {awkward_dir} --start 20171118 --output {tmp_path} --csv")
-    top = export_reader(spark, "player_uid bigint").load(f"{tmp_path}/top.csv/version=1")
+    top = export_reader(spark, "player_uid bigint").load(f"{tmp_path}/top.csv")
     assert rows_of(top) == [(32,)]
 
 
@@ -85,7 +141,6 @@ def test_a_stream_catches_up_stops_and_resumes(spark, tmp_path):
     for player in (1, 2):
         write_log(tmp_path / "source" / f"{player}.parquet", play(1, [1]) + play(player, [2010]))
         run(f"stream hourly --source {tmp_path}/source --output {tmp_path}/live")
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert rows_of(HourlyActivity(spark, f"{tmp_path}/live").read()) == [(T0, 4, 2, 2)]
 
 

@@ -27,6 +27,7 @@ from tests.support import (
     plan_of,
     play,
     read_records,
+    recorded_work,
     row,
     rows_of,
     settings,
@@ -46,12 +47,17 @@ def flags(depth):
 def test_the_report_has_a_line_per_player_of_the_start_day(spark, tmp_path):
     log = make_log(spark, play(1, [1, 2, 4]) + play(None, [7]) + play(3, [1], start=T0 + DAY))
     path = write_funnel_report(log, STANDARD_WINDOW, f"{tmp_path}/")
-    assert re.fullmatch(rf"{tmp_path}/\d{{8}}_\d{{6}}_job_result_from_{T0}\.csv/version=1", path)
+    assert re.fullmatch(rf"{tmp_path}/\d{{8}}_\d{{6}}_job_result_from_{T0}\.csv", path)
     ((header, *lines),) = csv_lines(path)
     assert header == ["player_uid", "depth", "flags"]
     assert sorted(lines) == [["", "0", flags(0)], ["1", "3", flags(3)]]
 
 
+def test_the_report_of_an_empty_day_has_its_field_names(spark, tmp_path):
+    path = write_funnel_report(make_log(spark, []), STANDARD_WINDOW, str(tmp_path))
+    assert csv_lines(path) == [[["player_uid", "depth", "flags"]]]
+
+
 def test_the_transposed_report_orders_players_by_their_timelines(spark, tmp_path):
     rows = [row(1, T0 + 5, 1), row(2, T0 + 3, 1), row(2, T0 + 9, 2), row(3, T0 + 3, 1)]
     log = make_log(spark, rows)
@@ -76,7 +82,7 @@ def test_the_named_log_reads_back_as_gb2312_can_hold_it(spark, awkward_dir, eith
 
 def test_the_dropout_list_is_written_with_field_names(spark, sample_dir, tmp_path):
     audience = exports.run_dropout_audience_export(spark, sample_dir, output=str(tmp_path))
-    parts = csv_lines(tmp_path / "dropouts_20171118.csv" / "version=1")
+    parts = csv_lines(tmp_path / "dropouts_20171118.csv")
     assert all(part[0] == ["player_uid", "depth", "is_new", "channel"] for part in parts)
     written = [(int(line[0]), line[3]) for part in parts for line in part[1:]]
     assert sorted(written) == rows_of(audience.fillna(""), "player_uid", "channel")
@@ -186,7 +192,7 @@ def test_the_player_summary_takes_each_load_once(spark, tmp_path):
     restarted = PlayerSummary(spark, str(tmp_path))
     assert rows_of(restarted.read()) == [(1, T0 + 5, T0 + 5, None, 1, 2)]
     restarted.catch_up(make_log(spark, first + second))
-    restarted.apply_load(make_log(spark, first), last_stored_ms=T0 + 5)
+    restarted.apply_loads(make_log(spark, first))
     restarted.catch_up(make_log(spark, first + second))
     expected = [(1, T0 + 2, T0 + 5, T0 + 2, 1, 3), (2, T0 + DAY, T0 + DAY, None, 1, 1)]
     assert rows_of(restarted.read()) == expected
@@ -199,4 +205,21 @@ def test_a_day_that_was_still_filling_is_completed_by_the_next_run(spark, tmp_pa
     summary.catch_up(make_log(spark, rows))
     assert rows_of(summary.read()) == [(1, T0, T0 + 2000, None, 1, 3)]
     with pytest.raises(ValueError, match="too late"):
-        summary.apply_load(make_log(spark, [row(2, T0 - DAY, 1)]), last_stored_ms=T0 - DAY)
+        summary.apply_loads(make_log(spark, [row(2, T0 - DAY, 1)]))
+
+
+def test_a_row_that_lands_later_in_the_last_millisecond_seen_is_counted_once(spark, tmp_path):
+    first = [row(1, T0 + 5, 1)]
+    summary = PlayerSummary(spark, str(tmp_path))
+    summary.catch_up(make_log(spark, first))
+    for _ in range(2):
+        summary.catch_up(make_log(spark, [*first * 2, row(2, T0 + 5, 1), row(3, T0 + 9, 1)]))
+        assert rows_of(summary.read(), "player_uid", "n_rows") == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_a_small_load_shuffles_none_of_the_other_players(spark, tmp_path):
+    summary = PlayerSummary(spark, str(tmp_path))
+    summary.apply_loads(make_log(spark, [row(player, T0, 1) for player in range(3000)]))
+    with recorded_work(spark) as work:
+        summary.apply_loads(make_log(spark, [row(1, T0 + DAY, 1)]))
+    assert 0 < work.rows_shuffled < 30

@@ -13,7 +13,18 @@ from playtrail.streaming.live_table import read_event_stream
 from playtrail.streaming.sessions import PlayerSessions
 from playtrail.streaming.stalls import StalledSteps
 from tests.awkward_tables import awkward_log
-from tests.support import DAY, HOUR, MINUTE, T0, assert_matches_sql, row, rows_of, write_log
+from tests.support import (
+    DAY,
+    HOUR,
+    MINUTE,
+    T0,
+    assert_matches_sql,
+    play,
+    recorded_work,
+    row,
+    rows_of,
+    write_log,
+)
 
 FINAL_TABLES = {
     LogIngest: results_sql.INGESTED_EVENTS,
@@ -94,9 +105,37 @@ def test_a_late_registration_moves_the_activation_window(spark, tmp_path, delive
     assert times(deliver(job, row(1, T0, 2010))) == [(T0, None)]
 
 
-def test_an_hour_is_closed_only_if_a_lateness_is_set(spark, tmp_path, deliver):
-    job = HourlyActivity(spark, str(tmp_path / "live"), lateness="2 hours")
-    deliver(job, row(1, T0, 1), row(1, T0 + 9 * HOUR, 1))
-    deliver(job, row(1, T0 + 9 * HOUR, 2010))
-    hours = deliver(job, row(2, T0, 1), row(2, T0 + 8 * HOUR, 1))
-    assert rows_of(hours) == [(T0, 1, 1, 0), (T0 + 8 * HOUR, 1, 1, 0), (T0 + 9 * HOUR, 2, 1, 1)]
+def test_a_late_row_and_any_clock_count_in_their_own_hour(spark, tmp_path, deliver):
+    job = HourlyActivity(spark, str(tmp_path / "live"))
+    nanoseconds, earliest = T0 * 10**6, -(2**63)
+    deliver(job, row(1, T0, 1), row(None, T0, 2010), row(1, nanoseconds + 1, 1))
+    late = [row(1, T0, 2010), row(None, T0, 2010), row(2, T0 + HOUR - 1, None)]
+    hours = deliver(job, *late, row(1, nanoseconds, 1), row(1, earliest, 1))
+    assert rows_of(hours) == [(earliest, 1, 1, 0), (T0, 5, 3, 2), (nanoseconds, 2, 1, 0)]
+    assert not (tmp_path / "live" / "progress" / "state").exists()
+
+
+def test_hourly_counts_survive_a_stop_between_their_two_tables(spark, tmp_path, deliver):
+    def stop(*_):
+        raise RuntimeError("stopped before the visits were stored")
+
+    stopped, resumed = (HourlyActivity(spark, str(tmp_path / "live")) for _ in range(2))
+    stopped.visits.upsert = stop
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        deliver(stopped, row(1, T0, 2010))
+    assert rows_of(deliver(resumed, row(1, T0, 2010))) == [(T0, 2, 1, 1)]
+
+
+def test_a_huge_account_is_reduced_before_the_hourly_shuffle(spark, tmp_path, deliver):
+    with recorded_work(spark) as work:
+        deliver(HourlyActivity(spark, str(tmp_path / "live")), *play(1, [1] * 3000))
+    assert work.rows_shuffled < 50
+
+
+@pytest.mark.parametrize("kind", FINAL_TABLES)
+def test_a_small_batch_shuffles_none_of_the_history(spark, tmp_path, deliver, kind):
+    job, codes = kind(spark, str(tmp_path / "live")), [2010, 1, 2, 4, 9, 2]
+    deliver(job, *[r for n in range(2000) for r in play(n, codes, start=T0 + n % 2 * DAY)])
+    with recorded_work(spark) as work:
+        deliver(job, *play(0, codes, start=T0 + 1))
+    assert 0 < work.rows_shuffled < 100
