@@ -105,3 +105,56 @@ SELECT player_uid, min(time_ms) AS first_ms, max(time_ms) AS last_ms,
     count(*) AS n_rows
 FROM dated WHERE player_uid IS NOT NULL GROUP BY 1
 """
+
+COHORT_LIFETIME_VALUE = f"""
+WITH {DATED_CTE},
+parsed AS (
+    SELECT *, if(json_valid(extra), extra, NULL) -> '$.gems' AS amount
+    FROM dated WHERE logtype = 3003 AND player_uid IS NOT NULL
+),
+ledger AS (
+    SELECT player_uid, log_day, min(try_cast(amount AS BIGINT)) AS gems FROM parsed
+    WHERE json_type(amount) IN ('BIGINT', 'UBIGINT')
+        AND try_cast(amount AS BIGINT) BETWEEN 1 AND 2147483647
+    GROUP BY player_uid, log_day, time_ms, event_id
+),
+members AS (
+    SELECT player_uid, min(log_day) AS cohort_day
+    FROM dated WHERE logtype = 2010 AND player_uid IS NOT NULL GROUP BY 1
+),
+paid AS (
+    SELECT *, log_day - cohort_day AS later FROM ledger JOIN members USING (player_uid)
+    WHERE log_day >= cohort_day
+)
+SELECT cohort_day, day_offset, cohort_players, count(*) FILTER (later = day_offset) AS payments,
+    coalesce(sum(paid.gems) FILTER (later = day_offset), 0)::BIGINT AS gems,
+    count(DISTINCT player_uid) FILTER (later <= day_offset) AS payers_to_date,
+    coalesce(sum(paid.gems) FILTER (later <= day_offset), 0) / cohort_players AS value_per_player
+FROM (SELECT cohort_day, later AS day_offset FROM paid UNION SELECT cohort_day, 0 FROM members)
+JOIN (SELECT cohort_day, count(*) AS cohort_players FROM members GROUP BY 1) USING (cohort_day)
+LEFT JOIN paid USING (cohort_day)
+GROUP BY 1, 2, 3
+"""
+
+CLIENT_VERSION_HEALTH = f"""
+WITH {DATED_CTE},
+parsed AS (
+    SELECT *, if(logtype IN (2001, 2010) AND json_valid(extra), extra, NULL) -> '$.ver' AS ver
+    FROM dated WHERE player_uid IS NOT NULL AND logtype IS NOT NULL
+),
+distinct_events AS (
+    SELECT player_uid, log_day, time_ms, event_id, logtype,
+        min(nullif(ver ->> '$', '')) FILTER (json_type(ver) = 'VARCHAR') AS reported
+    FROM parsed GROUP BY ALL
+),
+versioned AS (
+    SELECT *, last_value(reported IGNORE NULLS)
+        OVER (PARTITION BY player_uid ORDER BY time_ms, event_id, logtype) AS client_version
+    FROM distinct_events
+)
+SELECT log_day, client_version, count(*) AS n_events, count(DISTINCT player_uid) AS n_players,
+    count(*) FILTER (logtype = 9001) AS crashes,
+    count(DISTINCT player_uid) FILTER (logtype = 9001) AS crashed_players,
+    (n_players - crashed_players) / n_players AS crash_free
+FROM versioned GROUP BY 1, 2
+"""

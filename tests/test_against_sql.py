@@ -2,7 +2,16 @@
 
 import pytest
 
-from playtrail.jobs import backfill, compaction, dumps, exports, funnel_report, player_summary
+from playtrail.jobs import (
+    backfill,
+    compaction,
+    dumps,
+    exports,
+    funnel_report,
+    payments,
+    player_summary,
+    versions,
+)
 from playtrail.jobs import results_sql as jobs_sql
 from playtrail.plans import (
     accounts,
@@ -46,6 +55,7 @@ STATEMENTS = {
     windows.run_active_players: windows_sql.ACTIVE_PLAYERS,
     windows.run_transposed_window_summary: windows_sql.TRANSPOSED_WINDOW_SUMMARY,
     views.run_sql_over_views: views_sql.NEW_USER_ACTIVITY,
+    views.run_mapped_table_views: views_sql.EVENT_REACH,
     requests.run_start_date_windows: requests_sql.START_DATE_WINDOWS,
     timelines.run_player_event_sequences: timelines_sql.PLAYER_EVENT_SEQUENCES,
     timelines.run_sort_users_by_sequence: timelines_sql.USERS_BY_SEQUENCE,
@@ -53,7 +63,7 @@ STATEMENTS = {
     funnel.run_ordered_funnel: funnel_sql.ORDERED_FUNNEL,
     funnel.run_funnel_with_cancel: funnel_sql.FUNNEL_WITH_CANCEL,
     funnel.run_funnel_flags: funnel_sql.FUNNEL_FLAGS,
-    funnel.run_funnel_games: funnel_sql.FUNNEL_GAMES,
+    funnel.run_funnel_rounds: funnel_sql.FUNNEL_ROUNDS,
     funnel.run_funnel_totals: funnel_sql.FUNNEL_TOTALS,
     funnel.run_flag_vector_sums: funnel_sql.FLAG_VECTOR_SUMS,
     funnel.run_games_per_day_distribution: funnel_sql.GAMES_PER_DAY_DISTRIBUTION,
@@ -85,6 +95,8 @@ STATEMENTS = {
     dumps.run_log_dump_merge: jobs_sql.MERGED_EVENTS,
     compaction.run_log_compaction: jobs_sql.COMPACTED_LOG,
     player_summary.run_player_summary_upsert: jobs_sql.PLAYER_SUMMARY,
+    payments.run_cohort_lifetime_value: jobs_sql.COHORT_LIFETIME_VALUE,
+    versions.run_client_version_health: jobs_sql.CLIENT_VERSION_HEALTH,
     exports.run_dropout_audience_export: jobs_sql.DROPOUT_AUDIENCE,
     ingest.run_stream_log_ingest: streaming_sql.INGESTED_EVENTS,
     live_funnel.run_stream_funnel_depths: streaming_sql.FUNNEL_DEPTHS,
