@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-import playtrail
-from playtrail.sources.files import create_file, create_session_folder, join_path
-from playtrail.workspace import scratch_table, shared_folder
+from playtrail.workspace import scratch_table, ship_package
 
 _ROWS_PER_SLICE = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -79,23 +72,3 @@ def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         starts = np.unique((np.cumsum(sizes) - sizes) // n_bytes, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
-
-
-@functools.cache
-def _ship_once(context: SparkContext) -> None:
-    root = Path(playtrail.__file__).parent
-    if not root.is_dir():
-        return  # It was imported from an archive, which spark-submit has shipped already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    path = join_path(create_session_folder(spark, shared_folder(spark)), "playtrail-tasks.zip")
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
