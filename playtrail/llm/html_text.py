@@ -105,15 +105,17 @@ class _Page:
 
     def content(self) -> set[Element]:
         """The roots of the subtrees that make up the article."""
-        path = list(_ancestry(self.densest[self.body][2]))
-        threshold = min(self.density[node] for node in path)
         titles = [node for node in self.elements if node.tag == "h1"]
-        if any(node.number > path[0].number for node in titles):
-            titles = []
-        above_title = set(_ancestry(titles[-1])) if titles else set()
+        # Where the page says that its article lies, a short one must not lose to a longer notice.
+        titled = _holders(self.elements, set(titles))
+        scopes = [node for node in titled if node.tag == "article"]
+        scopes = scopes or [node for node in self.elements if node.tag == "main"]
+        scopes = [node for node in scopes if self.counts[node].chars] or [self.body]
+        path = list(_ancestry(max(self.densest[node] for node in scopes)[2]))
+        threshold = min(self.density[node] for node in path)
         # The article does not extend beyond its own element, or the one it shares with its title.
         limits = [node for node in path if node.tag == "article"]
-        limits += [node for node in path if node in above_title or self._has_title(node)]
+        limits += [node for node in path if node in titled or node.tag == "main"]
         limit = limits[0] if limits else self.body
         if limit.tag == "article":
             return {limit}
@@ -127,7 +129,8 @@ class _Page:
         if limit is self.body:
             # Menus lower the threshold so far that any stray line of the page would pass it.
             chosen = {node for node in chosen if self._density_sum(node) >= self.density[path[0]]}
-        return {path[0], *chosen, *titles[-1:]}
+        leading = [node for node in titles if limit.number < node.number < path[0].number]
+        return {path[0], *chosen, *leading[-1:]}
 
     def blocks(self, roots: set[Element]) -> Iterator[str]:
         """The non-empty blocks of text below ``roots``, in page order."""
@@ -185,6 +188,14 @@ def _subtrees(elements: list[Element], roots: set[Element]) -> set[Element]:
     return members
 
 
+def _holders(elements: list[Element], held: set[Element]) -> set[Element]:
+    holders = set(held)
+    for element in reversed(elements):
+        if element in holders and element.parent:
+            holders.add(element.parent)
+    return holders
+
+
 def _count(elements: list[Element]) -> dict[Element, Counts]:
     links = {node for node in elements if node.tag == "a" and "href" in node.attributes}
     in_link = _subtrees(elements, links)
@@ -215,10 +226,7 @@ def _furniture(elements: list[Element]) -> set[Element]:
     both the page's title and most of its text.
     """
     marks = {element: mark for element in elements if (mark := _furniture_marks(element))}
-    titled: set[Element] = set()
-    for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in titled:
-            titled |= {element, element.parent}
+    titled = _holders(elements, {node for node in elements if node.tag in ("h1", "main")})
     if titled.isdisjoint(marks):
         return set(marks)
     counts = _count(elements)

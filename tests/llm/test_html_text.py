@@ -46,6 +46,12 @@ def test_the_title_marks_how_far_the_article_extends():
     assert main_text(page) == "\n".join(["Open", TEXT, TEXT, TEXT])
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_short_marked_article_wins_over_a_long_unmarked_notice(tag):
+    page = f"<div><p>{NOISE}</p></div><{tag}><h1>Open</h1><p>Brief.</p></{tag}>"
+    assert main_text(page) == "Open\nBrief."
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
@@ -76,7 +82,8 @@ def test_wrappers_and_the_articles_own_header_stay():
 def test_blocks_references_and_broken_markup():
     page = (
         '<script>t="</p>"</script><article><h2>A &amp;\n\t B&#33;</h3><p><b>un<i>closed<br>line'
-        '<p>See <a href="/x">this</a>, &lt;b&gt;.</span><ul><li>one<li>two</ul><table><tr><td>x<td>y'
+        '<p>See <a href="/x">this</a>, &lt;b&gt;.</span><ul><li>one<li>two</ul>'
+        "<table><tr><td>x<td>y"
     )
     assert main_text(page) == "A & B!\nunclosed\nline\nSee this, <b>.\none\ntwo\nx\ny"
 
