@@ -7,7 +7,6 @@ all that the stage before it kept. All but the last return the columns of ``docu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtrail.llm.credentials import redact_secrets
 from playtrail.llm.decontamination import drop_contaminated
@@ -35,7 +34,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a placeholder for each credential."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,12 +101,16 @@ def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = "[REDACTED]", reach: int = DEFAULT_REACH
+    docs: DataFrame,
+    placeholder: str = "[REDACTED]",
+    reach: int = DEFAULT_REACH,
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the findings in ``text`` replaced by ``placeholder``.
 
-    Findings that overlap share one placeholder. Documents that cannot hold a finding, null texts
-    among them, pass through unchanged and without a shuffle.
+    Findings that overlap share one placeholder, and ``length_column`` gets the new length of a text
+    that changes. Documents that cannot hold a finding, null texts among them, pass through without
+    a shuffle.
     """
     suspects = docs.where(_is_suspect())
     keyed = suspects.select(F.struct("*").alias("document"), document_key().alias("key"))
@@ -119,9 +123,13 @@ def redact_secrets(
     openers = F.filter(spans, lambda span, n: (n == 0) | (span["start"] > span["covered"]))
     rest = F.substring(text, F.array_max(spans["end"]) + 1, F.length(text))
     redacted = F.array_join(F.array_append(F.transform(openers, kept_before), rest), placeholder)
-    document = F.col("document").withField("text", F.coalesce(redacted, text))
-    changed = found.select(document.alias("document")).select("document.*")
-    return docs.where(~_is_suspect()).union(changed)
+    changed = F.col("document").withField("text", F.col("redacted"))
+    if length_column:
+        length = F.length("redacted").cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
+    document = F.when(F.isnull("redacted"), F.col("document")).otherwise(changed).alias("document")
+    scanned = found.withColumn("redacted", redacted).select(document).select("document.*")
+    return docs.where(~_is_suspect()).union(scanned)
 
 
 def _is_suspect() -> Column:
