@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,6 +28,8 @@ _ENDS_OPEN = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# Eight digits are already beyond any character, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, repr=False, slots=True)
@@ -43,7 +46,7 @@ class Element:
 def parse(html: str) -> list[Element]:
     """All elements in page order, the body first. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.elements
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ _FURNITURE_WORDS = frozenset(
     " newsletter notice pagination popup promo related replies reply share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class that starts with one of these describes its element's state or subject, not its kind.
+# What follows one of these in a class is its element's state or subject, not its kind.
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -246,7 +247,7 @@ def _furniture_marks(element: Element) -> frozenset[str]:
     if attributes := element.attributes:
         marks |= _FURNITURE_ROLES & {attributes.get("role")}
         for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if words and words[0] not in _STATE_WORDS:
-                marks |= _FURNITURE_WORDS.intersection(words)
+            words = map(str.lower, _NAME_WORD.findall(name))
+            own_words = itertools.takewhile(lambda word: word not in _STATE_WORDS, words)
+            marks |= _FURNITURE_WORDS.intersection(own_words)
     return marks

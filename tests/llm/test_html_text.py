@@ -88,6 +88,14 @@ def test_blocks_references_and_broken_markup():
     assert main_text(page) == "A & B!\nunclosed\nline\nSee this, <b>.\none\ntwo\nx\ny"
 
 
+def test_a_class_that_only_mentions_a_sidebar_is_none():
+    assert main_text(f'<div class="content-with-sidebar">{STORY}</div>') == TEXT
+
+
+def test_a_reference_of_thousands_of_digits():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
 @given(st.lists(st.sampled_from([*"<>/&#;![]-=\"' x", "<p>", "</a>", "<li>", "<h1>", "<nav>"])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
