@@ -166,7 +166,7 @@ def test_segments_are_chained_through_a_tree_of_several_levels(spark, strained,
     states = walk(MATCH_FLOW, codes)
     assert rows_of(final_progress(sequences, progress=Walk(MATCH_FLOW))) == [(None, states[-1])]
     traced = running_depth(sequences, MATCH_FLOW).rows
-    assert rows_of(traced, "event_id", "depth") == list(enumerate(states[1 : states.index(5) + 1]))
+    assert rows_of(traced, "event_id", "depth") == list(enumerate(states[: states.index(5) + 1]))
 
 
 @given(st.randoms(), st.lists(st.integers(0, 7), min_size=1, max_size=60))
