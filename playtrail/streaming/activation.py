@@ -41,6 +41,7 @@ class NewUserActivation(LiveTable):
         return rows.select("player_uid", "time_ms", "logtype", "log_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         is_result = F.col("logtype") == GAME_RESULT
         self.results.append(batch.where(is_result).select("player_uid", "time_ms"), batch_id)
 

@@ -41,6 +41,7 @@ class FunnelDepths(LiveTable):
         return dated_rows(stream.select(*EVENT_KEY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         is_move = F.col("logtype").isin(self.spec.codes)
         self.moves.append(batch.where(is_move).select(*EVENT_KEY), batch_id)
 

@@ -13,7 +13,7 @@ from playtrail.events import LOG_SCHEMA
 from playtrail.sources.files import join_path
 from playtrail.sources.parquet import LOG_TABLE, table_files
 from playtrail.sources.tables import SnapshotTable
-from playtrail.workspace import checkpoint, new_folder
+from playtrail.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
@@ -63,7 +63,10 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored table up to date with one batch."""
+        """Bring the stored table up to date with one batch.
+
+        Every action on the batch reads its source again, so checkpoint one that is used often.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -74,8 +77,7 @@ class LiveTable(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.option("checkpointLocation", join_path(self.folder, "progress"))
-            # A job uses its batch several times, and the source should be read only once.
-            .foreachBatch(lambda batch, batch_id: self.apply(checkpoint(batch), batch_id))
+            .foreachBatch(self.apply)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -38,6 +38,7 @@ class PlayerSessions(LiveTable):
         return player_rows(stream).select("player_uid", "time_ms")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         near = TouchedTimes.of(batch, F.col("time_ms")).widened(self.gap_ms, self.gap_ms)
         is_near = near.may_include(F.col("start_ms"), F.col("end_ms"))
         players = checkpoint(batch.select("player_uid").distinct())

@@ -47,6 +47,7 @@ class StalledSteps(LiveTable):
         return player_rows(stream).where(matters).select(*EVENT_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         is_answer = F.col("logtype").isin(self.answer_codes)
         self.answers.append(batch.where(is_answer), batch_id)
 
