@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
-all that the stage before it kept. All but the last return the columns of ``documents``.
+all that the stage before it kept. All but the last return the columns of ``documents``, and hand
+on any further columns unchanged, whatever their names. Every stage reads texts of any length whole,
+and gives no rows for an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.llm.credentials import redact_secrets
@@ -18,27 +24,43 @@ from playtrail.sources.parquet import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from ``labels`` finds toxic."""
+    """Drop the documents that a model learnt from ``labels`` finds toxic.
+
+    Only its text decides about a row. Null and empty texts fare like any text without an insult.
+    """
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with close SimHash fingerprints."""
+    """Keep the first document of each group with close SimHash fingerprints.
+
+    The first has the least id that is not null, and of its repeated rows one stays. Null, empty and
+    blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
+    """Drop the documents that hold an item of ``benchmark``.
+
+    Only its text decides about a row, and null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each credential."""
+    """Keep every document, with a placeholder for each credential.
+
+    ``n_chars`` follows a text that changes. All other rows, null texts too, stay as they are.
+    """
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a training sequence.
+
+    Every row is packed, null ids too. A null or empty text takes the one token that ends it.
+    """
     return packed_pieces(docs)
 
 
@@ -57,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write the result of the pipeline as Parquet."""
+    parser = argparse.ArgumentParser(description="Filter, redact and pack a corpus.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packing")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,15 +1,16 @@
 """The insult, benchmark item and password in this file are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtrail.llm.queries import packed_pieces
 from playtrail.llm.tasks import staged
 from playtrail.sources.parquet import read_table, table_path
-from tests.llm.corpus import in_order, prose
+from tests.llm.corpus import CLASHING, in_order, prose
 
 ITEM = " ".join(prose(1, 30))
-ESSAY = " ".join(prose(2, 5000))
+ESSAY = " ".join(prose(2, 50_000))
 TEXTS = {
     1: ESSAY + " you stupid idiot",
     2: ESSAY,
@@ -31,7 +32,8 @@ def write_tables(spark, folder, texts):
         "benchmark": ([(0, ITEM)], "item_id bigint, text string"),
     }
     for name, (content, schema) in tables.items():
-        spark.createDataFrame(content, schema).write.parquet(table_path(str(folder), name))
+        table = spark.createDataFrame(content, schema).withColumns({n: F.lit(n) for n in CLASHING})
+        table.write.parquet(table_path(str(folder), name))
     return str(folder)
 
 
@@ -44,9 +46,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.dtypes == columns
         kept.append(sorted(row.doc_id for row in docs.collect()))
     assert kept == [[2, 3, 4, 5, 6, 7, 8, 8], [2, 4, 5, 6, 8], [2, 5, 6, 8], [2, 5, 6, 8]]
-    assert docs.where("doc_id = 5").first() == (5, "log in with [REDACTED] today", None, "web", 28)
+    redacted = (5, "log in with [REDACTED] today", None, "web", 28, *CLASHING)
+    assert docs.where("doc_id = 5").first() == redacted
     expected = packed_pieces(docs).collect()
-    assert in_order(corpus_pipeline.run(spark, folder).collect()) == in_order(expected)
+    corpus_pipeline.main([folder, f"{folder}/packed"])
+    assert in_order(spark.read.parquet(f"{folder}/packed").collect()) == in_order(expected)
 
 
 @pytest.mark.parametrize("texts", [[], [(None, None)]], ids=["no rows", "only nulls"])
