@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.documents import document_key, text_or_empty
 from playtrail.llm.stretches import cut_stretches, phrase_hashes, word_hashes
 from playtrail.llm.tasks import apply_to_values, map_batches, staged, text_chunks
+from playtrail.operators.joins import join_lookup
 
 WINDOW_WORDS = 50
 # The words that are streamed through one automaton, on average. It needs about 100 bytes for each.
@@ -102,7 +103,7 @@ def _sharded_wordings(stretches: DataFrame, texts: DataFrame, shard_words: int)
     shard = F.pmod(F.xxhash64("anchor", salt), F.lit(n_shards)).alias("shard")
     wording = F.struct("anchor", "wording", "start", "n_words", "last_doc", shard)
     wanted = (
-        distinct.join(spreads.where(F.col("spread") > 1), "anchor", "left")
+        join_lookup(distinct, staged(spreads.where(F.col("spread") > 1)), ["anchor"])
         .groupBy("key")
         .agg(F.collect_list(wording).alias("wanted"))
     )
