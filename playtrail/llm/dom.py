@@ -1,11 +1,15 @@
-"""A tolerant element tree for pages as they are found on the web, with unclosed and stray tags."""
+"""A tolerant element tree for pages as they are found on the web, with unclosed and stray tags.
+
+Some versions of ``html.parser`` raise on odd declarations, and take quadratic time on markup that
+never ends. One such page would stop a whole job, so tags are found here, in one pass.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a block of text.
@@ -28,6 +32,16 @@ _ENDS_OPEN = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# Elements whose content is not markup, with what ends it.
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script", "style", "textarea")}
+# A comment, a tag or a declaration. Each ends with the page at the latest, so none backtracks.
+_MARKUP = re.compile(
+    r"<!(?=--).*?(?:--!?>|\Z)"
+    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?"""
+    r"|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Eight digits are already beyond any character, and Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -37,7 +51,7 @@ class Element:
     """An element with its child elements and texts. ``number`` is its place in page order."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     number: int
     parent: Element | None
     children: list[Element | str] = field(default_factory=list)
@@ -45,32 +59,43 @@ class Element:
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, the body first. Character references are decoded."""
-    builder = _TreeBuilder()
-    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
-    builder.close()
-    return builder.elements
+    tree, place = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        tree.add_text(html[place : markup.start()])
+        place = markup.end()
+        if not markup[2]:
+            continue
+        is_end, tag, rest = markup[1], markup[2].lower(), markup[3]
+        if not is_end:
+            pairs = _ATTRIBUTE.findall(rest)
+            tree.start(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        if is_end or rest == "/" or rest.endswith((" /", '"/', "'/")):
+            tree.end(tag)
+        elif tag in _RAW_ENDS:
+            place = _RAW_ENDS[tag].search(html, place).start()
+    tree.add_text(html[place:])
+    return tree.elements
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("body", {}, 0, None)]
         self.open_elements = self.elements.copy()
         # Where elements are open, by tag, so that deep pages need no search.
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.block_depths = [0]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _IMPLIED:
             return
         if tag in BLOCKS:
-            self._close_from(self._depth({"p"}))
+            self._close_from(self._depth({"p", "title"}))
         if tag in _ENDS_OPEN:
             ended, limits = _ENDS_OPEN[tag]
             if (depth := self._depth(ended)) and depth > self._depth(limits):
                 self._close_from(depth)
         parent = self.open_elements[-1]
-        element = Element(tag, dict(attrs), len(self.elements), parent)
+        element = Element(tag, attributes, len(self.elements), parent)
         self.elements.append(element)
         parent.children.append(element)
         if tag not in _VOID:
@@ -79,15 +104,16 @@ class _TreeBuilder(HTMLParser):
                 self.block_depths.append(len(self.open_elements))
             self.open_elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         depth = self._depth(HEADINGS if tag in HEADINGS else {tag})
         # Formatting that ends inside a block which began after it does not end that block.
         if tag in ("b", "em", "font", "i", "span", "strong", "u") and depth < self.block_depths[-1]:
             return
         self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
-        self.open_elements[-1].children.append(data)
+    def add_text(self, text: str) -> None:
+        if text:
+            self.open_elements[-1].children.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
 
     def _depth(self, tags: set[str] | frozenset[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none."""

@@ -96,6 +96,16 @@ def test_a_reference_of_thousands_of_digits():
     assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
 
 
+def test_declarations_and_quoted_brackets_are_markup_but_a_lone_bracket_is_text():
+    page = """<?xml?><![x]><!--><TITLE>t<P title="a>b" lang=en>1 < 2<svg/> too<p CLASS = 'ad'>no"""
+    assert main_text(page) == "1 < 2 too"
+
+
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "<script>", "</"])
+def test_markup_that_never_ends_is_read_in_one_pass(opening):
+    assert main_text(STORY + opening * 200_000) == TEXT
+
+
 @given(st.lists(st.sampled_from([*"<>/&#;![]-=\"' x", "<p>", "</a>", "<li>", "<h1>", "<nav>"])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
