@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType
 
 from playtrail.workspace import scratch_table, ship_package
 
+# A batch is held several times over, outside the heap: by the JVM, in transit and by Python.
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_SLICE = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,7 +38,7 @@ def staged(frame: DataFrame) -> DataFrame:
 
 def apply_to_values(function: Callable, result_type: str, *columns: Column) -> Column:
     """A column of ``function`` applied to each row's values, which travel in Arrow batches."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -54,13 +57,15 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``function`` that yields lists of columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            # Workers are reused, and Arrow would keep its largest working set for all later tasks.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 
@@ -72,3 +77,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         starts = np.unique((np.cumsum(sizes) - sizes) // n_bytes, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep batches of texts small unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

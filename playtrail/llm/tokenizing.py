@@ -20,9 +20,9 @@ from playtrail.llm.documents import text_or_empty
 from playtrail.llm.tasks import map_batches, text_chunks
 
 ID_TYPE = np.dtype("<u4")
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _ENCODE_BYTES = 2**15
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _IDS = pa.list_(pa.uint32())
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # If a tokenizer treats this like its words one by one, it ignores the white space between words.
@@ -68,15 +68,15 @@ class TextEncoder:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(words.take(new))])
-        if self._words.nbytes + word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), word_ids
-        return word_ids.take(entries)
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        new_ids = self._encode_each(words.take(new))
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return found.take(np.argsort(np.append(known, new)))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], _IDS)]
