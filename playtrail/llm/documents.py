@@ -15,5 +15,5 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """What results are joined back on. It is never null, and tells apart texts that share an id."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash(text_or_empty()).alias("text_hash"))
+    # With the very type of a stored key, a join needs no cast, which would cost another shuffle.
+    return F.struct("doc_id", F.hash(text_or_empty())).cast(KEY_TYPE)

@@ -66,8 +66,9 @@ def drop_near_duplicates(
     firsts = groups.where(F.col("key.doc_id").eqNullSafe(F.col("component_id"))).select("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     repeats = Window.partitionBy("key").orderBy(F.hash(F.col("document").cast("string")))
-    kept = keyed.join(firsts, "key", "left_semi").withColumn("n", F.row_number().over(repeats))
-    return kept.where(F.col("n") == 1).select("document.*")
+    # Repeats are thinned out before the shuffle, which the join then shares.
+    single = keyed.withColumn("n", F.row_number().over(repeats)).where(F.col("n") == 1)
+    return single.join(firsts.distinct(), "key").select("document.*")
 
 
 def close_pairs(
