@@ -112,7 +112,7 @@ def redact_secrets(
     that changes. Documents that cannot hold a finding, null texts among them, pass through without
     a shuffle.
     """
-    suspects = docs.where(_is_suspect())
+    suspects = staged(docs.where(_is_suspect()))
     keyed = suspects.select(F.struct("*").alias("document"), document_key().alias("key"))
     found = keyed.join(_spans_by_document(suspects, reach), "key", "left")
     text, spans = F.col("document.text"), F.col("cuts")
