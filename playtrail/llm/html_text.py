@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.llm.dom import BLOCKS, Element, parse
+from playtrail.llm.dom import BLOCKS, HEADINGS, Element, parse
 from playtrail.llm.tasks import apply_to_values
 
 # Elements that can hold a whole article, as opposed to one block of it.
@@ -38,6 +39,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A list or container with several links is a menu if they hold this share of its text.
 _MENU_LINK_SHARE = 0.8
+# Elements that can hold one reader's post, and the longest line that names its author.
+_POSTS = frozenset("article div li section".split())
+_BYLINE_CHARS = 60
+_THREAD_HEADING = re.compile(r"[\d\W]*(reader )?(comments?|replies|responses)[\d\W]*", re.I)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -54,10 +59,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, in page order, with single spaces.
 
-    What the page itself marks as script, menu, advert, comment and so on is set aside. Of the rest,
-    the container whose children's densities have the greatest sum is the core of the article (the
-    first, on a tie). The least density on the path from the body to it is the threshold that any
-    other part must reach to belong to the article too.
+    What the page itself marks as script, menu, advert and so on is set aside, and so are threads of
+    readers' posts, which are as dense as any article. Of the rest, the container whose children's
+    densities have the greatest sum is the core of the article (the first, on a tie). The least
+    density on the path from the body to it is the threshold that any other part must reach to
+    belong to the article too.
     """
     page = _Page(parse(html or ""))
     return "\n".join(page.blocks(page.content()))
@@ -90,8 +96,13 @@ class _Page:
     def __init__(self, elements: list[Element]):
         self.body = elements[0]
         readable = _without(elements, {element for element in elements if _is_unread(element)})
+        with_furniture = _count(readable)[self.body]
+        self.page_density = composite_density(with_furniture, with_furniture)
         self.elements = _without(readable, _furniture(readable))
         self.counts = _count(self.elements)
+        if posts := self._reader_posts():
+            self.elements = _without(self.elements, posts)
+            self.counts = _count(self.elements)
         whole = self.counts[self.body]
         self.density = {node: composite_density(self.counts[node], whole) for node in self.elements}
 
@@ -104,22 +115,24 @@ class _Page:
             if entries:
                 self.densest[node] = max(entries)
 
-    def content(self) -> set[Element]:
-        """The roots of the subtrees that make up the article."""
+    def content(self) -> dict[Element, bool]:
+        """Whether a subtree belongs to the article. The nearest such root above a text decides."""
         titles = [node for node in self.elements if node.tag == "h1"]
         # Where the page says that its article lies, a short one must not lose to a longer notice.
         titled = _holders(self.elements, set(titles))
         scopes = [node for node in titled if node.tag == "article"]
         scopes = scopes or [node for node in self.elements if node.tag == "main"]
         scopes = [node for node in scopes if self.counts[node].chars] or [self.body]
-        path = list(_ancestry(max(self.densest[node] for node in scopes)[2]))
+        core = max(self.densest[node] for node in scopes)[2]
+        path = list(_ancestry(core))
         threshold = min(self.density[node] for node in path)
         # The article does not extend beyond its own element, or the one it shares with its title.
         limits = [node for node in path if node.tag == "article"]
         limits += [node for node in path if node in titled or node.tag == "main"]
         limit = limits[0] if limits else self.body
         if limit.tag == "article":
-            return {limit}
+            # Without its menus the body may be all article, half of which is below its own mean.
+            threshold = min(threshold, self.page_density)
 
         chosen, pending = set(), [limit]
         while pending:
@@ -129,12 +142,15 @@ class _Page:
                 pending += self._kept(node)
         if limit is self.body:
             # Menus lower the threshold so far that any stray line of the page would pass it.
-            chosen = {node for node in chosen if self._density_sum(node) >= self.density[path[0]]}
-        leading = [node for node in titles if limit.number < node.number < path[0].number]
-        return {path[0], *chosen, *leading[-1:]}
-
-    def blocks(self, roots: set[Element]) -> Iterator[str]:
-        """The non-empty blocks of text below ``roots``, in page order."""
+            chosen = {node for node in chosen if self._density_sum(node) >= self.density[core]}
+            beside = {}
+        else:
+            beside = self._beside(path[: path.index(limit) + 1], threshold)
+        leading = [node for node in titles if limit.number < node.number < core.number]
+        return beside | dict.fromkeys([core, *chosen, *leading[-1:]], True)
+
+    def blocks(self, content: dict[Element, bool]) -> Iterator[str]:
+        """The non-empty blocks of text that belong to the article, in page order."""
         pieces: list[str] = []
         # None stands for the end of a block.
         pending: list[tuple[Element | str | None, bool]] = [(self.body, False)]
@@ -147,10 +163,65 @@ class _Page:
             elif isinstance(node, str):
                 if inside:
                     pieces.append(node)
-            elif node in self.counts and not ((inside or node in roots) and self._is_menu(node)):
+            elif node in self.counts:
+                inside = content.get(node, inside)
                 edge = [None] if node.tag in BLOCKS or node.tag == "br" else []
-                inside = inside or node in roots
-                pending += [(part, inside) for part in [*edge, *reversed(node.children), *edge]]
+                children = [] if inside and self._is_menu(node) else reversed(node.children)
+                pending += [(part, inside) for part in [*edge, *children, *edge]]
+            elif node.tag in BLOCKS:
+                pending.append((None, inside))
+
+    def _beside(self, path: list[Element], threshold: float) -> dict[Element, bool]:
+        """What belongs to the article, of the parts that branch off the path above its core.
+
+        The density of a single block is only its length, so headings and short lines stay. A box
+        must reach the threshold, unless it is of one series with the box that holds the core.
+        """
+        belongs = dict.fromkeys(path, True)
+        for inner, outer in itertools.pairwise(path):
+            series = _kind(inner) if _kind(inner) != ("div", None) else None
+            for box in self._kept(outer):
+                if box.tag in _CONTAINERS and box is not inner:
+                    belongs[box] = self.density[box] >= threshold or _kind(box) == series
+        return belongs
+
+    def _reader_posts(self) -> set[Element]:
+        """Runs of like boxes that are announced as comments, or that each open with a byline.
+
+        There must be something before them to comment on: a forum's posts are its main text.
+        """
+        lines = (node for node in self.elements if node.tag not in HEADINGS)
+        opening = next((node for node in lines if _own_chars(node) > _BYLINE_CHARS), None)
+        if opening is None:
+            return set()
+        runs = defaultdict(list)
+        for node in self.elements:
+            if node.tag in _POSTS and self.counts[node].tags:
+                runs[node.parent, _kind(node)].append(node)
+        runs = [run for run in runs.values() if len(run) > 1 and run[0].number > opening.number]
+        if not runs:
+            return set()
+
+        titled = _holders(self.elements, {node for node in self.elements if node.tag == "h1"})
+        in_article = _subtrees(self.elements, {node for node in titled if node.tag == "article"})
+        neighbours = (itertools.pairwise(self._kept(node)) for node in self.elements)
+        before = {later: earlier for pairs in neighbours for earlier, later in pairs}
+        posts = set()
+        for run in filter(titled.isdisjoint, runs):
+            heading = before.get(run[0]) or before.get(run[0].parent)
+            if heading and _announces_thread(heading):
+                posts.update([heading, *run])
+            # Within an article, such boxes are more likely its questions and answers.
+            elif run[0] not in in_article and all(map(self._has_byline, run)):
+                posts.update(run)
+        return posts
+
+    def _has_byline(self, post: Element) -> bool:
+        parts = [child for child in self._kept(post) if self.counts[child].chars]
+        if len(parts) < 2 or parts[0].tag in HEADINGS or parts[0].tag == "p":
+            return False
+        is_short = self.counts[parts[0]].chars <= _BYLINE_CHARS
+        return is_short and any(part.tag in BLOCKS for part in parts[1:])
 
     def _kept(self, node: Element) -> list[Element]:
         return [child for child in node.children if type(child) is Element and child in self.counts]
@@ -176,6 +247,21 @@ def _ancestry(node: Element | None) -> Iterator[Element]:
         node = node.parent
 
 
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _own_chars(element: Element) -> int:
+    return sum([len(child.strip()) for child in element.children if type(child) is str])
+
+
+def _announces_thread(element: Element) -> bool:
+    if element.tag not in HEADINGS:
+        return False
+    text = "".join(child for child in element.children if type(child) is str)
+    return bool(_THREAD_HEADING.fullmatch(text))
+
+
 def _without(elements: list[Element], roots: set[Element]) -> list[Element]:
     dropped = _subtrees(elements, roots)
     return [element for element in elements if element not in dropped]
@@ -203,7 +289,7 @@ def _count(elements: list[Element]) -> dict[Element, Counts]:
     counts = {element: Counts() for element in elements}
     for element in reversed(elements):
         own = counts[element]
-        own.chars += sum([len(child.strip()) for child in element.children if type(child) is str])
+        own.chars += _own_chars(element)
         if element in in_link:
             own.link_chars = own.chars
         if above := counts.get(element.parent):

@@ -71,6 +71,45 @@ def test_furniture_is_left_out_around_and_inside_the_article(furniture):
     assert main_text(page) == f"Open\n{TEXT}"
 
 
+def test_the_threshold_also_holds_within_an_article():
+    sparse = '<div><b>Filed</b> <i>in</i> <a href="/ports">Ports</a></div>'
+    page = f"<nav><ul>{LINKS}</ul></nav><article><h1>Open</h1><div>{STORY * 2}</div>{sparse}"
+    assert main_text(page) == f"Open\n{TEXT}\n{TEXT}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_lines_and_sections_beside_the_core_stay(tag):
+    sections = f"<section>{STORY * 3}</section><section><h2>Next</h2><p>Soon.</p></section>"
+    page = f"<{tag}><h1>Open</h1><h2>At last</h2>{sections}The end.</{tag}>"
+    assert main_text(page) == "\n".join(["Open\nAt last", *[TEXT] * 3, "Next\nSoon.\nThe end."])
+
+
+@pytest.mark.parametrize("dropped", [f"<ul>{LINKS}</ul>", '<div class="ad">Buy</div>'], ids=[0, 1])
+def test_the_texts_on_either_side_of_a_dropped_block_stay_apart(dropped):
+    assert main_text(f"<div>{FIRST}{dropped}{SECOND}</div>") == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "thread",
+    [
+        f"<div><b>reader</b><p>{NOISE}</p></div>" * 5,
+        "<ol>" + f'<li><div><a href="/u">reader</a> May 3</div><p>{NOISE}</p></li>' * 5 + "</ol>",
+        "<h3>Comments (5)</h3>" + f"<div><p>{NOISE}</p></div>" * 5,
+    ],
+    ids=["bylines", "list", "heading"],
+)
+def test_unmarked_comments_lose_to_a_shorter_article(thread):
+    assert main_text(f'<div class="a">{STORY}</div><div class="b">{thread}</div>') == TEXT
+    assert main_text(f"<div><h1>Open</h1>{STORY}{thread}</div>") == f"Open\n{TEXT}"
+
+
+def test_a_forums_posts_and_an_articles_questions_are_no_comments():
+    boxes, lines = f"<div><b>Why?</b><p>{FIRST}</p></div>" * 3, [f"Why?\n{FIRST}"] * 3
+    assert main_text(f"<div>{boxes}</div>") == "\n".join(lines)
+    page = f"<article><h1>Open</h1>{STORY}{boxes}</article>"
+    assert main_text(page) == "\n".join(["Open", TEXT, *lines])
+
+
 def test_wrappers_and_the_articles_own_header_stay():
     page = (
         '<header><h1>The Gazette</h1></header><form><div class="layout-sidebar">'
