@@ -53,6 +53,12 @@ SELECT player_uid, depth, is_new, channel
 FROM players LEFT JOIN player_profiles USING (player_uid) WHERE depth BETWEEN 1 AND 4
 """
 
+LOG_WITHOUT_CLOSED_ACCOUNTS = f"""
+SELECT *, {utc_day("time_ms")} AS log_day
+FROM common_log
+WHERE player_uid IS NULL OR player_uid IN (SELECT player_uid FROM player_profiles)
+"""
+
 COMPACTED_LOG = f"""
 SELECT player_uid, time_ms, event_id, logtype, {utc_day("time_ms")} AS log_day, stored_ms, extra,
     device_id, count(*) OVER same_event AS copies

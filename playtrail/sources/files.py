@@ -50,6 +50,31 @@ def move_files(spark: SparkSession, names: Iterable[str], source: str, target: s
             raise OSError(f"cannot move {name} from {source} to {target}")
 
 
+class OwnFolders:
+    """New, uniquely named folders under ``parent``. Only these can ever be removed through it."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark, self._parent = spark, parent
+        self._names: list[str] = []
+
+    def new_name(self) -> str:
+        """The name of a folder that nothing has used yet."""
+        self._names.append(uuid.uuid4().hex)
+        return self.newest_name
+
+    @property
+    def newest_name(self) -> str:
+        return self._names[-1]
+
+    def remove_all_but(self, kept: str) -> None:
+        """Delete the folders for good, except the one named ``kept``."""
+        for name in self._names:
+            file_system, location = _locate(self._spark, join_path(self._parent, name))
+            if name != kept and file_system.exists(location):
+                if not file_system.delete(location, True):
+                    raise OSError(f"cannot remove {name} from {self._parent}")
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that lasts only as long as the application."""
     path = join_path(parent, f"playtrail-scratch-{uuid.uuid4().hex}")

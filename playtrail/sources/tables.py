@@ -2,8 +2,8 @@
 
 Every write goes to a fresh folder under ``data/`` and counts only once a numbered file under
 ``commits/`` names it. A job that stops midway leaves a folder that nobody reads, and the old
-contents stay valid until the new ones are complete. Nothing is ever deleted: ``unused_folders``
-lists what a retention job may clear. A table has one writer at a time.
+contents stay valid until the new ones are complete. No earlier run's folder is ever deleted:
+``unused_folders`` lists what a retention job may clear. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 
 from playtrail.functions.times import DAY_MS, floor_div
 from playtrail.operators.joins import join_lookup
-from playtrail.sources.files import create_file, is_folder, join_path, list_names, read_bytes
+from playtrail.sources.files import (
+    OwnFolders,
+    create_file,
+    is_folder,
+    join_path,
+    list_names,
+    read_bytes,
+)
 
 # Every so many batches are merged into one sorted folder, and every so many of those again. So the
 # folders that a reader opens, and the times that a row is rewritten, grow only logarithmically.
@@ -79,6 +86,9 @@ class _CommittedTable:
     def _data_path(self, folder: str) -> str:
         return join_path(self.path, "data", folder)
 
+    def _new_folder(self) -> str:
+        return uuid.uuid4().hex
+
     def _contents(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         rows = self.spark.read.schema(schema).parquet(self._data_path(commit.folder))
@@ -94,7 +104,7 @@ class _CommittedTable:
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        version, folder = self._last_version() + 1, uuid.uuid4().hex
+        version, folder = self._last_version() + 1, self._new_folder()
         schema = rows.schema.jsonValue()
         commit = _Commit(version, first_version or version, folder, schema, batch, tier)
         rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
@@ -129,6 +139,29 @@ class SnapshotTable(_CommittedTable):
         raise FileNotFoundError(f"nothing has been written to {self.path}")
 
 
+class ErasableTable(SnapshotTable):
+    """A snapshot table that can remove the older versions written through this very object."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._own = OwnFolders(spark, join_path(path, "data"))
+
+    def current_name(self) -> str:
+        """The name of the version in force."""
+        return self._current().folder
+
+    def newest_name(self) -> str:
+        """The name of the version that this object wrote last, committed or not."""
+        return self._own.newest_name
+
+    def remove_own_old_versions(self) -> None:
+        """Delete what this object wrote, finished or not, except the version in force."""
+        self._own.remove_all_but(self.current_name())
+
+    def _new_folder(self) -> str:
+        return self._own.new_name()
+
+
 class _BatchTable(_CommittedTable):
     """A table that is written in batches with ascending numbers, each sorted by ``order``.
 

@@ -6,6 +6,7 @@ from playtrail.jobs import (
     backfill,
     compaction,
     dumps,
+    erasure,
     exports,
     funnel_report,
     payments,
@@ -94,6 +95,7 @@ STATEMENTS = {
     dumps.run_log_dump_load: jobs_sql.PARSED_DUMP_LINES,
     dumps.run_log_dump_merge: jobs_sql.MERGED_EVENTS,
     compaction.run_log_compaction: jobs_sql.COMPACTED_LOG,
+    erasure.run_closed_account_erasure: jobs_sql.LOG_WITHOUT_CLOSED_ACCOUNTS,
     player_summary.run_player_summary_upsert: jobs_sql.PLAYER_SUMMARY,
     payments.run_cohort_lifetime_value: jobs_sql.COHORT_LIFETIME_VALUE,
     versions.run_client_version_health: jobs_sql.CLIENT_VERSION_HEALTH,
