@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -31,8 +32,13 @@ MAX_ENTRIES = 20_000
 STEM_LENGTHS = range(4, 8)
 _MAX_WORD_LENGTH = 40
 _MIN_WEIGHT = 0.25
-# The odds that an entry is a term of abuse, before its uses are known.
-_TERM_ODDS = 0.001
+# An entry of this weight accounts for the label of every toxic example that uses it.
+_EXPLAINING_WEIGHT = 0.5
+# A word or stem must stand in more toxic examples than this to be considered at all.
+_CHANCE_USES = 2
+# The odds that an entry is a term of abuse, before its uses are known. Of so many rare words, some
+# always fall into toxic examples alone, so the odds are low unless there is cause for suspicion.
+_TERM_ODDS, _SUSPECT_ODDS = 1e-6, 1e-3
 _BANDS = 8
 # A look-alike is a word of its own once this many clean examples use it.
 _MIN_CLEAN_USES = 2
@@ -44,6 +50,20 @@ class _Uses(NamedTuple):
     clean: float
 
 
+class _ToxicExamples(NamedTuple):
+    """Each example's vote, and for every use of an entry the numbers of example and entry."""
+
+    votes: np.ndarray
+    example_nos: np.ndarray
+    entry_nos: np.ndarray
+
+    def without_users_of(self, entry_nos: list[int]) -> _ToxicExamples:
+        votes = self.votes.copy()
+        votes[self.example_nos[np.isin(self.entry_nos, entry_nos)]] = 0
+        left = votes[self.example_nos] > 0
+        return _ToxicExamples(votes, self.example_nos[left], self.entry_nos[left])
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -100,8 +120,53 @@ def _learn_lexicon(
     """Find the words and stems that go with the toxic label, and weigh them."""
     clean_uses = _promising_entries(examples, class_sizes, max_entries)
     entries = sorted({*clean_uses, *SEED_TERMS})
-    toxic_uses, n_toxic = _independent_uses(examples.where("toxic = 1"), entries)
-    uses = {entry: _Uses(n, clean_uses.get(entry, 0)) for entry, n in zip(entries, toxic_uses)}
+    toxic = _toxic_examples(examples.where("toxic = 1"), entries)
+    return _choose_entries(entries, toxic, clean_uses, class_sizes[0])
+
+
+def _choose_entries(
+    entries: list[str], toxic: _ToxicExamples, clean_uses: dict[str, int], n_clean: int
+) -> dict[str, float]:
+    """The entries that stand out beyond doubt, and those that there is cause to suspect.
+
+    A toxic example without a known term must hold another, as those of a rare language do. Such
+    terms are taken one by one, the best first, so that the harmless words which the same few
+    examples share are left out. Last come the entries that begin like a term: its rarer forms.
+    """
+    numbers = {entry: number for number, entry in enumerate(entries)}
+    weigh = functools.partial(_weigh, entries, clean_uses=clean_uses, n_clean=n_clean)
+    weights, unexplained = weigh(toxic, odds=_TERM_ODDS), toxic
+    explaining = [entry for entry, weight in weights.items() if weight >= _EXPLAINING_WEIGHT]
+    while explaining:
+        unexplained = unexplained.without_users_of([numbers[entry] for entry in explaining])
+        further = weigh(unexplained, odds=_SUSPECT_ODDS, more_uses_than=_CHANCE_USES)
+        best = sorted(further, key=lambda entry: (further[entry], len(entry)))[-1:]
+        explaining = [entry for entry in best if further[entry] >= _EXPLAINING_WEIGHT]
+        weights |= {entry: further[entry] for entry in explaining}
+
+    roots = {entry[: STEM_LENGTHS[0]] for entry in weights}
+    for entry, weight in weigh(toxic, odds=_SUSPECT_ODDS).items():
+        if entry[: STEM_LENGTHS[0]] in roots:
+            weights[entry] = max(weight, weights.get(entry, 0))
+    return weights
+
+
+def _weigh(
+    entries: list[str],
+    toxic: _ToxicExamples,
+    clean_uses: dict[str, int],
+    n_clean: int,
+    odds: float,
+    more_uses_than: float = -math.inf,
+) -> dict[str, float]:
+    """The entries that weigh enough, judged on the given toxic examples and all clean ones."""
+    toxic_uses = np.bincount(toxic.entry_nos, toxic.votes[toxic.example_nos], len(entries))
+    n_toxic = float(toxic.votes.sum())
+    uses = {
+        entry: _Uses(n, clean_uses.get(entry, 0))
+        for entry, n in zip(entries, toxic_uses.round(9).tolist())
+        if n > more_uses_than
+    }
 
     # A stem is judged by what it adds to its commonest longer form. That keeps "idio*" out beside
     # "idiot", but lets in a stem with many endings.
@@ -110,14 +175,15 @@ def _learn_lexicon(
         for stem in {entry.removesuffix(STEM_MARK)[:n] + STEM_MARK for n in STEM_LENGTHS} - {entry}:
             longer[stem] = max(own, longer.get(stem, own))
 
-    base_rate = n_toxic / (n_toxic + class_sizes[0])
+    base_rate = n_toxic / (n_toxic + n_clean)
     weights = {}
     for entry, own in uses.items():
         if entry in SEED_TERMS:
             weights[entry] = (own.toxic + SEED_WEIGHT) / (own.toxic + own.clean + 1)
         else:
             taken = longer.get(entry, _Uses(0, 0))
-            weights[entry] = _weight(own.toxic - taken.toxic, own.clean - taken.clean, base_rate)
+            added = _Uses(own.toxic - taken.toxic, own.clean - taken.clean)
+            weights[entry] = _weight(*added, base_rate, odds)
     return {entry: round(weight, 4) for entry, weight in weights.items() if weight >= _MIN_WEIGHT}
 
 
@@ -133,14 +199,14 @@ def _promising_entries(
         .agg(F.sum(n_docs).alias("n_docs"), F.sum(n_toxic).alias("n_toxic"))
     )
     is_seed = F.col("entry").isin(*SEED_TERMS)
-    stands_out = (n_toxic > 2) & (n_toxic > n_docs * min(3 * base_rate, 0.5))
+    stands_out = (n_toxic > _CHANCE_USES) & (n_toxic > n_docs * min(3 * base_rate, 0.5))
     surprise = (n_toxic - n_docs * base_rate) / F.sqrt(n_docs)
     best = counts.where(is_seed | stands_out).orderBy(is_seed.desc(), surprise.desc(), "entry")
     return dict(best.limit(max_entries).select("entry", n_docs - n_toxic).collect())
 
 
-def _independent_uses(examples: DataFrame, entries: list[str]) -> tuple[list[float], float]:
-    """How many of the examples use each entry, and how many examples there are.
+def _toxic_examples(examples: DataFrame, entries: list[str]) -> _ToxicExamples:
+    """Which entries each of the examples uses, and how much its vote counts.
 
     Near copies, found by MinHash, share one vote. Otherwise every harmless word of a much-copied
     toxic text would look like a term of abuse.
@@ -160,11 +226,11 @@ def _independent_uses(examples: DataFrame, entries: list[str]) -> tuple[list[flo
         _, group, sizes = np.unique(band, return_inverse=True, return_counts=True)
         n_copies = np.maximum(n_copies, sizes[group])
     used = table["used"].combine_chunks()
-    votes = 1 / n_copies[used.value_parent_indices().to_numpy()]
-    return np.bincount(used.flatten(), votes, len(entries)).tolist(), float((1 / n_copies).sum())
+    example_nos, entry_nos = used.value_parent_indices().to_numpy(), used.flatten().to_numpy()
+    return _ToxicExamples(1 / n_copies, example_nos, entry_nos)
 
 
-def _weight(n_toxic: float, n_clean: float, base_rate: float) -> float:
+def _weight(n_toxic: float, n_clean: float, base_rate: float, odds: float) -> float:
     """How much an entry raises the chance of the label, times the chance that this is no accident.
 
     The documents of a term are taken to be toxic at a rate from Beta(2, 1), and those of any other
@@ -173,7 +239,7 @@ def _weight(n_toxic: float, n_clean: float, base_rate: float) -> float:
     n_docs = n_toxic + n_clean
     as_term = math.lgamma(n_toxic + 2) + math.lgamma(n_clean + 1) - math.lgamma(n_docs + 3)
     by_accident = n_toxic * math.log(base_rate) + n_clean * math.log1p(-base_rate)
-    log_odds = math.log(2 * _TERM_ODDS) + as_term - by_accident
+    log_odds = math.log(2 * odds) + as_term - by_accident
     rate = (n_toxic + 2) / (n_docs + 3)
     return (1 + math.tanh(log_odds / 2)) / 2 * (rate - base_rate) / (1 - base_rate)
 
