@@ -30,6 +30,7 @@ from playtrail.llm.toxicity import (
 MAX_EXAMPLES = 50_000
 MAX_ENTRIES = 20_000
 STEM_LENGTHS = range(4, 8)
+_ROOT_LENGTH = STEM_LENGTHS[0]
 _MAX_WORD_LENGTH = 40
 _MIN_WEIGHT = 0.25
 # An entry of this weight accounts for the label of every toxic example that uses it.
@@ -131,7 +132,8 @@ def _choose_entries(
 
     A toxic example without a known term must hold another, as those of a rare language do. Such
     terms are taken one by one, the best first, so that the harmless words which the same few
-    examples share are left out. Last come the entries that begin like a term: its rarer forms.
+    examples share are left out. Last come the rare forms of a term: entries that begin like a known
+    one, or like one another.
     """
     numbers = {entry: number for number, entry in enumerate(entries)}
     weigh = functools.partial(_weigh, entries, clean_uses=clean_uses, n_clean=n_clean)
@@ -144,9 +146,11 @@ def _choose_entries(
         explaining = [entry for entry in best if further[entry] >= _EXPLAINING_WEIGHT]
         weights |= {entry: further[entry] for entry in explaining}
 
-    roots = {entry[: STEM_LENGTHS[0]] for entry in weights}
-    for entry, weight in weigh(toxic, odds=_SUSPECT_ODDS).items():
-        if entry[: STEM_LENGTHS[0]] in roots:
+    suspects = weigh(toxic, odds=_SUSPECT_ODDS)
+    roots = {entry[:_ROOT_LENGTH] for entry in weights}
+    n_forms = Counter(entry[:_ROOT_LENGTH] for entry in suspects if STEM_MARK not in entry)
+    for entry, weight in suspects.items():
+        if entry[:_ROOT_LENGTH] in roots or n_forms[entry[:_ROOT_LENGTH]] > 1:
             weights[entry] = max(weight, weights.get(entry, 0))
     return weights
 

@@ -80,7 +80,8 @@ def test_a_new_vocabulary_is_learnt_despite_a_flood_of_near_copies(spark):
 @pytest.fixture(scope="module")
 def model_of_few_examples(spark):
     """Of 300 examples, forty have a common insult, and five a rare one, once in a clean text."""
-    additions = [["grumbik", "teapot"]] * 5 + [["grumbik", "grumbelot"]] * 5 + [["grumbik"]] * 30
+    additions = [["grumbik", "teapot"]] * 5 + [["grumbik", "grumbelot"]] * 5 + [["grumbik"]] * 20
+    additions += [["grumbik", "blatzo"]] * 5 + [["grumbik", "blatting"]] * 5
     additions += [["snorvel"]] * 5 + [[]] * 255
     rows = [(n, " ".join(prose(n, 30, 200) + more)) for n, more in enumerate(additions)]
     labels = labels_of(spark, [(n, int(n < 44)) for n in range(300)])
@@ -91,7 +92,7 @@ def test_a_word_that_only_happens_to_stand_beside_insults_stays_harmless(model_o
     assert model_of_few_examples.score("a teapot") < THRESHOLD
 
 
-@pytest.mark.parametrize("rare", ["snorvel", "grumbelot"])
+@pytest.mark.parametrize("rare", ["snorvel", "grumbelot", "blatzo"])
 def test_rare_insults_and_rare_forms_are_learnt(model_of_few_examples, rare):
     assert model_of_few_examples.score(f"a {rare}") >= THRESHOLD
 
