@@ -34,12 +34,16 @@ class HashFamily:
     def draw(
         cls, width: int, n_walks: int, sample_size: int, random: np.random.Generator
     ) -> HashFamily:
-        """A random family. A sample takes one position from each equal stretch of its walk."""
+        """A random family. A sample takes its positions from anywhere in its walk.
+
+        Walks seldom meet again after a long run of edits, so samples must be able to lie wholly on
+        one side of it.
+        """
         n_steps = _STEPS_PER_SYMBOL * width
         shape = (n_walks, SAMPLES_PER_WALK, sample_size)
-        positions = (np.arange(sample_size) + random.random(shape)) * n_steps / sample_size
+        positions = random.integers(0, n_steps, shape)
         coins = random.integers(0, 2**32, (n_walks, n_steps), np.uint32) | np.uint32(1)
-        return cls(width, coins, positions.astype(int), random.integers(0, 2**64, shape, np.uint64))
+        return cls(width, coins, positions, random.integers(0, 2**64, shape, np.uint64))
 
     @classmethod
     def for_recall(
@@ -54,15 +58,23 @@ class HashFamily:
         """A family with enough walks to find sequences of ``length`` after ``n_edits`` edits.
 
         Walks are added until they find simulated pairs at the rate ``recall``, with half of the
-        allowed misses to spare for the error of the simulation.
+        allowed misses to spare for the error of the simulation. The rate must hold for each kind of
+        copy: with scattered edits, and with one deleted, inserted or replaced run. A copy must be
+        found in the window that lines up with its start or, after a run, with its end.
         """
-        originals = random_symbols((_TRIALS, length), random)
-        edited = np.array([_edit(row, n_edits, random)[:width] for row in originals], np.uint32)
-        originals, parts = originals[:, :width], []
-        while len(originals) > _TRIALS * (1 - recall) / 2:
-            parts.append(cls.draw(width, _WALKS_PER_TRY, sample_size, random))
-            missed = (parts[-1].keys(originals) != parts[-1].keys(edited)).all(axis=0)
-            originals, edited = originals[missed], edited[missed]
+        parts: list[HashFamily] = []
+        for edit in (_scatter_edits, _delete_run, _insert_run, _replace_run):
+            originals = random_symbols((_TRIALS, length), random)
+            copies = [edit(row, n_edits, random) for row in originals.tolist()]
+            windows = np.stack([_end_windows(copy, length, random) for copy in copies], axis=1)
+            n_windows = 1 if edit is _scatter_edits else 2
+            originals, windows, n_tried = originals[:, :width], windows[:n_windows, :, :width], 0
+            while len(originals) > _TRIALS * (1 - recall) / 2:
+                if n_tried == len(parts):
+                    parts.append(cls.draw(width, _WALKS_PER_TRY, sample_size, random))
+                wanted, *found = map(parts[n_tried].keys, (originals, *windows))
+                missed = (wanted != np.array(found)).all(axis=(0, 1))
+                originals, windows, n_tried = originals[missed], windows[:, missed], n_tried + 1
         arrays = zip(*((part.coins, part.positions, part.weights) for part in parts))
         return cls(width, *map(np.concatenate, arrays))
 
@@ -116,11 +128,35 @@ def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
-def _edit(original: np.ndarray, n_edits: int, random: np.random.Generator) -> list[int]:
-    """Substitute, insert or delete at distinct random places, and let other text follow."""
-    symbols = original.tolist()
+def _end_windows(copy: list[int], length: int, random: np.random.Generator) -> np.ndarray:
+    """The first and the last ``length`` symbols of a copy that stands amid other text."""
+    before, after = random_symbols((2, length), random).tolist()
+    return np.array([(copy + after)[:length], (before + copy)[-length:]], np.uint32)
+
+
+def _scatter_edits(original: list[int], n_edits: int, random: np.random.Generator) -> list[int]:
+    """Substitute, insert or delete at distinct random places."""
+    symbols = list(original)
     places = np.sort(random.permutation(len(symbols))[:n_edits])[::-1].tolist()
     fresh = random_symbols(n_edits, random).tolist()
     for place, symbol in zip(places, fresh):
         symbols[place : place + 1] = ([symbol], [symbol, symbols[place]], [])[symbol % 3]
-    return symbols + fresh
+    return symbols
+
+
+def _delete_run(original: list[int], n_edits: int, random: np.random.Generator) -> list[int]:
+    return _splice(original, n_edits, 0, random)
+
+
+def _insert_run(original: list[int], n_edits: int, random: np.random.Generator) -> list[int]:
+    return _splice(original, 0, n_edits, random)
+
+
+def _replace_run(original: list[int], n_edits: int, random: np.random.Generator) -> list[int]:
+    return _splice(original, n_edits, n_edits, random)
+
+
+def _splice(original: list[int], n_out: int, n_in: int, random: np.random.Generator) -> list[int]:
+    """At one random place, exchange ``n_out`` symbols for ``n_in`` fresh ones."""
+    place = random.integers(len(original) - n_out + 1)
+    return original[:place] + random_symbols(n_in, random).tolist() + original[place + n_out :]

@@ -41,8 +41,8 @@ class MatchRules:
 
     # The words that may be substituted, inserted or deleted, as a share of the item's words.
     max_edit_rate: float = 0.2
-    # The chance to find a passage with that many edits at random places. Fewer edits are found more
-    # often, and exact copies always.
+    # The chance to find a passage with that many edits, scattered or in one run. Fewer edits are
+    # found more often, and exact copies always.
     target_recall: float = 0.99
     # Shorter items occur in ordinary text by chance, so they are no evidence.
     min_words: int = 5
@@ -170,15 +170,19 @@ class ItemIndex:
         """The text's number, the item's id and length, the distance and the end of each match."""
         words, bounds = _split_words(texts)
         word_ids = self._word_ids(words)
-        symbols = self.symbols[word_ids]
+        # Unknown words lead every text, so that a window can line up with the end of a shortened
+        # copy even if the text begins with that copy.
+        lead = self.rules.max_edits(MAX_PIECE_WORDS)
+        symbols = self.symbols[np.insert(word_ids, np.repeat(bounds[:-1], lead), _UNKNOWN_WORD)]
+        symbol_bounds = bounds + lead * np.arange(len(bounds))
         known_pairs = np.zeros(len(symbols) + MAX_PIECE_WORDS, np.int32)
         known_pairs[1 : len(symbols)] = self.word_pairs.may_hold(_pair_keys(symbols))
         pairs_before = np.cumsum(known_pairs, dtype=np.int32)
 
         candidates = defaultdict(set)
         for table in self.tables:
-            for row, item_no, start in table.candidates(symbols, bounds, pairs_before):
-                candidates[row, item_no].add(start)
+            for row, item_no, start in table.candidates(symbols, symbol_bounds, pairs_before):
+                candidates[row, item_no].add(start - lead)
         for (row, item_no), starts in candidates.items():
             item = self.items[item_no].tolist()
             distance, end = self._verify(item, word_ids[bounds[row] : bounds[row + 1]], starts)

@@ -58,6 +58,24 @@ def test_recall_at_the_full_edit_budget():
     assert len(found) >= rules.target_recall * len(planted)
 
 
+@pytest.mark.parametrize("n_around", [0, 20])
+@pytest.mark.parametrize("kind", ["deleted", "inserted", "replaced"])
+def test_recall_with_the_full_edit_budget_in_one_run(kind, n_around):
+    rules, generator = MatchRules(), random.Random(6)
+    items = [prose(n, length) for n, length in enumerate([*range(5, 70), 150, 400] * 4)]
+    texts = []
+    for n, item in enumerate(items):
+        n_out = 0 if kind == "inserted" else len(item) // 5
+        n_in = 0 if kind == "deleted" else len(item) // 5
+        last = len(item) - n_out
+        at = (0, last // 2, last, generator.randint(0, last))[n % 4]
+        other = prose(len(items) + n, n_in + n_around)
+        texts.append(other[n_in:] + item[:at] + other[:n_in] + item[at + n_out :] + other[n_in:])
+    found = list(index_of(items, rules).matches(pa.array(map(" ".join, texts))))
+    assert all(row == item_id for row, item_id, *_ in found)
+    assert len(found) >= rules.target_recall * len(items)
+
+
 def test_matches_equal_brute_force_in_a_small_vocabulary():
     rules, generator = MatchRules(target_recall=0.999), random.Random(5)
     items = [prose(n, 10 + 3 * n, n_distinct=25) for n in range(8)]
