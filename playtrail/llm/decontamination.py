@@ -33,6 +33,14 @@ _SYMBOLS_PER_EMBEDDING = 2**21
 _UNKNOWN_WORD = 0
 _MATCHES = f"key {KEY_TYPE}, item_id bigint, item_words int, edit_distance int, end_word bigint"
 _ASCII_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+# Scripts without spaces do not show where a word ends, so each of their characters counts as one.
+_IDEOGRAPHS = r"\p{Han}\p{Yi}"
+_UNSPACED_LETTERS = (
+    r"\p{Hiragana}\p{Katakana}ーｰﾞﾟ\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+)
+# Towards ``min_words`` it takes this many such letters, or a single word would be evidence.
+_LETTERS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,8 @@ def find_benchmark_items(
 
     The columns are ``doc_id``, ``item_id``, ``item_words``, the exact ``edit_distance`` in words to
     the closest passage found, and that passage's ``end_word`` (exclusive; the first, on a tie).
-    Words are runs of letters and digits, compared in lower case.
+    Words are runs of letters and digits, compared in lower case. In scripts without spaces, such as
+    Chinese, Japanese and Thai, each character with its marks is a word.
 
     The corpus is never shuffled: it is read once for each ``block_bytes`` of the benchmark.
 
@@ -146,7 +155,9 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, rules: MatchRules):
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words, bounds = _split_words(items["text"].combine_chunks())
+        texts = items["text"].combine_chunks()
+        words, bounds = _split_words(texts)
+        long_enough = np.diff(_split_words(texts, _LETTERS_PER_WORD)[1]) >= rules.min_words
         random = np.random.default_rng(rules.seed)
         self.rules = rules
         self.item_ids = items["item_id"].to_pylist()
@@ -158,7 +169,7 @@ class ItemIndex:
 
         pieces = defaultdict(list)
         for item_no, item in enumerate(self.items):
-            if len(item) >= rules.min_words:
+            if long_enough[item_no]:
                 n_pieces = math.ceil(len(item) / MAX_PIECE_WORDS)
                 cuts = [len(item) * n // n_pieces for n in range(n_pieces + 1)]
                 for start, end in itertools.pairwise(cuts):
@@ -293,9 +304,11 @@ def _pair_keys(symbols: np.ndarray) -> np.ndarray:
     return pairs * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split_words(texts: pa.Array, letters_per_word: int = 1) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, in lower case, and the bounds of each text among them."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
+    unspaced = rf"[{_IDEOGRAPHS}]\pM*|(?:[{_UNSPACED_LETTERS}]\pM*){{1,{letters_per_word}}}"
+    texts = pc.replace_substring_regex(texts, unspaced, r" \0 ")
     validity, offsets, content = texts.buffers()
     content = pa.py_buffer(content.to_pybytes().translate(_ASCII_TO_SPACE))
     spaced = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, content])

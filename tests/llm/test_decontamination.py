@@ -94,6 +94,30 @@ def test_matches_equal_brute_force_in_a_small_vocabulary():
     assert {(row, number): n for row, number, _, n, _ in found} == expected
 
 
+@pytest.mark.parametrize(
+    "item, n_words",
+    [
+        ("哪条河流经古城，最后流入北方的大海？", 16),
+        ("古い町を通って北の海へ流れる川はどれですか？", 21),
+        ("GPU在2031年的价格是多少？", 10),
+        ("แม่น้ำสายใดไหลผ่านเมืองเก่า", 22),
+    ],
+)
+def test_items_in_scripts_without_spaces(item, n_words):
+    texts = [item, f"问题{item.rstrip('？')}答案", f"{item[:8]}猫{item[9:]}", item[:7]]
+    found = sorted(index_of([[item]], MatchRules()).matches(pa.array(texts)))
+    assert [(row, length, distance) for row, _, length, distance, _ in found] == [
+        (0, n_words, 0),
+        (1, n_words, 0),
+        (2, n_words, 1),
+    ]
+
+
+def test_a_single_word_without_spaces_is_no_evidence():
+    words = ["是的。", "コンピューター", "ありがとう", "ประเทศไทย"]
+    assert list(index_of([[word] for word in words], MatchRules()).matches(pa.array(words))) == []
+
+
 def test_an_item_is_not_pieced_together_from_two_documents():
     item = prose(1, 30)
     texts = pa.array([" ".join(item[:15]), " ".join(item[15:])])
