client_version_health: order the events once for history and health

Symptom: The job read 21.3M rows from a log of 4.0M.
Evidence: History and health each sampled, parsed and sorted the log for themselves, five scans in all, and dropping repeated deliveries took a further pass over the hot players.
Fix: One ordered pass drops repeats within each segment and stores tallies per player, day and version; the history and the health are both made from those.
Effect: at 1 GB of input CPU 645 -> 542 s, shuffle 1.24 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.45 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2382 -> 1518 s, shuffle 7.44 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 8.74 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 774 -> 520 s, shuffle 1.39 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from playtrail.events import CRASH, EVENT_ORDER, LOGIN, NEW_USER, complete_rows
 from playtrail.functions.payloads import json_member
 from playtrail.functions.times import utc_day
-from playtrail.operators.sequences import Sequences, following, last_known, previous
+from playtrail.operators.sequences import SEGMENT, Sequences, following, last_known, previous
 from playtrail.sources.parquet import read_log
 from playtrail.sources.tables import SnapshotTable
-from playtrail.workspace import new_folder
+from playtrail.workspace import new_folder, scratch_table
 
 _REPORTING_CODES = [LOGIN, NEW_USER]
 
@@ -28,23 +28,45 @@ def versioned_events(log: DataFrame) -> Sequences:
         complete_rows(log)
         .withColumn("reported", reported)
         .withColumn("reported", F.nullif(F.col("reported"), F.lit("")))
-        .withColumn("is_silent", F.isnull("reported"))
     )
-    event = F.struct(*EVENT_ORDER)
+    # One measure per column, because a struct of them would be shuffled along with every row.
+    event_before = {f"{name}_before": previous(F.col(name)) for name in EVENT_ORDER}
     in_use = F.coalesce("reported", "earlier_version")
     return (
-        Sequences.of(rows, ["player_uid"], [*EVENT_ORDER, "is_silent", "reported"])
-        .annotate(event_before=previous(event))
-        .where(~F.col("event_before").eqNullSafe(event))
+        Sequences.of(rows, ["player_uid"], EVENT_ORDER, payload=["reported"])
+        .annotate_within_segments(then_by=[F.asc_nulls_last("reported")], **event_before)
+        .where(~F.struct(*event_before).eqNullSafe(F.struct(*EVENT_ORDER)))
         .annotate(earlier_version=last_known(F.col("reported")))
         .transform(lambda events, _: events.withColumn("client_version", in_use))
     )
 
 
-def version_history(log: DataFrame) -> DataFrame:
-    """One row per player and unbroken run of a version. A player's last run has a null end."""
-    reports = versioned_events(log.where(F.col("logtype").isin(_REPORTING_CODES)))
-    changes = reports.where(~F.col("client_version").eqNullSafe(F.col("earlier_version")))
+def version_tallies(log: DataFrame) -> Sequences:
+    """Each player's events and crashes, counted by day and version.
+
+    An event that changes the version is counted in a row of its own, which keeps its place in the
+    sequence. In all other rows the columns of that place, such as ``time_ms``, are null.
+    """
+    log_day = utc_day(F.col("time_ms")).alias("log_day")
+    is_change = ~F.col("client_version").eqNullSafe(F.col("earlier_version"))
+
+    def tally(events: DataFrame, group: tuple[str, ...]) -> DataFrame:
+        place = [SEGMENT, *EVENT_ORDER] if SEGMENT in group else EVENT_ORDER
+        changed_at = [F.when(is_change, F.col(name)).alias(name) for name in place]
+        return events.groupBy("player_uid", log_day, "client_version", *changed_at).agg(
+            F.count("*").alias("n_events"), F.count_if(F.col("logtype") == CRASH).alias("crashes")
+        )
+
+    return versioned_events(log).transform(tally)
+
+
+def version_history(log: DataFrame, tallies: Sequences | None = None) -> DataFrame:
+    """One row per player and unbroken run of a version. A player's last run has a null end.
+
+    If the log's :func:`version_tallies` are given, they are read in its place.
+    """
+    tallies = tallies or version_tallies(log.where(F.col("logtype").isin(_REPORTING_CODES)))
+    changes = tallies.where(F.col("time_ms").isNotNull())
     runs = changes.annotate(
         end_ms=following(F.col("time_ms")), end_event_id=following(F.col("event_id"))
     )
@@ -52,13 +74,14 @@ def version_history(log: DataFrame) -> DataFrame:
     return runs.rows.select("player_uid", "client_version", *starts, "end_ms", "end_event_id")
 
 
-def client_version_health(log: DataFrame) -> DataFrame:
-    """Events, players and crashes per day and version, and the share of players without a crash."""
-    log_day = utc_day(F.col("time_ms")).alias("log_day")
-    per_player = (
-        versioned_events(log)
-        .rows.groupBy(log_day, "client_version", "player_uid")
-        .agg(F.count("*").alias("n_events"), F.count_if(F.col("logtype") == CRASH).alias("crashes"))
+def client_version_health(log: DataFrame, tallies: Sequences | None = None) -> DataFrame:
+    """Events, players and crashes per day and version, and the share of players without a crash.
+
+    If the log's :func:`version_tallies` are given, they are read in its place.
+    """
+    tallies = tallies or version_tallies(log)
+    per_player = tallies.rows.groupBy("log_day", "client_version", "player_uid").agg(
+        F.sum("n_events").alias("n_events"), F.sum("crashes").alias("crashes")
     )
     n_players, crashed_players = F.count("*"), F.count_if(F.col("crashes") > 0)
     return per_player.groupBy("log_day", "client_version").agg(
@@ -75,5 +98,7 @@ def run_client_version_health(
 ) -> DataFrame:
     """Store each player's history of client versions, and rate each version by its crashes."""
     log = read_log(spark, data_dir)
-    SnapshotTable(spark, output or new_folder(spark, "versions")).replace(version_history(log))
-    return client_version_health(log)
+    tallies = version_tallies(log).transform(lambda rows, _: scratch_table(rows))
+    history = SnapshotTable(spark, output or new_folder(spark, "versions"))
+    history.replace(version_history(log, tallies))
+    return client_version_health(log, tallies)

@@ -210,6 +210,21 @@ class Sequences:
 
         return self.transform(measured)
 
+    def annotate_within_segments(self, then_by: Sequence[Column], **measures: Measure) -> Sequences:
+        """Like :meth:`annotate`, but no measure looks past a cut, which spares a pass and a join.
+
+        That is enough to compare the rows at one position, since no cut divides them. ``then_by``
+        puts those rows in order.
+        """
+
+        def measured(rows: DataFrame, group: tuple[str, ...]) -> DataFrame:
+            segment = Window.partitionBy(*group).orderBy(*self.order, *then_by)
+            return rows.withColumns(
+                {n: m.combine(m.over(m.value, segment), F.lit(None)) for n, m in measures.items()}
+            )
+
+        return self.transform(measured)
+
     def attach(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
         """Join a table of one row per segment. It is broadcast only if it measures small."""
         return join_lookup(rows, scratch_table(per_segment), self.group, even_keys=True)

@@ -56,6 +56,18 @@ def test_measures_reach_across_segments(spark, either_way):
     assert rows_of(measured.rows, "key", "at", "known") == in_order(known)
 
 
+def test_rows_at_one_position_meet_within_a_segment(spark, either_way):
+    rows = [(key, at, value) for value in (2, 3, 1) for key in (None, 1) for at in range(30)]
+    table = make_table(spark, "key bigint, at bigint, value bigint", rows)
+    measured = Sequences.of(table, ["key"], ["at"], ["value"]).annotate_within_segments(
+        then_by=[F.desc("value")], before=previous(F.col("value"))
+    )
+    assert measured.is_split == (either_way == "strained")
+    expected = [(key, at, value, value + 1) for key, at, value in rows if value < 3]
+    later = measured.rows.where("value < 3")
+    assert rows_of(later, "key", "at", "value", "before") == in_order(expected)
+
+
 def segment_sizes(spark, hot_time, hot_number):
     """The rows per segment when a third of 90,000 rows have one key and the given position."""
     is_hot = F.col("id") % 3 == 0

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from playtrail.jobs import funnel_report
+from playtrail.jobs import funnel_report, versions
 from playtrail.operators.sequences import SEGMENT_ROWS_SETTING
 from playtrail.plans import diagnostics, flow, funnel, timelines, windows
 from playtrail.sources.parquet import read_log
@@ -57,6 +57,15 @@ def test_cutting_reads_the_log_twice_after_sampling_it(spark, sample_dir, query)
     assert list(filter(None, scans)) == [1, 1, 1]
 
 
+@pytest.mark.parametrize(("segment_rows", "passes"), [("1000000", 1), ("50", 2)])
+def test_version_history_and_health_share_their_passes(spark, sample_dir, segment_rows, passes):
+    with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}), recorded_work(spark) as work:
+        versions.run_client_version_health(spark, sample_dir).collect()
+    sampling, *others = [plan for plan in work.plans if "common_log.parquet" in plan]
+    assert [plan.count("common_log.parquet") for plan in others] == [1] * passes
+    assert "extra" not in re.search("ReadSchema: .*", sampling)[0]
+
+
 def test_repeated_calls_cut_alike(spark, sample_dir):
     log = read_log(spark, sample_dir)
     with settings(spark, {SEGMENT_ROWS_SETTING: "50"}):

@@ -20,7 +20,7 @@ from playtrail.plans import (
 )
 from playtrail.sources.tables import SnapshotTable
 from playtrail.window import STANDARD_WINDOW
-from tests.support import DAY, HOUR, MINUTE, T0, make_log, make_table, play, row, rows_of
+from tests.support import DAY, HOUR, MINUTE, T0, make_log, make_table, play, row, rows_of, write_log
 
 GAME = [1, 2, 4, 8, 9]
 D = [date(2017, 11, 18) + timedelta(days=n) for n in range(9)]
@@ -298,3 +298,32 @@ def test_a_version_holds_until_another_is_reported(spark, either_way):
         (later + HOUR, later + 2 * HOUR, "c"),
         (later + 2 * HOUR, None, "a"),
     ]
+
+
+def test_the_version_job_on_incomplete_and_repeated_rows(spark, either_way, tmp_path):
+    def reports(player, time, version, code=2001, event_id=0):
+        return row(player, time, code, event_id, extra=f'{{"ver": "{version}"}}')
+
+    beyond_dates = 2**62
+    rows = [reports(None, T0, "x"), reports(1, None, "x"), reports(1, T0, "x", code=None)]
+    rows += [reports(1, T0, "a", event_id=None), reports(1, T0, "b"), reports(1, T0, "a", 2010)]
+    rows += [row(1, T0 + 1, 2001), reports(1, T0 + 1, "c"), reports(1, T0 + 1, "b")] * 10
+    rows += [*play(1, [1] * 20 + [9001] * 2, start=T0 + DAY), reports(1, T0 + DAY + HOUR, "b")]
+    rows += [reports(2, T0, "x", code=9001), row(2, T0, 2001, extra='{"ver": "x"')]
+    rows += [reports(3, beyond_dates, "d")]
+    write_log(tmp_path / "common_log.parquet", rows * 2)
+    output = str(tmp_path / "history")
+    assert rows_of(versions.run_client_version_health(spark, str(tmp_path), output)) == [
+        (None, "d", 1, 1, 0, 0, 1.0),
+        (D[0], None, 2, 1, 1, 1, 0.0),
+        (D[0], "a", 2, 1, 0, 0, 1.0),
+        (D[0], "b", 2, 1, 0, 0, 1.0),
+        (D[1], "b", 23, 1, 2, 1, 0.0),
+    ]
+    assert rows_of(SnapshotTable(spark, output).read()) == [
+        (1, "a", T0, None, T0, 0),
+        (1, "a", T0, 0, T0 + 1, 0),
+        (1, "b", T0, 0, T0, 0),
+        (1, "b", T0 + 1, 0, None, None),
+        (3, "d", beyond_dates, 0, None, None),
+    ]
