event_volume_rollup: shuffle by player before forming subtotals

Symptom: The query shuffled 99 MB for a log of 0.06 GB.
Evidence: The rollup copied each player's counts to all four levels before the distinct count's shuffle, which alone moved 4.2M rows and 77 MB.
Fix: Partition the counts by player once and form the levels afterwards, so that each task counts its own players and passes on only totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 307 s, shuffle 1.22 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 1938 -> 891 s, shuffle 4.58 -> 3.10 GB, spill 3.01 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 74 -> 11 s, peak JVM execution memory of a task 2358 -> 1040 MB; with hot keys, at 1 GB of input CPU 305 -> 264 s, shuffle 1.09 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -18,19 +18,25 @@ def event_volume_rollup(log: DataFrame, log_types: DataFrame) -> DataFrame:
 
     ``detail_level`` says how many of the three a row is grouped by, which tells a subtotal from a
     group whose category or code is null.
+
+    Each player's counts are brought to one task, so that no level needs a shuffle to tell players
+    apart. Even a huge account has only one count per day and code.
     """
     per_player = dated_rows(log).groupBy("log_day", "logtype", "player_uid").count()
     named = join_lookup(per_player, log_types.select("logtype", "category"), ["logtype"])
     levels = ["log_day", "category", "logtype"]
-    detail_level = (len(levels) - F.bit_count(F.grouping_id())).cast("long")
+    detail_levels = F.sequence(F.lit(0), F.lit(len(levels)).cast("long"))
+    keys = [
+        F.when(F.col("detail_level") > n, F.col(name)).alias(name) for n, name in enumerate(levels)
+    ]
+    # Both hash tables of the distinct count are in one task, so it gets half the usual rows.
+    n_partitions = 2 * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        named.rollup(*levels)
-        .agg(
-            detail_level.alias("detail_level"),
-            F.sum("count").alias("n_rows"),
-            count_players().alias("n_players"),
-        )
-        .select("detail_level", *levels, "n_rows", "n_players")
+        named.repartition(n_partitions, "player_uid")
+        # Unlike rollup(), explode() keeps the partitioning.
+        .withColumn("detail_level", F.explode(detail_levels))
+        .groupBy("detail_level", *keys)
+        .agg(F.sum("count").alias("n_rows"), count_players().alias("n_players"))
     )
 
 

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.jobs import funnel_report, versions
 from playtrail.operators.sequences import SEGMENT_ROWS_SETTING
-from playtrail.plans import diagnostics, flow, funnel, timelines, windows
+from playtrail.plans import diagnostics, flow, funnel, timelines, traffic, windows
 from playtrail.sources.parquet import read_log
-from tests.support import DAY, T0, plan_of, recorded_work, rows_of, settings
+from tests.support import DAY, T0, make_table, plan_of, recorded_work, rows_of, settings
 
 
 def count(plan, operator):
@@ -26,6 +27,29 @@ def test_the_new_user_code_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(logtype,2010)" in plan_of(windows.run_new_users(spark, sample_dir))
 
 
+def test_subtotals_do_not_multiply_the_rows_shuffled(spark):
+    n_rows, n_players = 20_000, 2000
+    log = spark.range(n_rows).select(
+        F.lit(T0).alias("time_ms"),
+        (F.col("id") % n_players).alias("player_uid"),
+        F.floor(F.col("id") / n_players).alias("logtype"),
+    )
+    types = make_table(spark, "logtype bigint, category string", [(1, "match"), (2, "shop")])
+    with recorded_work(spark) as work:
+        traffic.event_volume_rollup(log, types).collect()
+    assert work.rows_shuffled < 2.1 * n_rows
+
+
+def test_a_huge_account_is_counted_before_it_is_shuffled_for_subtotals(spark):
+    log = spark.range(100_000, numPartitions=4).select(
+        F.lit(T0).alias("time_ms"), F.lit(1).alias("player_uid"), (F.col("id") % 5).alias("logtype")
+    )
+    types = make_table(spark, "logtype bigint, category string", [(1, "match")])
+    with recorded_work(spark) as work:
+        traffic.event_volume_rollup(log, types).collect()
+    assert work.rows_shuffled < 100
+
+
 ordered_work = pytest.mark.parametrize(
     "query",
     [

@@ -136,6 +136,31 @@ def test_subtotals_count_a_player_once_and_differ_from_a_null_category(spark):
     ]
 
 
+def test_subtotals_of_incomplete_and_repeated_rows(spark, either_way):
+    types = make_table(spark, LOG_TYPES, [(1, "match"), (2, ""), (2, ""), (3, None)])
+    beyond_dates = 2**62
+    rows = [*play(None, [1, 1, None]), *play(1, [1, 2, 3]), row(1, T0 + DAY, 1)]
+    rows += [row(2, None, 1), row(3, beyond_dates, 1)]
+    assert rows_of(traffic.event_volume_rollup(make_log(spark, rows * 2), types)) == [
+        (0, None, None, None, 18, 3),
+        (1, None, None, None, 2, 1),
+        (1, D[0], None, None, 14, 2),
+        (1, D[1], None, None, 2, 1),
+        (2, None, "match", None, 2, 1),
+        (2, D[0], None, None, 4, 2),
+        (2, D[0], "", None, 4, 1),
+        (2, D[0], "match", None, 6, 2),
+        (2, D[1], "match", None, 2, 1),
+        (3, None, "match", 1, 2, 1),
+        (3, D[0], None, None, 2, 1),
+        (3, D[0], None, 3, 2, 1),
+        (3, D[0], "", 2, 4, 1),
+        (3, D[0], "match", 1, 6, 2),
+        (3, D[1], "match", 1, 2, 1),
+    ]
+    assert rows_of(traffic.event_volume_rollup(make_log(spark, [row(2, None, 1)]), types)) == []
+
+
 def test_a_session_that_ends_on_the_hour_is_online_in_it(spark):
     one, earlier = T0 + HOUR, T0 + 30 * MINUTE
     rows = [row(1, earlier, 1), row(1, one, 1), row(2, one, 1), row(3, one + 1, 1)]
